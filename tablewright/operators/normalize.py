@@ -95,11 +95,15 @@ def linked_names(bridge: DataFrame, dimension: DataFrame, of: ListColumn) -> Dat
     return bridge.join(dimension, of.id).select(of.key, of.id, of.name)
 
 
-def new_names(items: DataFrame, dimension: DataFrame, of: ListColumn) -> DataFrame:
-    """Dimension rows for the names that it lacks, numbered after its highest id in order of first appearance."""
+def new_names(items: DataFrame, dimension: DataFrame, of: ListColumn, bridge: DataFrame | None = None) -> DataFrame:
+    """Dimension rows for the names that it lacks, numbered after its highest id in order of first appearance.
+
+    Given the ``bridge``, its ids are passed over too, so that no dangling link comes to lead to a new name.
+    """
     first_seen = items.groupBy(of.name).agg(F.min(F.struct(of.key, "position")).alias("_first"))
     unseen = first_seen.join(dimension, of.name, "left_anti").select(of.name, "_first.*")
-    numbered = assign_serial(unseen, of.id, [of.key, "position", of.name], next_serial(dimension, of.id))
+    used_ids = dimension if bridge is None else dimension.select(of.id).union(bridge.select(of.id))
+    numbered = assign_serial(unseen, of.id, [of.key, "position", of.name], next_serial(used_ids, of.id))
     return numbered.select(of.id, of.name)
 
 
@@ -118,7 +122,7 @@ def link_lists(
     def additions(of: ListColumn) -> dict[str, DataFrame]:
         items = listed_items(flat, of, skip_overlong)
         dimension, bridge = namespace.read_or_empty(of.dimension), namespace.read_or_empty(of.bridge)
-        names = new_names(items, dimension, of)
+        names = new_names(items, dimension, of, bridge)
         return {of.dimension.name: names, of.bridge.name: new_links(items, bridge, dimension.unionByName(names), of)}
 
     per_list = concurrently(namespace.spark, additions, lists)
@@ -135,7 +139,7 @@ def sync_list(namespace: Namespace, flat: DataFrame, of: ListColumn) -> tuple[Up
     own_links = bridge.join(flat.select(of.key), of.key, "left_semi")
     linked = linked_names(own_links, dimension, of)
     stale = checkpoint(linked.join(items.select(of.key, of.name).distinct(), [of.key, of.name], "left_anti"))
-    names = new_names(items, dimension, of)
+    names = new_names(items, dimension, of, bridge)
     extended = dimension.unionByName(names)
     added = checkpoint(new_links(items, own_links, extended, of))
 
