@@ -42,7 +42,7 @@ def monthly_rentals_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
         _has_status("lost"),
     ).distinct()
     counts = (
-        lookup_join(rentals, Lookup(tables["movie_genre"], "movie_id"), hot=hot_keys(dated, "movie_id"))
+        lookup_join(rentals, Lookup(tables["movie_genre"].distinct(), "movie_id"), hot=hot_keys(dated, "movie_id"))
         .groupBy("month_start", "genre_id")
         .agg(
             F.count("*").alias("rentals"),
@@ -63,8 +63,11 @@ def top_directors_per_genre(spark: SparkSession, data_dir: str, places: int = 10
     """
     tables = open_tables(spark, data_dir)
     per_movie = tables["movie_rental"].groupBy("movie_id").agg(F.count_distinct("rental_id").alias("rentals"))
-    genres = linked_names(tables["movie_genre"], tables["genre"], GENRES)
-    directors = linked_names(tables["movie_director"], tables["director"], DIRECTORS).drop("director_id").distinct()
+    # Partitioning by movie first lets the removal of repeats and both joins share one shuffle.
+    genres, directors = (
+        linked_names(tables[of.bridge.name], tables[of.dimension.name], of).drop(of.id).repartition("movie_id").distinct()
+        for of in (GENRES, DIRECTORS)
+    )
     ranking = Window.partitionBy("genre_name").orderBy(F.desc("rentals"), "director_name")
     return (
         per_movie.join(genres, "movie_id")

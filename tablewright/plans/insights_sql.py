@@ -11,7 +11,7 @@ MONTHLY_RENTALS_BY_GENRE = """
 SELECT date_trunc('month', rental_date)::DATE AS month_start, genre_name, count(*) AS rentals,
        count(*) FILTER (status = 'late') AS late_rentals, count(*) FILTER (status = 'lost') AS lost_rentals,
        count(DISTINCT customer_id) AS customers
-FROM (SELECT DISTINCT * FROM movie_rental) JOIN movie_genre USING (movie_id) JOIN genre USING (genre_id)
+FROM (SELECT DISTINCT * FROM movie_rental JOIN movie_genre USING (movie_id) JOIN genre USING (genre_id))
 WHERE rental_date IS NOT NULL
 GROUP BY ALL
 """

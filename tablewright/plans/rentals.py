@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.constraints import REASON, count_violations, cut_padding
 from tablewright.operators.csv_load import insert_csv
+from tablewright.operators.file_register import LOADED
 from tablewright.operators.loading import admit, quarantine_of, refuse_if_any, screen_load
 from tablewright.plans.tables import MOVIE_RENTAL, RENTAL_CUSTOMER, RENTAL_SCHEMA, open_output, open_tables
 from tablewright.schema import TableSpec
@@ -14,7 +17,7 @@ from tablewright.session import concurrently, labelled_union, small_frame
 from tablewright.sources.namespace import Namespace, Update
 from tablewright.sources.scratch import store
 
-LOADED = "loaded"
+logger = logging.getLogger(__name__)
 
 
 def load_business(
@@ -56,19 +59,19 @@ def insert_rental_files(spark: SparkSession, data_dir: str, path: str, output_di
 def enforce_rental_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check the seven tables against all declared rules, write those that break none, and count violations per rule.
 
-    The rules that the source tables already guarantee are checked too, but listed only if they are broken.
+    The rules that the source tables should already guarantee are not listed. They are checked all the same, and
+    breaking one keeps a table from being written.
     """
     source, tables = open_tables(spark, data_dir), open_output(spark, output_dir)
     counts = concurrently(spark, lambda spec: count_violations(source[spec.name], spec, source).collect(), RENTAL_SCHEMA)
     accepted, listed = {}, []
     for spec, rules in zip(RENTAL_SCHEMA, counts, strict=True):
-        if not any(rule.violations for rule in rules):
+        broken = [f"{rule.rule} on {rule.column_name}" for rule in rules if rule.violations]
+        if broken:
+            logger.warning("%s is not written, as it breaks %s", spec.name, ", ".join(broken))
+        else:
             accepted[spec.name] = cut_padding(source[spec.name], spec)
-        listed += [
-            (spec.name, *rule, spec.name in accepted)
-            for rule in rules
-            if rule.violations or not _guaranteed_by_source(spec, rule.column_name, rule.rule)
-        ]
+        listed += [(spec.name, *rule, not broken) for rule in rules if not _guaranteed_by_source(spec, *rule[:2])]
     tables.commit(Update(replace=accepted))
     columns = "table_name string, column_name string, rule string, violations bigint, table_accepted boolean"
     return small_frame(spark, listed, columns)

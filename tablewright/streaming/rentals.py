@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.operators.constraints import REASON, screen_rows
+from tablewright.operators.file_register import LOADED
 from tablewright.operators.loading import quarantine_of, unseen_rows
-from tablewright.plans.rentals import LOADED
 from tablewright.plans.report import describe_rentals, movie_cards
 from tablewright.plans.tables import MOVIE_RENTAL, open_output, open_tables, source_path
 from tablewright.schema import Field, TableSpec
