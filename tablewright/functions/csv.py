@@ -10,9 +10,11 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.logic import computed_once
+
 # Possessive quantifiers keep matching linear and free of recursion, however long a field is.
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 
@@ -35,13 +37,15 @@ class Dialect:
     def _token(self) -> str:
         return rf'(?:"{_QUOTED_TEXT}"|[^"{self._comma}]*+)'
 
-    def tokens(self, record: Column) -> Column:
-        """The tokens of a record, or null if its quoting or encoding is broken. A final CR is not data."""
+    def with_tokens(self, records: DataFrame, column: str) -> DataFrame:
+        """Add each record's ``tokens``, which are null if its quoting or encoding is broken. A final CR is not data."""
+        record = F.col(column)
         text = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-        well_formed = rf"^{self._token}(?:{self._comma}{self._token})*+\r?\z"
-        quoted = F.regexp_extract_all(F.concat(text, F.lit(self.separator)), F.lit(f"({self._token}){self._comma}"))
-        tokens = F.when(~record.contains('"'), F.split(text, self._comma)).when(record.rlike(well_formed), quoted)
-        return F.when(F.is_valid_utf8(record), tokens)
+        # Each match must start where the last one ended, so matching stops short at broken quoting.
+        matched = F.regexp_extract_all(F.concat(text, F.lit(self.separator)), F.lit(rf"\G({self._token}){self._comma}"))
+        found = F.when(record.contains('"'), matched).otherwise(F.split(text, self._comma))
+        complete = (F.array_join("tokens", self.separator) == text) & F.is_valid_utf8(record)
+        return records.withColumn("tokens", computed_once(found)).withColumn("tokens", F.when(complete, F.col("tokens")))
 
     def opens_field(self, line: Column) -> Column:
         """Whether a line, read as the start of a record, ends inside a quoted field."""
@@ -50,7 +54,10 @@ class Dialect:
     def continues_field(self, line: Column) -> Column:
         """Whether a line, read from inside a quoted field, also ends inside one."""
         reopening = rf'"{self._comma}(?:{self._token}{self._comma})*+"{_QUOTED_TEXT}'
-        return ~line.contains('"') | line.rlike(rf"^{_QUOTED_TEXT}(?:{reopening})?\z")
+        # Looking behind the first quote settles nearly every line without running the pattern.
+        after_first_quote = F.substr(line, F.instr(line, '"') + 1, F.lit(1))
+        quoting_fits = after_first_quote.isin('"', self.separator) & line.rlike(rf"^{_QUOTED_TEXT}(?:{reopening})?\z")
+        return ~line.contains('"') | quoting_fits
 
     def closes_field(self, line: Column) -> Column:
         """Whether a line, read from inside a quoted field, properly ends the record."""
@@ -60,7 +67,18 @@ class Dialect:
 COMMAS = Dialect()
 
 
-def field_value(token: Column) -> Column:
-    """The text that a token stands for."""
-    unquoted = F.replace(F.substr(token, F.lit(2), F.length(token) - 2), F.lit('""'), F.lit('"'))
-    return F.when(token.startswith('"'), unquoted).when(token != "", token)
+def has_odd_quotes(line: Column) -> Column:
+    """Only such a line can open or close a quoted field."""
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
+def field_value(token: str) -> str:
+    """SQL for the text that a token stands for, given SQL for the token."""
+    unquoted = f"""replace(substr({token}, 2, length({token}) - 2), '""', '"')"""
+    return f"""CASE WHEN startswith({token}, '"') THEN {unquoted} WHEN {token} != '' THEN {token} END"""
+
+
+def token_for(text: Column) -> Column:
+    """How a text is written in a comma-separated record."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(r'\A\z|[",\r\n]'), quoted).otherwise(F.coalesce(text, F.lit("")))

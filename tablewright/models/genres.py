@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 from tablewright.functions.text import list_items
 from tablewright.plans.catalog import with_single_ids
 from tablewright.plans.tables import open_tables
-from tablewright.session import concurrently, union_all
+from tablewright.session import concurrently, shuffle_partitions, union_all
 from tablewright.sources.scratch import checkpoint
 
-FOLDS = 2
-SMOOTHING = 0.1
 # Together these fix the size of a model, whatever the size of the catalog. Rarer labels are stray spellings.
 HASHED_WORDS = 1 << 15
 MAX_GENRES = 64
@@ -23,27 +21,28 @@ MAX_GENRES = 64
 def predict_genres(movies: DataFrame) -> DataFrame:
     """``movie_id, labelled, predicted_genre`` for rows of ``movie_id, genre, plot, fullplot`` with unique ids.
 
-    The model is multinomial naive Bayes over the words of both plots, trained with one example per label of a
-    movie. Movies are dealt into folds, and each fold is predicted by a model trained on the others, so no movie's
-    own labels leak into its prediction. The prediction is null only if the other folds have no label at all.
+    The model is complement naive Bayes, which suits genres of very different sizes. It reads the words of both
+    plots and has one training example per label of a movie. The movies are cut into two halves by a hash of their
+    id, and each half is predicted by a model trained on the other, so no movie's own labels leak into its
+    prediction. A prediction is null only if no other movie has a label.
     """
     text = F.lower(F.concat_ws(" ", "plot", "fullplot"))
     labels = F.array_remove(F.array_distinct(F.coalesce(list_items("genre"), F.array())), "")
     documents = movies.select(
         "movie_id",
-        F.pmod(F.xxhash64("movie_id"), FOLDS).alias("fold"),
+        F.xxhash64("movie_id").alias("draw"),
         labels.alias("labels"),
+        (F.size(labels) > 0).alias("labelled"),
         F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0).alias("words"),
     )
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS)
     features = checkpoint(hashing.transform(documents).drop("words"))
 
-    def predict(fold: int) -> DataFrame:
-        held_out = F.col("fold") == fold
-        return _predict(features.where(~held_out), features.where(held_out))
-
-    predictions = union_all(concurrently(movies.sparkSession, predict, range(FOLDS)))
-    return predictions.select("movie_id", (F.size("labels") > 0).alias("labelled"), "predicted_genre")
+    # Cutting between the labelled movies' extreme hashes leaves labels in both halves.
+    lowest, highest = features.where("labelled").agg(F.min("draw"), F.max("draw")).first()
+    first_half = F.col("draw") <= ((lowest or 0) + (highest or 0)) // 2
+    halves = [features.where(first_half), features.where(~first_half)]
+    return union_all(concurrently(movies.sparkSession, lambda pair: _predict(*pair), [halves, halves[::-1]]))
 
 
 def predict_movie_genres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,10 +54,11 @@ def _predict(training: DataFrame, held_out: DataFrame) -> DataFrame:
     examples = training.select("features", F.explode("labels").alias("genre"))
     commonest = examples.groupBy("genre").count().orderBy(F.desc("count"), "genre").take(MAX_GENRES)
     if not commonest:
-        return held_out.select("movie_id", "labels", F.lit(None).cast("string").alias("predicted_genre"))
-    # Labels are list items, so none of them holds a comma.
-    genres = F.split(F.lit(",".join(row.genre for row in commonest)), ",")
+        return held_out.select("movie_id", "labelled", F.lit(None).cast("string").alias("predicted_genre"))
+    genres = F.lit([row.genre for row in commonest])
     numbered = examples.withColumn("label", F.array_position(genres, F.col("genre")) - 1.0).where("label >= 0")
-    model = NaiveBayes(smoothing=SMOOTHING, probabilityCol="", rawPredictionCol="").fit(numbered)
+    # Each training task sends on a whole model's worth of counts, so there should not be needlessly many.
+    compact = numbered.coalesce(shuffle_partitions(training.sparkSession))
+    model = NaiveBayes(modelType="complement", probabilityCol="", rawPredictionCol="").fit(compact)
     genre = F.get(genres, F.col("prediction").cast("int"))
-    return model.transform(held_out).select("movie_id", "labels", genre.alias("predicted_genre"))
+    return model.transform(held_out).select("movie_id", "labelled", genre.alias("predicted_genre"))

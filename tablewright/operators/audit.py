@@ -68,6 +68,13 @@ def audited(namespace: Namespace, table: str, mutation: Mutation) -> Update:
     return Update(replace={table: mutation.table}, append={log.name: apply_defaults(entries, log).select(*log.columns)})
 
 
+def change_table(namespace: Namespace, table: str, mutation: Mutation, audit: bool = False) -> Update:
+    """Apply a mutation, logging it on request or if the table has a log: once begun, an audit stays on."""
+    if audit or log_spec(table).name in namespace:
+        return audited(namespace, table, mutation)
+    return Update(replace={table: mutation.table})
+
+
 def audited_batches(namespace: Namespace, table: str, feed: DataFrame, key: str) -> Update:
     """Judge the feed's new batches, apply the accepted ones and log their changes.
 

@@ -69,7 +69,8 @@ def merge_latest(target: DataFrame, feed: DataFrame, key: str) -> DataFrame:
     changes = feed.where(has_valid_op())
     keyed = changes.where(F.isnotnull(key))
     deciding = latest_per_key(keyed, key, FEED_ORDER).unionByName(changes.where(F.isnull(key)))
-    return without_keys(target, keyed, [key]).unionByName(deciding.where("op = 'upsert'").select(*target.columns))
+    untouched = without_keys(target, keyed.select(key).distinct(), [key])
+    return untouched.unionByName(deciding.where("op = 'upsert'").select(*target.columns))
 
 
 def _per_batch(rows: DataFrame, key: str, effects: Sequence[str]) -> DataFrame:

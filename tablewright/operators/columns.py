@@ -1,0 +1,35 @@
+"""Clean and type the columns of an all-text DataFrame, wherever it came from. A bad value fails the query."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tablewright.functions.casts import or_raise, parse_as, parse_date
+from tablewright.functions.names import UNIQUE_IDS, TypingRule, column_name, usable
+from tablewright.schema import TableSpec
+
+
+def clean_column_names(df: DataFrame) -> DataFrame:
+    """Rename the columns as an import would."""
+    names = [column_name(name) for name in df.columns]
+    if not usable(names):
+        raise ValueError(f"{df.columns} give empty or colliding names")
+    return df.toDF(*names)
+
+
+def cast_strictly(df: DataFrame, data_types: Mapping[str, str]) -> DataFrame:
+    """Convert text columns. Null stays null, and dates may be ``yyyy-M-d`` or ``M/d/yyyy``."""
+
+    def converted(text: Column, data_type: str) -> Column:
+        return or_raise(text, parse_date(text) if data_type == "date" else parse_as(text, data_type))
+
+    return df.withColumns({name: converted(F.col(name), data_type) for name, data_type in data_types.items()})
+
+
+def type_by_column_name(df: DataFrame, table: str, rule: TypingRule = UNIQUE_IDS) -> tuple[DataFrame, TableSpec]:
+    """Type the columns as an import would, and give the declaration with which to check their uniqueness."""
+    spec = rule.spec(table, df.columns)
+    return cast_strictly(df, {field.name: field.data_type for field in spec.fields}), spec

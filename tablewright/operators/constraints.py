@@ -143,7 +143,7 @@ def screen_rows(
     for column, parent in spec.foreign_keys.items():
         known = parents[parent.table].select(F.col(parent.column).alias(column), F.lit(True).alias(f"_has_{column}"))
         lookups.append(Lookup(known, column, "left"))
-        rules[f"unknown_{column.removesuffix('_id')}"] = F.isnull(f"_has_{column}")
+        rules[f"unknown_{column.removesuffix('_id')}"] = F.isnotnull(column) & F.isnull(f"_has_{column}")
     joined = lookup_join(cut_padding(df, spec), *lookups, hot=hot)
     return joined.select(*df.columns, first_that_applies(rules).alias(REASON))
 

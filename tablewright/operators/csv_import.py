@@ -82,7 +82,7 @@ def prepare_imports(
     }
 
     def write(no: int) -> tuple[int, Stored]:
-        return no, destinations[no].write(tables[no], staged.rows(specs[no], [no]).select(*names[no]))
+        return no, destinations[no].write(tables[no], staged.rows(no, specs[no]).select(*names[no]))
 
     written = dict(concurrently(spark, write, destinations))
 

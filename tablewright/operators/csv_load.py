@@ -5,7 +5,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,15 +12,15 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.csv import COMMAS, Dialect
 from tablewright.functions.names import column_name, usable
-from tablewright.operators.audit import audited
-from tablewright.operators.constraints import REASON, apply_defaults, cut_padding, screen_rows
+from tablewright.operators.audit import change_table
+from tablewright.operators.constraints import REASON, screen_rows
 from tablewright.operators.file_register import LOADED, FileOutcome, not_yet_applied, registration, report
 from tablewright.operators.mutations import apply_statements, insert_rows
 from tablewright.schema import Field, TableSpec
-from tablewright.session import union_all
-from tablewright.sources.csv_staging import BAD_HEADER, FILE_NO, POSITION, StagedFiles
+from tablewright.sources.csv_staging import BAD_HEADER, FILE_NAME, FILE_NO, OMITTED, POSITION, StagedFiles
 from tablewright.sources.files import File, FileSystem
 from tablewright.sources.namespace import Namespace, Update
+from tablewright.sources.scratch import checkpoint, store
 
 MISSING_TABLE = "missing_table"
 
@@ -64,8 +63,8 @@ class CheckedFiles:
         self._target = target
         self._staged = StagedFiles(spark, files, dialect)
         matched = [match(target, header) for header in self._staged.headers]
-        self._specs = {no: TableSpec(target.name, tuple(fields)) for no, fields in enumerate(matched) if fields}
-        self._faults, self._row_counts = self._staged.check(self._specs)
+        self._layouts = {no: TableSpec(target.name, tuple(fields)) for no, fields in enumerate(matched) if fields}
+        self._faults, self._row_counts = self._staged.check(self._layouts)
         self._faults |= {no: BAD_HEADER for no, fields in enumerate(matched) if not fields}
 
     def reject(self, reasons: dict[int, str]) -> None:
@@ -73,21 +72,9 @@ class CheckedFiles:
         self._faults |= reasons
 
     def rows(self) -> DataFrame:
-        """The accepted files in the table's columns, with ``FILE_NO``, ``POSITION``, ``_file_name`` and ``_omitted``.
-
-        Columns that a file omits hold their default or null, and are named in ``_omitted``.
-        """
-        same_layout = defaultdict(list)
-        for no in sorted(self._specs.keys() - self._faults.keys()):
-            same_layout[self._specs[no]].append(no)
-        frames = []
-        for spec, file_nos in (same_layout or {self._target: []}).items():
-            omitted = F.lit([column for column in self._target.columns if column not in spec.columns])
-            complete = apply_defaults(self._staged.rows(spec, file_nos), self._target)
-            frames.append(
-                complete.select(*self._target.columns, FILE_NO, POSITION, omitted.cast("array<string>").alias("_omitted"))
-            )
-        return union_all(frames).withColumn("_file_name", self._staged.file_name())
+        """The files that are not rejected, as ``StagedFiles.rows_as`` gives them."""
+        accepted = {no: layout for no, layout in self._layouts.items() if no not in self._faults}
+        return self._staged.rows_as(self._target, accepted)
 
     def outcomes(self) -> list[FileOutcome]:
         return report(self._outcome(no, file) for no, file in enumerate(self._staged.files))
@@ -95,7 +82,7 @@ class CheckedFiles:
     def _outcome(self, no: int, file: File) -> FileOutcome:
         if no in self._faults:
             return FileOutcome(file, self._target.name, self._faults[no])
-        columns = self._specs[no].columns
+        columns = self._layouts[no].columns
         ignored = [column for column in columns if column not in self._target.columns]
         return FileOutcome(file, self._target.name, LOADED, columns, self._row_counts[no], ignored)
 
@@ -105,7 +92,7 @@ def stage_csv_like(
 ) -> tuple[DataFrame, list[FileOutcome]]:
     """Read files by position under another table's columns and unique rules: ``file_name``, then those columns."""
     checked = CheckedFiles(spark, FileSystem(spark, path).files_at(path), spec, match, dialect)
-    return checked.rows().select(F.col("_file_name").alias("file_name"), *spec.columns), checked.outcomes()
+    return checked.rows().select(F.col(FILE_NAME).alias("file_name"), *spec.columns), checked.outcomes()
 
 
 def upsert_csv(
@@ -114,9 +101,9 @@ def upsert_csv(
     """Upsert CSV files into a stored table: new and null keys insert, and existing keys are overwritten.
 
     Fields map to columns by position, and missing trailing columns are overwritten with null. With ``by_name``
-    they map by header instead, and the columns that a file lacks keep their values. With ``audit`` every affected
-    row is logged. However many files there are, the table is rewritten once; files that were applied before are
-    skipped. If the table does not exist, nothing is created.
+    they map by header instead, and the columns that a file lacks keep their values. With ``audit``, or if the
+    table has a log, every affected row is logged. However many files there are, the table is rewritten once; files
+    that were applied before are skipped. If the table does not exist, nothing is created.
     """
     files = FileSystem(namespace.spark, path).files_at(path)
     if table not in namespace:
@@ -133,13 +120,13 @@ def upsert_csv(
     if any(outcome.loaded for outcome in outcomes):
         statements = checked.rows().select(
             F.col(FILE_NO).alias("statement"),
-            F.col("_file_name").alias("file_name"),
+            F.col(FILE_NAME).alias("file_name"),
             F.struct(*spec.columns).alias("row"),
             F.lit(False).alias("is_delete"),
-            *([F.col("_omitted").alias("omitted")] if by_name else []),
+            *([F.col(OMITTED).alias("omitted")] if by_name else []),
         )
-        mutation = apply_statements(target, statements, key)
-        update |= audited(namespace, table, mutation) if audit else Update(replace={table: mutation.table})
+        mutation = apply_statements(target, store(statements), key)
+        update |= change_table(namespace, table, mutation, audit)
     namespace.commit(update)
     return outcomes
 
@@ -153,11 +140,12 @@ def insert_csv(namespace: Namespace, spec: TableSpec, path: str) -> tuple[DataFr
     given = spec.only(*(field.name for field in spec.fields if not field.serial))
     files = not_yet_applied(namespace, spec.name, FileSystem(namespace.spark, path).files_at(path))
     checked = CheckedFiles(namespace.spark, files, given, exact_names)
-    broken = screen_rows(checked.rows(), given, namespace).where(F.isnotnull(REASON))
-    checked.reject(dict(broken.groupBy(FILE_NO).agg(F.min(REASON)).collect()))
+    screened = checkpoint(screen_rows(checked.rows().drop(FILE_NAME, OMITTED), given, namespace))
+    reasons = dict(screened.where(F.isnotnull(REASON)).groupBy(FILE_NO).agg(F.min(REASON)).collect())
+    checked.reject(reasons)
 
     outcomes = checked.outcomes()
-    rows = cut_padding(checked.rows(), given).select(*given.columns, FILE_NO, POSITION)
+    rows = screened.where(~F.col(FILE_NO).isin(list(reasons))).drop(REASON)
     mutation = insert_rows(namespace.read_or_empty(spec), rows, spec, order_by=[FILE_NO, POSITION])
     written = namespace.commit(Update(append={spec.name: mutation.inserted}) | registration(namespace.spark, outcomes))
     return written[spec.name].read(namespace.spark), outcomes

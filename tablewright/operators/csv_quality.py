@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.casts import failed, parse_date, parse_integer
 from tablewright.functions.csv import COMMAS, field_value
-from tablewright.functions.logic import computed_once, first_that_applies
+from tablewright.functions.logic import first_that_applies
 from tablewright.functions.names import UNIQUE_IDS, TypingRule, column_name_of
 from tablewright.operators.constraints import REASON
 from tablewright.sources.csv_staging import BAD_ID, BAD_RECORD, REPEATED_ID
-from tablewright.sources.scratch import store
+from tablewright.sources.scratch import checkpoint, store
 
 FILE = ["folder", "file_name"]
 _MAX_PUSHED_IDS = 1000
@@ -30,8 +30,8 @@ def file_headers(records: DataFrame) -> DataFrame:
         headers = records.where(F.col("record_id").isin(ids))
     else:
         headers = records.join(firsts, "record_id", "left_semi")
-    names = F.transform("tokens", lambda token: column_name_of(field_value(token)))
-    sound = _tokenized(headers).where("tokens is not null")
+    names = F.transform(F.expr(f"transform(tokens, token -> {field_value('token')})"), column_name_of)
+    sound = COMMAS.with_tokens(headers, "record_text").where("tokens is not null")
     return sound.select(*FILE, F.col("record_id").alias("header_id"), names.alias("names"))
 
 
@@ -51,7 +51,7 @@ def screen_records(records: DataFrame, id_pattern: str = UNIQUE_IDS.bigint_patte
     """
     places = F.transform("names", lambda name, place: F.when(name.rlike(id_pattern), place))
     layouts = store(file_headers(records).withColumn("id_places", F.array_compact(places)))
-    ids = F.transform("id_places", lambda place: field_value(F.get("tokens", place)))
+    ids = F.expr(f"transform(id_places, place -> {field_value('get(tokens, place)')})")
     fault = first_that_applies(
         {
             BAD_RECORD: ~F.col("well_formed"),
@@ -60,13 +60,12 @@ def screen_records(records: DataFrame, id_pattern: str = UNIQUE_IDS.bigint_patte
     )
     checked = _data_records(records, layouts).withColumn("ids", ids).withColumn("fault", fault)
 
-    numbers = (
+    numbers = checkpoint(
         checked.where("fault is null")
         .select("header_id", "record_id", F.posexplode(F.transform("ids", lambda text: parse_integer(text))))
         .where("col is not null")
     )
-    # Every number counts against its record, and is let off where it first occurs. Nothing groups by number alone
-    # without being reduced first, so a number that fills a third of a file is no burden.
+    # First occurrences are found by aggregation and matched by record, so a much-repeated number burdens no task.
     firsts = numbers.groupBy("header_id", "pos", "col").agg(F.min("record_id").alias("record_id"))
     repeats = store(numbers.join(firsts, ["record_id", "pos"], "left_anti").select("record_id").distinct())
     flagged = checked.join(repeats.withColumn("repeat", F.lit(REPEATED_ID)), "record_id", "left")
@@ -81,7 +80,7 @@ def profile_columns(records: DataFrame) -> DataFrame:
         _data_records(records, headers)
         .where("well_formed")
         .select("header_id", F.posexplode("tokens"))
-        .groupBy("header_id", F.expr("pos + 1 AS column_no"), field_value(F.col("col")).alias("value"))
+        .groupBy("header_id", F.expr("pos + 1 AS column_no"), F.expr(f"{field_value('col')} AS value"))
         .count()
     )
     counted = {
@@ -105,10 +104,6 @@ def profile_columns(records: DataFrame) -> DataFrame:
     )
 
 
-def _tokenized(records: DataFrame) -> DataFrame:
-    return records.withColumn("tokens", computed_once(COMMAS.tokens(F.col("record_text"))))
-
-
 def _header_fields(headers: DataFrame) -> DataFrame:
     fields = headers.select("*", F.posexplode("names").alias("place", "column_name"))
     return fields.withColumn("column_no", F.col("place") + 1)
@@ -116,5 +111,5 @@ def _header_fields(headers: DataFrame) -> DataFrame:
 
 def _data_records(records: DataFrame, headers: DataFrame) -> DataFrame:
     """``headers`` must be stored: Spark then broadcasts it if it is small, and splits long files if it is not."""
-    data = _tokenized(records.join(headers, FILE).where("record_id != header_id"))
+    data = COMMAS.with_tokens(records.join(headers, FILE).where("record_id != header_id"), "record_text")
     return data.withColumn("well_formed", F.expr("array_size(tokens) <=> array_size(names)"))

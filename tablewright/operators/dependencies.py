@@ -6,7 +6,7 @@ Throughout, null equals null and text compares exactly, so exact copies of a row
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import batched
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ ship_with_tasks(__name__)
 
 # The search is exponential in the number of columns, and holds up to 2**columns small integers.
 MAX_COLUMNS = 20
-_BATCHES_COMPARED_TOGETHER = 20
+_BATCHES_COMPARED = 20
 _SETS_PER_PASS = 64
 
 
@@ -150,14 +150,16 @@ def _minimal_hitting_sets(sets: Iterable[int]) -> list[int]:
 
 
 def _neighbour_agree_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sort a stretch of rows in several ways that bring similar rows together, and compare adjacent ones."""
-    for stretch in batched(filter(len, batches), _BATCHES_COMPARED_TOGETHER):
-        columns = pa.Table.from_batches(stretch).columns
-        codes = np.stack([column.combine_chunks().dictionary_encode("encode").indices for column in columns])
-        finest_first = list(np.argsort(-codes.max(axis=1)))
-        for place in finest_first:
-            others = [other for other in finest_first if other != place]
-            for sort_keys in ([place, *others], [*reversed(others), place]):
-                ordered = codes[:, np.lexsort(codes[sort_keys])]
-                agree_sets = (1 << np.arange(len(codes))) @ (ordered[:, 1:] == ordered[:, :-1])
-                yield pa.record_batch({"agree_set": np.unique(agree_sets)})
+    """A head start for the search: sort a task's first rows so that similar ones meet, and compare neighbours."""
+    stretch = list(islice(filter(len, batches), _BATCHES_COMPARED))
+    if not stretch:
+        return
+    columns = pa.Table.from_batches(stretch).columns
+    codes = np.stack([column.combine_chunks().dictionary_encode("encode").indices for column in columns])
+    finest_first = list(np.argsort(-codes.max(axis=1)))
+    for place in finest_first:
+        others = [other for other in finest_first if other != place]
+        for sort_keys in ([place, *others], [*reversed(others), place]):
+            ordered = codes[:, np.lexsort(codes[sort_keys])]
+            agree_sets = (1 << np.arange(len(codes))) @ (ordered[:, 1:] == ordered[:, :-1])
+            yield pa.record_batch({"agree_set": np.unique(agree_sets)})

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -37,6 +38,12 @@ class ProposedTable:
     foreign_keys: list[str] = field(default_factory=list)
 
 
+class _Dependency(NamedTuple):
+    determinant: list[str]
+    dependents: list[str]
+    values: int
+
+
 PROPOSAL = (
     "table_name string, role string, columns array<string>, primary_key array<string>, estimated_rows bigint, "
     "evidence string, foreign_keys array<string>"
@@ -108,8 +115,8 @@ def _list_columns(df: DataFrame) -> dict[str, Row]:
     return {row.source: row for row in sorted(found, key=lambda row: df.columns.index(row.source))}
 
 
-def _supported_dependencies(df: DataFrame, columns: list[str], row_count: int) -> list[tuple[list[str], list[str], int]]:
-    """``(determinant, dependents, number of values)``, finest first so that chains are taken apart link by link."""
+def _supported_dependencies(df: DataFrame, columns: list[str], row_count: int) -> list[_Dependency]:
+    """The simplest dependencies first and among them the finest, so that chains are taken apart link by link."""
     if len(columns) < 2:
         return []
     dependents = defaultdict(list)
@@ -119,8 +126,9 @@ def _supported_dependencies(df: DataFrame, columns: list[str], row_count: int) -
     if not dependents:
         return []
     sizes = df.agg(*(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*each))) for each in dependents)).first()
-    sized = [(list(each), dependents[each], size) for each, size in zip(dependents, sizes, strict=True)]
-    return sorted((each for each in sized if each[2] * MIN_ROWS_PER_VALUE <= row_count), key=lambda each: -each[2])
+    sized = [_Dependency(list(each), dependents[each], size) for each, size in zip(dependents, sizes, strict=True)]
+    supported = [each for each in sized if each.values * MIN_ROWS_PER_VALUE <= row_count]
+    return sorted(supported, key=lambda each: (len(each.determinant), -each.values))
 
 
 def _split_off(tables: list[ProposedTable], determinant: list[str], dependents: list[str], values: int) -> None:

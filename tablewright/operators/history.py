@@ -19,7 +19,7 @@ from tablewright.functions.logic import computed_once, first_that_applies
 from tablewright.operators.graph import follow_chains
 from tablewright.operators.mutations import DELETE, INSERT, UPDATE, operation_between
 from tablewright.operators.running import EarlierSum, Nearest, with_running
-from tablewright.operators.skew import hot_keys, hot_keys_in_sample, repeat_rows, sample_of
+from tablewright.operators.skew import Lookup, hot_keys, hot_keys_in_sample, lookup_join, repeat_rows, sample_of
 from tablewright.schema import TableSpec
 from tablewright.sources.scratch import checkpoint
 
@@ -187,11 +187,10 @@ class AuditTrail:
             .select("log_id", "successor")
         )
         paths = follow_chains(successions).toDF("log_id", "last_log_id", "steps")
-        return (
-            moves.join(paths, "log_id", "left")
-            .withColumn("last_log_id", F.coalesce("last_log_id", "log_id"))
-            .join(moves.selectExpr("log_id AS last_log_id", "new_id AS final_id"), "last_log_id")
-            .selectExpr("log_id", "old_id", "new_id", "final_id", "int(coalesce(steps, 0) + 1) AS hops")
+        reached = moves.join(paths, "log_id", "left").withColumn("last_log_id", F.coalesce("last_log_id", "log_id"))
+        ends = Lookup(moves.selectExpr("log_id AS last_log_id", "new_id AS final_id"), "last_log_id")
+        return lookup_join(reached, ends, hot=hot_keys(paths, "last_log_id")).selectExpr(
+            "log_id", "old_id", "new_id", "final_id", "int(coalesce(steps, 0) + 1) AS hops"
         )
 
     def _only(self, condition: Column) -> AuditTrail:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablewright.errors import ConstraintViolation
@@ -53,7 +53,7 @@ def without_keys(target: DataFrame, keys: DataFrame, key: Sequence[str]) -> Data
 def rows_not_in(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows that equal no stored row, null being equal to null. Repeats are kept."""
     same = all_of(F.col(f"new.{column}").eqNullSafe(F.col(f"stored.{column}")) for column in rows.columns)
-    return rows.alias("new").join(stored.alias("stored"), same, "left_anti")
+    return rows.alias("new").join(stored.distinct().alias("stored"), same, "left_anti")
 
 
 def insert_rows(target: DataFrame, rows: DataFrame, spec: TableSpec, order_by: Sequence[str] = ()) -> Mutation:
@@ -152,7 +152,7 @@ def apply_statements(target: DataFrame, statements: DataFrame, key: str) -> Muta
     return Mutation(table.unionByName(keyless.select("row.*")), changes)
 
 
-def _filled_row(columns: Sequence[str], history) -> Column:
+def _filled_row(columns: Sequence[str], history: WindowSpec) -> Column:
     """Each column from the latest step that gave it. A delete gives null for all of them."""
     so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     deleted = F.col("is_delete")

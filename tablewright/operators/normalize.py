@@ -101,7 +101,7 @@ def new_names(items: DataFrame, dimension: DataFrame, of: ListColumn, bridge: Da
     Given the ``bridge``, its ids are passed over too, so that no dangling link comes to lead to a new name.
     """
     first_seen = items.groupBy(of.name).agg(F.min(F.struct(of.key, "position")).alias("_first"))
-    unseen = first_seen.join(dimension, of.name, "left_anti").select(of.name, "_first.*")
+    unseen = first_seen.join(dimension.select(of.name).distinct(), of.name, "left_anti").select(of.name, "_first.*")
     used_ids = dimension if bridge is None else dimension.select(of.id).union(bridge.select(of.id))
     numbered = assign_serial(unseen, of.id, [of.key, "position", of.name], next_serial(used_ids, of.id))
     return numbered.select(of.id, of.name)
@@ -119,14 +119,14 @@ def link_lists(
 ) -> Update:
     """Append the names and links that the stored dimensions and bridges lack. Stored rows and ids never change."""
 
-    def additions(of: ListColumn) -> dict[str, DataFrame]:
+    def additions(of: ListColumn) -> Update:
         items = listed_items(flat, of, skip_overlong)
         dimension, bridge = namespace.read_or_empty(of.dimension), namespace.read_or_empty(of.bridge)
-        names = new_names(items, dimension, of, bridge)
-        return {of.dimension.name: names, of.bridge.name: new_links(items, bridge, dimension.unionByName(names), of)}
+        names = namespace.write(of.dimension.name, new_names(items, dimension, of, bridge))
+        links = new_links(items, bridge, dimension.unionByName(names.read(namespace.spark)), of)
+        return Update(append={of.dimension.name: names, of.bridge.name: links})
 
-    per_list = concurrently(namespace.spark, additions, lists)
-    return Update(append={name: rows for tables in per_list for name, rows in tables.items()})
+    return Update.combining(concurrently(namespace.spark, additions, lists))
 
 
 def sync_list(namespace: Namespace, flat: DataFrame, of: ListColumn) -> tuple[Update, DataFrame]:
@@ -139,8 +139,8 @@ def sync_list(namespace: Namespace, flat: DataFrame, of: ListColumn) -> tuple[Up
     own_links = bridge.join(flat.select(of.key), of.key, "left_semi")
     linked = linked_names(own_links, dimension, of)
     stale = checkpoint(linked.join(items.select(of.key, of.name).distinct(), [of.key, of.name], "left_anti"))
-    names = new_names(items, dimension, of, bridge)
-    extended = dimension.unionByName(names)
+    names = namespace.write(of.dimension.name, new_names(items, dimension, of, bridge))
+    extended = dimension.unionByName(names.read(namespace.spark))
     added = checkpoint(new_links(items, own_links, extended, of))
 
     synced = bridge.join(stale, [of.key, of.id], "left_anti").unionByName(added)

@@ -1,10 +1,10 @@
-"""Column statistics for designing tables. All columns of a table are profiled in one scan, with fixed-size state."""
+"""Column statistics for designing tables. All columns of a table are profiled in one scan, and only summaries move."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.session import labelled_union, small_frame
@@ -12,8 +12,8 @@ from tablewright.sources.scratch import checkpoint
 
 # 2**15 registers give a standard error of about 0.6%.
 _SKETCH_BITS = 15
-# Ranks are off by at most one part in this many.
-_QUANTILE_ACCURACY = 10_000
+# The sketches of the scan's tasks are merged in this many groups first, so that no task has to read them all.
+_SKETCH_GROUPS = 256
 # A share estimated from this many values has a standard error of at most 0.4%.
 CONTAINMENT_SAMPLE = 16_384
 
@@ -22,49 +22,58 @@ def text_columns(df: DataFrame) -> list[str]:
     return [name for name, data_type in df.dtypes if data_type == "string"]
 
 
-def multivalued_cells(df: DataFrame, separator: str = ",") -> DataFrame:
-    """Per text column, how many cells hold several values. Only a hint, since prose has commas too."""
-
-    def measures(column: str) -> dict[str, Column]:
-        separators = F.length(column) - F.length(F.replace(column, F.lit(separator)))
-        items = F.when(F.col(column) != "", separators + 1)
-        return {
-            "filled_cells": F.count_if(F.col(column) != ""),
-            "multivalued_cells": F.count_if(F.contains(column, F.lit(separator))),
-            "max_items": F.coalesce(F.max(items), F.lit(0)),
-        }
-
-    return _per_column(df, text_columns(df), measures)
+def multivalued_cells(df: DataFrame) -> DataFrame:
+    """Per text column, how many cells hold a comma-separated list. Only a hint, since prose has commas too."""
+    return _per_column(
+        df,
+        text_columns(df),
+        filled_cells="count_if({0} != '')",
+        multivalued_cells="count_if(contains({0}, ','))",
+        max_items="coalesce(max(octet_length(nullif({0}, '')) - octet_length(replace({0}, ',')) + 1), 0)",
+    )
 
 
 def cardinalities(df: DataFrame) -> DataFrame:
     """Per column, exact ``row_count`` and ``null_count`` and a HyperLogLog ``distinct_estimate``."""
-
-    def measures(column: str) -> dict[str, Column]:
-        # Sketching a hash makes every type fit, and keeps the sketch from skipping empty text.
-        sketch = F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _SKETCH_BITS)
-        return {
-            "row_count": F.count("*"),
-            "null_count": F.count_if(F.isnull(column)),
-            "distinct_estimate": F.least(F.hll_sketch_estimate(sketch), F.count(column)),
-        }
-
-    return _per_column(df, df.columns, measures)
+    # Sketching a hash makes every type fit, and keeps the sketch from skipping empty text.
+    summaries = [
+        f"""struct(count(*) AS cells, count(`{column}`) AS filled,
+                   hll_sketch_agg(nvl2(`{column}`, xxhash64(`{column}`), NULL), {_SKETCH_BITS}) AS sketch)
+            AS `{column}`"""
+        for column in df.columns
+    ]
+    groups = df.withColumn("_group", F.spark_partition_id() % _SKETCH_GROUPS).groupBy("_group")
+    return _per_column(
+        groups.agg(*map(F.expr, summaries)),
+        df.columns,
+        row_count="coalesce(sum({0}.cells), 0)",
+        null_count="coalesce(sum({0}.cells - {0}.filled), 0)",
+        distinct_estimate="least(hll_sketch_estimate(hll_union_agg({0}.sketch)), sum({0}.filled))",
+    )
 
 
 def length_quantiles(df: DataFrame) -> DataFrame:
-    """Per text column, the number of values, their approximate median and 99th percentile length, and the longest."""
-
-    def measures(column: str) -> dict[str, Column]:
-        quantiles = F.percentile_approx(F.length(column), [0.5, 0.99], _QUANTILE_ACCURACY)
-        return {
-            "value_count": F.count(column),
-            "p50_length": quantiles[0],
-            "p99_length": quantiles[1],
-            "max_length": F.max(F.length(column)),
-        }
+    """Per text column, the number of values and their median, 99th percentile and greatest length.
 
-    return _per_column(df, text_columns(df), measures)
+    Texts have few distinct lengths, so their histogram is no larger than a quantile sketch, and it is exact.
+    """
+    columns = text_columns(df)
+    lengths = df.select(F.posexplode(F.array(*map(F.length, columns))).alias("place", "length"))
+    histogram = lengths.where("length is not null").groupBy("place", "length").count()
+    whole_column = Window.partitionBy("place")
+    share = F.sum("count").over(whole_column.orderBy("length")) / F.sum("count").over(whole_column)
+    quantiles = (
+        histogram.withColumn("share_no_longer", share)
+        .groupBy("place")
+        .agg(
+            F.expr("sum(count) AS value_count"),
+            F.expr("min(length) FILTER (WHERE share_no_longer >= 0.5) AS p50_length"),
+            F.expr("min(length) FILTER (WHERE share_no_longer >= 0.99) AS p99_length"),
+            F.expr("max(length) AS max_length"),
+        )
+    )
+    names = small_frame(df.sparkSession, enumerate(columns), "place int, column_name string")
+    return names.join(quantiles, "place", "left").drop("place").fillna(0, ["value_count"])
 
 
 def containment(
@@ -76,12 +85,18 @@ def containment(
     every parent is scanned once against that sample. Unlike intersecting two sketches, this stays accurate for a
     small child and a huge parent. The share is null for a child without values.
     """
-
-    def lowest_hashes(child: DataFrame) -> DataFrame:
-        return child.toDF("value").dropna().distinct().orderBy(F.xxhash64("value"), "value").limit(sample_size)
-
-    sample = checkpoint(labelled_union("child_column", {name: lowest_hashes(df) for name, df in children.items()}))
-    keys = labelled_union("parent_column", {name: df.toDF("value") for name, df in parents.items()})
+    values = {name: child.toDF("value").dropna() for name, child in children.items()}
+    rough_counts = {name: child.agg(F.approx_count_distinct("value", 0.1)) for name, child in values.items()}
+
+    def lowest_hashes(name: str, rough_count: int) -> DataFrame:
+        # Hashes that are far too high to be among the lowest are dropped before the shuffle.
+        fraction = F.xxhash64("value") / 2.0**64 + 0.5
+        contenders = values[name].where(fraction * rough_count <= 3 * sample_size).distinct()
+        return contenders.orderBy(F.xxhash64("value"), "value").limit(sample_size)
+
+    samples = {name: lowest_hashes(name, count) for name, count in labelled_union("child", rough_counts).collect()}
+    sample = checkpoint(labelled_union("child_column", samples))
+    keys = labelled_union("parent_column", {name: parent.toDF("value") for name, parent in parents.items()})
     # At most sample_size rows per child.
     found = keys.join(F.broadcast(sample), "value").distinct().groupBy("child_column", "parent_column").count()
     sampled = sample.groupBy("child_column").agg(F.count("*").alias("sampled"))
@@ -94,9 +109,11 @@ def containment(
     )
 
 
-def _per_column(df: DataFrame, columns: Sequence[str], measures: Callable[[str], dict[str, Column]]) -> DataFrame:
-    rows = [
-        F.struct(F.lit(column).alias("column_name"), *(value.alias(name) for name, value in measures(column).items()))
-        for column in columns
-    ]
-    return df.agg(F.array(*rows).alias("profile")).select(F.inline("profile"))
+def _per_column(df: DataFrame, columns: Sequence[str], **measures: str) -> DataFrame:
+    """One row per column: its name and some SQL aggregates, in which ``{0}`` stands for the column."""
+
+    def row(column: str):
+        values = (F.expr(f"{sql.format(f'`{column}`')} AS {name}") for name, sql in measures.items())
+        return F.struct(F.lit(column).alias("column_name"), *values)
+
+    return df.agg(F.array(*map(row, columns)).alias("profile")).select(F.inline("profile"))

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tablewright.session import small_frame
 from tablewright.sources.scratch import checkpoint
 
+MAX_RUNS = 500_000
+
 
 def next_serial(df: DataFrame, column: str) -> int:
     """One more than the highest id in use, or 1."""
@@ -22,28 +24,41 @@ def assign_serial(df: DataFrame, column: str, order_by: Sequence[str], start: in
     The rows are range-partitioned and sorted; each partition is numbered on its own and shifted by the sizes of
     those before it. If ``order_by`` tells all rows apart, the ids do not depend on how the input is stored or split.
     """
-    return _numbered(df.orderBy(*order_by), column, [], start)
+    placed = _placed(df.orderBy(*order_by))
+    runs = _runs(placed)
+    return _numbered(placed, column, runs, runs.collect(), start)
 
 
 def assign_serial_by_group(df: DataFrame, column: str, group: str, start: int = 1) -> DataFrame:
-    """Like ``assign_serial``, but ids follow only the non-null ``group``, which has few values.
+    """Like ``assign_serial``, but ids follow only the non-null number ``group``.
 
-    Leaving the order within a group open means that no row has to be shuffled.
+    Leaving the order within a group open means that no row has to be shuffled, unless there are very many groups.
     """
-    return _numbered(df.sortWithinPartitions(group), column, [group], start)
+    placed = _placed(df.sortWithinPartitions(group))
+    runs = _runs(placed, group)
+    sizes = runs.take(MAX_RUNS + 1)
+    if len(sizes) <= MAX_RUNS:
+        return _numbered(placed, column, runs, sizes, start)
+    told_apart = placed.drop("_part").withColumnRenamed("_slot", "_tie")
+    return assign_serial(told_apart, column, [group, "_tie"], start).drop("_tie")
 
 
-def _numbered(ordered: DataFrame, column: str, groups: Sequence[str], start: int) -> DataFrame:
-    """Number *runs*: the consecutive rows of one group in one partition.
+def _placed(ordered: DataFrame) -> DataFrame:
+    """Fix each row's place with a checkpoint, so that recomputing a lost task cannot give it another id."""
+    return checkpoint(ordered.withColumns({"_part": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}))
 
-    The checkpoint fixes each row's place, so that recomputing a lost task cannot give it another id.
-    """
-    placed = checkpoint(ordered.withColumns({"_part": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}))
-    runs = placed.groupBy(*groups, "_part").agg(F.min("_slot").alias("_shift"), F.count("*"))
+
+def _runs(placed: DataFrame, *groups: str) -> DataFrame:
+    """The first slot and size of each *run*: the consecutive rows of one group in one partition."""
+    return placed.groupBy(*groups, "_part").agg(F.min("_slot"), F.count("*"))
+
+
+def _numbered(placed: DataFrame, column: str, runs: DataFrame, sizes: list[Row], start: int) -> DataFrame:
     shifts, next_id = [], start
-    for *run, first_slot, size in sorted(runs.collect()):
+    for *run, first_slot, size in sorted(sizes):
         shifts.append((*run, next_id - first_slot))
         next_id += size
     # One row per run.
-    offsets = F.broadcast(small_frame(ordered.sparkSession, shifts, runs.schema[:-1]))
-    return placed.join(offsets, [*groups, "_part"]).select(*ordered.columns, F.expr("_slot + _shift").alias(column))
+    offsets = F.broadcast(small_frame(placed.sparkSession, shifts, runs.schema[:-2].add("_shift", "long")))
+    shifted = placed.join(offsets, runs.columns[:-2])
+    return shifted.select(*placed.drop("_part", "_slot").columns, F.expr("_slot + _shift").alias(column))

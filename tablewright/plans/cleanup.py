@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.errors import DeleteBlocked
-from tablewright.operators.duplicates import cluster_by_shared_values, equal_names, merge_items, name_variants
+from tablewright.operators.duplicates import cluster_by_shared_values, equal_names, merge_items, name_variants, repoint
 from tablewright.operators.mutations import Mutation, delete_keys, delete_where
+from tablewright.operators.normalize import ListColumn, all_links
 from tablewright.operators.referential import cascade_deletes
 from tablewright.plans.tables import CATALOG_SCHEMA, DIRECTORS, MOVIE_LISTS, RENTAL_SCHEMA, open_tables
 from tablewright.schema import TableSpec
@@ -88,13 +89,43 @@ def find_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_union("dimension", _variants(open_tables(spark, data_dir)))
 
 
+def merge_name_variants(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fold each genre's and director's variants into the most linked spelling, and return all links afterwards."""
+    tables, merged = open_tables(spark, data_dir, output_dir), {}
+    variants = _variants(tables)
+    for of in MOVIE_LISTS:
+        replacements = variants[of.column].selectExpr("item_id AS old_id", "keep_id AS new_id").where("old_id != new_id")
+        merged |= merge_items(tables[of.dimension.name], tables[of.bridge.name], of, store(replacements))
+    tables.commit(Update(replace=merged))
+    return all_links(tables, MOVIE_LISTS)
+
+
 def cluster_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the sign-ups that share an email or a phone number, directly or through others."""
     return _sign_up_clusters(open_tables(spark, data_dir)["rental_customer"])
 
 
+def merge_duplicate_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep only the first sign-up of each person and move the others' rentals to it, in one commit.
+
+    Afterwards no two customers share a non-blank email. Returns ``customer_id, merged_into, moved_rentals`` for
+    the removed sign-ups; their rows are kept in ``merged_customers``.
+    """
+    tables = open_tables(spark, data_dir, output_dir)
+    customers, rentals = tables["rental_customer"], tables["movie_rental"]
+    later = _sign_up_clusters(customers).where("customer_id != cluster_id")
+    moves = store(later.selectExpr("customer_id", "cluster_id AS merged_into"))
+    merged = {
+        "rental_customer": customers.join(moves, "customer_id", "left_anti"),
+        "movie_rental": repoint(rentals, "customer_id", moves.toDF("old_id", "new_id")),
+    }
+    tables.commit(Update(replace=merged, append={"merged_customers": customers.join(moves, "customer_id")}))
+    counts = rentals.groupBy("customer_id").agg(F.count_distinct("rental_id").alias("moved_rentals"))
+    return moves.join(counts, "customer_id", "left").fillna(0, ["moved_rentals"])
+
+
 def _variants(tables: Namespace) -> dict[str, DataFrame]:
-    def find(of) -> tuple[str, DataFrame]:
+    def find(of: ListColumn) -> tuple[str, DataFrame]:
         return of.column, name_variants(tables[of.dimension.name], tables[of.bridge.name], of)
 
     return dict(concurrently(tables.spark, find, MOVIE_LISTS))

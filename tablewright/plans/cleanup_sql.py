@@ -62,3 +62,17 @@ WITH RECURSIVE contacts AS (
 SELECT customer_id, min(origin) AS cluster_id, count(*) OVER (PARTITION BY min(origin)) AS cluster_size
 FROM reached GROUP BY customer_id
 """
+
+MERGE_NAME_VARIANTS = f"WITH variants AS ({FIND_NAME_VARIANTS}) " + each(
+    """SELECT DISTINCT '{0}' AS dimension, movie_id, {0}_name AS item_name, kept.{0}_id AS item_id
+       FROM movie_{0} link
+       LEFT JOIN variants ON variants.dimension = '{0}' AND variants.item_id = link.{0}_id
+       JOIN {0} kept ON kept.{0}_id = coalesce(keep_id, link.{0}_id)""",
+    ["genre", "director"],
+)
+
+MERGE_DUPLICATE_CUSTOMERS = f"""
+SELECT customer_id, cluster_id AS merged_into, count(DISTINCT rental_id) AS moved_rentals
+FROM ({CLUSTER_DUPLICATE_CUSTOMERS}) LEFT JOIN movie_rental USING (customer_id)
+WHERE customer_id <> cluster_id GROUP BY ALL
+"""

@@ -20,7 +20,7 @@ from tablewright.operators.versioned import latest_per_key
 from tablewright.plans.tables import open_output, open_tables, output_folder
 from tablewright.schema import Field, TableSpec
 from tablewright.session import small_frame, union_all
-from tablewright.sources.csv_staging import FILE_NO, POSITION, StagedFiles
+from tablewright.sources.csv_staging import POSITION, StagedFiles
 from tablewright.sources.files import FileSystem
 from tablewright.sources.namespace import Namespace, Update
 
@@ -102,8 +102,8 @@ def diff_files(spark: SparkSession, old_path: str, new_path: str, key: str) -> D
             for place, name in enumerate(names)
         ]
         spec = TableSpec("snapshot", (Field(key, "bigint"), *fields[1:]))
-        rows = staged.rows(spec, [file_no] if staged.headers[file_no] else []).where(F.isnotnull(key))
-        return latest_per_key(rows, key, [POSITION]).drop(FILE_NO, POSITION)
+        rows = staged.rows(file_no, spec).where(F.isnotnull(key) & F.lit(staged.headers[file_no] is not None))
+        return latest_per_key(rows, key, [POSITION]).drop(POSITION)
 
     return diff_snapshots(snapshot(0), snapshot(1), key)
 

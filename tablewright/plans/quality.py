@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.logic import all_of
 from tablewright.functions.text import list_items
 from tablewright.operators import constraints
 from tablewright.plans.tables import (
@@ -21,6 +22,12 @@ from tablewright.session import labelled_union, union_all
 # Each unchecked table, and the declared table whose rules it will have to obey.
 INCOMING = {"rental_customer": RENTAL_CUSTOMER, "staging_movie": MOVIE, "movie_rental": MOVIE_RENTAL}
 SHOULD_BE_UNIQUE = {"rental_customer": "email", "staging_movie": "movie_id", "director": "director_name"}
+DATE_RULES = {
+    "not_due_before_rented": "due_date >= rental_date",
+    "not_returned_before_rented": "return_date >= rental_date",
+    "returned_has_return_date": "status != 'returned' OR return_date IS NOT NULL",
+    "still_out_has_no_return_date": "status NOT IN ('rented', 'lost') OR return_date IS NULL",
+}
 
 
 def check_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +82,14 @@ def check_rental_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.failing_rows(open_tables(spark, data_dir)["movie_rental"], F.col("status").isin(*RENTAL_STATUSES))
 
 
+def check_rental_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each rental and ``rule`` on dates that it breaks. Such rentals load, but distort every overdue report."""
+    broken = F.array_compact(F.array(*(F.when(~F.expr(rule), name) for name, rule in DATE_RULES.items())))
+    rentals = open_tables(spark, data_dir)["movie_rental"]
+    failing = constraints.failing_rows(rentals, all_of(map(F.expr, DATE_RULES.values()))).distinct()
+    return failing.select("rental_id", F.explode(broken).alias("rule"), "rental_date", "due_date", "return_date", "status")
+
+
 def check_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the texts and list items that exceed their declared length, and whether loading would cut or reject them."""
     tables = open_tables(spark, data_dir)

@@ -44,6 +44,16 @@ CHECK_FOREIGN_KEYS = each(
 
 CHECK_RENTAL_STATUS = f"SELECT * FROM movie_rental WHERE status NOT IN {STATUSES}"
 
+CHECK_RENTAL_DATES = each(
+    "SELECT DISTINCT rental_id, '{0}' AS rule, rental_date, due_date, return_date, status FROM movie_rental WHERE {1}",
+    [
+        ("not_due_before_rented", "due_date < rental_date"),
+        ("not_returned_before_rented", "return_date < rental_date"),
+        ("returned_has_return_date", "status = 'returned' AND return_date IS NULL"),
+        ("still_out_has_no_return_date", "status IN ('rented', 'lost') AND return_date IS NOT NULL"),
+    ],
+)
+
 CHECK_TEXT_LENGTHS = f"""
 WITH {STAGED_ITEMS}, texts (table_name, row_id, column_name, text, max_length) AS (
     SELECT 'staging_movie', movie_id, dimension, item_name, max_length FROM staged_items

@@ -42,7 +42,7 @@ WITH named_links AS (
     SELECT customer_id, customer_name, age, explode(sequence(0, {customer_ways} - 1)) AS customer_salt
     FROM {prefix}rental_customer
 ), rentals AS (
-    SELECT *, pmod(hash(rental_id), {movie_ways}) AS movie_salt, pmod(hash(rental_id), {customer_ways}) AS customer_salt
+    SELECT *, pmod({spread}, {movie_ways}) AS movie_salt, pmod({spread}, {customer_ways}) AS customer_salt
     FROM {prefix}movie_rental
 )
 SELECT rental_id, {columns}
@@ -57,7 +57,9 @@ def define_view(spark: SparkSession, prefix: str = "", view: str = "rental_detai
     tables as they are then. The busiest movies and customers of the moment are salted; if others become busy
     later, the result stays right and Spark's own skew handling takes over.
     """
-    hot = hot_keys(spark.table(f"{prefix}movie_rental"), "movie_id", "customer_id")
+    hot = hot_keys(spark.table(f"{prefix}movie_rental"), "movie_id", "customer_id", "rental_id")
+    # Only the input partition tells copies of one rental apart, but using it keeps filters from reaching the scan.
+    spread = "spark_partition_id()" if hot["rental_id"] else "hash(rental_id)"
 
     def ways(column: str) -> str:
         ids = ", ".join(str(int(key)) for key in hot[column] if key is not None)
@@ -65,7 +67,7 @@ def define_view(spark: SparkSession, prefix: str = "", view: str = "rental_detai
 
     columns = ", ".join(REPORT_COLUMNS)
     keyed = _KEYED_VIEW.format(
-        prefix=prefix, columns=columns, movie_ways=ways("movie_id"), customer_ways=ways("customer_id")
+        prefix=prefix, columns=columns, spread=spread, movie_ways=ways("movie_id"), customer_ways=ways("customer_id")
     )
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view}_keyed AS {keyed}")
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS SELECT {columns} FROM {view}_keyed")
@@ -109,7 +111,7 @@ def export_rental_detail_by_month(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, months: Collection[str] | None = None
 ) -> DataFrame:
     """Export the report as one CSV folder per month, or only some ``months`` again, and read the export back."""
-    month = F.coalesce(F.date_format("rental_date", "yyyy-MM"), F.lit("unknown"))
+    month = F.coalesce(F.substring_index(F.col("rental_date").cast("string"), "-", 2), F.lit("unknown"))
     export = CsvExport(spark, output_folder(spark, output_dir))
     export.replace_by("rental_month", rental_detail(spark, data_dir).withColumn("rental_month", month), months)
     return export.read()

@@ -12,13 +12,14 @@ from tablewright.plans.report import define_view_over
 from tablewright.sources.csv_export import export_csv
 from tablewright.sources.namespace import Namespace, Update
 
+VIEW = "warehouse_rental_detail"
 EXPORT_FOLDER = "rental_detail_csv"
 
 
 def build_warehouse(
     tables: Namespace, catalog_csv: str, customers: DataFrame, rentals: DataFrame, delivery: str = "first"
 ) -> DataFrame:
-    """Fill the seven tables, define the ``rental_detail`` view over them and export it. Returns the keyed report.
+    """Fill the seven tables, define the report view over them and export it. Returns the keyed report.
 
     Each stage is committed with a mark that names the ``delivery``. Running the same delivery again therefore
     resumes after the last finished stage, and another name loads further inputs on top.
@@ -35,6 +36,6 @@ def build_warehouse(
 
     stage("catalog", lambda: load_catalog_csv(tables, catalog_csv))
     stage("customers and rentals", lambda: load_business(tables, customers, rentals, tables["movie"]))
-    report = define_view_over(tables)
+    report = define_view_over(tables, VIEW)
     stage("export", export)
-    return tables.spark.table("rental_detail_keyed")
+    return tables.spark.table(f"{VIEW}_keyed")

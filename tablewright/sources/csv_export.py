@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablewright.functions.csv import token_for
 from tablewright.schema import TableSpec
 from tablewright.session import small_frame
 from tablewright.sources.csv_records import read_records
+from tablewright.sources.csv_staging import StagedFiles
 from tablewright.sources.files import File, literal
 from tablewright.sources.manifest import Manifest
+from tablewright.sources.scratch import checkpoint
 
 _FORMAT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 _WRITE_OPTIONS = _FORMAT | {
@@ -73,8 +76,8 @@ class CsvExport:
         """
         if only is not None:
             rows = rows.where(F.col(column).isin(list(only)))
-        # Rebalancing gives each value few, well-sized files, and still cuts a value with many rows into many tasks.
-        root = self._write(rows.hint("rebalance", column), column)
+        # Every task writes its own share of each part, so there is no shuffle and a large part cannot hold one up.
+        root = self._write(rows, column)
         written = {unquote(folder.rpartition("=")[2]): folder for folder in self._manifest.files.folders(root)[1:]}
         kept = {} if only is None else {part: folder for part, folder in self.folders.items() if part not in only}
         self._publish(rows.drop(column).schema, kept | written, column)
@@ -85,6 +88,9 @@ class CsvExport:
         if not self.folders:
             nothing = small_frame(self._spark, [], schema)
             return nothing.select(F.lit("").alias(column), "*") if column else nothing
+        if len(schema) == 1 and column is None:
+            # Spark's reader would skip the empty lines that stand for nulls.
+            return StagedFiles(self._spark, self.files()).sort_out(TableSpec.like("export", schema))[0]
         # The reader takes "" for null unless some other text, which never occurs, is said to mean null.
         reader = self._spark.read.schema(schema).options(**_READ_OPTIONS, nullValue=uuid.uuid4().hex)
         rows = reader.csv([literal(folder) for folder in self.folders.values()])
@@ -101,7 +107,13 @@ class CsvExport:
 
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
         folder = self._manifest.new_folder("export")
-        rows.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by).csv(folder)
+        columns = [column for column in rows.columns if column not in partition_by]
+        if len(columns) > 1 or rows.where(F.isnull(f"`{columns[0]}`")).isEmpty():
+            rows.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by).csv(folder)
+        elif partition_by:
+            raise ValueError("an export in parts needs a second column if its only one has nulls")
+        else:
+            _single_column_lines(rows).write.text(folder, lineSep="\n")
         return folder
 
     def _publish(self, schema: StructType, folders: dict[str, str], partitioned_by: str | None = None) -> None:
@@ -114,3 +126,12 @@ def export_csv(spark: SparkSession, query: DataFrame | str, path: str, single_fi
     export = CsvExport(spark, path)
     export.replace(spark.sql(query) if isinstance(query, str) else query, single_file)
     return export
+
+
+def _single_column_lines(rows: DataFrame) -> DataFrame:
+    """CSV lines with a header before each task's first. Spark's writer would drop a null, whose line is empty."""
+    line = token_for(F.col("value").cast("string"))
+    # The lower 33 bits of this id count the rows of a task, once the checkpoint has settled what the tasks are.
+    first_in_task = F.monotonically_increasing_id() % (1 << 33) == 0
+    header = F.when(first_in_task, token_for(F.lit(rows.columns[0])))
+    return checkpoint(rows.toDF("value")).select(F.concat_ws("\n", header, line))

@@ -11,14 +11,15 @@ A quote that is never properly closed spoils just its own line. It does not swal
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager, nullcontext
 from itertools import groupby
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.csv import COMMAS, Dialect
+from tablewright.functions.csv import COMMAS, Dialect, has_odd_quotes
 from tablewright.session import small_frame
 from tablewright.sources.csv_splits import CLOSES, MARK, OPENS, PIECES, SUMMARY, splits_of
 from tablewright.sources.files import File, FileSystem, literal
@@ -27,6 +28,8 @@ from tablewright.sources.scratch import scratch_folder, store
 # A file's number and the first byte of one of its splits.
 SplitId = tuple[int, int]
 
+_SPLIT_SETTING_LOCK = Lock()
+
 
 def read_records(spark: SparkSession, files: Sequence[File], dialect: Dialect = COMMAS) -> DataFrame:
     """The records of UTF-8 CSV files, stored in scratch space so that checking and loading see the same bytes.
@@ -36,9 +39,9 @@ def read_records(spark: SparkSession, files: Sequence[File], dialect: Dialect =
     """
     if not files:
         return small_frame(spark, [], PIECES).drop("piece")
-    with _stable_splits(spark):
+    may_be_split = max(file.size for file in files) > _smallest_split(spark)
+    with _stable_splits(spark) if may_be_split else nullcontext():
         lines = _read_lines(spark, [_visible(spark, file) for file in files], dialect)
-        may_be_split = max(file.size for file in files) > _smallest_split(spark)
         open_records, closed_later = _follow_open_fields(lines) if may_be_split else ({}, set())
 
         def assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,9 +63,8 @@ def _read_lines(spark: SparkSession, files: Sequence[File], dialect: Dialect) ->
     if len({file.uri for file in files}) < len(files):
         raise ValueError("the same file was given twice")
     line = F.col("value")
-    role = F.when(dialect.continues_field(line), 0).otherwise(
-        MARK + dialect.opens_field(line).cast("int") * OPENS + dialect.closes_field(line).cast("int") * CLOSES
-    )
+    can_do = dialect.opens_field(line).cast("int") * OPENS + dialect.closes_field(line).cast("int") * CLOSES
+    role = F.when(dialect.continues_field(line), 0).when(has_odd_quotes(line), MARK + can_do).otherwise(MARK)
     # One row per listed file. Broadcasting it keeps the lines of each split together and in order.
     numbers = small_frame(spark, enumerate(file.uri for file in files), "file_no int, uri string")
     return (
@@ -105,14 +107,11 @@ def _follow_open_fields(lines: DataFrame) -> tuple[dict[SplitId, int], set[Split
 def _stable_splits(spark: SparkSession) -> Iterator[None]:
     """Make both passes cut files alike. By default the split size follows the number of live executors."""
     setting = "spark.sql.files.minPartitionNum"
-    if spark.conf.get(setting, None) is not None:
-        yield
-        return
-    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
-    try:
+    with _SPLIT_SETTING_LOCK, ExitStack() as afterwards:
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+            afterwards.callback(spark.conf.unset, setting)
         yield
-    finally:
-        spark.conf.unset(setting)
 
 
 def _smallest_split(spark: SparkSession) -> int:

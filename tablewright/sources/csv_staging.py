@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.casts import failed, parse_as
 from tablewright.functions.csv import COMMAS, Dialect, field_value
-from tablewright.functions.logic import any_of, computed_once, first_that_applies
-from tablewright.schema import TableSpec
+from tablewright.functions.logic import any_of, first_that_applies
+from tablewright.schema import Field, TableSpec
 from tablewright.session import small_frame
 from tablewright.sources.csv_records import read_records
 from tablewright.sources.files import File, FileSystem
 from tablewright.sources.scratch import store
 
-FILE_NO, POSITION = "_file_no", "_position"
+# Columns about a row's origin. No header gives a name with "#", so these cannot collide with a file's own.
+FILE_NO, FILE_NAME, POSITION, OMITTED = "#file_no", "#file_name", "#position", "#omitted"
 
 BAD_HEADER = "bad_header"
 BAD_RECORD = "bad_record"
@@ -26,20 +27,20 @@ BAD_VALUE = "bad_value"
 REPEATED_ID = "repeated_id"
 _WORST_FIRST = (BAD_RECORD, BAD_ID, BAD_VALUE, REPEATED_ID)
 
-_LAYOUT = "file_no int, width int, checked array<struct<place int, data_type string, is_unique boolean>>"
+_CHECKS = "file_no int, width int, checked array<struct<place int, data_type string, is_unique boolean>>"
+_MAPPING = f"file_no int, places array<int>, `{FILE_NAME}` string, `{OMITTED}` array<string>"
 
 
 class StagedFiles:
-    """Any number of CSV files, read in one job and checked in another. Files go by their index in ``files``.
+    """Any number of CSV files, read in one job and checked in another.
 
-    Wherever a ``TableSpec`` is asked for, its fields stand for the file's fields by position.
+    Files go by their index in ``files``. A *layout* is a ``TableSpec`` whose fields are a file's, in its order.
     """
 
     def __init__(self, spark: SparkSession, files: Sequence[File], dialect: Dialect = COMMAS):
         self.spark = spark
         self.files = list(files)
-        records = read_records(spark, files, dialect)
-        self._records = records.withColumn("tokens", computed_once(dialect.tokens(F.col("text"))))
+        self._records = dialect.with_tokens(read_records(spark, files, dialect), "text")
 
     @classmethod
     def at(cls, spark: SparkSession, path: str, dialect: Dialect = COMMAS) -> StagedFiles:
@@ -49,86 +50,107 @@ class StagedFiles:
     @cached_property
     def headers(self) -> list[list[str | None] | None]:
         """The header fields of each file; None if the file is empty or the header's quoting is broken."""
-        firsts = self._records.where("position = 0").select("file_no", F.transform("tokens", field_value))
-        found = dict(firsts.collect())
+        firsts = self._records.where("position = 0")
+        found = dict(firsts.selectExpr("file_no", f"transform(tokens, token -> {field_value('token')})").collect())
         return [found.get(number) for number in range(len(self.files))]
 
-    def check(self, specs: Mapping[int, TableSpec]) -> tuple[dict[int, str], dict[int, int]]:
+    def check(self, layouts: Mapping[int, TableSpec]) -> tuple[dict[int, str], dict[int, int]]:
         """The worst fault of each file that has one, and each file's number of data records."""
-        if not specs:
+        if not layouts:
             return {}, {}
-        # One row per file.
-        layouts = F.broadcast(small_frame(self.spark, [_layout(*entry) for entry in specs.items()], _LAYOUT))
-        misshapen = ~F.array_size("tokens").eqNullSafe(F.col("width"))
+        checks = [(no, len(layout.fields), _checked_fields(layout)) for no, layout in layouts.items()]
         cells = (
-            self._data(specs)
-            .join(layouts, "file_no")
-            .select("file_no", "tokens", misshapen.alias("misshapen"), F.posexplode_outer("checked"))
-            .select("file_no", "misshapen", "pos", "col.*", field_value(F.get("tokens", "col.place")).alias("text"))
-            .withColumn("value", _canonical({field.data_type for spec in specs.values() for field in spec.fields}))
+            self._data_with(checks, _CHECKS)
+            .selectExpr("file_no", "tokens", "array_size(tokens) <=> width AS well_formed", "posexplode_outer(checked)")
+            .selectExpr("file_no", "well_formed", "pos", "col.*", f"{field_value('get(tokens, col.place)')} AS text")
+            .withColumn("value", _canonical({f.data_type for layout in layouts.values() for f in layout.fields}))
         )
-        invalid = failed(F.col("text"), F.col("value"))
-        fault = first_that_applies(
-            {BAD_RECORD: F.col("misshapen"), BAD_ID: invalid & (F.col("data_type") == "bigint"), BAD_VALUE: invalid}
-        )
-        key = F.when(F.col("is_unique"), F.col("value"))
-        repeated = F.when(F.isnotnull("key") & (F.col("count") > 1), REPEATED_ID)
-        # A record has one cell per checked field, so counting the first cell counts the records.
-        records = F.sum(F.when(F.coalesce("pos", F.lit(0)) == 0, F.col("count")))
-        results = (
-            cells.groupBy("file_no", "pos", fault.alias("fault"), key.alias("key"))
+        fault = f"""
+            CASE WHEN NOT well_formed THEN '{BAD_RECORD}'
+                 WHEN text IS NOT NULL AND value IS NULL THEN IF(data_type = 'bigint', '{BAD_ID}', '{BAD_VALUE}')
+            END AS fault"""
+        per_file = (
+            cells.groupBy("file_no", "pos", F.expr(fault), F.expr("IF(is_unique, value, NULL) AS key"))
             .count()
             .groupBy("file_no")
-            .agg(F.collect_set(F.coalesce("fault", repeated)).alias("faults"), records.alias("records"))
+            .agg(
+                F.expr(f"collect_set(IF(key IS NOT NULL AND count > 1, coalesce(fault, '{REPEATED_ID}'), fault))"),
+                # A record has one cell per checked field, so counting its first cell counts the record.
+                F.expr("sum(count) FILTER (WHERE coalesce(pos, 0) = 0)"),
+            )
             .collect()
         )
-        faults = {row.file_no: min(row.faults, key=_WORST_FIRST.index) for row in results if row.faults}
-        return faults, dict.fromkeys(specs, 0) | {row.file_no: row.records for row in results}
+        worst = {no: min(faults, key=_WORST_FIRST.index) for no, faults, _ in per_file if faults}
+        return worst, dict.fromkeys(layouts, 0) | {no: records for no, _, records in per_file}
+
+    def rows(self, file_no: int, layout: TableSpec) -> DataFrame:
+        """The typed rows of one file, followed by their ``POSITION``.
+
+        If the file has not passed ``check``, misshapen records are skipped and invalid values become null.
+        """
+        records = self._data([file_no]).where(f"array_size(tokens) = {len(layout.fields)}")
+        return records.select(*_by_position(layout), F.col("position").alias(POSITION))
 
-    def rows(self, spec: TableSpec, file_nos: Collection[int]) -> DataFrame:
-        """The typed rows of some files, followed by ``FILE_NO`` and ``POSITION``.
+    def rows_as(self, target: TableSpec, layouts: Mapping[int, TableSpec]) -> DataFrame:
+        """Files that passed ``check``, in one scan and in the columns of ``target``, however their layouts differ.
 
-        In files that have not passed ``check``, misshapen records are skipped and invalid values become null.
+        A column that a file lacks holds its default or null. ``FILE_NO``, ``POSITION``, ``FILE_NAME`` and
+        ``OMITTED``, the names of those columns, come last.
         """
-        fields = self._fields(spec, file_nos).where(F.col("_width") == len(spec.fields))
-        return _typed(fields, spec, FILE_NO, POSITION)
 
-    def file_name(self) -> Column:
-        """The name of the file that a row of ``rows`` came from."""
-        return F.get(F.split(F.lit("/".join(file.name for file in self.files)), "/"), FILE_NO)
+        def mapping(no: int, present: list[str]) -> tuple:
+            places = [present.index(column) if column in present else None for column in target.columns]
+            return no, places, self.files[no].name, [column for column in target.columns if column not in present]
 
-    def sort_out(self, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+        def column(field: Field, place: str) -> Column:
+            value = parse_as(_field_at(place), field.data_type)
+            if field.default is not None:
+                value = F.when(F.expr(f"{place} IS NULL"), field.default).otherwise(value)
+            return value.alias(field.name)
+
+        records = self._data_with([mapping(no, layout.columns) for no, layout in layouts.items()], _MAPPING)
+        columns = [column(field, f"places[{index}]") for index, field in enumerate(target.fields)]
+        origin = [F.col("file_no").alias(FILE_NO), F.col("position").alias(POSITION), FILE_NAME, OMITTED]
+        return records.select(*columns, *origin)
+
+    def sort_out(self, layout: TableSpec) -> tuple[DataFrame, DataFrame]:
         """Take all files record by record: the typed rows that fit, and ``record_text, reason`` of the others."""
-        fields = self._fields(spec, range(len(self.files)))
-        typed = [field for field in spec.fields if field.data_type != "string"]
-        invalid = any_of(failed(F.col(field.name), parse_as(F.col(field.name), field.data_type)) for field in typed)
-        reason = first_that_applies({BAD_RECORD: ~F.col("_width").eqNullSafe(len(spec.fields)), BAD_VALUE: invalid})
-        marked = fields.withColumns({"_reason": reason, "_text": F.when(reason.isNotNull(), F.col("_text"))})
-        parsed = store(_typed(marked, spec, "_text", "_reason"))
+        invalid = any_of(
+            failed(_field_at(place), parse_as(_field_at(place), data_type))
+            for place, data_type, _ in _checked_fields(layout)
+        )
+        misshapen = F.expr(f"NOT array_size(tokens) <=> {len(layout.fields)}")
+        marked = self._data(range(len(self.files))).withColumn(
+            "_reason", first_that_applies({BAD_RECORD: misshapen, BAD_VALUE: invalid})
+        )
+        parsed = store(marked.select(*_by_position(layout), "_reason", F.expr("nvl2(_reason, text, NULL) AS _text")))
         bad = parsed.where("_reason is not null").selectExpr("_text AS record_text", "_reason AS reason")
-        return parsed.where("_reason is null").select(*spec.columns), bad
+        return parsed.where("_reason is null").select(*layout.columns), bad
 
     def _data(self, file_nos: Collection[int]) -> DataFrame:
         data = self._records.where("position > 0")
         return data if len(file_nos) == len(self.files) else data.where(F.col("file_no").isin(list(file_nos)))
 
-    def _fields(self, spec: TableSpec, file_nos: Collection[int]) -> DataFrame:
-        return self._data(file_nos).select(
-            *(field_value(F.get("tokens", place)).alias(name) for place, name in enumerate(spec.columns)),
-            F.col("file_no").alias(FILE_NO),
-            F.col("position").alias(POSITION),
-            F.array_size("tokens").alias("_width"),
-            F.col("text").alias("_text"),
-        )
+    def _data_with(self, per_file: list[tuple], ddl: str) -> DataFrame:
+        """The data records of some files, each with the one row that is given for its file."""
+        settings = F.broadcast(small_frame(self.spark, per_file, ddl))
+        return self._data([no for no, *_ in per_file]).join(settings, "file_no")
+
+
+def _field_at(place: int | str) -> Column:
+    return F.expr(field_value(f"get(tokens, {place})"))
+
 
+def _by_position(layout: TableSpec) -> list[Column]:
+    return [parse_as(_field_at(place), field.data_type).alias(field.name) for place, field in enumerate(layout.fields)]
 
-def _layout(file_no: int, spec: TableSpec) -> tuple:
-    checked = [
+
+def _checked_fields(layout: TableSpec) -> list[tuple[int, str, bool]]:
+    return [
         (place, field.data_type, field.unique)
-        for place, field in enumerate(spec.fields)
+        for place, field in enumerate(layout.fields)
         if field.unique or field.data_type != "string"
     ]
-    return file_no, len(spec.fields), checked
 
 
 def _canonical(data_types: Collection[str]) -> Column:
@@ -138,7 +160,3 @@ def _canonical(data_types: Collection[str]) -> Column:
         for data_type in sorted(data_types)
     ]
     return F.coalesce(*spellings)
-
-
-def _typed(fields: DataFrame, spec: TableSpec, *also: str) -> DataFrame:
-    return fields.select(*(parse_as(F.col(f.name), f.data_type).alias(f.name) for f in spec.fields), *also)

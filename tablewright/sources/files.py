@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -104,6 +105,16 @@ class FileSystem:
         self._hadoop.FileUtil.copy(origin_fs, origin, self._fs, self._path(path), False, False, self._settings)
         return self.file(path)
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a folder with a new random name, and remove it after the block. Nothing else is ever removed."""
+        folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._path(folder))
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)
+
     def _status(self, path: str):
         if not self.exists(path):
             raise FileNotFoundError(path)

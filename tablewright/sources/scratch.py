@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.sources.files import literal
+from tablewright.sources.files import FileSystem, literal
+
+_short_lived: ContextVar[str | None] = ContextVar("short-lived scratch folder", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -23,7 +28,19 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path that nothing has used yet."""
-    return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_short_lived.get() or _shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put what the block stores into a new folder that is removed afterwards, so that standing jobs leave no trail."""
+    shared = _shared_folder(spark)
+    with FileSystem(spark, shared).temporary_folder(shared) as folder:
+        token = _short_lived.set(folder)
+        try:
+            yield
+        finally:
+            _short_lived.reset(token)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -35,5 +52,5 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def store(df: DataFrame, *partition_by: str) -> DataFrame:
     """Compute a DataFrame once, as Parquet: later steps can prune it, and joins know its true size."""
     folder = scratch_folder(df.sparkSession, "stored")
-    df.write.parquet(folder, partitionBy=list(partition_by) or None)
+    df.write.partitionBy(*partition_by).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(literal(folder))

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from tablewright.schema import TableSpec
 from tablewright.sources.files import File, FileSystem, literal
 from tablewright.sources.namespace import Namespace, Update
+from tablewright.sources.scratch import short_lived_scratch
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 # By default Spark ignores a file that is a week older than the newest one it has seen.
@@ -71,7 +72,8 @@ def start_job(
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         if batch_id > tables.marks.get(mark, -1):
-            tables.commit(update_for(batch, batch_id) | Update(marks={mark: batch_id}))
+            with short_lived_scratch(tables.spark):
+                tables.commit(update_for(batch, batch_id) | Update(marks={mark: batch_id}))
 
     trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
     writer = arrivals.writeStream.option("checkpointLocation", f"{tables.root}/_checkpoints/{name}")

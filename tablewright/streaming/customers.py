@@ -14,6 +14,7 @@ from tablewright.operators.loading import quarantine_of
 from tablewright.operators.versioned import DELETED, VersionedTable
 from tablewright.plans.tables import CUSTOMER_FEED, CUSTOMERS, open_tables, source_path
 from tablewright.sources.namespace import Namespace, Update
+from tablewright.sources.scratch import store
 from tablewright.streaming.arrivals import CATCH_UP, Pace, arriving_csv_files, arriving_rows, files_in, start_job
 
 LIVE_CUSTOMERS = VersionedTable("live_customers", key="customer_id", order_by=FEED_ORDER)
@@ -28,7 +29,7 @@ def start_customer_audit(tables: Namespace, inbox: str, pace: Pace = CATCH_UP) -
 
     def update_for(batch: DataFrame, _: int) -> Update:
         files = CheckedFiles(tables.spark, files_in(batch, inbox), CUSTOMER_FEED, all_columns)
-        feed = files.rows().select(*CUSTOMER_FEED.columns)
+        feed = store(files.rows().select(*CUSTOMER_FEED.columns))
         return audited_batches(tables, "customers", feed, "customer_id") | registration(tables.spark, files.outcomes())
 
     return start_job("customer_audit", arriving_csv_files(tables.spark, inbox, pace), tables, update_for, pace)

@@ -55,6 +55,22 @@ def assert_matches_sql(result, data_dir: str, sql: str) -> None:
     assert actual == expected, f"unexpected {list(actual - expected)[:3]}, missing {list(expected - actual)[:3]}"
 
 
+def assert_log_follows(log, statement: str) -> None:
+    """Ids are unique and rise from statement to statement, and each statement has a time of its own."""
+    entries = sorted(log.selectExpr("log_id", statement, "date_time").collect())
+    statements = [entry[1] for entry in entries]
+    assert len({entry.log_id for entry in entries}) == len(entries)
+    assert statements == sorted(statements)
+    assert len(set(statements)) == len({entry[1:] for entry in entries}) == len({entry[2] for entry in entries})
+
+
+def assert_ids_name_items(links) -> None:
+    """Within a dimension, ids are positive, and equal exactly when names are."""
+    items = set(links.select("dimension", "item_name", "item_id").collect())
+    assert len(items) == len({item[:2] for item in items}) == len({item[::2] for item in items})
+    assert all(item.item_id > 0 for item in items)
+
+
 def write_parquet(path, spec, rows) -> None:
     schema = pa.schema([(field.name, ARROW_TYPES[field.data_type]) for field in spec.fields])
     Path(path).parent.mkdir(parents=True, exist_ok=True)
@@ -75,3 +91,11 @@ def write_files(folder, files: dict[str, str]) -> str:
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(text.encode())
     return str(folder)
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+class Stopped(Exception):
+    """Stands for a crash."""
