@@ -45,7 +45,8 @@ class Dialect:
         matched = F.regexp_extract_all(F.concat(text, F.lit(self.separator)), F.lit(rf"\G({self._token}){self._comma}"))
         found = F.when(record.contains('"'), matched).otherwise(F.split(text, self._comma))
         complete = (F.array_join("tokens", self.separator) == text) & F.is_valid_utf8(record)
-        return records.withColumn("tokens", computed_once(found)).withColumn("tokens", F.when(complete, F.col("tokens")))
+        tokenized = records.withColumn("tokens", computed_once(found))
+        return tokenized.withColumn("tokens", F.when(complete, F.col("tokens")))
 
     def opens_field(self, line: Column) -> Column:
         """Whether a line, read as the start of a record, ends inside a quoted field."""

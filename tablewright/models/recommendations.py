@@ -52,8 +52,9 @@ def recommend_movies(spark: SparkSession, data_dir: str, cutoff: date = date(202
     """Recommend ten movies to each known customer, learning from their rentals of known movies before ``cutoff``."""
     tables = open_tables(spark, data_dir)
     past = tables["movie_rental"].where(F.col("rental_date") < cutoff)
-    known = (Lookup(tables["rental_customer"], "customer_id", "left_semi"), Lookup(tables["movie"], "movie_id", "left_semi"))
-    return recommend(lookup_join(past, *known))
+    known_customers = Lookup(tables["rental_customer"], "customer_id", "left_semi")
+    known_movies = Lookup(tables["movie"], "movie_id", "left_semi")
+    return recommend(lookup_join(past, known_customers, known_movies))
 
 
 def _seed_segments(pairs: DataFrame, popularity: DataFrame, segments: int) -> DataFrame:
@@ -65,7 +66,8 @@ def _seed_segments(pairs: DataFrame, popularity: DataFrame, segments: int) -> Da
 
 def _tastes(pairs: DataFrame, members: DataFrame, popularity: DataFrame, hot: HotKeys) -> DataFrame:
     """Per segment and movie, the movie's ``share`` of the segment's rentals beside its ``overall_share``."""
-    counts = checkpoint(lookup_join(pairs, Lookup(members, "customer_id"), hot=hot).groupBy("segment", "movie_id").count())
+    by_segment = lookup_join(pairs, Lookup(members, "customer_id"), hot=hot)
+    counts = checkpoint(by_segment.groupBy("segment", "movie_id").count())
     # One row per segment.
     totals = F.broadcast(counts.groupBy("segment").agg(F.sum("count").alias("total")))
     shares = counts.join(totals, "segment").selectExpr("segment", "movie_id", "count / total AS share")
@@ -87,7 +89,8 @@ def _closest_segments(pairs: DataFrame, tastes: DataFrame, hot: HotKeys) -> Data
 
 def _favourites(tastes: DataFrame, size: int) -> DataFrame:
     """One row per segment, with its best ``size`` movies in order."""
-    best_first = Window.partitionBy("segment").orderBy(F.expr(f"-(share + {GENERAL_TASTE} * overall_share)"), "movie_id")
+    score = F.col("share") + GENERAL_TASTE * F.col("overall_share")
+    best_first = Window.partitionBy("segment").orderBy(score.desc(), "movie_id")
     ranked = tastes.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= size)
     in_order = F.sort_array(F.collect_list(F.struct("rank", "movie_id")))["movie_id"]
     return checkpoint(ranked.groupBy("segment").agg(in_order.alias("favourites")))
@@ -105,7 +108,8 @@ def _unseen_favourites(pairs: DataFrame, members: DataFrame, favourites: DataFra
 
 def _topped_up(offers: DataFrame, pairs: DataFrame, popularity: DataFrame, places: int) -> DataFrame:
     """Fill short offers from the overall chart. Its top ``n + places`` is enough for someone who rented ``n``."""
-    chart = assign_serial(popularity.selectExpr("movie_id", "-overall_share AS rarity"), "rank", ["rarity", "movie_id"], 0)
+    rarities = popularity.selectExpr("movie_id", "-overall_share AS rarity")
+    chart = assign_serial(rarities, "rank", ["rarity", "movie_id"], start=0)
     own = pairs.join(offers, "customer_id", "left_semi")
     depths = own.groupBy("customer_id").agg((F.count("*") + places).alias("depth"))
     charted = repeat_rows(depths, "depth", copy_no="rank").join(chart, "rank").join(own, pairs.columns, "left_anti")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.images import to_image
-from tablewright.operators.change_feed import apply_batches, judge_batches
+from tablewright.operators.change_feed import apply_batches, validate_batches
 from tablewright.operators.constraints import apply_defaults
 from tablewright.operators.mutations import Mutation
 from tablewright.operators.serial import assign_serial_by_group, next_serial
@@ -76,13 +76,13 @@ def change_table(namespace: Namespace, table: str, mutation: Mutation, audit: bo
 
 
 def audited_batches(namespace: Namespace, table: str, feed: DataFrame, key: str) -> Update:
-    """Judge the feed's new batches, apply the accepted ones and log their changes.
+    """Validate the feed's new batches, apply the accepted ones and log their changes.
 
     The verdicts are part of the update. They report the rejected batches, and they keep a rerun from applying an
     accepted batch twice. A rejected batch stays rejected: send its correction under a new number.
     """
     register = batches_of(table)
-    verdicts = judge_batches(feed, key)
+    verdicts = validate_batches(feed, key)
     if register in namespace:
         verdicts = verdicts.join(namespace[register], "batch_no", "left_anti")
     written = namespace.write(register, verdicts)

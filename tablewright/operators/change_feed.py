@@ -29,7 +29,7 @@ def bad_op_rows(feed: DataFrame) -> DataFrame:
     return feed.where(~has_valid_op()).withColumn(REASON, F.lit("bad_op"))
 
 
-def judge_batches(feed: DataFrame, key: str) -> DataFrame:
+def validate_batches(feed: DataFrame, key: str) -> DataFrame:
     """Per batch its ``bad_ops`` and ``repeated_ids``; it is ``accepted`` if it has neither."""
     return _per_batch(feed.withColumn("effect", F.when(~has_valid_op(), "bad_ops")), key, ["bad_ops"])
 
@@ -53,7 +53,7 @@ def preview_batches(target: DataFrame, feed: DataFrame, key: str) -> DataFrame:
 
 
 def apply_batches(target: DataFrame, feed: DataFrame, verdicts: DataFrame, key: str) -> Mutation:
-    """Apply the batches that ``judge_batches`` accepted, in order. Changes keep ``change_id`` and ``batch_no``."""
+    """Apply the batches that ``validate_batches`` accepted, in order. Changes keep ``change_id`` and ``batch_no``."""
     statements = feed.join(verdicts.where("accepted"), "batch_no", "left_semi").select(
         "change_id",
         "batch_no",

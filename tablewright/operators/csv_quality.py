@@ -39,8 +39,9 @@ def derive_schemas(records: DataFrame, rule: TypingRule = UNIQUE_IDS) -> DataFra
     """Per header field the column it would give. ``name_ok`` is false for empty and colliding names."""
     name = F.col("column_name")
     uses = F.size(F.filter("names", lambda other: other == name))
+    name_ok = (name != "") & (uses == 1)
     return _header_fields(file_headers(records)).select(
-        *FILE, "column_no", name, rule.data_type_of(name).alias("data_type"), ((name != "") & (uses == 1)).alias("name_ok")
+        *FILE, "column_no", name, rule.data_type_of(name).alias("data_type"), name_ok.alias("name_ok")
     )
 
 

@@ -46,7 +46,7 @@ def dependency_violations(df: DataFrame, determinant: Sequence[str], dependents:
 
 
 def check_split(df: DataFrame, left: Sequence[str], right: Sequence[str]) -> DataFrame:
-    """One row: the distinct ``original_rows``, the ``rejoined_rows`` of two projections, and whether it is ``lossless``.
+    """Whether two projections rejoin without inventing rows: ``original_rows, rejoined_rows, lossless``.
 
     The halves are never joined. For each shared value, the join would have as many rows as the product of the
     halves' distinct rows, so counting is enough even where the join would be quadratic.
@@ -117,7 +117,7 @@ class DependencySearch:
     def _agree_sets_within_groups(self, column_sets: list[int]) -> DataFrame:
         """Group by each column set, and give for each group the columns on which all its rows agree.
 
-        Agreement is judged by 64-bit hashes, which keeps the aggregation state fixed in size. A refutation would be
+        Agreement is decided by 64-bit hashes, which keeps the aggregation state fixed in size. A refutation would be
         missed only if every pair of rows that shows it had colliding hashes.
         """
         places = range(len(self._columns))
@@ -125,7 +125,8 @@ class DependencySearch:
         expanded = hashed.withColumn("column_set", F.explode(F.lit(column_sets)))
         used = [p for p in places if any(column_set >> p & 1 for column_set in column_sets)]
         groups = expanded.groupBy("column_set", *(F.expr(f"IF(column_set & {1 << p} > 0, c{p}, NULL)") for p in used))
-        return groups.agg(F.expr(" + ".join(f"IF(min(h{p}) = max(h{p}), {1 << p}, 0)" for p in places)).alias("agree_set"))
+        agreeing_bits = (f"IF(min(h{p}) = max(h{p}), {1 << p}, 0)" for p in places)
+        return groups.agg(F.expr(" + ".join(agreeing_bits)).alias("agree_set"))
 
     def _learn(self, found: DataFrame) -> None:
         distinct = found.select("agree_set").where(F.col("agree_set") != self._all).distinct()

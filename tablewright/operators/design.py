@@ -74,14 +74,16 @@ def propose_design(df: DataFrame, entity: str) -> list[ProposedTable]:
         user = next(t for t in tables if t is not lookup and set(lookup.primary_key) <= set(t.columns))
         user.foreign_keys.append(f"{','.join(lookup.primary_key)} -> {lookup.table_name}")
 
-    for column, found in lists.items():
-        item_id, evidence = f"{column}_id", f"{column} holds lists of recurring names"
-        parents = [f"{key} -> {entity}", f"{item_id} -> {column}"]
-        tables += [
-            ProposedTable(column, "dimension", [item_id, f"{column}_name"], [item_id], found.names, evidence),
-            ProposedTable(f"{entity}_{column}", "bridge", [key, item_id], [key, item_id], found.links, evidence, parents),
-        ]
-    return tables
+    return tables + [table for column, found in lists.items() for table in _list_tables(entity, key, column, found)]
+
+
+def _list_tables(entity: str, key: str, column: str, found: Row) -> list[ProposedTable]:
+    item_id, evidence = f"{column}_id", f"{column} holds lists of recurring names"
+    link, parents = [key, item_id], [f"{key} -> {entity}", f"{item_id} -> {column}"]
+    return [
+        ProposedTable(column, "dimension", [item_id, f"{column}_name"], [item_id], found.names, evidence),
+        ProposedTable(f"{entity}_{column}", "bridge", link, link, found.links, evidence, parents),
+    ]
 
 
 def _is_key(df: DataFrame, column: Row) -> bool:

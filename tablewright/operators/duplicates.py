@@ -73,7 +73,8 @@ def cluster_by_shared_values(df: DataFrame, key: str, identifiers: Sequence[Colu
 
     followers = connected_components(links).toDF(key, "cluster_id")
     sizes = followers.groupBy("cluster_id").agg(F.expr("count(*) + 1 AS cluster_size"))
-    clustered = lookup_join(followers, Lookup(sizes, "cluster_id")).unionByName(sizes.withColumn(key, F.col("cluster_id")))
+    leaders = sizes.withColumn(key, F.col("cluster_id"))
+    clustered = lookup_join(followers, Lookup(sizes, "cluster_id")).unionByName(leaders)
     return df.join(clustered, key, "left").select(
         key, F.coalesce("cluster_id", key).alias("cluster_id"), F.expr("coalesce(cluster_size, 1) AS cluster_size")
     )

@@ -44,7 +44,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Given undirected edges, return ``node, component`` for each linked node but the lowest of its component.
 
-    ``component`` is that lowest node. Each pass hooks every node to its lowest lower neighbour, contracts the
+    ``component`` is that lowest node. Each pass hooks every node to its lowest lower neighbour, collapses the
     resulting trees, and goes on with the edges between trees; their number of nodes halves at least every other
     pass. No step gathers a component or the neighbours of a node.
     """

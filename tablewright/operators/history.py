@@ -33,9 +33,8 @@ class AuditTrail:
     def entries(self) -> DataFrame:
         """``log_id, operation, date_time`` and the images as the structs ``old`` and ``new``."""
         parsed = F.struct(*(parse_image(f"{side}_data", self.spec.ddl).alias(side) for side in ("old", "new")))
-        return self.log.withColumn("parsed", computed_once(parsed)).select(
-            "log_id", "operation", "date_time", *(image_row(F.col("parsed")[side]).alias(side) for side in ("old", "new"))
-        )
+        rows = (image_row(F.col("parsed")[side]).alias(side) for side in ("old", "new"))
+        return self.log.withColumn("parsed", computed_once(parsed)).select("log_id", "operation", "date_time", *rows)
 
     def touches(self) -> DataFrame:
         """One row per entry and key that it touches: the key, ``log_id, date_time, before, after``."""

@@ -153,17 +153,25 @@ def sync_list(namespace: Namespace, flat: DataFrame, of: ListColumn) -> tuple[Up
 
 def all_links(tables: Mapping[str, DataFrame], lists: Sequence[ListColumn]) -> DataFrame:
     """The links of several list columns in one DataFrame: ``dimension, key, item_name, item_id``."""
-    links = {
-        of.column: linked_names(tables[of.bridge.name], tables[of.dimension.name], of).toDF(of.key, "item_id", "item_name")
-        for of in lists
-    }
-    return labelled_union("dimension", links).select("dimension", lists[0].key, "item_name", "item_id")
+
+    def links(of: ListColumn) -> DataFrame:
+        named = linked_names(tables[of.bridge.name], tables[of.dimension.name], of)
+        return named.select(of.key, of.name, of.id).toDF(of.key, "item_name", "item_id")
+
+    return labelled_union("dimension", {of.column: links(of) for of in lists})
+
+
+def gather_lists(tables: Mapping[str, DataFrame], lists: Sequence[ListColumn]) -> DataFrame:
+    """Per entity with any link, each list column as an array in binary order. All lists share one shuffle."""
+    arrays = [F.sort_array(F.collect_list(_name_in(of))).alias(of.column) for of in lists]
+    return all_links(tables, lists).groupBy(lists[0].key).agg(*arrays)
 
 
 def roll_up(tables: Mapping[str, DataFrame], lists: Sequence[ListColumn]) -> DataFrame:
-    """Per entity with any link, one column per list: its linked names joined in binary order, or null if it has none.
+    """Like ``gather_lists``, but as joined text under the dimension's name column, and null for an empty list."""
+    texts = [joined_in_order(_name_in(of)).alias(of.name) for of in lists]
+    return all_links(tables, lists).groupBy(lists[0].key).agg(*texts)
 
-    All lists share one shuffle on the entity key.
-    """
-    names = [joined_in_order(F.when(F.col("dimension") == of.column, F.col("item_name"))).alias(of.name) for of in lists]
-    return all_links(tables, lists).groupBy(lists[0].key).agg(*names)
+
+def _name_in(of: ListColumn) -> Column:
+    return F.when(F.col("dimension") == of.column, F.col("item_name"))

@@ -11,7 +11,8 @@ def _image(text: str) -> str:
 
 _TOUCHES = f"""
 entries AS (
-    SELECT log_id, operation, date_time, {_image("old_data")} AS old, {_image("new_data")} AS new FROM customer_audit_log
+    SELECT log_id, operation, date_time, {_image("old_data")} AS old, {_image("new_data")} AS new
+    FROM customer_audit_log
 ), touches AS (
     SELECT customer_id, log_id, date_time,
            CASE WHEN old.customer_id = customer_id THEN old END AS before,
@@ -92,7 +93,10 @@ last_words AS (
     SELECT customer_id, arg_max_null(after, log_id) AS logged, max(log_id) AS last_log_id FROM touches GROUP BY ALL
 )"""
 
-LAST_LOGGED_ROWS = f"WITH {_TOUCHES}, {_LAST_WORDS} SELECT logged.*, last_log_id FROM last_words WHERE logged IS NOT NULL"
+LAST_LOGGED_ROWS = f"""
+WITH {_TOUCHES}, {_LAST_WORDS}
+SELECT logged.*, last_log_id FROM last_words WHERE logged IS NOT NULL
+"""
 
 _DIFFERING = each("CASE WHEN kept.{0} IS DISTINCT FROM logged.{0} THEN '{0}' END", CUSTOMER_COLUMNS, ", ")
 

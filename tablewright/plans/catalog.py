@@ -13,7 +13,15 @@ from tablewright.functions.text import too_long
 from tablewright.operators.constraints import REASON, cut_padding, repeated_keys
 from tablewright.operators.loading import quarantine, refuse_if_any
 from tablewright.operators.mutations import INSERT, UPDATE, insert_ignore, upsert
-from tablewright.operators.normalize import ListColumn, all_links, link_lists, listed_items, new_names, sync_list
+from tablewright.operators.normalize import (
+    ListColumn,
+    all_links,
+    gather_lists,
+    link_lists,
+    listed_items,
+    new_names,
+    sync_list,
+)
 from tablewright.plans.tables import MOVIE, MOVIE_LISTS, STAGING_MOVIE, open_output, open_tables
 from tablewright.session import concurrently, labelled_union, union_all
 from tablewright.sources.csv_staging import StagedFiles
@@ -76,12 +84,8 @@ def normalize_catalog_csv(
     """Build the five catalog tables from flat CSV, and return each movie with its sorted genres and directors."""
     tables = open_output(spark, output_dir)
     tables.commit(load_catalog_csv(tables, path, strict))
-    names = {
-        f"{of.column}s": F.sort_array(F.collect_list(F.when(F.col("dimension") == of.column, F.col("item_name"))))
-        for of in MOVIE_LISTS
-    }
-    lists = all_links(tables, MOVIE_LISTS).groupBy("movie_id").agg(*(items.alias(name) for name, items in names.items()))
-    return tables["movie"].join(lists, "movie_id", "left").withColumns({name: F.coalesce(name, F.array()) for name in names})
+    lists = [F.coalesce(of.column, F.array()).alias(f"{of.column}s") for of in MOVIE_LISTS]
+    return tables["movie"].join(gather_lists(tables, MOVIE_LISTS), "movie_id", "left").select(*MOVIE.columns, *lists)
 
 
 def load_catalog_increment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

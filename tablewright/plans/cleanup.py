@@ -94,7 +94,7 @@ def merge_name_variants(spark: SparkSession, data_dir: str, output_dir: str | No
     tables, merged = open_tables(spark, data_dir, output_dir), {}
     variants = _variants(tables)
     for of in MOVIE_LISTS:
-        replacements = variants[of.column].selectExpr("item_id AS old_id", "keep_id AS new_id").where("old_id != new_id")
+        replacements = variants[of.column].where("item_id != keep_id").selectExpr("item_id old_id", "keep_id new_id")
         merged |= merge_items(tables[of.dimension.name], tables[of.bridge.name], of, store(replacements))
     tables.commit(Update(replace=merged))
     return all_links(tables, MOVIE_LISTS)

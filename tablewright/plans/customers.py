@@ -30,7 +30,9 @@ def upsert_customer_files(
     return tables["customers"]
 
 
-def import_then_upsert(spark: SparkSession, first_file: str, later_files: str, output_dir: str | None = None) -> DataFrame:
+def import_then_upsert(
+    spark: SparkSession, first_file: str, later_files: str, output_dir: str | None = None
+) -> DataFrame:
     """Run the customer side from nothing: import the first file unlogged, then upsert the later ones with auditing.
 
     Returns the log. A rerun repeats neither the import nor any file that has been applied.

@@ -32,7 +32,8 @@ CHECK_FUNCTIONAL_DEPENDENCIES = each(
 _SPLITS = each(
     """SELECT '{0}' AS split_name, (SELECT count(*) FROM (SELECT DISTINCT * FROM {1})) AS original_rows,
               count(*) AS rejoined_rows
-       FROM (SELECT DISTINCT {3} FROM {1}) a JOIN (SELECT DISTINCT {4} FROM {1}) b ON a.{2} IS NOT DISTINCT FROM b.{2}""",
+       FROM (SELECT DISTINCT {3} FROM {1}) a
+       JOIN (SELECT DISTINCT {4} FROM {1}) b ON a.{2} IS NOT DISTINCT FROM b.{2}""",
     [
         ("catalog", "combinations", "movie_id", "movie_id, genre", "movie_id, director"),
         ("city", "customers", "city", "city, state, country", "* EXCLUDE (state, country)"),
@@ -53,7 +54,8 @@ def _column_sets(*specs: TableSpec) -> str:
         grouped = each("CASE WHEN grouping({0}) = 0 THEN '{0}' END", spec.columns, ", ")
         nulls = each("(grouping({0}) = 0 AND {0} IS NULL)", spec.columns, " OR ")
         return f"""
-        SELECT '{spec.name}' AS table_name, names, count(found) AS value_count, coalesce(bool_or(found), false) AS has_nulls
+        SELECT '{spec.name}' AS table_name, names, count(found) AS value_count,
+               coalesce(bool_or(found), false) AS has_nulls
         FROM (
             SELECT [name FOR name, place IN {sorted(spec.columns)} IF (mask >> (place - 1)) & 1 = 1] AS names
             FROM range({2 ** len(spec.columns)}) masks (mask)

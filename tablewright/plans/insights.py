@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import joined_in_order
-from tablewright.operators.normalize import linked_names
+from tablewright.operators.normalize import ListColumn, linked_names
 from tablewright.operators.skew import Lookup, hot_keys, lookup_join
 from tablewright.plans.tables import DIRECTORS, GENRES, open_tables
 
@@ -63,15 +63,16 @@ def top_directors_per_genre(spark: SparkSession, data_dir: str, places: int = 10
     """
     tables = open_tables(spark, data_dir)
     per_movie = tables["movie_rental"].groupBy("movie_id").agg(F.count_distinct("rental_id").alias("rentals"))
-    # Partitioning by movie first lets the removal of repeats and both joins share one shuffle.
-    genres, directors = (
-        linked_names(tables[of.bridge.name], tables[of.dimension.name], of).drop(of.id).repartition("movie_id").distinct()
-        for of in (GENRES, DIRECTORS)
-    )
+
+    def names(of: ListColumn) -> DataFrame:
+        # Partitioning by movie first lets the removal of repeats and the join share one shuffle.
+        links = linked_names(tables[of.bridge.name], tables[of.dimension.name], of)
+        return links.drop(of.id).repartition("movie_id").distinct()
+
     ranking = Window.partitionBy("genre_name").orderBy(F.desc("rentals"), "director_name")
     return (
-        per_movie.join(genres, "movie_id")
-        .join(directors, "movie_id")
+        per_movie.join(names(GENRES), "movie_id")
+        .join(names(DIRECTORS), "movie_id")
         .groupBy("genre_name", "director_name")
         .agg(F.sum("rentals").alias("rentals"), F.count("*").alias("movies"))
         .select("genre_name", F.row_number().over(ranking).alias("place"), "director_name", "rentals", "movies")

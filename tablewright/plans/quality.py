@@ -34,7 +34,8 @@ def check_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every required value that is missing from the incoming customers, movies and rentals."""
     tables = open_tables(spark, data_dir)
     missing = {
-        name: constraints.missing_values(tables[name], spec.columns[0], spec.required) for name, spec in INCOMING.items()
+        name: constraints.missing_values(tables[name], spec.columns[0], spec.required)
+        for name, spec in INCOMING.items()
     }
     return labelled_union("table_name", missing)
 
@@ -62,7 +63,8 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         found = {name: constraints.primary_key_violations(rows.toDF(*columns), columns) for name, rows in keys.items()}
         return labelled_union("target_table", found)
 
-    return violations(composite, "key_id", "key_item").unionByName(violations(single, "key_id"), allowMissingColumns=True)
+    of_bridges = violations(composite, "key_id", "key_item")
+    return of_bridges.unionByName(violations(single, "key_id"), allowMissingColumns=True)
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +81,8 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_rental_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rentals whose status is outside the allowed set."""
-    return constraints.failing_rows(open_tables(spark, data_dir)["movie_rental"], F.col("status").isin(*RENTAL_STATUSES))
+    rentals = open_tables(spark, data_dir)["movie_rental"]
+    return constraints.failing_rows(rentals, F.col("status").isin(*RENTAL_STATUSES))
 
 
 def check_rental_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +90,8 @@ def check_rental_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     broken = F.array_compact(F.array(*(F.when(~F.expr(rule), name) for name, rule in DATE_RULES.items())))
     rentals = open_tables(spark, data_dir)["movie_rental"]
     failing = constraints.failing_rows(rentals, all_of(map(F.expr, DATE_RULES.values()))).distinct()
-    return failing.select("rental_id", F.explode(broken).alias("rule"), "rental_date", "due_date", "return_date", "status")
+    evidence = ["rental_date", "due_date", "return_date", "status"]
+    return failing.select("rental_id", F.explode(broken).alias("rule"), *evidence)
 
 
 def check_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.constraints import REASON, count_violations, cut_padding
@@ -45,7 +45,8 @@ def load_customers_and_rentals(
 
     def outcomes(spec: TableSpec) -> DataFrame:
         loaded = tables[spec.name].select(*spec.primary_key, F.lit(LOADED))
-        return loaded.union(tables[quarantine_of(spec.name)].select(*spec.primary_key, REASON)).toDF("row_id", "outcome")
+        rejected = tables[quarantine_of(spec.name)].select(*spec.primary_key, REASON)
+        return loaded.union(rejected).toDF("row_id", "outcome")
 
     return labelled_union("table_name", {spec.name: outcomes(spec) for spec in (RENTAL_CUSTOMER, MOVIE_RENTAL)})
 
@@ -63,9 +64,12 @@ def enforce_rental_schema(spark: SparkSession, data_dir: str, output_dir: str |
     breaking one keeps a table from being written.
     """
     source, tables = open_tables(spark, data_dir), open_output(spark, output_dir)
-    counts = concurrently(spark, lambda spec: count_violations(source[spec.name], spec, source).collect(), RENTAL_SCHEMA)
+
+    def check(spec: TableSpec) -> list[Row]:
+        return count_violations(source[spec.name], spec, source).collect()
+
     accepted, listed = {}, []
-    for spec, rules in zip(RENTAL_SCHEMA, counts, strict=True):
+    for spec, rules in zip(RENTAL_SCHEMA, concurrently(spark, check, RENTAL_SCHEMA), strict=True):
         broken = [f"{rule.rule} on {rule.column_name}" for rule in rules if rule.violations]
         if broken:
             logger.warning("%s is not written, as it breaks %s", spec.name, ", ".join(broken))

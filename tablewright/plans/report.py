@@ -17,7 +17,7 @@ from tablewright.operators.normalize import link_lists, linked_names, roll_up
 from tablewright.operators.skew import HotKeys, Lookup, hot_keys, lookup_join, salt_count
 from tablewright.operators.versioned import DELETED, VersionedTable
 from tablewright.plans.tables import CATALOG_SCHEMA, MOVIE_LISTS, RENTAL_SCHEMA, open_tables, output_folder
-from tablewright.session import union_all
+from tablewright.session import labelled_union, union_all
 from tablewright.sources.csv_export import CsvExport, export_csv
 from tablewright.sources.namespace import Namespace, Update
 from tablewright.sources.scratch import store
@@ -83,7 +83,8 @@ def define_view_over(tables: Namespace, view: str = "rental_detail") -> DataFram
 
 def movie_cards(catalog: Mapping[str, DataFrame]) -> DataFrame:
     """What the report says about each movie that it covers."""
-    return catalog["movie"].select("movie_id", "title", "release_date").join(roll_up(catalog, MOVIE_LISTS).dropna(), "movie_id")
+    with_both_lists = roll_up(catalog, MOVIE_LISTS).dropna()
+    return catalog["movie"].select("movie_id", "title", "release_date").join(with_both_lists, "movie_id")
 
 
 def describe_rentals(
@@ -151,8 +152,9 @@ def explain_dropped_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = open_tables(spark, data_dir)
     has = {"movie": tables["movie"]}
     has |= {of.column: linked_names(tables[of.bridge.name], tables[of.dimension.name], of) for of in MOVIE_LISTS}
-    facts = union_all(rows.select("movie_id", F.lit(thing).alias("has")) for thing, rows in has.items())
-    per_movie = facts.groupBy("movie_id").agg(*(F.max(F.when(F.col("has") == thing, True)).alias(thing) for thing in has))
+    facts = labelled_union("has", {thing: rows.select("movie_id") for thing, rows in has.items()})
+    present = [F.max(F.when(F.col("has") == thing, True)).alias(thing) for thing in has]
+    per_movie = facts.groupBy("movie_id").agg(*present)
     customers = tables["rental_customer"].select("customer_id", F.lit(True).alias("customer"))
     joined = lookup_join(
         tables["movie_rental"], Lookup(customers, "customer_id", "left"), Lookup(per_movie, "movie_id", "left")

@@ -27,7 +27,9 @@ _CSV_FIELD = r"""CASE
     ELSE coalesce({0}::VARCHAR, '')
 END"""
 
-EXPORT_RENTAL_DETAIL_CSV = f"SELECT concat_ws(',', {each(_CSV_FIELD, _COLUMNS, ', ')}) AS csv_record FROM ({RENTAL_DETAIL})"
+EXPORT_RENTAL_DETAIL_CSV = f"""
+SELECT concat_ws(',', {each(_CSV_FIELD, _COLUMNS, ", ")}) AS csv_record FROM ({RENTAL_DETAIL})
+"""
 
 EXPORT_RENTAL_DETAIL_BY_MONTH = f"""
 SELECT coalesce(strftime(rental_date, '%Y-%m'), 'unknown') AS rental_month, * FROM ({RENTAL_DETAIL})

@@ -8,7 +8,8 @@ STATUSES = "('rented', 'returned', 'late', 'lost')"
 
 def each(template: str, values, joined_by: str = " UNION ALL ") -> str:
     """The template once per value, or per tuple of values."""
-    return joined_by.join(template.format(*value) if isinstance(value, tuple) else template.format(value) for value in values)
+    filled = (template.format(*value) if isinstance(value, tuple) else template.format(value) for value in values)
+    return joined_by.join(filled)
 
 
 def integer(text: str, data_type: str = "BIGINT") -> str:

@@ -16,7 +16,9 @@ from tablewright.sources.scratch import checkpoint
 from tablewright.streaming.arrivals import CATCH_UP, Pace, arriving_rows, start_job
 
 REPLICA = VersionedTable("customer_replica", key="customer_id", order_by=("last_log_id",))
-_REPLICA_VERSIONS = TableSpec(REPLICA.name, (*CUSTOMERS.fields, Field("last_log_id", "bigint"), Field(DELETED, "boolean")))
+_REPLICA_VERSIONS = TableSpec(
+    REPLICA.name, (*CUSTOMERS.fields, Field("last_log_id", "bigint"), Field(DELETED, "boolean"))
+)
 
 DAILY_ACTIVITY = TableSpec(
     "daily_activity",

@@ -16,7 +16,9 @@ from tablewright.sources.namespace import Namespace, Update
 from tablewright.streaming.arrivals import CATCH_UP, Pace, arriving_csv_files, files_in, start_job
 
 
-def start_csv_import(tables: Namespace, root: str, pace: Pace = CATCH_UP, rule: TypingRule = UNIQUE_IDS) -> StreamingQuery:
+def start_csv_import(
+    tables: Namespace, root: str, pace: Pace = CATCH_UP, rule: TypingRule = UNIQUE_IDS
+) -> StreamingQuery:
     """Import each ``.csv`` file that arrives in or below ``root``, once and on its own.
 
     Its table is named by its path below ``root``, such as ``drop/Movies``, so that no two files share a table. A

@@ -20,7 +20,9 @@ from tablewright.sources.namespace import Namespace, Update
 from tablewright.sources.scratch import store
 from tablewright.streaming.arrivals import CATCH_UP, Pace, arriving_rows, start_job
 
-DAILY_OUTCOMES = TableSpec("daily_outcomes", (Field("rental_date", "date"), Field("outcome"), Field("rentals", "bigint")))
+DAILY_OUTCOMES = TableSpec(
+    "daily_outcomes", (Field("rental_date", "date"), Field("outcome"), Field("rentals", "bigint"))
+)
 SEEN_RENTALS = "seen_rentals"
 
 
@@ -46,8 +48,8 @@ def start_rental_validation(
 
 def stream_rental_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate the rentals of a data folder as a stream until caught up, and return the counts per day and outcome."""
-    tables = open_output(spark, output_dir)
-    start_rental_validation(tables, source_path(data_dir, MOVIE_RENTAL), open_tables(spark, data_dir)).awaitTermination()
+    source, tables = open_tables(spark, data_dir), open_output(spark, output_dir)
+    start_rental_validation(tables, source_path(data_dir, MOVIE_RENTAL), source).awaitTermination()
     return tables[DAILY_OUTCOMES.name]
 
 
@@ -69,7 +71,8 @@ def start_rental_detail(
     export.create_if_missing(describe_rentals(tables.read_or_empty(needed), customers, cards, hot={}).schema)
 
     def update_for(batch: DataFrame, batch_id: int) -> Update:
-        unseen = tables.write(SEEN_RENTALS, unseen_rows(tables, [SEEN_RENTALS], batch.distinct(), "rental_id", like=batch))
+        first_arrivals = unseen_rows(tables, [SEEN_RENTALS], batch.distinct(), "rental_id", like=batch)
+        unseen = tables.write(SEEN_RENTALS, first_arrivals)
         export.put(f"batch {batch_id}", describe_rentals(unseen.read(tables.spark), customers, cards))
         return Update(append={SEEN_RENTALS: unseen})
 
@@ -78,6 +81,6 @@ def start_rental_detail(
 
 def stream_rental_detail(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the rentals of a data folder into the exported report until caught up, and read the export back."""
-    tables = open_output(spark, output_dir)
-    start_rental_detail(tables, source_path(data_dir, MOVIE_RENTAL), open_tables(spark, data_dir)).awaitTermination()
+    source, tables = open_tables(spark, data_dir), open_output(spark, output_dir)
+    start_rental_detail(tables, source_path(data_dir, MOVIE_RENTAL), source).awaitTermination()
     return report_export(tables).read()

@@ -13,7 +13,7 @@ AGES = [None, "53", "053", " 53", "53.0", "", "+7", "-0", "unknown", "2147483648
 YEARS = [None, "1950", "1950", "2001", " +1892 ", "02006", "1987.0", "", "3000000000", "1e3"]
 DATES = [None, "1892-10-28", "7/15/1902", " 1950-3-9 ", "0001-01-01", "1582-10-10", "02/29/2000", "2024-01-31"]
 BAD_DATES = ["2/30/1961", "1900-02-29", "1974", "", "25/11/1988", "0000-01-01", "2020-01-01T00", "2020-01-01\n"]
-NAMES = ["", " ", "Caper", "caper", "Caper ", "\tFable", "Fable", "Road  Story", "Road\N{NO-BREAK SPACE}Story", "É", "é"]
+NAMES = ["", " ", "Caper", "caper", "Caper ", "\tFable", "Fable", "Road  Story", "Road\xa0Story", "É", "é"]
 ITEMS = [*NAMES, "New", "😀", "～", 'The "Kid"', "g" * 50]
 STATUSES = [None, "rented", "rented", "returned", "returned", "late", "late", "lost", "Late", "", "late" + " " * 20]
 BIG = 5_000_000_000
@@ -73,7 +73,9 @@ def _business(random: Random) -> dict[str, list[tuple]]:
     ]
     # One person who signed up again and again, in no order of ids, keeping the phone and the email by turns.
     chain = random.sample(range(100, 160), 60)
-    customers += [(n, "Again", "F", 30, f"p{step // 2}", f"{(step + 1) // 2}@y.example") for step, n in enumerate(chain)]
+    customers += [
+        (number, "Again", "F", 30, f"p{step // 2}", f"{(step + 1) // 2}@y.example") for step, number in enumerate(chain)
+    ]
 
     def day() -> date | None:
         return pick([None, date(2026, 1, 1), *[date(2025, 7, 1) + timedelta(random.randrange(200))] * 14])
@@ -106,8 +108,10 @@ def _customers(random: Random) -> dict[str, list[tuple]]:
 
     def image(customer_id: int | None) -> str:
         keys = ("customer_id", "customer_name", "gender", "segment", "country", "city", "state", "age")
-        pairs = [pair for pair in zip(keys, (customer_id, *pick(people)), strict=True) if pair[1] is not None or pick([0, 1])]
-        return json.dumps(dict(random.sample(pairs, len(pairs))), ensure_ascii=pick([True, False]), indent=pick([None, 1]))
+        row = zip(keys, (customer_id, *pick(people)), strict=True)
+        pairs = [(key, value) for key, value in row if value is not None or pick([0, 1])]
+        shuffled = dict(random.sample(pairs, len(pairs)))
+        return json.dumps(shuffled, ensure_ascii=pick([True, False]), indent=pick([None, 1]))
 
     def images() -> tuple[str | None, str | None]:
         malformed = ['{"customer_id": 1, "age": "5', "", "null", "7", '[{"customer_id": 1}]', '{"customer_id": 1} x']

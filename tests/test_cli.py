@@ -6,7 +6,8 @@ from tests.helpers import write_files
 
 def test_import_upsert_delete_and_export(spark, tmp_path, capsys):
     # The people are made up for the test.
-    write_files(tmp_path, {"in/People.csv": "ID,Name\n1,Ann\n2,Bo\n", "more.csv": "id,name\n2,\n3,Cy\n", "bad.csv": "id\nx"})
+    files = {"in/People.csv": "ID,Name\n1,Ann\n2,Bo\n", "more.csv": "id,name\n2,\n3,Cy\n", "bad.csv": "id\nx"}
+    write_files(tmp_path, files)
     tables = str(tmp_path / "tables")
     assert main(["import", tables, f"{tmp_path}/in"]) == 0
     assert main(["upsert", tables, "people", f"{tmp_path}/more.csv", "id", "--audit"]) == 0

@@ -28,7 +28,8 @@ def shops(frame):
 def test_nulls_pass_a_unique_rule_but_not_a_primary_key(frame):
     rows = frame("a int, b int", (None, 1), (None, 1), (1, 1), (1, 2), (1, 2))
     assert constraints.repeated_keys(rows, ["a", "b"]).collect() == [(1, 2, 2)]
-    assert bag(constraints.primary_key_violations(rows, ["a", "b"])) == bag([(None, 1, 2, "null_key"), (1, 2, 2, "repeated")])
+    violations = constraints.primary_key_violations(rows, ["a", "b"])
+    assert bag(violations) == bag([(None, 1, 2, "null_key"), (1, 2, 2, "repeated")])
 
 
 def test_defaults_fill_omitted_columns_but_not_nulls(frame):

@@ -81,7 +81,8 @@ def delivered(tmp_path):
 
 def test_folders_are_imported_apart(spark, delivered):
     rows = deliveries.import_folders(spark, delivered)
-    assert bag(rows.select("folder", "table_name")) == {("old", "people"): 3, ("new", "people"): 3, ("old/sub", "people"): 1}
+    sizes = {("old", "people"): 3, ("new", "people"): 3, ("old/sub", "people"): 1}
+    assert bag(rows.select("folder", "table_name")) == sizes
     assert ("new", "people", ("person_id", "tier", "name"), ("3", "a", "")) in bag(rows)
 
 
@@ -115,6 +116,7 @@ def test_every_checked_record_is_either_sound_or_quarantined(spark, odd_dir, tmp
     sound = tables["sound_csv_records"]
     checked = tables["csv_records"].where("file_name NOT IN ('broken header.csv', 'any header.csv')")
     headers = checked.groupBy("folder", "file_name").min("record_id").select("min(record_id)")
-    assert bag(sound.select("record_id").union(bad.select("record_id")).union(headers)) == bag(checked.select("record_id"))
+    landed = sound.select("record_id").union(bad.select("record_id"))
+    assert bag(landed.union(headers)) == bag(checked.select("record_id"))
     folders = {path.rpartition("/")[0] for path in sound.inputFiles()}
     assert len(folders) == sound.select("folder", "file_name").distinct().count()

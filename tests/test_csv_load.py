@@ -60,7 +60,8 @@ def test_a_stopped_upsert_resumes_with_nothing_lost_or_doubled(spark, people, tm
     upsert_csv(reopened, "people", write_files(folder, {"2.csv": "id,name\n,Ed\n"}), "id", audit=not after)
     assert bag(reopened["people"]) == bag([(1, "Ann", None), *STORED[1:], (None, "Di", None), (None, "Ed", None)])
     log = audit_log(reopened, "people")
-    assert bag(log.select("file_name", "operation")) == bag([("1.csv", "INSERT"), ("1.csv", "UPDATE"), ("2.csv", "INSERT")])
+    entries = [("1.csv", "INSERT"), ("1.csv", "UPDATE"), ("2.csv", "INSERT")]
+    assert bag(log.select("file_name", "operation")) == bag(entries)
     assert_log_follows(log, "file_name")
 
 

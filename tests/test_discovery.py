@@ -23,8 +23,11 @@ def test_the_search_finds_exactly_the_minimal_dependencies_and_keys(frame, row_c
     rows = [dict(zip("abcdef", (a, b, c, a // 3, None, (a + c) % 4), strict=True)) for a, b, c in base + base[:3]]
     subsets = [each for size in range(7) for each in combinations("abcdef", size)]
 
+    def values(columns):
+        return {tuple(row[column] for column in columns) for row in rows}
+
     def determines(columns, others):
-        return len({tuple(row[c] for c in columns) for row in rows}) == len({tuple(r[c] for c in (*columns, *others)) for r in rows})
+        return len(values(columns)) == len(values([*columns, *others]))
 
     table = frame("a int, b string, c int, d int, e date, f int", *(tuple(row.values()) for row in rows))
     search = DependencySearch(table.repartition(partitions))
@@ -77,7 +80,8 @@ def assert_rejoins(table, proposed):
 
 def test_the_sample_tables_get_the_expected_design(spark, sample_dir):
     proposal = discovery.propose_third_normal_form(spark, sample_dir("0.01")).collect()
-    assert [row.table_name for row in proposal if row.role == "dimension"] == ["genre", "director", "language", "country"]
+    dimensions = [row.table_name for row in proposal if row.role == "dimension"]
+    assert dimensions == ["genre", "director", "language", "country"]
     assert [row.columns for row in proposal if row.role == "lookup"] == [["state", "country"]]
     for name in ("staging_movie", "customers"):
         table = spark.read.parquet(f"{sample_dir('0.01')}/{name}.parquet")
@@ -104,7 +108,8 @@ def test_length_quantiles_occur_and_have_the_right_rank(spark, data_dir):
     rows = discovery.approx_text_length_quantiles(spark, data_dir).collect()
     assert len(rows) == 27
     for table, column, value_count, median, extreme, longest in rows:
-        lengths = [n for (n,) in run_sql(data_dir, f'SELECT length("{column}") FROM {table}').fetchall() if n is not None]
+        texts = run_sql(data_dir, f'SELECT "{column}" FROM {table}').fetchall()
+        lengths = [len(text) for (text,) in texts if text is not None]
         assert (value_count, longest) == (len(lengths), max(lengths))
         for share, length in ((0.5, median), (0.99, extreme)):
             assert length in lengths

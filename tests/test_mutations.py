@@ -53,11 +53,15 @@ def test_delete_keeps_rows_whose_condition_is_unknown(frame):
 def test_rows_without_ids_are_logged_whole_and_the_log_continues(namespace, frame):
     spec = TableSpec("t", (Field("id", "int", unique=True), Field("v")))
     inserted = mutations.insert_rows(frame(ROW), frame("v string", ("53",), ("34",), ("34",)), spec)
-    namespace.commit(audited(namespace, "t", in_sequence(inserted, mutations.delete_where(inserted.table, F.col("v") == "53"))))
+    deleted = mutations.delete_where(inserted.table, F.col("v") == "53")
+    namespace.commit(audited(namespace, "t", in_sequence(inserted, deleted)))
     namespace.commit(audited(namespace, "t", mutations.upsert(namespace["t"], frame(ROW, (1, None)), "id")))
 
     log = audit_log(namespace, "t")
-    entries = [(e.operation, json.loads(e.old_data or "null"), json.loads(e.new_data or "null")) for e in sorted(log.collect())]
+    entries = [
+        (entry.operation, json.loads(entry.old_data or "null"), json.loads(entry.new_data or "null"))
+        for entry in sorted(log.collect())
+    ]
     assert sorted(new["v"] for _, _, new in entries[:3]) == ["34", "34", "53"]
     assert entries[3:] == [("DELETE", {"id": None, "v": "53"}, None), ("INSERT", None, {"id": 1, "v": None})]
     assert_log_follows(log, "greatest(log_id, 3)")
@@ -66,6 +70,7 @@ def test_rows_without_ids_are_logged_whole_and_the_log_continues(namespace, fram
 
 keys, values = st.sampled_from([None, 1, 2, 3]), st.sampled_from([None, "", "x", "y"])
 rows = st.tuples(keys, values, values)
+kinds = st.sampled_from(["upsert", "upsert", "partial", "delete"])
 
 
 def with_unique_keys(elements, key):
@@ -74,11 +79,7 @@ def with_unique_keys(elements, key):
 
 @given(
     stored=with_unique_keys(rows, lambda row: row[0]),
-    statements=st.lists(
-        with_unique_keys(st.tuples(rows, st.sampled_from(["upsert", "upsert", "partial", "delete"])), lambda c: c[0][0]),
-        min_size=4,
-        max_size=8,
-    ),
+    statements=st.lists(with_unique_keys(st.tuples(rows, kinds), lambda change: change[0][0]), min_size=4, max_size=8),
 )
 def test_statements_at_once_equal_statements_one_by_one(frame, stored, statements):
     table, changes, feed = list(stored), [], []

@@ -78,7 +78,8 @@ def test_running_values_are_the_same_for_hot_and_ordinary_keys(frame, hot):
     for key, order, value in rows:
         earlier = [v for k, o, v in rows if k == key and o < order and v]
         later = [v for k, o, v in rows if k == key and o > order and v]
-        expected.append((key, order, value, earlier[-1] if earlier else None, later[0] if later else None, sum(earlier)))
+        before, after = earlier[-1] if earlier else None, later[0] if later else None
+        expected.append((key, order, value, before, after, sum(earlier)))
     v = F.col("v")
     measures = {"before": Nearest(v), "after": Nearest(v, later=True), "total": EarlierSum(v)}
     assert bag(with_running(frame("k int, o bigint, v int", *rows), "k", "o", hot, **measures)) == bag(expected)
@@ -97,7 +98,8 @@ def test_chains_are_followed_to_their_ends(frame):
 
 def test_components_equal_those_of_a_plain_search(frame, as_if_large):
     random = Random(3)
-    edges = [*pairwise(random.sample(range(100), 100)), *((500, spoke) for spoke in range(200, 240)), (7, 7), (900, 900)]
+    chain, star = pairwise(random.sample(range(100), 100)), [(500, spoke) for spoke in range(200, 240)]
+    edges = [*chain, *star, (7, 7), (900, 900)]
     edges += [(random.randrange(600, 700), random.randrange(600, 700)) for _ in range(60)]
     groups = []
     for edge in map(set, edges):

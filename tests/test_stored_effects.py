@@ -27,7 +27,8 @@ def out(tmp_path):
 def contents(spark, folder, data_dir=None):
     """The rows of every table that a job has written to."""
     tables, source = Namespace(spark, folder), open_tables(spark, data_dir) if data_dir else {}
-    return {name: bag(tables[name]) for name in tables if name not in source or tables.stored(name) != source.stored(name)}
+    written = [name for name in tables if name not in source or tables.stored(name) != source.stored(name)]
+    return {name: bag(tables[name]) for name in written}
 
 
 def flat_row(movie_id, title="Title", year=None, genre=None, released=None, director=None):
@@ -78,7 +79,8 @@ def test_deleted_rows_are_gone_from_the_written_tables(spark, sample_dir, out, j
 
 def test_only_the_delete_without_blockers_is_carried_out(spark, odd_dir, out):
     planned = {"movie": "true", "rental_customer": "customer_name = 'Again'"}
-    assert {row.parent_table for row in cleanup.find_delete_blockers(spark, odd_dir, out, planned).collect()} == {"movie"}
+    blockers = cleanup.find_delete_blockers(spark, odd_dir, out, planned)
+    assert {row.parent_table for row in blockers.collect()} == {"movie"}
     assert {name: rows.total() for name, rows in contents(spark, out, odd_dir).items()} == {"rental_customer": 41}
 
 
@@ -103,7 +105,8 @@ def test_strict_loads_write_nothing(spark, odd_dir, tmp_path, out):
 def test_a_later_load_respects_the_emails_already_stored(spark, tmp_path, out):
     for delivery, ids in enumerate([[5], [1, 5]]):
         people = [(number, "Ann", None, None, None, "a@x.example") for number in ids]
-        outcomes = rentals.load_customers_and_rentals(spark, write_tables(tmp_path / str(delivery), rental_customer=people), out)
+        data_dir = write_tables(tmp_path / str(delivery), rental_customer=people)
+        outcomes = rentals.load_customers_and_rentals(spark, data_dir, out)
     assert dict(outcomes.select("row_id", "outcome").collect()) == {5: "loaded", 1: "repeated_email"}
 
 
@@ -165,7 +168,8 @@ def test_the_refreshed_report_equals_a_full_rebuild(spark, odd_dir, out, stoppin
     differing = report.refresh_rental_detail(spark, odd_dir, out).count()
     tables = Namespace(spark, out)
     report.define_view_over(tables)
-    assert bag(report.STORED_REPORT.current(tables).drop("revision")) == bag(spark.table("rental_detail_keyed").distinct())
+    rebuilt = spark.table("rental_detail_keyed").distinct()
+    assert bag(report.STORED_REPORT.current(tables).drop("revision")) == bag(rebuilt)
     assert tables[report.STORED_REPORT.name].count() == stored_rows + differing
     assert report.refresh_rental_detail(spark, odd_dir, out).isEmpty()
 

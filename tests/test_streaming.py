@@ -114,7 +114,8 @@ def test_the_standing_audit_equals_the_batch_job(spark, odd_dir, tmp_path, stopp
     write_files(inbox, {"torn.csv": "header\n1,200,upsert"})
 
     def catch_up():
-        customers.start_customer_audit(open_tables(spark, odd_dir, out), str(inbox), Pace(max_files=3)).awaitTermination()
+        reopened = open_tables(spark, odd_dir, out)
+        customers.start_customer_audit(reopened, str(inbox), Pace(max_files=3)).awaitTermination()
 
     with stopping_at(2, after=True):
         catch_up()
