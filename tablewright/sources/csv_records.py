@@ -1,9 +1,10 @@
 """Cut CSV files into records in parallel, even where quoted fields hold line breaks.
 
-Spark's ``multiLine`` CSV mode gives each file to a single task. Here Spark splits files by bytes and reads lines,
-and each task joins the lines of its splits into records without a shuffle. Whether a split begins inside a quoted
-field depends on the splits before it, so a first pass reduces each split to a one-row summary. Only the few
-records that cross a split boundary are shuffled.
+Spark's ``multiLine`` CSV mode gives each file to a single task. Here Spark splits files by bytes and reads them
+once, as lines, and each task joins the lines of its splits into records without a shuffle. A task cannot know
+whether a quoted field runs across the boundary of its split, so it marks the *edges* that would then be cut
+differently, and leaves a one-row summary. The summaries show where that really happens, and only those edges are
+shuffled and cut again.
 
 A quote that is never properly closed spoils just its own line. It does not swallow the rest of the file.
 """
@@ -11,24 +12,20 @@ A quote that is never properly closed spoils just its own line. It does not swal
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager, nullcontext
 from itertools import groupby
-from threading import Lock
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tablewright.functions.csv import COMMAS, Dialect, has_odd_quotes
 from tablewright.session import small_frame
-from tablewright.sources.csv_splits import CLOSES, MARK, OPENS, PIECES, SUMMARY, splits_of
+from tablewright.sources.csv_splits import CLOSES, FIRST_CUT, MARK, OPENS, RECORDS, cut_splits, recut_edge
 from tablewright.sources.files import File, FileSystem, literal
 from tablewright.sources.scratch import scratch_folder, store
 
-# A file's number and the first byte of one of its splits.
-SplitId = tuple[int, int]
-
-_SPLIT_SETTING_LOCK = Lock()
+_EDGE = ["file_no", "edge"]
+_CROSSED_EDGE = "file_no int, edge bigint, open_record bigint, closed_later boolean"
 
 
 def read_records(spark: SparkSession, files: Sequence[File], dialect: Dialect = COMMAS) -> DataFrame:
@@ -38,86 +35,70 @@ def read_records(spark: SparkSession, files: Sequence[File], dialect: Dialect =
     ``text`` is the record as written, without its final LF.
     """
     if not files:
-        return small_frame(spark, [], PIECES).drop("piece")
-    may_be_split = max(file.size for file in files) > _smallest_split(spark)
-    with _stable_splits(spark) if may_be_split else nullcontext():
-        lines = _read_lines(spark, [_visible(spark, file) for file in files], dialect)
-        open_records, closed_later = _follow_open_fields(lines) if may_be_split else ({}, set())
-
-        def assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for split in splits_of(batches):
-                split_id = split.file_no, split.start
-                yield split.pieces(open_records.get(split_id), split_id in closed_later)
-
-        pieces = store(lines.mapInArrow(assemble, PIECES), "file_no")
-
-    whole = pieces.where("piece is null").select("file_no", "position", "text")
-    if not closed_later:
-        return whole
-    in_order = F.sort_array(F.collect_list(F.struct("piece", "text")))["text"]
-    crossing = pieces.where("piece is not null").groupBy("file_no", "position")
-    return whole.unionByName(crossing.agg(F.array_join(in_order, "\n").alias("text")))
-
-
-def _read_lines(spark: SparkSession, files: Sequence[File], dialect: Dialect) -> DataFrame:
+        return small_frame(spark, [], from_arrow_schema(RECORDS)).drop("edge")
+    lines = _read_lines(spark, [_visible(spark, file) for file in files]).withColumn("role", _role(dialect))
+    records = store(lines.mapInArrow(cut_splits, from_arrow_schema(FIRST_CUT)), "file_no")
+
+    # One small row per split, which is no more than Spark itself holds to plan the scan.
+    summaries = records.where("summary is not null").select("file_no", "position", "summary.*").collect()
+    by_file = groupby(sorted(summaries), key=lambda split: split.file_no)
+    crossed = [(file_no, *edge) for file_no, splits in by_file for edge in _crossed_edges(splits)]
+    if crossed:
+        edges = F.broadcast(small_frame(spark, crossed, _CROSSED_EDGE))
+        mended = store(_recut(records.join(edges, _EDGE), dialect))
+        records = records.join(edges, _EDGE, "left_anti").unionByName(mended, allowMissingColumns=True)
+    return records.select("file_no", "position", "text")
+
+
+def _read_lines(spark: SparkSession, files: Sequence[File]) -> DataFrame:
+    """Each ``line`` with its ``file_no`` and the ``start`` of its split."""
     if len({file.uri for file in files}) < len(files):
         raise ValueError("the same file was given twice")
-    line = F.col("value")
-    can_do = dialect.opens_field(line).cast("int") * OPENS + dialect.closes_field(line).cast("int") * CLOSES
-    role = F.when(dialect.continues_field(line), 0).when(has_odd_quotes(line), MARK + can_do).otherwise(MARK)
     # One row per listed file. Broadcasting it keeps the lines of each split together and in order.
-    numbers = small_frame(spark, enumerate(file.uri for file in files), "file_no int, uri string")
+    numbers = F.broadcast(small_frame(spark, enumerate(file.uri for file in files), "file_no int, uri string"))
     return (
         spark.read.text([literal(file.path) for file in files], lineSep="\n")
-        .select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_block_start").alias("start"),
-            role.cast("tinyint").alias("role"),
-            line.alias("line"),
-        )
-        .join(F.broadcast(numbers), "uri", "left")
-        .withColumn("file_no", F.coalesce("file_no", F.raise_error(F.concat(F.lit("unlisted file "), "uri"))))
-        .drop("uri")
+        .selectExpr("_metadata.file_path AS uri", "_metadata.file_block_start AS start", "value AS line")
+        .join(numbers, "uri", "left")
+        .selectExpr("coalesce(file_no, raise_error('unlisted file ' || uri)) AS file_no", "start", "line")
     )
 
 
-def _follow_open_fields(lines: DataFrame) -> tuple[dict[SplitId, int], set[SplitId]]:
-    """The splits that begin inside a field, with its record's position, and those that end inside one that closes.
+def _role(dialect: Dialect) -> Column:
+    line = F.col("line")
+    can_do = dialect.opens_field(line).cast("int") * OPENS + dialect.closes_field(line).cast("int") * CLOSES
+    role = F.when(dialect.continues_field(line), 0).when(has_odd_quotes(line), MARK + can_do).otherwise(MARK)
+    return role.cast("tinyint")
+
+
+def _crossed_edges(splits: Iterable[Row]) -> Iterator[tuple[int, int | None, bool]]:
+    """Follow open fields through the splits of a file, in order, and give each edge that a record crosses.
 
-    This collects one small row per split, which is no more than Spark itself holds to plan the scan.
+    With the edge come the position of the record that runs into it, if any, and whether one runs on beyond it.
     """
-    summaries = lines.drop("line").mapInArrow(lambda batches: (s.summary() for s in splits_of(batches)), SUMMARY)
-    open_records, closed_later = {}, set()
-    for file_no, splits in groupby(sorted(summaries.collect()), key=lambda split: split.file_no):
-        open_record, left_open = None, []
-        for split in splits:
-            if open_record is not None:
-                open_records[file_no, split.start] = open_record
-            if split.last_mark is not None:
-                if split.first_closes:
-                    closed_later.update(left_open)
-                open_record = split.last_mark if split.leaves_open[open_record is not None] else None
-                left_open = []
-            if open_record is not None:
-                left_open.append((file_no, split.start))
-    return open_records, closed_later
-
-
-@contextmanager
-def _stable_splits(spark: SparkSession) -> Iterator[None]:
-    """Make both passes cut files alike. By default the split size follows the number of live executors."""
-    setting = "spark.sql.files.minPartitionNum"
-    with _SPLIT_SETTING_LOCK, ExitStack() as afterwards:
-        if spark.conf.get(setting, None) is None:
-            spark.conf.set(setting, spark.sparkContext.defaultParallelism)
-            afterwards.callback(spark.conf.unset, setting)
-        yield
-
-
-def _smallest_split(spark: SparkSession) -> int:
-    """The file size up to which Spark never splits."""
-    settings = spark._jsparkSession.sessionState().conf()
-    return min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes())
+    entered, left = {}, set()
+    open_record, spanned = None, []
+    for split in splits:
+        spanned.append(split.position)
+        if split.last_mark is None:
+            continue
+        if open_record is not None and split.first_closes:
+            entered |= dict.fromkeys(spanned[1:], open_record)
+            left.update(spanned[:-1])
+        open_record = split.last_mark if split.leaves_open[open_record is not None] else None
+        spanned = [split.last_edge]
+    return ((edge, entered.get(edge), edge in left) for edge in entered.keys() | left)
+
+
+def _recut(edge_records: DataFrame, dialect: Dialect) -> DataFrame:
+    # Splitting as Latin-1 leaves every byte as it is, even in a record that is not valid UTF-8.
+    split = edge_records.select("*", F.posexplode(F.split(F.expr("decode(binary(text), 'ISO-8859-1')"), "\n")))
+    lines = split.selectExpr(
+        *_EDGE, "open_record", "closed_later", "position + pos AS position", "string(encode(col, 'ISO-8859-1')) AS line"
+    ).withColumn("role", _role(dialect))
+    pieces = lines.groupBy(*_EDGE).applyInArrow(recut_edge, from_arrow_schema(RECORDS))
+    in_order = F.sort_array(F.collect_list(F.struct("edge", "text")))["text"]
+    return pieces.groupBy("file_no", "position").agg(F.array_join(in_order, "\n").alias("text"))
 
 
 def _visible(spark: SparkSession, file: File) -> File:

@@ -1,4 +1,4 @@
-"""The part of reading CSV that runs inside a task: joining the lines of its splits into records."""
+"""The part of reading CSV that runs inside a task: joining consecutive lines into records."""
 
 from __future__ import annotations
 
@@ -14,82 +14,92 @@ from tablewright.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 # The bits of a line's role. A line without MARK changes nothing: it is a record, or the middle of a quoted field.
+# One that could both open and close a field toggles whether a field is open. Any other marked line decides it.
 MARK, OPENS, CLOSES = 1, 2, 4
+_TOGGLES = MARK | OPENS | CLOSES
 
-SUMMARY = "file_no int, start bigint, last_mark bigint, first_closes boolean, leaves_open array<boolean>"
-PIECES = "file_no int, position bigint, text string, piece bigint"
-
-
-class Split:
-    """The lines that begin in one byte range of a file, each with its ``role``."""
-
-    def __init__(self, lines: pa.Table):
-        self.lines = lines
-        self.file_no, self.start = lines["file_no"][0].as_py(), lines["start"][0].as_py()
-        self.roles = lines["role"].to_numpy()
-        self.marks = np.flatnonzero(self.roles)
-
-    def position(self, line_no):
-        """Orders the lines of a file and is 0 for its first: a split has at most twice as many lines as bytes."""
-        return 2 * self.start + line_no
-
-    def open_before(self, entered_open: bool) -> np.ndarray:
-        """Whether a quoted field is open before each line, and after the last.
-
-        A line that could both open and close a field toggles the state. Any other marked line decides it.
-        """
-        roles = np.append(MARK | OPENS * entered_open, self.roles)
-        toggles = roles == MARK | OPENS | CLOSES
-        toggled = np.cumsum(toggles)
-        decider = np.maximum.accumulate(np.where((roles > 0) & ~toggles, np.arange(len(roles)), 0))
-        return (roles[decider] & OPENS > 0) ^ ((toggled - toggled[decider]) % 2 == 1)
-
-    def summary(self) -> pa.RecordBatch:
-        """All that other splits need to know about this one, whether it is entered outside or inside a field."""
-        marked = len(self.marks) > 0
-        return pa.record_batch(
-            {
-                "file_no": pa.array([self.file_no], pa.int32()),
-                "start": [self.start],
-                "last_mark": pa.array([self.position(self.marks[-1]) if marked else None], pa.int64()),
-                "first_closes": [bool(marked and self.roles[self.marks[0]] & CLOSES)],
-                "leaves_open": [[bool(self.open_before(entered_open)[-1]) for entered_open in (False, True)]],
-            }
-        )
-
-    def pieces(self, open_record: int | None, closed_later: bool) -> pa.RecordBatch:
-        """The split's records. Those that are shared with another split carry this one's start as ``piece``.
-
-        ``open_record`` is the position of the record, if any, whose field is open when the split begins.
-        ``closed_later`` tells whether a later split closes the field that this one leaves open.
-        """
-        closes = np.append(self.roles[self.marks] & CLOSES > 0, closed_later)
-        next_mark_closes = closes[np.searchsorted(self.marks, np.arange(len(self.roles) + 1))]
-        joins_previous = self.open_before(open_record is not None) & next_mark_closes
-
-        starts = np.append(0, 1 + np.flatnonzero(~joins_previous[1:-1]))
-        positions, whole = self.position(starts), np.ones(len(starts), dtype=bool)
-        whole[-1] = not joins_previous[-1]
-        if joins_previous[0]:
-            positions[0], whole[0] = open_record, False
-        lines = self.lines["line"].combine_chunks()
-        grouped = pa.LargeListArray.from_arrays(np.append(starts, len(lines)), lines)
-        return pa.record_batch(
-            {
-                "file_no": np.full(len(starts), self.file_no, dtype=np.int32),
-                "position": positions,
-                "text": pc.binary_join(grouped, pa.scalar("\n", lines.type)),
-                "piece": pa.array(np.full(len(starts), self.start), mask=whole),
-            }
-        )
-
-
-def splits_of(batches: Iterable[pa.RecordBatch]) -> Iterator[Split]:
-    """The splits of one task, which ``spark.sql.files.maxPartitionBytes`` keeps small enough to hold."""
+_SUMMARY = pa.struct(
+    {"last_mark": pa.int64(), "last_edge": pa.int64(), "first_closes": pa.bool_(), "leaves_open": pa.list_(pa.bool_())}
+)
+RECORDS = pa.schema({"file_no": pa.int32(), "position": pa.int64(), "text": pa.string(), "edge": pa.int64()})
+FIRST_CUT = RECORDS.append(pa.field("summary", _SUMMARY))
+
+
+def cut_splits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut the lines of each split into records, on the assumption that no record crosses its boundaries.
+
+    The lines of a task are held at once; ``spark.sql.files.maxPartitionBytes`` bounds them.
+    """
     filled = [batch for batch in batches if batch.num_rows]
     if not filled:
         return
     lines = pa.Table.from_batches(filled)
     changes = np.diff(lines["file_no"].to_numpy()) | np.diff(lines["start"].to_numpy())
     for first, end in pairwise([0, *(1 + np.flatnonzero(changes)), len(lines)]):
-        yield Split(lines.slice(first, end - first))
+        yield _cut_split(lines.slice(first, end - first))
+
+
+def recut_edge(lines: pa.Table) -> pa.Table:
+    """Cut the lines of an edge again, now that ``open_record`` and ``closed_later`` tell what crosses its ends.
+
+    The piece of a record that began earlier gets that record's position.
+    """
+    lines = lines.sort_by("position")
+    (known,) = lines.drop_columns("line").slice(0, 1).to_pylist()
+    starts = _record_starts(lines["role"].to_numpy(), known["open_record"] is not None, known["closed_later"])
+    positions = known["edge"] + starts
+    if known["open_record"] is not None:
+        positions[0] = known["open_record"]
+    columns = [lines["file_no"][: len(starts)], positions, _joined(lines, starts), lines["edge"][: len(starts)]]
+    return pa.table(columns, schema=RECORDS)
+
+
+def _cut_split(lines: pa.Table) -> pa.RecordBatch:
+    """A split's records. The first carries a summary of the split, and those that a neighbour could change an edge.
+
+    The edges are the lines up to the first that decides the state, and those from a field that is left open. An
+    edge goes by the position of its first line.
+    """
+    roles = lines["role"].to_numpy()
+    # This orders the lines of a file and is 0 for its first: a split has at most twice as many lines as bytes.
+    base = 2 * lines["start"][0].as_py()
+    marks = np.flatnonzero(roles)
+    deciders = marks[roles[marks] != _TOGGLES]
+    leaves_open = [bool(_open_before(roles, entered_open)[-1]) for entered_open in (False, True)]
+    head_end = deciders[0] + bool(roles[deciders[0]] & CLOSES) if len(deciders) else len(roles)
+    tail_start = marks[-1] if len(deciders) and leaves_open[0] else len(roles)
+    summary = {
+        "last_mark": base + marks[-1] if len(marks) else None,
+        "last_edge": base + tail_start if len(deciders) else base,
+        "first_closes": bool(len(marks) and roles[marks[0]] & CLOSES),
+        "leaves_open": leaves_open,
+    }
+
+    starts = _record_starts(roles, entered_open=False, closed_later=False)
+    in_head, in_tail = starts < head_end, starts >= tail_start
+    edges = pa.array(np.where(in_head, base, base + tail_start), mask=~(in_head | in_tail))
+    summaries = pa.concat_arrays([pa.array([summary], _SUMMARY), pa.nulls(len(starts) - 1, _SUMMARY)])
+    file_nos = pa.repeat(lines["file_no"][0], len(starts))
+    return pa.record_batch([file_nos, base + starts, _joined(lines, starts), edges, summaries], schema=FIRST_CUT)
+
+
+def _open_before(roles: np.ndarray, entered_open: bool) -> np.ndarray:
+    """Whether a quoted field is open before each line, and after the last."""
+    roles = np.append(MARK | OPENS * entered_open, roles)
+    toggled = np.cumsum(roles == _TOGGLES)
+    decider = np.maximum.accumulate(np.where((roles > 0) & (roles != _TOGGLES), np.arange(len(roles)), 0))
+    return (roles[decider] & OPENS > 0) ^ ((toggled - toggled[decider]) % 2 == 1)
+
+
+def _record_starts(roles: np.ndarray, entered_open: bool, closed_later: bool) -> np.ndarray:
+    """The first line and each that begins a record: all but those inside a field that the next marked line closes."""
+    marks = np.flatnonzero(roles)
+    closes = np.append(roles[marks] & CLOSES > 0, closed_later)
+    continues = _open_before(roles, entered_open)[:-1] & closes[np.searchsorted(marks, np.arange(len(roles)))]
+    return np.append(0, 1 + np.flatnonzero(~continues[1:]))
+
+
+def _joined(lines: pa.Table, starts: np.ndarray) -> pa.Array:
+    texts = lines["line"].combine_chunks()
+    per_record = pa.LargeListArray.from_arrays(np.append(starts, len(texts)), texts)
+    return pc.binary_join(per_record, pa.scalar("\n", texts.type))

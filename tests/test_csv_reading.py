@@ -8,9 +8,11 @@ import pytest
 
 from tablewright.functions.csv import COMMAS, Dialect, field_value
 from tablewright.schema import Field, TableSpec
+from tablewright.sources import csv_records
 from tablewright.sources.csv_records import read_records
 from tablewright.sources.csv_staging import StagedFiles
 from tablewright.sources.files import FileSystem
+from tablewright.sources.scratch import store
 from tests.helpers import bag, write_files
 from tests.odd_tables import TEXTS, csv_record
 
@@ -57,6 +59,19 @@ def read(spark, folder) -> dict[str, list[str]]:
     return {file.name: [row.text for row in rows if row.file_no == no] for no, file in enumerate(files)}
 
 
+@pytest.fixture
+def split_files_every(configure, monkeypatch):
+    """Cut the CSV files into splits of a few bytes, but not the Parquet files that their records are stored in."""
+
+    def store_with_large_splits_after(*arguments):
+        stored = store(*arguments)
+        configure("spark.sql.files.maxPartitionBytes", "128m")
+        return stored
+
+    monkeypatch.setattr(csv_records, "store", store_with_large_splits_after)
+    return lambda size: configure("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_all_short_records_are_cut_into_the_right_fields(frame):
     records = ["".join(chars) for length in range(6) for chars in product('",a\r\n', repeat=length)]
     tokenized = COMMAS.with_tokens(frame("text string", *((record,) for record in records)), "text")
@@ -65,23 +80,36 @@ def test_all_short_records_are_cut_into_the_right_fields(frame):
 
 
 @pytest.mark.parametrize("split_bytes", [3, 17, 64, 1 << 20])
-def test_records_do_not_depend_on_where_files_are_split(spark, tmp_path, configure, split_bytes):
+def test_records_do_not_depend_on_where_files_are_split(spark, tmp_path, split_files_every, split_bytes):
     random = Random(split_bytes)
     count = min(split_bytes, 30)
     noise = ['"', '"', '""', ",", '",', ',"', "\n", "\n", "\n", "\r\n", "é", "abc"]
     files = {f"noise {n}.csv": "".join(random.choices(noise, k=40)) for n in range(count)}
     files["sound.csv"] = "".join(csv_record(*random.choices([*TEXTS, "\n", ",\n\n,"], k=2)) + "\n" for _ in range(30))
-    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    split_files_every(split_bytes)
     assert read(spark, write_files(tmp_path, files)) == {name: records_of(text) for name, text in files.items()}
 
 
-def test_a_field_may_span_many_splits(spark, tmp_path, configure):
+def test_a_field_may_span_many_splits(spark, tmp_path, split_files_every):
     long_record = csv_record(1, 'line, "quoted"\n' * 200 + "plain\n" * 300)
-    configure("spark.sql.files.maxPartitionBytes", 256)
+    split_files_every(256)
     files = write_files(tmp_path, {"a.csv": f"id,text\n{long_record}\n2,end"})
     assert read(spark, files) == {"a.csv": ["id,text", long_record, "2,end"]}
 
 
+def test_lines_that_could_open_or_close_a_field_are_paired_across_splits(spark, tmp_path, split_files_every):
+    records = [csv_record(number, "\n" + "text\n" * (number % 5)) for number in range(40)]
+    split_files_every(19)
+    assert read(spark, write_files(tmp_path, {"a.csv": "\n".join(records)})) == {"a.csv": records}
+
+
+def test_bad_encoding_is_noticed_in_a_record_that_crosses_splits(spark, tmp_path, split_files_every):
+    (tmp_path / "a.csv").write_bytes(b'text\n"one\n\xff\ntwo\nthree"\n')
+    split_files_every(8)
+    faults, row_counts = StagedFiles.at(spark, str(tmp_path)).check({0: TableSpec("t", (Field("text"),))})
+    assert (faults, row_counts) == ({0: "bad_record"}, {0: 1})
+
+
 def test_an_unclosed_quote_spoils_only_its_line(spark, tmp_path):
     lines = ["a,b", '1,"open', "2,plain", '3,"sound"', '4,"two\nlines"']
     assert read(spark, write_files(tmp_path, {"a.csv": "\n".join(lines)})) == {"a.csv": lines}
