@@ -51,8 +51,8 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _upsert(spark: SparkSession, args: argparse.Namespace) -> int:
     """Upsert a CSV file, or each file of a folder, into a table."""
-    tables = Namespace(spark, args.namespace)
-    return _print_outcomes(upsert_csv(tables, args.table, args.path, args.key, args.by_name, args.audit))
+    options = {name: getattr(args, name) for name in ("by_name", "audit", "again", "also_unique")}
+    return _print_outcomes(upsert_csv(Namespace(spark, args.namespace), args.table, args.path, args.key, **options))
 
 
 def _delete(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -119,6 +119,8 @@ def _parser() -> argparse.ArgumentParser:
 
     upserting = add_command("upsert", _upsert, "namespace", "table", "path", "key")
     upserting.add_argument("--by-name", action="store_true", help="match columns by header instead of by position")
+    upserting.add_argument("--again", action="store_true", help="do not skip files that were applied before")
+    upserting.add_argument("--also-unique", nargs="*", default=[], help="further columns that may not repeat")
     for changing in (upserting, add_command("delete", _delete, "namespace", "table", "condition")):
         changing.add_argument("--audit", action="store_true", help="log the table's changes, from now on")
 

@@ -10,10 +10,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.errors import ConstraintViolation
 from tablewright.functions.csv import COMMAS, Dialect
 from tablewright.functions.names import column_name, usable
 from tablewright.operators.audit import change_table
-from tablewright.operators.constraints import REASON, screen_rows
+from tablewright.operators.constraints import REASON, repeated_keys, screen_rows
 from tablewright.operators.file_register import LOADED, FileOutcome, not_yet_applied, registration, report
 from tablewright.operators.mutations import apply_statements, insert_rows
 from tablewright.schema import Field, TableSpec
@@ -96,14 +97,25 @@ def stage_csv_like(
 
 
 def upsert_csv(
-    namespace: Namespace, table: str, path: str, key: str, by_name: bool = False, audit: bool = False
+    namespace: Namespace,
+    table: str,
+    path: str,
+    key: str,
+    by_name: bool = False,
+    audit: bool = False,
+    again: bool = False,
+    also_unique: Sequence[str] = (),
 ) -> list[FileOutcome]:
     """Upsert CSV files into a stored table: new and null keys insert, and existing keys are overwritten.
 
-    Fields map to columns by position, and missing trailing columns are overwritten with null. With ``by_name``
-    they map by header instead, and the columns that a file lacks keep their values. With ``audit``, or if the
-    table has a log, every affected row is logged. However many files there are, the table is rewritten once; files
-    that were applied before are skipped. If the table does not exist, nothing is created.
+    Fields map to columns by position, and missing trailing columns are overwritten with null. However many files
+    there are, the table is rewritten once. If it does not exist, nothing is created.
+
+    * ``by_name`` maps fields by header instead; the columns that a file lacks then keep their values.
+    * ``audit`` logs every affected row, as happens anyway if the table has a log.
+    * ``again`` also takes the files that were applied before. By default they are skipped, so a rerun is safe.
+    * ``also_unique`` names further columns that may not repeat afterwards. If one would, nothing changes and
+      ``ConstraintViolation`` is raised.
     """
     files = FileSystem(namespace.spark, path).files_at(path)
     if table not in namespace:
@@ -111,21 +123,17 @@ def upsert_csv(
     target = namespace[table]
     if key not in target.columns:
         raise ValueError(f"{table} has no column {key}")
-    files = not_yet_applied(namespace, table, files)
     spec = TableSpec.like(table, target.schema, unique=[key])
-    checked = CheckedFiles(namespace.spark, files, spec, cleaned_names if by_name else leading_columns)
+    pending = files if again else not_yet_applied(namespace, table, files)
+    checked = CheckedFiles(namespace.spark, pending, spec, cleaned_names if by_name else leading_columns)
     outcomes = checked.outcomes()
 
     update = registration(namespace.spark, outcomes)
     if any(outcome.loaded for outcome in outcomes):
-        statements = checked.rows().select(
-            F.col(FILE_NO).alias("statement"),
-            F.col(FILE_NAME).alias("file_name"),
-            F.struct(*spec.columns).alias("row"),
-            F.lit(False).alias("is_delete"),
-            *([F.col(OMITTED).alias("omitted")] if by_name else []),
-        )
-        mutation = apply_statements(target, store(statements), key)
+        mutation = apply_statements(target, store(_as_statements(checked.rows(), spec, by_name)), key)
+        for column in also_unique:
+            if not repeated_keys(mutation.table, [column]).isEmpty():
+                raise ConstraintViolation(f"the upsert would repeat a value of {table}.{column}")
         update |= change_table(namespace, table, mutation, audit)
     namespace.commit(update)
     return outcomes
@@ -149,3 +157,14 @@ def insert_csv(namespace: Namespace, spec: TableSpec, path: str) -> tuple[DataFr
     mutation = insert_rows(namespace.read_or_empty(spec), rows, spec, order_by=[FILE_NO, POSITION])
     written = namespace.commit(Update(append={spec.name: mutation.inserted}) | registration(namespace.spark, outcomes))
     return written[spec.name].read(namespace.spark), outcomes
+
+
+def _as_statements(rows: DataFrame, spec: TableSpec, keep_omitted: bool) -> DataFrame:
+    """Each file as one upsert statement for ``apply_statements``."""
+    return rows.select(
+        F.col(FILE_NO).alias("statement"),
+        F.col(FILE_NAME).alias("file_name"),
+        F.struct(*spec.columns).alias("row"),
+        F.lit(False).alias("is_delete"),
+        *([F.col(OMITTED).alias("omitted")] if keep_omitted else []),
+    )

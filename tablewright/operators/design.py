@@ -53,8 +53,8 @@ PROPOSAL = (
 def propose_design(df: DataFrame, entity: str) -> list[ProposedTable]:
     """Split a flat table into an entity, a dimension and bridge per list column, and a lookup per dependency.
 
-    The design is lossless. Every source row keeps a key of its own, lists come back as sets of items, and a
-    lookup is split off only along a dependency that holds exactly on all rows, null matching null.
+    The entity comes first. The design is lossless: every source row keeps a key of its own, lists come back as sets
+    of items, and a lookup is split off only along a dependency that holds exactly on all rows, null matching null.
     """
     stats = {row.column_name: row for row in cardinalities(df).collect()}
     row_count = stats[df.columns[0]].row_count

@@ -77,7 +77,7 @@ def registration(spark: SparkSession, outcomes: Iterable[FileOutcome], root: str
 
 
 def not_yet_applied(namespace: Namespace, table: str, files: Sequence[File]) -> list[File]:
-    """The files that the register does not list for a table. A file that was written again counts as new."""
+    """The files that were not loaded into a table before. A file that was written again counts as new."""
     if FILE_REGISTER.name not in namespace:
         return list(files)
     identity = FILE_REGISTER.columns[:4]
@@ -88,4 +88,6 @@ def not_yet_applied(namespace: Namespace, table: str, files: Sequence[File]) ->
     )
     applied = namespace[FILE_REGISTER.name].where((F.col("table_name") == table) & (F.col("outcome") == LOADED))
     pending = listed.join(applied, identity, "left_anti").select("number").collect()
+    if len(pending) < len(files):
+        logger.warning("skipping %d files that were applied to %s before", len(files) - len(pending), table)
     return [files[row.number] for row in sorted(pending)]

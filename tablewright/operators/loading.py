@@ -69,3 +69,10 @@ def admit(namespace: Namespace, table: str, screened: DataFrame) -> Update:
     """Append the rows without a ``reason`` to the table and quarantine the others, computing them once."""
     loaded, rejected = namespace.write_split(table, screened, REASON)
     return Update(append={table: loaded}) | quarantine(namespace, table, rejected)
+
+
+def retry_quarantine(namespace: Namespace, spec: TableSpec, parents: Mapping[str, DataFrame]) -> Update:
+    """Screen a table's quarantined rows again. Those that pass now move into the table, and the others stay."""
+    name = quarantine_of(spec.name)
+    loaded, rejected = namespace.write_split(spec.name, screen_load(namespace, spec, namespace[name], parents), REASON)
+    return Update(append={spec.name: loaded}, replace={name: rejected})

@@ -31,21 +31,20 @@ class ListColumn:
     separator: str = ","
 
     @classmethod
-    def of(cls, column: str, entity: str, key: str, separator: str = ",") -> ListColumn:
+    def of(cls, column: str, entity: str, key: str, key_type: str = "bigint") -> ListColumn:
         """Declare both tables: ``<column>``, with unique names of any length, and ``<entity>_<column>``."""
         fields = (Field(f"{column}_id", "bigint", serial=True), Field(f"{column}_name", required=True, unique=True))
-        return cls.into(TableSpec(column, fields, (fields[0].name,)), entity, key, separator)
+        return cls.into(TableSpec(column, fields, (fields[0].name,)), entity, key, key_type)
 
     @classmethod
-    def into(cls, dimension: TableSpec, entity: str, key: str, separator: str = ",") -> ListColumn:
+    def into(cls, dimension: TableSpec, entity: str, key: str, key_type: str = "bigint") -> ListColumn:
         """Declare the bridge for the column that is named like a given dimension. Deletes cascade to it."""
         item_id = dimension.columns[0]
         fields = (
-            Field(key, "bigint", parent=ForeignKey(entity, key, cascade=True)),
+            Field(key, key_type, parent=ForeignKey(entity, key, cascade=True)),
             Field(item_id, "bigint", parent=ForeignKey(dimension.name, item_id, cascade=True)),
         )
-        bridge = TableSpec(f"{entity}_{dimension.name}", fields, (key, item_id))
-        return cls(dimension.name, dimension, bridge, separator)
+        return cls(dimension.name, dimension, TableSpec(f"{entity}_{dimension.name}", fields, (key, item_id)))
 
     @property
     def key(self) -> str:

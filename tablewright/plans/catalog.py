@@ -147,8 +147,9 @@ def normalize_language_country(
 ) -> DataFrame:
     """Build a dimension and a bridge for further list columns of ``staging_movie``, and return the links."""
     tables = open_tables(spark, data_dir, output_dir)
-    lists = [ListColumn.of(column, "movie", key) for column in columns]
-    tables.commit(link_lists(tables, tables["staging_movie"], lists))
+    staged = tables["staging_movie"]
+    lists = [ListColumn.of(column, "movie", key, dict(staged.dtypes)[key]) for column in columns]
+    tables.commit(link_lists(tables, staged, lists))
     return all_links(tables, lists)
 
 

@@ -72,17 +72,16 @@ def preview_upsert_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_latest_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Catch ``customers`` up with the feed's backlog, the latest change per customer winning, and return the table.
 
-    The highest batch number merged is recorded, so that a rerun takes only the batches after it.
+    Merging a keyed change again is harmless. The upserts without an id are remembered, so a rerun over the same or
+    a longer feed does not add them twice.
     """
-    tables, progress = open_tables(spark, data_dir, output_dir), "customers merged through batch"
+    tables, added = open_tables(spark, data_dir, output_dir), "merged_changes_without_id"
     feed = tables["customer_feed"]
-    if progress in tables.marks:
-        feed = feed.where(F.col("batch_no") > tables.marks[progress])
-    last_batch = feed.agg(F.max("batch_no")).first()[0]
-    if last_batch is not None:
-        merged = change_feed.merge_latest(tables["customers"], feed, KEY)
-        update = Update(replace={"customers": merged}, marks={progress: last_batch})
-        tables.commit(update | quarantine(tables, "customer_feed", change_feed.bad_op_rows(feed)))
+    if added in tables:
+        feed = feed.join(tables[added], "change_id", "left_anti")
+    merged = change_feed.merge_latest(tables["customers"], feed, KEY)
+    update = Update(replace={"customers": merged}, append={added: _sent_without_id(feed).select("change_id")})
+    tables.commit(update | quarantine(tables, "customer_feed", change_feed.bad_op_rows(feed)))
     return tables["customers"]
 
 
@@ -90,12 +89,11 @@ def cast_customers_to_typed(spark: SparkSession, data_dir: str, output_dir: str
     """Write the all-text customers as ``typed_customers`` in the declared layout, quarantining those that don't fit."""
     tables = open_tables(spark, data_dir, output_dir)
     age = parse_integer(F.col("age"), "int")
-    laid_out = apply_defaults(tables["customers"], RENTAL_CUSTOMER).select(*RENTAL_CUSTOMER.columns)
-    screened = screen_rows(laid_out, RENTAL_CUSTOMER, tables).withColumn(
+    screened = screen_rows(apply_defaults(tables["customers"], RENTAL_CUSTOMER), RENTAL_CUSTOMER, tables).withColumn(
         REASON, F.coalesce(REASON, F.when(failed(F.col("age"), age), "bad_age"))
     )
-    typed = screened.where(F.isnull(REASON)).drop(REASON).withColumn("age", age)
-    rejected = screened.where(F.isnotnull(REASON))
+    typed = screened.where(F.isnull(REASON)).withColumn("age", age).select(*RENTAL_CUSTOMER.columns)
+    rejected = screened.where(F.isnotnull(REASON)).select(*CUSTOMERS.columns, REASON)
     tables.commit(Update(replace={"typed_customers": typed, quarantine_of("typed_customers"): rejected}))
     return tables["typed_customers"]
 

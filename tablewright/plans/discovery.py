@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators import normalize, profile
+from tablewright.operators.decompose import decompose, unmatched_rows
 from tablewright.operators.dependencies import DependencySearch, check_split, dependency_violations
 from tablewright.operators.design import PROPOSAL, propose_design
-from tablewright.plans.tables import RENTAL_SCHEMA, STAGING_MOVIE, open_tables
+from tablewright.plans.tables import RENTAL_SCHEMA, STAGING_MOVIE, open_output, open_tables, output_folder
 from tablewright.session import concurrently, labelled_union, small_frame, union_all
 
 # What the normalized design relies on: table, determinant and dependents.
@@ -20,6 +21,8 @@ CLAIMED_DEPENDENCIES = (
     ("customers", "city", ["state"]),
     ("customers", "state", ["country"]),
 )
+# Each flat table, and the entity that its rows describe.
+FLAT_TABLES = {"staging_movie": "movie", "customers": "customer"}
 POSSIBLE_PARENTS = ("customers", "rental_customer", "staging_movie", "movie", "genre", "director")
 
 
@@ -89,12 +92,30 @@ def discover_candidate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def propose_third_normal_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose lossless third-normal-form tables for the flat catalog and for the imported customers."""
-    tables, entities = open_tables(spark, data_dir), {"staging_movie": "movie", "customers": "customer"}
+    tables = open_tables(spark, data_dir)
 
     def propose(name: str) -> tuple[str, DataFrame]:
-        return name, small_frame(spark, map(astuple, propose_design(tables[name], entities[name])), PROPOSAL)
+        return name, small_frame(spark, map(astuple, propose_design(tables[name], FLAT_TABLES[name])), PROPOSAL)
+
+    return labelled_union("source_table", dict(concurrently(spark, propose, FLAT_TABLES)))
+
+
+def apply_third_normal_form(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the proposed tables into a new namespace per flat table, and test that they rejoin to it.
+
+    Returns each written table's ``row_count``, and whether its whole design proved ``lossless``.
+    """
+    source, output = open_tables(spark, data_dir), output_folder(spark, output_dir)
+
+    def apply(name: str) -> list[tuple]:
+        design, tables = propose_design(source[name], FLAT_TABLES[name]), open_output(spark, f"{output}/{name}")
+        tables.commit(decompose(tables, source[name], design))
+        lossless = unmatched_rows(source[name], tables, design) == 0
+        return [(name, each.table_name, each.role, tables[each.table_name].count(), lossless) for each in design]
 
-    return labelled_union("source_table", dict(concurrently(spark, propose, entities)))
+    rows = [row for written in concurrently(spark, apply, FLAT_TABLES) for row in written]
+    columns = "source_table string, table_name string, role string, row_count bigint, lossless boolean"
+    return small_frame(spark, rows, columns)
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tablewright.operators.constraints import REASON, count_violations, cut_padding
 from tablewright.operators.csv_load import insert_csv
 from tablewright.operators.file_register import LOADED
-from tablewright.operators.loading import admit, quarantine_of, refuse_if_any, screen_load
+from tablewright.operators.loading import admit, quarantine_of, refuse_if_any, retry_quarantine, screen_load
+from tablewright.operators.mutations import insert_ignore
+from tablewright.plans.catalog import screen_movies, typed_movies
 from tablewright.plans.tables import MOVIE_RENTAL, RENTAL_CUSTOMER, RENTAL_SCHEMA, open_output, open_tables
 from tablewright.schema import TableSpec
 from tablewright.session import concurrently, labelled_union, small_frame
@@ -51,6 +53,26 @@ def load_customers_and_rentals(
     return labelled_union("table_name", {spec.name: outcomes(spec) for spec in (RENTAL_CUSTOMER, MOVIE_RENTAL)})
 
 
+def retry_quarantined_rentals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Add the staged movies to the stored ones, and load the quarantined rentals that were only waiting for them.
+
+    This continues from the output of ``load_customers_and_rentals``, which is run first if it has not been.
+    Returns each retried rental's ``earlier_outcome`` and its ``outcome`` now.
+    """
+    source, tables = open_tables(spark, data_dir), open_output(spark, output_dir)
+    waiting = quarantine_of(MOVIE_RENTAL.name)
+    if waiting not in tables:
+        tables.commit(load_business(tables, source["rental_customer"], source["movie_rental"], source["movie"]))
+    earlier = tables[waiting].select("rental_id", F.col(REASON).alias("earlier_outcome"))
+
+    staged = typed_movies(screen_movies(source["staging_movie"], ids_may_repeat=True))
+    movies = tables.write("movie", insert_ignore(tables.get("movie", source["movie"]), staged, ["movie_id"]).table)
+    parents = {"rental_customer": tables["rental_customer"], "movie": movies.read(spark)}
+    tables.commit(Update(replace={"movie": movies}) | retry_quarantine(tables, MOVIE_RENTAL, parents))
+    still_waiting = tables[waiting].select("rental_id", F.col(REASON).alias("outcome"))
+    return earlier.join(still_waiting, "rental_id", "left").fillna(LOADED, ["outcome"])
+
+
 def insert_rental_files(spark: SparkSession, data_dir: str, path: str, output_dir: str | None = None) -> DataFrame:
     """Append the rentals in till files to ``movie_rental``, with serial ids and default status, and return them."""
     inserted, _ = insert_csv(open_tables(spark, data_dir, output_dir), MOVIE_RENTAL, path)

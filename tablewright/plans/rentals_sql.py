@@ -1,16 +1,26 @@
 """What the jobs that load customers and rentals return, in DuckDB SQL."""
 
 from tablewright.plans.quality_sql import FOREIGN_KEYS
-from tablewright.plans.tables_sql import CUSTOMER_OUTCOMES, STATUSES, each, fits, rental_outcomes
+from tablewright.plans.tables_sql import CUSTOMER_OUTCOMES, STATUSES, TYPED_MOVIES, each, fits, rental_outcomes
+
+_LOADED_CUSTOMERS = "SELECT customer_id FROM customer_outcomes WHERE outcome = 'loaded'"
 
 LOAD_CUSTOMERS_AND_RENTALS = f"""
 WITH {CUSTOMER_OUTCOMES},
-{rental_outcomes("SELECT customer_id FROM customer_outcomes WHERE outcome = 'loaded'", "SELECT movie_id FROM movie")}
+{rental_outcomes(_LOADED_CUSTOMERS, "SELECT movie_id FROM movie")}
 SELECT 'rental_customer' AS table_name, customer_id AS row_id, outcome FROM customer_outcomes
 UNION ALL
 SELECT 'movie_rental', rental_id, outcome FROM rental_outcomes
 """
 
+RETRY_QUARANTINED_RENTALS = f"""
+WITH {CUSTOMER_OUTCOMES}, {TYPED_MOVIES},
+{rental_outcomes(_LOADED_CUSTOMERS, "SELECT movie_id FROM movie UNION SELECT movie_id FROM typed_movies")}
+SELECT rental_id, earlier.outcome AS earlier_outcome, later.outcome
+FROM ({LOAD_CUSTOMERS_AND_RENTALS}) earlier JOIN rental_outcomes later ON row_id = rental_id
+WHERE table_name = 'movie_rental' AND earlier.outcome <> 'loaded'
+"""
+
 _LENGTH_LIMITS = [
     ("rental_customer", "customer_name", 100),
     ("rental_customer", "gender", 10),

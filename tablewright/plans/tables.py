@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from tablewright.operators.audit import ENTRY_FIELDS
 from tablewright.operators.normalize import ListColumn
 from tablewright.schema import Field, ForeignKey, TableSpec
+from tablewright.sources.files import FileSystem
 from tablewright.sources.namespace import Namespace, Stored
 from tablewright.sources.scratch import scratch_folder
 
@@ -112,6 +113,7 @@ def source_path(data_dir: str, spec: TableSpec) -> str:
 
 def open_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Namespace:
     """A namespace that starts with the tables of a data folder, without copying them."""
+    data_dir = FileSystem(spark, data_dir).qualified(data_dir)
     initial = {spec.name: Stored(spec.ddl, [source_path(data_dir, spec)]) for spec in SOURCE_TABLES}
     return Namespace(spark, output_folder(spark, output_dir), initial)
 

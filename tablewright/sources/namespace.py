@@ -51,7 +51,8 @@ class Namespace(Mapping[str, DataFrame]):
     """The tables under ``root``, by name.
 
     ``initial`` names existing Parquet data that tables start from. It is read in place and never written to:
-    appending to such a table adds a folder under ``root``, and replacing it stops using it.
+    appending to such a table adds a folder under ``root``, and replacing it stops using it. Those that no commit
+    has changed are not remembered, so the next run may bring newer ones.
     """
 
     def __init__(self, spark: SparkSession, root: str, initial: Mapping[str, Stored] | None = None):
@@ -135,7 +136,7 @@ class Namespace(Mapping[str, DataFrame]):
             if added.ddl != before.ddl:
                 raise ValueError(f"cannot append ({added.ddl}) to {name} ({before.ddl})")
             tables[name] = Stored(before.ddl, before.paths + added.paths)
-        entries = {name: asdict(stored) for name, stored in tables.items()}
+        entries = self._manifest.state.get("tables", {}) | {name: asdict(tables[name]) for name in written}
         self._manifest.publish({"tables": entries, "marks": self.marks | update.marks})
         self._tables = tables
         for view, name in self._views.items():

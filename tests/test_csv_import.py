@@ -4,6 +4,7 @@ import pytest
 
 from tablewright.operators.csv_import import import_csv
 from tablewright.plans import deliveries
+from tablewright.plans.tables import open_tables
 from tablewright.sources.namespace import Namespace
 from tests.helpers import bag, write_files
 
@@ -112,7 +113,7 @@ def test_two_deliveries_are_compared_on_their_shared_columns(spark, tmp_path):
 
 def test_every_checked_record_is_either_sound_or_quarantined(spark, odd_dir, tmp_path):
     bad = deliveries.quarantine_bad_csv_records(spark, odd_dir, str(tmp_path))
-    tables = Namespace(spark, str(tmp_path))
+    tables = open_tables(spark, odd_dir, str(tmp_path))
     sound = tables["sound_csv_records"]
     checked = tables["csv_records"].where("file_name NOT IN ('broken header.csv', 'any header.csv')")
     headers = checked.groupBy("folder", "file_name").min("record_id").select("min(record_id)")

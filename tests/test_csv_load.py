@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from tablewright.errors import ConstraintViolation
 from tablewright.operators.audit import audit_log
 from tablewright.operators.csv_load import insert_csv, stage_csv_like, upsert_csv
 from tablewright.plans import customers, deliveries, rentals
@@ -43,6 +44,19 @@ def test_upsert_by_name_keeps_the_columns_that_a_file_lacks(people, tmp_path):
     assert bag(people["people"]) == bag([(1, "Ann", None), (3, "Di", "Oz"), *STORED[1:]])
 
 
+def test_an_applied_file_is_taken_again_only_on_request(people, tmp_path):
+    folder = write_files(tmp_path / "in", {"a.csv": "id,name\n,Di\n"})
+    taken = [len(upsert_csv(people, "people", folder, "id", again=again)) for again in (False, False, True)]
+    assert (taken, people["people"].where("name = 'Di'").count()) == ([1, 0, 1], 2)
+
+
+def test_upsert_can_hold_further_columns_to_be_unique(people, tmp_path):
+    folder = write_files(tmp_path / "in", {"a.csv": "id,name\n7,Ann\n"})
+    with pytest.raises(ConstraintViolation, match="people.name"):
+        upsert_csv(people, "people", folder, "id", also_unique=["name"])
+    assert bag(people["people"]) == bag(STORED)
+
+
 def test_upsert_into_a_missing_table_creates_nothing(namespace, tmp_path):
     (outcome,) = upsert_csv(namespace, "people", write_files(tmp_path / "in", {"a.csv": "id\n1\n"}), "id")
     assert outcome.outcome == "missing_table"

@@ -6,10 +6,11 @@ from random import Random
 import pytest
 
 from tablewright.operators import profile
+from tablewright.operators.decompose import decompose, recompose, unmatched_rows
 from tablewright.operators.dependencies import DependencySearch, check_split
 from tablewright.operators.design import propose_design
 from tablewright.plans import discovery
-from tests.helpers import run_sql
+from tests.helpers import bag, run_sql
 
 
 def minimal(column_sets):
@@ -45,7 +46,7 @@ def test_a_lossy_split_is_counted_without_being_joined(spark):
     assert check_split(rows, ["shared", "a", "b"], ["a"]).first().lossless
 
 
-def test_a_proposed_design_takes_chains_apart_and_loses_nothing(frame):
+def test_a_proposed_design_takes_chains_apart_and_loses_nothing(frame, namespace):
     random, rows = Random(4), []
     for number in range(300):
         town = random.choice([None, *range(24)])
@@ -54,7 +55,8 @@ def test_a_proposed_design_takes_chains_apart_and_loses_nothing(frame):
         rows.append((number, town, region, region and region // 3, tags, f"note {number}, and so on {number}"))
     table = frame("id int, town int, region int, land int, tags string, note string", *rows)
 
-    design = {each.table_name: each for each in propose_design(table, "shop")}
+    proposed = propose_design(table, "shop")
+    design = {each.table_name: each for each in proposed}
     assert {name: (each.role, each.columns, each.foreign_keys) for name, each in design.items()} == {
         "shop": ("entity", ["id", "town", "note"], ["town -> shop_town"]),
         "shop_town": ("lookup", ["town", "region"], ["region -> shop_region"]),
@@ -63,7 +65,13 @@ def test_a_proposed_design_takes_chains_apart_and_loses_nothing(frame):
         "shop_tags": ("bridge", ["id", "tags_id"], ["id -> shop", "tags_id -> tags"]),
     }
     assert design["tags"].estimated_rows == 4
-    assert_rejoins(table, design.values())
+    assert_rejoins(table, proposed)
+
+    namespace.commit(decompose(namespace, table, proposed))
+    as_sets = [(*row[:4], sorted(filter(None, row[4].split(", "))), row[5]) for row in rows]
+    assert bag(recompose(namespace, proposed).select(*table.columns)) == bag(as_sets)
+    assert unmatched_rows(table, namespace, proposed) == 0
+    assert unmatched_rows(table.where("id > 2"), namespace, proposed) == 3
 
 
 def assert_rejoins(table, proposed):
@@ -93,6 +101,14 @@ def data_dir(request, sample_dir, odd_dir):
     return sample_dir("0.1") if request.param == "sample" else odd_dir
 
 
+def test_the_applied_designs_are_lossless(spark, data_dir):
+    written = discovery.apply_third_normal_form(spark, data_dir).collect()
+    assert all(row.lossless for row in written)
+    entities = {row.source_table: row.row_count for row in written if row.role == "entity"}
+    sizes = "SELECT 'customers', count(*) FROM customers UNION SELECT 'staging_movie', count(*) FROM staging_movie"
+    assert entities == dict(run_sql(data_dir, sizes).fetchall())
+
+
 def test_cardinalities_are_within_five_percent(spark, data_dir):
     rows = discovery.approx_column_cardinality(spark, data_dir).collect()
     assert len(rows) == 38

@@ -24,11 +24,9 @@ def out(tmp_path):
     return str(tmp_path / "out")
 
 
-def contents(spark, folder, data_dir=None):
+def contents(spark, folder):
     """The rows of every table that a job has written to."""
-    tables, source = Namespace(spark, folder), open_tables(spark, data_dir) if data_dir else {}
-    written = [name for name in tables if name not in source or tables.stored(name) != source.stored(name)]
-    return {name: bag(tables[name]) for name in written}
+    return {name: bag(table) for name, table in Namespace(spark, folder).items()}
 
 
 def flat_row(movie_id, title="Title", year=None, genre=None, released=None, director=None):
@@ -53,7 +51,7 @@ def catalog_file(folder, rows, *more):
         (cleanup.delete_unrented_movies_cascade, "movie movie_director movie_genre"),
         (cleanup.delete_blank_names_cascade, "director genre movie_director movie_genre"),
         (customers.audit_customer_batches, "customers customers_audit_log customers_batches"),
-        (customers.merge_latest_changes, "customer_feed_quarantine customers"),
+        (customers.merge_latest_changes, "customer_feed_quarantine customers merged_changes_without_id"),
         (customers.backfill_customer_ids, "backfilled_customers customers"),
         (
             rentals.load_customers_and_rentals,
@@ -64,10 +62,10 @@ def catalog_file(folder, rows, *more):
 )
 def test_a_rerun_changes_nothing(spark, odd_dir, out, job, written):
     job(spark, odd_dir, out)
-    first = contents(spark, out, odd_dir)
+    first = contents(spark, out)
     assert list(first) == written.split() and all(first.values())
     job(spark, odd_dir, out)
-    assert contents(spark, out, odd_dir) == first
+    assert contents(spark, out) == first
 
 
 @pytest.mark.parametrize("job", [cleanup.delete_unrented_movies_cascade, cleanup.delete_blank_names_cascade])
@@ -81,7 +79,7 @@ def test_only_the_delete_without_blockers_is_carried_out(spark, odd_dir, out):
     planned = {"movie": "true", "rental_customer": "customer_name = 'Again'"}
     blockers = cleanup.find_delete_blockers(spark, odd_dir, out, planned)
     assert {row.parent_table for row in blockers.collect()} == {"movie"}
-    assert {name: rows.total() for name, rows in contents(spark, out, odd_dir).items()} == {"rental_customer": 41}
+    assert {name: rows.total() for name, rows in contents(spark, out).items()} == {"rental_customer": 41}
 
 
 def test_only_tables_without_violations_are_written(spark, odd_dir, out):
@@ -91,7 +89,7 @@ def test_only_tables_without_violations_are_written(spark, odd_dir, out):
 
 def test_every_customer_is_typed_or_quarantined(spark, odd_dir, out):
     customers.cast_customers_to_typed(spark, odd_dir, out)
-    assert sum(rows.total() for rows in contents(spark, out, odd_dir).values()) == len(odd_tables()["customers"])
+    assert sum(rows.total() for rows in contents(spark, out).values()) == len(odd_tables()["customers"])
 
 
 def test_strict_loads_write_nothing(spark, odd_dir, tmp_path, out):
@@ -110,6 +108,20 @@ def test_a_later_load_respects_the_emails_already_stored(spark, tmp_path, out):
     assert dict(outcomes.select("row_id", "outcome").collect()) == {5: "loaded", 1: "repeated_email"}
 
 
+def test_a_later_delivery_builds_on_the_tables_of_the_earlier_one(spark, tmp_path, out):
+    for delivery, rows in enumerate([[flat_row(1, genre="A")], [flat_row(1, genre="A, B"), flat_row(2, genre="A")]]):
+        added = catalog.load_catalog_increment(spark, write_tables(tmp_path / str(delivery), staging_movie=rows), out)
+    assert bag(added) == bag([("genre", 1, "B"), ("genre", 2, "A")])
+    assert contents(spark, out)["genre"] == bag([(1, "A"), (2, "B")])
+
+
+def test_a_new_name_does_not_take_the_id_of_a_dangling_link(spark, tmp_path, out):
+    stored = {"genre": [(1, "Old")], "movie_genre": [(7, 2)]}
+    data_dir = write_tables(tmp_path, staging_movie=[flat_row(1, genre="New")], **stored)
+    catalog.load_catalog_increment(spark, data_dir, out)
+    assert contents(spark, out)["genre"] == bag([(1, "Old"), (3, "New")])
+
+
 def test_names_are_numbered_by_first_appearance_and_keep_their_ids(spark, tmp_path, out):
     rows = [
         flat_row(13, "Beans", "1902", "Short, Fable", "7/15/1902", "Gus, Ed"),
@@ -166,7 +178,7 @@ def test_the_refreshed_report_equals_a_full_rebuild(spark, odd_dir, out, stoppin
         report.refresh_rental_detail(spark, odd_dir, out)
     stored_rows = Namespace(spark, out)[report.STORED_REPORT.name].count()
     differing = report.refresh_rental_detail(spark, odd_dir, out).count()
-    tables = Namespace(spark, out)
+    tables = open_tables(spark, odd_dir, out)
     report.define_view_over(tables)
     rebuilt = spark.table("rental_detail_keyed").distinct()
     assert bag(report.STORED_REPORT.current(tables).drop("revision")) == bag(rebuilt)
