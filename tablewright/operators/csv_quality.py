@@ -18,21 +18,21 @@ from tablewright.sources.csv_staging import BAD_ID, BAD_RECORD, REPEATED_ID
 from tablewright.sources.scratch import checkpoint, store
 
 FILE = ["folder", "file_name"]
-_MAX_PUSHED_IDS = 1000
+FEW_FILES = 1000
 
 
 def file_headers(records: DataFrame) -> DataFrame:
-    """Per file whose header has sound quoting: the header's ``header_id`` and its cleaned ``names``."""
+    """Per file whose header has sound quoting: the header's ``header_id`` and its cleaned ``names``.
+
+    The result is ready to be joined to the records. It is broadcast if there are few files, and otherwise stored,
+    which lets Spark split the partition of a long file.
+    """
     firsts = records.groupBy(*FILE).agg(F.min("record_id").alias("record_id")).select("record_id")
-    # A short list of ids is pushed into the scan, which then skips nearly all of the text.
-    ids = [row.record_id for row in firsts.take(_MAX_PUSHED_IDS + 1)]
-    if len(ids) <= _MAX_PUSHED_IDS:
-        headers = records.where(F.col("record_id").isin(ids))
-    else:
-        headers = records.join(firsts, "record_id", "left_semi")
-    names = F.transform(F.expr(f"transform(tokens, token -> {field_value('token')})"), column_name_of)
-    sound = COMMAS.with_tokens(headers, "record_text").where("tokens is not null")
-    return sound.select(*FILE, F.col("record_id").alias("header_id"), names.alias("names"))
+    ids = [row.record_id for row in firsts.take(FEW_FILES + 1)]
+    if len(ids) > FEW_FILES:
+        return store(_with_names(records.join(firsts, "record_id", "left_semi")))
+    # A list of ids is pushed into the scan, which then skips nearly all of the text.
+    return F.broadcast(checkpoint(_with_names(records.where(F.col("record_id").isin(ids)))))
 
 
 def derive_schemas(records: DataFrame, rule: TypingRule = UNIQUE_IDS) -> DataFrame:
@@ -51,7 +51,7 @@ def screen_records(records: DataFrame, id_pattern: str = UNIQUE_IDS.bigint_patte
     Columns whose name matches ``id_pattern`` must hold bigints that no earlier sound record of the file has.
     """
     places = F.transform("names", lambda name, place: F.when(name.rlike(id_pattern), place))
-    layouts = store(file_headers(records).withColumn("id_places", F.array_compact(places)))
+    layouts = file_headers(records).withColumn("id_places", F.array_compact(places))
     ids = F.expr(f"transform(id_places, place -> {field_value('get(tokens, place)')})")
     fault = first_that_applies(
         {
@@ -75,7 +75,7 @@ def screen_records(records: DataFrame, id_pattern: str = UNIQUE_IDS.bigint_patte
 
 def profile_columns(records: DataFrame) -> DataFrame:
     """Per header field, counts over the well-formed data records that help to choose types, limits and keys."""
-    headers = store(file_headers(records))
+    headers = file_headers(records)
     value = F.col("value")
     values = (
         _data_records(records, headers)
@@ -105,12 +105,17 @@ def profile_columns(records: DataFrame) -> DataFrame:
     )
 
 
+def _with_names(headers: DataFrame) -> DataFrame:
+    names = F.transform(F.expr(f"transform(tokens, token -> {field_value('token')})"), column_name_of)
+    sound = COMMAS.with_tokens(headers, "record_text").where("tokens is not null")
+    return sound.select(*FILE, F.col("record_id").alias("header_id"), names.alias("names"))
+
+
 def _header_fields(headers: DataFrame) -> DataFrame:
     fields = headers.select("*", F.posexplode("names").alias("place", "column_name"))
     return fields.withColumn("column_no", F.col("place") + 1)
 
 
 def _data_records(records: DataFrame, headers: DataFrame) -> DataFrame:
-    """``headers`` must be stored: Spark then broadcasts it if it is small, and splits long files if it is not."""
     data = COMMAS.with_tokens(records.join(headers, FILE).where("record_id != header_id"), "record_text")
     return data.withColumn("well_formed", F.expr("array_size(tokens) <=> array_size(names)"))

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from tablewright.functions.logic import is_true
 from tablewright.session import shuffle_partitions
 
-HOT_KEY_ROWS = 100_000
+# A key is hot if it has this many rows, and also as many as this many average shuffle partitions.
+HOT_KEY_ROWS = 5_000
+HOT_KEY_PARTITIONS = 1.0
 SAMPLE_FRACTION = 0.01
 MAX_HOT_KEYS = 200
-COPIES_PER_TASK = 100_000
+COPIES_PER_TASK = 5_000
 
 HotKeys = Mapping[str, Sequence]
 
@@ -33,19 +35,23 @@ def sample_of(df: DataFrame) -> DataFrame:
 
 
 def hot_keys_in_sample(sample: DataFrame, *columns: str) -> HotKeys:
-    """Per column, the values that ``sample_of`` shows to have ``HOT_KEY_ROWS`` rows or more; null may be one.
+    """Per column, the values that ``sample_of`` shows to be hot; null may be one.
 
     The answer only steers how work is spread, never what is computed. Keys beyond the ``MAX_HOT_KEYS`` biggest
     are treated like any other key.
     """
-    counts = sample.groupingSets([[column] for column in columns], *columns).agg(
+    counts = sample.groupingSets([[], *([column] for column in columns)], *columns).agg(
         F.count("*").alias("_rows"), F.array(*map(F.grouping, columns)).alias("_ignored")
     )
     frequent = counts.where(F.col("_rows") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
+    # The count of the whole sample comes first.
+    largest = frequent.orderBy(F.desc("_rows"), F.desc("_ignored")).take(MAX_HOT_KEYS + 1)
+    hot_share = HOT_KEY_PARTITIONS / max(shuffle_partitions(sample.sparkSession), 4)
     hot: dict[str, list] = {column: [] for column in columns}
-    for row in frequent.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS).collect():
-        column = columns[row["_ignored"].index(0)]
-        hot[column].append(row[column])
+    for row in largest[1:]:
+        if row["_rows"] >= hot_share * largest[0]["_rows"]:
+            column = columns[row["_ignored"].index(0)]
+            hot[column].append(row[column])
     return hot
 
 
@@ -100,7 +106,8 @@ def repeat_rows(df: DataFrame, times: str, copy_no: str | None = None) -> DataFr
     """
     columns = [column for column in df.columns if column != times]
     last = F.col(times) - 1
-    blocks = df.where(last >= 0).withColumn("_from", F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_PER_TASK))))
+    block = F.greatest(F.lit(COPIES_PER_TASK), F.ceil(F.col(times) / salt_count(df.sparkSession)))
+    blocks = df.where(last >= 0).withColumn("_from", F.explode(F.sequence(F.lit(0), last, block)))
     spread = blocks.repartition(shuffle_partitions(df.sparkSession), *columns, "_from")
-    copies = F.explode(F.sequence("_from", F.least(F.col("_from") + (COPIES_PER_TASK - 1), last)))
+    copies = F.explode(F.sequence("_from", F.least(F.col("_from") + block - 1, last)))
     return spread.select(*columns, copies.alias(copy_no or "_copy_no")).drop("_copy_no")

@@ -18,6 +18,9 @@ ship_with_tasks(__name__)
 MARK, OPENS, CLOSES = 1, 2, 4
 _TOGGLES = MARK | OPENS | CLOSES
 
+# A split's lines are numbered on from its first byte times this, which leaves room even in a compressed file.
+_MAX_LINES_PER_BYTE = 4096
+
 _SUMMARY = pa.struct(
     {"last_mark": pa.int64(), "last_edge": pa.int64(), "first_closes": pa.bool_(), "leaves_open": pa.list_(pa.bool_())}
 )
@@ -61,8 +64,7 @@ def _cut_split(lines: pa.Table) -> pa.RecordBatch:
     edge goes by the position of its first line.
     """
     roles = lines["role"].to_numpy()
-    # This orders the lines of a file and is 0 for its first: a split has at most twice as many lines as bytes.
-    base = 2 * lines["start"][0].as_py()
+    base = _MAX_LINES_PER_BYTE * lines["start"][0].as_py()
     marks = np.flatnonzero(roles)
     deciders = marks[roles[marks] != _TOGGLES]
     leaves_open = [bool(_open_before(roles, entered_open)[-1]) for entered_open in (False, True)]

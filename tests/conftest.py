@@ -63,6 +63,7 @@ def configure(spark):
 def as_if_large(monkeypatch, configure):
     """Make small tables take the paths of large ones: five rows are a hot key, and no join is broadcast unasked."""
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 5)
+    monkeypatch.setattr(skew, "HOT_KEY_PARTITIONS", 0)
     monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(skew, "COPIES_PER_TASK", 3)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")

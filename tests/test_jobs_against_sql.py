@@ -6,7 +6,8 @@ from importlib.util import find_spec
 import pytest
 
 from tablewright.cli import data_folder_jobs
-from tablewright.plans import catalog, catalog_sql, customers, customers_sql
+from tablewright.operators import csv_quality
+from tablewright.plans import catalog, catalog_sql, customers, customers_sql, deliveries, deliveries_sql
 from tablewright.streaming.catalog import stream_catalog_links
 from tablewright.streaming.catalog_sql import STREAMED_LINKS
 from tests.helpers import assert_ids_name_items, assert_log_follows, assert_matches_sql
@@ -34,6 +35,11 @@ def test_job_matches_its_sql(spark, data_dir, job, sql):
     assert_matches_sql(job(spark, data_dir), data_dir, sql)
 
 
+def test_many_files_are_profiled_like_few(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(csv_quality, "FEW_FILES", 3)
+    assert_matches_sql(deliveries.profile_csv_columns(spark, odd_dir), odd_dir, deliveries_sql.PROFILE_CSV_COLUMNS)
+
+
 def test_insert_and_delete_are_logged_in_that_order(spark, data_dir):
     log = customers.audit_insert_and_delete(spark, data_dir)
     assert_matches_sql(log.drop("log_id", "date_time"), data_dir, customers_sql.INSERT_AND_DELETE_ENTRIES)
