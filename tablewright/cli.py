@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import pkgutil
+import sys
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright import models, plans, streaming
+from tablewright.errors import ConcurrentCommit, ConstraintViolation, NoSuchTable
 from tablewright.functions.names import UNIQUE_IDS, TypingRule
 from tablewright.operators.audit import change_table
 from tablewright.operators.csv_import import import_csv
@@ -141,6 +143,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Returns 1 if a file was rejected. The master and other settings come from Spark's usual configuration."""
+    """Returns 1 if anything was refused. The master and other settings come from Spark's usual configuration."""
     args = _parser().parse_args(arguments)
-    return args.action(get_session(), args)
+    try:
+        return args.action(get_session(), args)
+    except (FileNotFoundError, NoSuchTable, ConstraintViolation, ConcurrentCommit) as refusal:
+        print(f"tablewright: {refusal}", file=sys.stderr)
+        return 1

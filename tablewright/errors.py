@@ -17,5 +17,12 @@ class DeleteBlocked(ConstraintViolation):
         self.blockers = blockers
 
 
+class NoSuchTable(KeyError):
+    """A namespace was asked for a table that it does not have."""
+
+    def __str__(self) -> str:
+        return f"there is no table {self.args[0]!r}"
+
+
 class ConcurrentCommit(Exception):
     """Another writer published first. Nothing was changed; open the folder again and rerun."""

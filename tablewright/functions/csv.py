@@ -38,15 +38,19 @@ class Dialect:
         return rf'(?:"{_QUOTED_TEXT}"|[^"{self._comma}]*+)'
 
     def with_tokens(self, records: DataFrame, column: str) -> DataFrame:
-        """Add each record's ``tokens``, which are null if its quoting or encoding is broken. A final CR is not data."""
+        """Add each record's ``tokens`` and its ``field_count``. A final CR is not data.
+
+        If the record's quoting or encoding is broken, the count is null and the tokens mean nothing.
+        """
         record = F.col(column)
         text = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
         # Each match must start where the last one ended, so matching stops short at broken quoting.
         matched = F.regexp_extract_all(F.concat(text, F.lit(self.separator)), F.lit(rf"\G({self._token}){self._comma}"))
-        found = F.when(record.contains('"'), matched).otherwise(F.split(text, self._comma))
-        complete = (F.array_join("tokens", self.separator) == text) & F.is_valid_utf8(record)
-        tokenized = records.withColumn("tokens", computed_once(found))
-        return tokenized.withColumn("tokens", F.when(complete, F.col("tokens")))
+        has_quotes = record.contains('"')
+        tokens = F.when(has_quotes, matched).otherwise(F.split(text, self._comma))
+        sound = (~has_quotes | (F.concat_ws(self.separator, "tokens") == text)) & F.is_valid_utf8(record)
+        tokenized = records.withColumn("tokens", computed_once(tokens))
+        return tokenized.withColumn("field_count", F.when(sound, F.array_size("tokens")))
 
     def opens_field(self, line: Column) -> Column:
         """Whether a line, read as the start of a record, ends inside a quoted field."""
@@ -75,7 +79,9 @@ def has_odd_quotes(line: Column) -> Column:
 
 def field_value(token: str) -> str:
     """SQL for the text that a token stands for, given SQL for the token."""
-    unquoted = f"""replace(substr({token}, 2, length({token}) - 2), '""', '"')"""
+    # Cutting the quotes off as bytes saves counting the characters of a long field twice.
+    inside = f"string(substr(binary({token}), 2, octet_length({token}) - 2))"
+    unquoted = f"""replace({inside}, '""', '"')"""
     return f"""CASE WHEN startswith({token}, '"') THEN {unquoted} WHEN {token} != '' THEN {token} END"""
 
 

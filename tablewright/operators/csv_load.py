@@ -125,6 +125,8 @@ def upsert_csv(
         raise ValueError(f"{table} has no column {key}")
     spec = TableSpec.like(table, target.schema, unique=[key])
     pending = files if again else not_yet_applied(namespace, table, files)
+    if not pending:
+        return []
     checked = CheckedFiles(namespace.spark, pending, spec, cleaned_names if by_name else leading_columns)
     outcomes = checked.outcomes()
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.casts import failed, parse_date, parse_integer
 from tablewright.functions.csv import COMMAS, field_value
-from tablewright.functions.logic import first_that_applies
+from tablewright.functions.logic import any_of, computed_once, first_that_applies
 from tablewright.functions.names import UNIQUE_IDS, TypingRule, column_name_of
 from tablewright.operators.constraints import REASON
 from tablewright.sources.csv_staging import BAD_ID, BAD_RECORD, REPEATED_ID
@@ -31,8 +31,9 @@ def file_headers(records: DataFrame) -> DataFrame:
     ids = [row.record_id for row in firsts.take(FEW_FILES + 1)]
     if len(ids) > FEW_FILES:
         return store(_with_names(records.join(firsts, "record_id", "left_semi")))
-    # A list of ids is pushed into the scan, which then skips nearly all of the text.
-    return F.broadcast(checkpoint(_with_names(records.where(F.col("record_id").isin(ids)))))
+    # Lists of up to ten ids reach the scan one by one, which lets it skip nearly all of the text.
+    is_header = any_of(F.col("record_id").isin(ids[start : start + 10]) for start in range(0, len(ids), 10))
+    return F.broadcast(checkpoint(_with_names(records.where(is_header))))
 
 
 def derive_schemas(records: DataFrame, rule: TypingRule = UNIQUE_IDS) -> DataFrame:
@@ -52,20 +53,17 @@ def screen_records(records: DataFrame, id_pattern: str = UNIQUE_IDS.bigint_patte
     """
     places = F.transform("names", lambda name, place: F.when(name.rlike(id_pattern), place))
     layouts = file_headers(records).withColumn("id_places", F.array_compact(places))
-    ids = F.expr(f"transform(id_places, place -> {field_value('get(tokens, place)')})")
-    fault = first_that_applies(
-        {
-            BAD_RECORD: ~F.col("well_formed"),
-            BAD_ID: F.exists("ids", lambda text: failed(text, parse_integer(text))),
-        }
+    texts = F.expr(f"transform(id_places, place -> {field_value('get(tokens, place)')})")
+    ids = F.transform(texts, lambda text: F.struct(text.alias("text"), parse_integer(text).alias("number")))
+    has_bad_id = F.exists("ids", lambda each: failed(each["text"], each["number"]))
+    checked = (
+        _data_records(records, layouts)
+        .withColumn("ids", computed_once(ids))
+        .withColumn("fault", first_that_applies({BAD_RECORD: ~F.col("well_formed"), BAD_ID: has_bad_id}))
     )
-    checked = _data_records(records, layouts).withColumn("ids", ids).withColumn("fault", fault)
 
-    numbers = checkpoint(
-        checked.where("fault is null")
-        .select("header_id", "record_id", F.posexplode(F.transform("ids", lambda text: parse_integer(text))))
-        .where("col is not null")
-    )
+    sound_ids = checked.where("fault is null").select("header_id", "record_id", F.posexplode("ids.number"))
+    numbers = checkpoint(sound_ids.where("col is not null"))
     # First occurrences are found by aggregation and matched by record, so a much-repeated number burdens no task.
     firsts = numbers.groupBy("header_id", "pos", "col").agg(F.min("record_id").alias("record_id"))
     repeats = store(numbers.join(firsts, ["record_id", "pos"], "left_anti").select("record_id").distinct())
@@ -107,7 +105,7 @@ def profile_columns(records: DataFrame) -> DataFrame:
 
 def _with_names(headers: DataFrame) -> DataFrame:
     names = F.transform(F.expr(f"transform(tokens, token -> {field_value('token')})"), column_name_of)
-    sound = COMMAS.with_tokens(headers, "record_text").where("tokens is not null")
+    sound = COMMAS.with_tokens(headers, "record_text").where("field_count is not null")
     return sound.select(*FILE, F.col("record_id").alias("header_id"), names.alias("names"))
 
 
@@ -118,4 +116,4 @@ def _header_fields(headers: DataFrame) -> DataFrame:
 
 def _data_records(records: DataFrame, headers: DataFrame) -> DataFrame:
     data = COMMAS.with_tokens(records.join(headers, FILE).where("record_id != header_id"), "record_text")
-    return data.withColumn("well_formed", F.expr("array_size(tokens) <=> array_size(names)"))
+    return data.withColumn("well_formed", F.expr("field_count <=> array_size(names)"))

@@ -6,8 +6,10 @@ quotes inside are doubled. Spaces, backslashes and Unicode stay as they are. Eve
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 from collections.abc import Collection
+from itertools import groupby
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from tablewright.functions.csv import token_for
 from tablewright.schema import TableSpec
-from tablewright.session import small_frame
+from tablewright.session import small_frame, union_all
 from tablewright.sources.csv_records import read_records
 from tablewright.sources.csv_staging import StagedFiles
 from tablewright.sources.files import File, literal
@@ -83,23 +85,23 @@ class CsvExport:
         self._publish(rows.drop(column).schema, kept | written, column)
 
     def read(self) -> DataFrame:
-        """The exported rows, read back from the files."""
-        schema, column = StructType.fromDDL(self._manifest.state["ddl"]), self._manifest.state["partitioned_by"]
+        """The exported rows, read back from the files. The column that names the parts, if any, comes first."""
+        ddl, column = self._manifest.state["ddl"], self._manifest.state["partitioned_by"]
+        schema = StructType.fromDDL(f"`{column}` string, {ddl}" if column else ddl)
         if not self.folders:
-            nothing = small_frame(self._spark, [], schema)
-            return nothing.select(F.lit("").alias(column), "*") if column else nothing
-        if len(schema) == 1 and column is None:
+            return small_frame(self._spark, [], schema)
+        if len(schema) == 1:
             # Spark's reader would skip the empty lines that stand for nulls.
             return StagedFiles(self._spark, self.files()).sort_out(TableSpec.like("export", schema))[0]
         # The reader takes "" for null unless some other text, which never occurs, is said to mean null.
         reader = self._spark.read.schema(schema).options(**_READ_OPTIONS, nullValue=uuid.uuid4().hex)
-        rows = reader.csv([literal(folder) for folder in self.folders.values()])
         if column is None:
-            return rows
-        # The value is escaped once in the folder's name and once more in the file's URI.
-        escaped = F.regexp_extract("_metadata.file_path", "=([^/=]*)/[^/]*$", 1)
-        value = F.url_decode(F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%252B"))))
-        return rows.select(value.alias(column), "*")
+            return reader.csv([literal(folder) for folder in self.folders.values()])
+        # Spark takes the column from the folder names, for the parts of one write at a time.
+        return union_all(
+            reader.option("basePath", base).csv([literal(folder) for folder in folders]).select(*schema.names)
+            for base, folders in groupby(sorted(self.folders.values()), key=posixpath.dirname)
+        )
 
     def records(self) -> DataFrame:
         """The exact text of every exported data record, as ``csv_record``."""

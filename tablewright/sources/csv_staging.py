@@ -50,7 +50,7 @@ class StagedFiles:
     @cached_property
     def headers(self) -> list[list[str | None] | None]:
         """The header fields of each file; None if the file is empty or the header's quoting is broken."""
-        firsts = self._records.where("position = 0")
+        firsts = self._records.where("position = 0 and field_count is not null")
         found = dict(firsts.selectExpr("file_no", f"transform(tokens, token -> {field_value('token')})").collect())
         return [found.get(number) for number in range(len(self.files))]
 
@@ -61,7 +61,7 @@ class StagedFiles:
         checks = [(no, len(layout.fields), _checked_fields(layout)) for no, layout in layouts.items()]
         cells = (
             self._data_with(checks, _CHECKS)
-            .selectExpr("file_no", "tokens", "array_size(tokens) <=> width AS well_formed", "posexplode_outer(checked)")
+            .selectExpr("file_no", "tokens", "field_count <=> width AS well_formed", "posexplode_outer(checked)")
             .selectExpr("file_no", "well_formed", "pos", "col.*", f"{field_value('get(tokens, col.place)')} AS text")
             .withColumn("value", _canonical({f.data_type for layout in layouts.values() for f in layout.fields}))
         )
@@ -88,7 +88,7 @@ class StagedFiles:
 
         If the file has not passed ``check``, misshapen records are skipped and invalid values become null.
         """
-        records = self._data([file_no]).where(f"array_size(tokens) = {len(layout.fields)}")
+        records = self._data([file_no]).where(f"field_count = {len(layout.fields)}")
         return records.select(*_by_position(layout), F.col("position").alias(POSITION))
 
     def rows_as(self, target: TableSpec, layouts: Mapping[int, TableSpec]) -> DataFrame:
@@ -119,7 +119,7 @@ class StagedFiles:
             failed(_field_at(place), parse_as(_field_at(place), data_type))
             for place, data_type, _ in _checked_fields(layout)
         )
-        misshapen = F.expr(f"NOT array_size(tokens) <=> {len(layout.fields)}")
+        misshapen = F.expr(f"NOT field_count <=> {len(layout.fields)}")
         marked = self._data(range(len(self.files))).withColumn(
             "_reason", first_that_applies({BAD_RECORD: misshapen, BAD_VALUE: invalid})
         )

@@ -117,7 +117,7 @@ class FileSystem:
 
     def _status(self, path: str):
         if not self.exists(path):
-            raise FileNotFoundError(path)
+            raise FileNotFoundError(f"{path} does not exist")
         return self._fs.getFileStatus(self._path(path))
 
     def _describe(self, status) -> File:

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.errors import NoSuchTable
 from tablewright.schema import TableSpec
 from tablewright.session import concurrently, small_frame
 from tablewright.sources.files import literal
@@ -78,13 +79,15 @@ class Namespace(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         """The table as it is now; later commits do not affect the returned DataFrame."""
-        return self._tables[name].read(self.spark)
+        return self.stored(name).read(self.spark)
 
     def read_or_empty(self, spec: TableSpec) -> DataFrame:
         return self._tables.get(spec.name, Stored(spec.ddl, [])).read(self.spark)
 
     def stored(self, name: str) -> Stored:
         """Where a table's rows are."""
+        if name not in self:
+            raise NoSuchTable(name)
         return self._tables[name]
 
     def create_missing(self, *specs: TableSpec) -> None:

@@ -31,3 +31,9 @@ def test_import_upsert_delete_and_export(spark, tmp_path, capsys):
 def test_a_job_can_be_run_and_saved(spark, odd_dir, tmp_path):
     assert main(["run", "check_rental_status", odd_dir, "--save", f"{tmp_path}/result"]) == 0
     assert spark.read.parquet(f"{tmp_path}/result").count() > 0
+
+
+def test_mistakes_get_a_plain_message(spark, tmp_path, capsys):
+    assert main(["delete", str(tmp_path), "nothing", "true"]) == 1
+    assert main(["import", str(tmp_path), "nowhere"]) == 1
+    assert capsys.readouterr().err == "tablewright: there is no table 'nothing'\ntablewright: nowhere does not exist\n"

@@ -75,8 +75,9 @@ def split_files_every(configure, monkeypatch):
 def test_all_short_records_are_cut_into_the_right_fields(frame):
     records = ["".join(chars) for length in range(6) for chars in product('",a\r\n', repeat=length)]
     tokenized = COMMAS.with_tokens(frame("text string", *((record,) for record in records)), "text")
-    actual = dict(tokenized.selectExpr("text", f"transform(tokens, token -> {field_value('token')})").collect())
-    assert actual == {record: None if scan(record) in (OPEN, BROKEN) else scan(record) for record in records}
+    sound = tokenized.where("field_count = size(tokens)")
+    actual = dict(sound.selectExpr("text", f"transform(tokens, token -> {field_value('token')})").collect())
+    assert actual == {record: scan(record) for record in records if scan(record) not in (OPEN, BROKEN)}
 
 
 @pytest.mark.parametrize("split_bytes", [3, 17, 64, 1 << 20])
