@@ -12,7 +12,7 @@ from tablewright.operators.mutations import Mutation
 from tablewright.operators.serial import assign_serial_by_group, next_serial
 from tablewright.schema import Field, TableSpec
 from tablewright.session import union_all
-from tablewright.sources.namespace import Namespace, Update
+from tablewright.sources.namespace import Namespace, Stored, Update
 
 ENTRY_FIELDS = (
     Field("log_id", "bigint", serial=True),
@@ -64,8 +64,8 @@ def audited(namespace: Namespace, table: str, mutation: Mutation) -> Update:
     if "statement" not in mutation.changes.columns:
         mutation = in_sequence(mutation)
     log = log_spec(table)
-    entries = log_entries(mutation.changes, next_serial(namespace[log.name], "log_id") if log.name in namespace else 1)
-    return Update(replace={table: mutation.table}, append={log.name: apply_defaults(entries, log).select(*log.columns)})
+    entries = apply_defaults(log_entries(mutation.changes, _next_log_id(namespace, log)), log)
+    return Update(replace={table: mutation.table}, append={log.name: entries.select(*log.columns)})
 
 
 def change_table(namespace: Namespace, table: str, mutation: Mutation, audit: bool = False) -> Update:
@@ -88,3 +88,12 @@ def audited_batches(namespace: Namespace, table: str, feed: DataFrame, key: str)
     written = namespace.write(register, verdicts)
     mutation = apply_batches(namespace[table], feed, written.read(namespace.spark), key)
     return audited(namespace, table, mutation) | Update(append={register: written})
+
+
+def _next_log_id(namespace: Namespace, log: TableSpec) -> int:
+    """Ids only rise, so it is enough to read the latest write that has entries, however long the log is."""
+    for path in reversed(namespace.stored(log.name).paths if log.name in namespace else []):
+        next_id = next_serial(Stored(log.ddl, [path]).read(namespace.spark), "log_id")
+        if next_id > 1:
+            return next_id
+    return 1

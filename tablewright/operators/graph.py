@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators import skew
 from tablewright.operators.skew import Lookup, lookup_join
-from tablewright.session import union_all
+from tablewright.session import ship_with_tasks, union_all
 from tablewright.sources.scratch import checkpoint
 
+ship_with_tasks(__name__)
+
+_BATCHES_PER_STRETCH = 200
 # Each pass doubles the distance covered, so only a cycle can outlast this many.
 _MAX_DOUBLINGS = 62
 
@@ -48,14 +56,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     resulting trees, and goes on with the edges between trees; their number of nodes halves at least every other
     pass. No step gathers a component or the neighbours of a node.
     """
-    remaining = _normalized(edges)
+    remaining = _simplified(edges)
     merges = []
     while (edge_count := remaining.count()) > 0:
         roots = follow_chains(remaining.groupBy("high").agg(F.min("low"))).drop("steps")
         merges.append(roots)
         ends = [Lookup(roots.toDF(end, f"{end}_root"), end, "left") for end in ("high", "low")]
         contracted = _join(remaining, edge_count, *ends)
-        remaining = _normalized(contracted.select(F.coalesce("high_root", "high"), F.coalesce("low_root", "low")))
+        remaining = _simplified(contracted.select(F.coalesce("high_root", "high"), F.coalesce("low_root", "low")))
 
     # Nodes of earlier passes inherit what became of their root later.
     components = (merges.pop() if merges else remaining).toDF("node", "component")
@@ -66,9 +74,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _normalized(edges: DataFrame) -> DataFrame:
+def _simplified(edges: DataFrame) -> DataFrame:
+    """Edges ``high, low`` that connect the same nodes, without loops and with the paths within each task cut short."""
     ordered = edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    return checkpoint(ordered.distinct())
+    return checkpoint(ordered.distinct().mapInArrow(_as_stars, ordered.schema))
+
+
+def _as_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a bounded stretch of edges by one edge from each node to the lowest that it reaches through them."""
+    for stretch in batched(batches, _BATCHES_PER_STRETCH):
+        edges = pa.Table.from_batches(stretch)
+        nodes, ends = np.unique([edges["high"].to_numpy(), edges["low"].to_numpy()], return_inverse=True)
+        lowest = np.arange(len(nodes))
+        while not np.array_equal(*(roots := lowest[ends.reshape(2, -1)])):
+            np.minimum.at(lowest, roots.max(axis=0), roots.min(axis=0))
+            while not np.array_equal(lowest, lowest[lowest]):
+                lowest = lowest[lowest]
+        follows = lowest != np.arange(len(nodes))
+        yield pa.record_batch([nodes[follows], nodes[lowest[follows]]], schema=edges.schema)
 
 
 def _join(rows: DataFrame, row_count: int, *lookups: Lookup) -> DataFrame:

@@ -96,7 +96,9 @@ def test_chains_are_followed_to_their_ends(frame):
     assert bag(follow_chains(frame("a bigint, b bigint", *links))) == bag(expected)
 
 
-def test_components_equal_those_of_a_plain_search(frame, as_if_large):
+@pytest.mark.parametrize("in_one_task", [True, False])
+def test_components_equal_those_of_a_plain_search(frame, as_if_large, configure, in_one_task):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", in_one_task)
     random = Random(3)
     chain, star = pairwise(random.sample(range(100), 100)), [(500, spoke) for spoke in range(200, 240)]
     edges = [*chain, *star, (7, 7), (900, 900)]
