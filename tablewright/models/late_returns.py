@@ -80,6 +80,7 @@ def _fit(training: DataFrame) -> Column:
     cells = training.groupBy(*_FEATURES, F.col("was_late").cast("double").alias("label")).count()
     examples = checkpoint(VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(cells))
     model = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=25, tol=1e-5).fit(examples)
-    weights = zip(_FEATURES, model.coefficients.toArray().tolist(), strict=True)
-    log_odds = sum((F.col(name) * weight for name, weight in weights), F.lit(model.intercept))
+    # Rounding removes the noise of summing in a different order, so that the same history gives the same scores.
+    weights = zip(_FEATURES, model.coefficients.toArray().round(4).tolist(), strict=True)
+    log_odds = sum((F.col(name) * weight for name, weight in weights), F.lit(round(model.intercept, 4)))
     return 1 / (1 + F.exp(-log_odds))

@@ -122,7 +122,8 @@ def link_lists(
         items = listed_items(flat, of, skip_overlong)
         dimension, bridge = namespace.read_or_empty(of.dimension), namespace.read_or_empty(of.bridge)
         names = namespace.write(of.dimension.name, new_names(items, dimension, of, bridge))
-        links = new_links(items, bridge, dimension.unionByName(names.read(namespace.spark)), of)
+        extended = dimension.unionByName(names.read(namespace.spark))
+        links = new_links(items, _links_of(flat, bridge, of), extended, of)
         return Update(append={of.dimension.name: names, of.bridge.name: links})
 
     return Update.combining(concurrently(namespace.spark, additions, lists))
@@ -135,7 +136,7 @@ def sync_list(namespace: Namespace, flat: DataFrame, of: ListColumn) -> tuple[Up
     """
     dimension, bridge = namespace[of.dimension.name], namespace[of.bridge.name]
     items = listed_items(flat, of)
-    own_links = bridge.join(flat.select(of.key), of.key, "left_semi")
+    own_links = _links_of(flat, bridge, of)
     linked = linked_names(own_links, dimension, of)
     stale = checkpoint(linked.join(items.select(of.key, of.name).distinct(), [of.key, of.name], "left_anti"))
     names = namespace.write(of.dimension.name, new_names(items, dimension, of, bridge))
@@ -172,5 +173,10 @@ def roll_up(tables: Mapping[str, DataFrame], lists: Sequence[ListColumn]) -> Dat
     return all_links(tables, lists).groupBy(lists[0].key).agg(*texts)
 
 
+def _links_of(flat: DataFrame, bridge: DataFrame, of: ListColumn) -> DataFrame:
+    """The stored links of the entities in ``flat``. For a small delivery, the rest of the bridge is only scanned."""
+    return bridge.join(flat.select(of.key).distinct(), of.key, "left_semi")
+
+
 def _name_in(of: ListColumn) -> Column:
     return F.when(F.col("dimension") == of.column, F.col("item_name"))

@@ -28,7 +28,7 @@ def cascade_deletes(
     """Extend deletes to the children that cascade, to any depth, giving one mutation per affected table.
 
     If a foreign key that does not cascade still needs a deleted row, ``DeleteBlocked`` refuses the whole delete.
-    Children whose parent was missing before are left alone.
+    Children whose parent was missing before are left alone. The foreign keys must not form a cycle.
     """
     by_name = {spec.name: spec for spec in specs}
     parents_of = {spec.name: [parent.table for parent in spec.foreign_keys.values()] for spec in specs}

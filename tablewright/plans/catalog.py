@@ -12,7 +12,7 @@ from tablewright.functions.logic import first_that_applies
 from tablewright.functions.text import too_long
 from tablewright.operators.constraints import REASON, cut_padding, repeated_keys
 from tablewright.operators.loading import quarantine, refuse_if_any
-from tablewright.operators.mutations import INSERT, UPDATE, insert_ignore, upsert
+from tablewright.operators.mutations import INSERT, insert_ignore, upsert, without_keys
 from tablewright.operators.normalize import (
     ListColumn,
     all_links,
@@ -25,7 +25,7 @@ from tablewright.operators.normalize import (
 from tablewright.plans.tables import MOVIE, MOVIE_LISTS, STAGING_MOVIE, open_output, open_tables
 from tablewright.session import concurrently, labelled_union, union_all
 from tablewright.sources.csv_staging import StagedFiles
-from tablewright.sources.namespace import Namespace, Update
+from tablewright.sources.namespace import Namespace, Stored, Update
 from tablewright.sources.scratch import store
 
 
@@ -109,11 +109,14 @@ def upsert_movie_corrections(spark: SparkSession, data_dir: str, output_dir: str
     """Upsert the valid staged movies, and return every movie with its ``action``: inserted, updated or kept."""
     tables = open_tables(spark, data_dir, output_dir)
     screened = screen_movies(tables["staging_movie"])
-    mutation = upsert(tables["movie"], typed_movies(screened), "movie_id", validate=False)
-    tables.commit(Update(replace={"movie": mutation.table}) | _set_aside(tables, screened))
-    operations = mutation.changes.select("new.movie_id", "operation")
-    action = F.expr(f"CASE operation WHEN '{INSERT}' THEN 'inserted' WHEN '{UPDATE}' THEN 'updated' ELSE 'kept' END")
-    return tables["movie"].join(operations, "movie_id", "left").select(*MOVIE.columns, action.alias("action"))
+    corrections = store(typed_movies(screened))
+    changes = upsert(tables["movie"], corrections, "movie_id", validate=False).changes
+    action = F.when(F.col("operation") == INSERT, "inserted").otherwise("updated")
+    kept = without_keys(tables["movie"], corrections, ["movie_id"]).withColumn("action", F.lit("kept"))
+    # The files hold the action as well, which saves joining it back on. It is not a column of the table.
+    merged = tables.write("movie", kept.unionByName(changes.select("new.*", action.alias("action"))))
+    tables.commit(Update(replace={"movie": Stored(MOVIE.ddl, merged.paths)}) | _set_aside(tables, screened))
+    return merged.read(spark)
 
 
 def extend_dimensions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
