@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from dataclasses import dataclass, field
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -70,9 +71,9 @@ def propose_design(df: DataFrame, entity: str) -> list[ProposedTable]:
     repeating = [column for column in scalars if stats[column].distinct_estimate * MIN_ROWS_PER_VALUE <= row_count]
     for determinant, dependents, values in _supported_dependencies(df, repeating, row_count):
         _split_off(tables, determinant, dependents, values)
-    for lookup in tables[1:]:
-        user = next(t for t in tables if t is not lookup and set(lookup.primary_key) <= set(t.columns))
-        user.foreign_keys.append(f"{','.join(lookup.primary_key)} -> {lookup.table_name}")
+    for table, lookup in product(tables, tables[1:]):
+        if table is not lookup and set(lookup.primary_key) <= set(table.columns):
+            table.foreign_keys.append(f"{','.join(lookup.primary_key)} -> {lookup.table_name}")
 
     return tables + [table for column, found in lists.items() for table in _list_tables(entity, key, column, found)]
 
@@ -134,15 +135,13 @@ def _supported_dependencies(df: DataFrame, columns: list[str], row_count: int) -
 
 
 def _split_off(tables: list[ProposedTable], determinant: list[str], dependents: list[str], values: int) -> None:
-    """Move the dependents into a lookup, out of every table that holds them with a determinant that is not its key."""
-    moved = []
+    """Move the dependents into a lookup, out of a table in which their determinant is not a key."""
     for table in tables:
-        if set(determinant) <= set(table.columns) and not set(table.primary_key) <= {*determinant, *dependents}:
-            keys = {c for other in tables if set(other.primary_key) <= set(table.columns) for c in other.primary_key}
-            movable = [column for column in table.columns if column in dependents and column not in keys]
-            table.columns = [column for column in table.columns if column not in movable]
-            moved += [column for column in movable if column not in moved]
-    if moved:
-        name = f"{tables[0].table_name}_{'_'.join(determinant)}"
-        evidence = f"{', '.join(determinant)} determines {', '.join(moved)} in all rows"
-        tables.append(ProposedTable(name, "lookup", determinant + moved, determinant, values, evidence))
+        moved = [column for column in table.columns if column in dependents and column not in table.primary_key]
+        is_key = set(table.primary_key) <= {*determinant, *dependents}
+        if moved and set(determinant) <= set(table.columns) and not is_key:
+            table.columns = [column for column in table.columns if column not in moved]
+            name = f"{tables[0].table_name}_{'_'.join(determinant)}"
+            evidence = f"{', '.join(determinant)} determines {', '.join(moved)} in all rows"
+            tables.append(ProposedTable(name, "lookup", determinant + moved, determinant, values, evidence))
+            return

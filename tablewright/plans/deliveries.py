@@ -56,7 +56,10 @@ def import_files(spark: SparkSession, root: str, output_dir: str | None = None)
 def import_fact_files(
     spark: SparkSession, folder: str, output_dir: str | None = None, rule: TypingRule = FACT_FILE_RULE
 ) -> DataFrame:
-    """Import each file of a folder on its own under a typing rule. Returns ``file_name, column_names, cells``."""
+    """Import each file of a folder under a typing rule, into a namespace of its own so that names cannot clash.
+
+    Returns the imported rows as ``file_name, column_names, cells``.
+    """
     output = output_folder(spark, output_dir)
     deliveries = [
         Delivery(Namespace(spark, f"{output}/file-{quote(file.name)}"), [file])

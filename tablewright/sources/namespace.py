@@ -147,6 +147,13 @@ class Namespace(Mapping[str, DataFrame]):
                 self.expose(name, view)
         return written
 
+    def compact(self, name: str, latest: int) -> None:
+        """Rewrite a table's ``latest`` appends as one, if it has that many. Its rows stay the same."""
+        table = self.stored(name)
+        if len(table.paths) >= latest:
+            merged = self.write(name, Stored(table.ddl, table.paths[-latest:]).read(self.spark))
+            self.commit(Update(replace={name: Stored(table.ddl, table.paths[:-latest] + merged.paths)}))
+
 
 def _ddl(rows: DataFrame) -> str:
     return TableSpec.like("rows", rows.schema).ddl

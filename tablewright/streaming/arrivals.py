@@ -6,7 +6,7 @@ them, so no watermark could bound such state, and the tables have to be kept any
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,8 @@ from tablewright.sources.files import File, FileSystem, literal
 from tablewright.sources.namespace import Namespace, Update
 from tablewright.sources.scratch import short_lived_scratch
 
+APPENDS_PER_MERGE = 32
+
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 # By default Spark ignores a file that is a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
@@ -71,14 +73,28 @@ def start_job(
     mark = f"stream {name}"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > tables.marks.get(mark, -1):
-            with short_lived_scratch(tables.spark):
-                tables.commit(update_for(batch, batch_id) | Update(marks={mark: batch_id}))
+        if batch_id <= tables.marks.get(mark, -1):
+            return
+        with short_lived_scratch(tables.spark):
+            update = update_for(batch, batch_id)
+            tables.commit(update | Update(marks={mark: batch_id}))
+        _compact_appends(tables, update.append, batch_id + 1)
 
     trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
     writer = arrivals.writeStream.option("checkpointLocation", f"{tables.root}/_checkpoints/{name}")
     return writer.foreachBatch(commit).trigger(**trigger).start()
 
 
+def _compact_appends(tables: Namespace, names: Collection[str], batches: int) -> None:
+    """Merge every so many appends into one, every so many of those again, and so on.
+
+    A table then consists of few folders however long the job runs, and each row is rewritten only a few times.
+    """
+    while batches % APPENDS_PER_MERGE == 0:
+        for name in names:
+            tables.compact(name, APPENDS_PER_MERGE)
+        batches //= APPENDS_PER_MERGE
+
+
 def _reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
     return spark.readStream.options(maxFilesPerTrigger=pace.max_files, maxFileAge=_ANY_AGE)

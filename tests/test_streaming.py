@@ -4,6 +4,7 @@ import os
 import time
 from itertools import groupby
 from random import Random
+from urllib.parse import urlparse
 
 import pytest
 
@@ -20,8 +21,19 @@ from tablewright.plans.tables import (
     open_output,
     open_tables,
 )
+from tablewright.sources.namespace import Update
+from tablewright.sources.scratch import store
+from tablewright.streaming import (
+    arrivals,
+    audit_log_sql,
+    catalog,
+    catalog_sql,
+    customers,
+    customers_sql,
+    deliveries,
+    rentals,
+)
 from tablewright.streaming import audit_log as log_streams
-from tablewright.streaming import audit_log_sql, catalog, catalog_sql, customers, customers_sql, deliveries, rentals
 from tablewright.streaming.arrivals import Pace
 from tablewright.streaming.rentals_sql import STREAM_RENTAL_DETAIL, STREAM_RENTAL_VALIDATION
 from tests.helpers import assert_ids_name_items, assert_log_follows, assert_matches_sql, bag, write_files, write_parquet
@@ -149,3 +161,21 @@ def test_csv_files_are_imported_as_they_arrive_and_only_once(spark, tmp_path, st
     assert bag(deliveries.import_register(tables)) == bag(
         [("", "a-b.csv", True, ["id"], 1), ("", "a_b.csv", True, ["name"], 2), ("x y", "bad.csv", False, None, None)]
     )
+
+
+def test_a_long_running_job_leaves_few_folders_and_no_scratch(spark, namespace, tmp_path, monkeypatch):
+    monkeypatch.setattr(arrivals, "APPENDS_PER_MERGE", 2)
+    spec, scratch_files = MOVIE_RENTAL.only("rental_id"), []
+    for number in range(5):
+        write_parquet(tmp_path / "inbox" / f"{number}.parquet", spec, [(number,)])
+
+    def update_for(batch, _):
+        stored = store(batch)
+        scratch_files.extend(urlparse(uri).path for uri in stored.inputFiles())
+        return Update(append={"ids": stored})
+
+    rows = arrivals.arriving_rows(spark, f"{tmp_path}/inbox", spec, ONE_FILE_AT_A_TIME)
+    arrivals.start_job("ids", rows, namespace, update_for, ONE_FILE_AT_A_TIME).awaitTermination()
+    assert bag(namespace["ids"]) == bag([(number,) for number in range(5)])
+    assert len(namespace.stored("ids").paths) == 2
+    assert len(scratch_files) == 5 and not any(map(os.path.exists, scratch_files))
