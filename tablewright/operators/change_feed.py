@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.logic import first_that_applies, is_true
 from tablewright.operators.constraints import REASON
 from tablewright.operators.mutations import Mutation, apply_statements, without_keys
-from tablewright.operators.skew import Lookup, lookup_join
+from tablewright.operators.skew import Lookup, broadcast_or_salt, lookup_join
 from tablewright.operators.versioned import latest_per_key
 
 FEED_ORDER = ("batch_no", "change_id")
@@ -54,7 +54,8 @@ def preview_batches(target: DataFrame, feed: DataFrame, key: str) -> DataFrame:
 
 def apply_batches(target: DataFrame, feed: DataFrame, verdicts: DataFrame, key: str) -> Mutation:
     """Apply the batches that ``validate_batches`` accepted, in order. Changes keep ``change_id`` and ``batch_no``."""
-    statements = feed.join(verdicts.where("accepted"), "batch_no", "left_semi").select(
+    accepted = Lookup(verdicts.where("accepted").select("batch_no"), "batch_no", "left_semi")
+    statements = broadcast_or_salt(feed, accepted).select(
         "change_id",
         "batch_no",
         F.col("batch_no").alias("statement"),

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.constraints import repeated_keys
+from tablewright.operators.skew import Lookup, broadcast_or_salt
 from tablewright.session import ship_with_tasks
-from tablewright.sources.scratch import store
 
 ship_with_tasks(__name__)
 
@@ -33,7 +33,10 @@ def dependency_violations(df: DataFrame, determinant: Sequence[str], dependents:
     rows = df.dropna(subset=list(determinant))
     if len(dependents) > 1:
         # Only repeated values can refute a claim, so the other rows need not be shuffled once per dependent.
-        rows = rows.join(store(repeated_keys(df, determinant)), list(determinant), "left_semi")
+        # They are picked by hash, which may let a few more through but loses none.
+        digest = F.xxhash64(*determinant).alias("_digest")
+        repeated = Lookup(repeated_keys(df, determinant).select(digest), "_digest", "left_semi")
+        rows = broadcast_or_salt(rows.select("*", digest), repeated)
     texts = [F.col(dependent).cast("string").alias(dependent) for dependent in dependents]
     return (
         rows.unpivot(list(determinant), texts, "dependent", "_value")

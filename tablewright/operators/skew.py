@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.logic import is_true
 from tablewright.session import shuffle_partitions
+from tablewright.sources.scratch import checkpoint
 
 # A key is hot if it has this many rows, and also as many as this many average shuffle partitions.
 HOT_KEY_ROWS = 5_000
 HOT_KEY_PARTITIONS = 1.0
 SAMPLE_FRACTION = 0.01
 MAX_HOT_KEYS = 200
+MAX_BROADCAST_KEYS = 500_000
 COPIES_PER_TASK = 5_000
 
 HotKeys = Mapping[str, Sequence]
@@ -90,6 +92,17 @@ def lookup_join(fact: DataFrame, *lookups: Lookup, hot: HotKeys | None = None) -
     return fact.drop("_origin")
 
 
+def broadcast_or_salt(fact: DataFrame, lookup: Lookup) -> DataFrame:
+    """Join to a computed list of keys that is usually short: broadcast it if a count says so, and salt otherwise.
+
+    Spark cannot tell the size of such a list beforehand, and would shuffle the fact table before it found out.
+    """
+    keys = checkpoint(lookup.table)
+    if keys.count() <= MAX_BROADCAST_KEYS:
+        return fact.join(F.broadcast(keys), lookup.key, lookup.how)
+    return lookup_join(fact, Lookup(keys, lookup.key, lookup.how))
+
+
 def _salted_join(fact: DataFrame, lookup: Lookup, keys: Sequence) -> DataFrame:
     ways = F.when(is_hot(lookup.key, keys), salt_count(fact.sparkSession)).otherwise(1)
     salted = fact.withColumn("_salt", F.pmod("_origin", ways))

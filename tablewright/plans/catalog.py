@@ -22,6 +22,7 @@ from tablewright.operators.normalize import (
     new_names,
     sync_list,
 )
+from tablewright.operators.skew import Lookup, broadcast_or_salt
 from tablewright.plans.tables import MOVIE, MOVIE_LISTS, STAGING_MOVIE, open_output, open_tables
 from tablewright.session import concurrently, labelled_union, union_all
 from tablewright.sources.csv_staging import StagedFiles
@@ -34,7 +35,7 @@ def screen_movies(staged: DataFrame, lists: Sequence[ListColumn] = (), ids_may_r
     rules = {"missing_id": F.isnull("movie_id")}
     flagged = staged
     if not ids_may_repeat:
-        flagged = staged.join(_repeated_ids(staged), "movie_id", "left")
+        flagged = _join_repeated_ids(staged, "left")
         rules["repeated_id"] = F.isnotnull("occurrences")
     rules |= {
         "missing_title": F.isnull("title"),
@@ -48,7 +49,7 @@ def screen_movies(staged: DataFrame, lists: Sequence[ListColumn] = (), ids_may_r
 
 def with_single_ids(staged: DataFrame) -> DataFrame:
     """The flat rows whose id is not null and occurs once."""
-    return staged.where("movie_id is not null").join(_repeated_ids(staged), "movie_id", "left_anti")
+    return _join_repeated_ids(staged.where("movie_id is not null"), "left_anti")
 
 
 def typed_movies(screened: DataFrame, *also: str) -> DataFrame:
@@ -175,9 +176,8 @@ def _release_date() -> Column:
     return parse_date(F.col("released"))
 
 
-def _repeated_ids(staged: DataFrame) -> DataFrame:
-    """Stored, so that Spark broadcasts it if it is small and can otherwise split the partition of a hot id."""
-    return store(repeated_keys(staged, ["movie_id"]))
+def _join_repeated_ids(staged: DataFrame, how: str) -> DataFrame:
+    return broadcast_or_salt(staged, Lookup(repeated_keys(staged, ["movie_id"]), "movie_id", how))
 
 
 def _set_aside(tables: Namespace, screened: DataFrame) -> Update:

@@ -65,6 +65,7 @@ def as_if_large(monkeypatch, configure):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 5)
     monkeypatch.setattr(skew, "HOT_KEY_PARTITIONS", 0)
     monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 1)
     monkeypatch.setattr(skew, "COPIES_PER_TASK", 3)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
