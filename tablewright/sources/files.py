@@ -34,8 +34,12 @@ class File:
 
     @property
     def hidden(self) -> bool:
-        """Whether Spark's file sources take this for a bookkeeping file and skip it."""
-        return self.name.startswith(("_", ".")) or self.name.endswith("._COPYING_")
+        return is_hidden(self.name)
+
+
+def is_hidden(name: str) -> bool:
+    """Whether Spark's file sources take a file or folder of this name for bookkeeping, and skip it."""
+    return (name.startswith("_") and "=" not in name) or name.startswith(".") or name.endswith("._COPYING_")
 
 
 def literal(path: str) -> str:

@@ -49,7 +49,8 @@ def arriving_rows(spark: SparkSession, path: str, spec: TableSpec, pace: Pace =
 def arriving_csv_files(spark: SparkSession, folder: str, pace: Pace = CATCH_UP) -> DataFrame:
     """The ``path`` of each ``.csv`` file that appears in or below a folder. Their content is not read here.
 
-    Files must appear whole. Names that start with ``_`` or ``.`` are not seen, so they can serve for uploading.
+    Files must appear whole: upload them under another suffix and rename them. Spark does not see names that start
+    with ``_`` or ``.``.
     """
     reader = _reader(spark, pace).format("binaryFile").schema(_FILE_LISTING)
     return reader.options(pathGlobFilter="*.csv", recursiveFileLookup=True).load(literal(folder)).select("path")

@@ -143,7 +143,8 @@ def test_the_standing_audit_equals_the_batch_job(spark, odd_dir, tmp_path, stopp
 
 
 def test_csv_files_are_imported_as_they_arrive_and_only_once(spark, tmp_path, stopping_at):
-    root, out = write_files(tmp_path / "in", {"a-b.csv": "id\n1\n", "x y/bad.csv": "id\n1\n1\n"}), str(tmp_path / "out")
+    files = {"a-b.csv": "id\n1\n", "x y/bad.csv": "id\n1\n1\n", "_x.csv": "x\n", ".y/z.csv": "z\n", "_k=1.csv": "k\n"}
+    root, out = write_files(tmp_path / "in", files), str(tmp_path / "out")
     with stopping_at(after=True):
         deliveries.start_csv_import(open_output(spark, out), root).awaitTermination()
 
@@ -157,9 +158,10 @@ def test_csv_files_are_imported_as_they_arrive_and_only_once(spark, tmp_path, st
             running.processAllAvailable()
     finally:
         running.stop()
-    assert list(tables) == ["a-b", "a_b", "file-register"]
+    assert list(tables) == [".y/z", "_k=1", "_x", "a-b", "a_b", "file-register"]
     assert bag(deliveries.import_register(tables)) == bag(
         [("", "a-b.csv", True, ["id"], 1), ("", "a_b.csv", True, ["name"], 2), ("x y", "bad.csv", False, None, None)]
+        + [("", "_x.csv", True, ["x"], 0), (".y", "z.csv", True, ["z"], 0), ("", "_k=1.csv", True, ["k"], 0)]
     )
 
 
