@@ -1,14 +1,13 @@
 import os
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 import pytest
 from hypothesis import HealthCheck, settings
 
-from tablewright.operators import skew
 from tablewright.session import get_session, small_frame
 from tablewright.sources.manifest import Manifest
 from tablewright.sources.namespace import Namespace
-from tests.helpers import Stopped, write_tables
+from tests.helpers import Stopped, configured, pretending_large, write_tables
 from tests.odd_tables import odd_tables
 
 settings.register_profile(
@@ -48,26 +47,14 @@ def namespace(spark, tmp_path):
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def change(setting, value):
-        before.setdefault(setting, spark.conf.get(setting))
-        spark.conf.set(setting, value)
-
-    yield change
-    for setting, value in before.items():
-        spark.conf.set(setting, value)
+    with ExitStack() as changes:
+        yield lambda setting, value: changes.enter_context(configured(spark, setting, value))
 
 
 @pytest.fixture
-def as_if_large(monkeypatch, configure):
-    """Make small tables take the paths of large ones: five rows are a hot key, and no join is broadcast unasked."""
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 5)
-    monkeypatch.setattr(skew, "HOT_KEY_PARTITIONS", 0)
-    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 1)
-    monkeypatch.setattr(skew, "COPIES_PER_TASK", 3)
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+def as_if_large(spark):
+    with pretending_large(spark):
+        yield
 
 
 @pytest.fixture

@@ -1,12 +1,15 @@
-"""Comparing results, and putting small inputs on disk."""
+"""Comparing results, putting small inputs on disk, and changing settings for a while."""
 
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tablewright.operators import skew
 from tablewright.plans.tables import SOURCE_TABLES
 
 ARROW_TYPES = {
@@ -93,6 +96,26 @@ def write_files(folder, files: dict[str, str]) -> str:
     return str(folder)
 
 
+@contextmanager
+def configured(spark, setting: str, value):
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+@contextmanager
+def pretending_large(spark):
+    """Make small tables take the paths of large ones: five rows are a hot key, and nothing is broadcast unasked."""
+    thresholds = patch.multiple(
+        skew, HOT_KEY_ROWS=5, HOT_KEY_PARTITIONS=0, SAMPLE_FRACTION=1.0, MAX_BROADCAST_KEYS=1, COPIES_PER_TASK=3
+    )
+    with thresholds, configured(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield
+
+
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

@@ -1,5 +1,6 @@
 """Every job with a fixed result gives what its SQL restatement gives, on the sample tables and on odd ones."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -10,29 +11,41 @@ from tablewright.operators import csv_quality
 from tablewright.plans import catalog, catalog_sql, customers, customers_sql, deliveries, deliveries_sql
 from tablewright.streaming.catalog import stream_catalog_links
 from tablewright.streaming.catalog_sql import STREAMED_LINKS
-from tests.helpers import assert_ids_name_items, assert_log_follows, assert_matches_sql
+from tests.helpers import assert_ids_name_items, assert_log_follows, assert_matches_sql, configured, pretending_large
 
+JOBS = data_folder_jobs()
 
-def _restated_jobs():
-    for name, job in data_folder_jobs().items():
-        module = f"{job.__module__}_sql"
-        sql = getattr(import_module(module), name.upper(), None) if find_spec(module) else None
-        if sql:
-            yield pytest.param(job, sql, id=name)
 
+def sql_of(name):
+    module = f"{JOBS[name].__module__}_sql"
+    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
-@pytest.fixture(params=["sample", "odd"])
-def data_dir(request, sample_dir, odd_dir, configure):
+
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def data_dir(request, spark, sample_dir, odd_dir):
     if request.param == "sample":
-        return sample_dir("0.001")
-    request.getfixturevalue("as_if_large")
-    configure("spark.sql.session.timeZone", "America/New_York")
-    return odd_dir
+        yield sample_dir("0.001")
+    else:
+        with pretending_large(spark), configured(spark, "spark.sql.session.timeZone", "America/New_York"):
+            yield odd_dir
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The comparisons of the selected jobs, running side by side, since each alone leaves most cores idle."""
+    selected = [item for item in request.session.items if item.originalname == "test_job_matches_its_sql"]
+    names = sorted({item.callspec.params["name"] for item in selected})
+
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, data_dir), data_dir, sql_of(name))
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in names}
 
 
-@pytest.mark.parametrize(("job", "sql"), list(_restated_jobs()))
-def test_job_matches_its_sql(spark, data_dir, job, sql):
-    assert_matches_sql(job(spark, data_dir), data_dir, sql)
+@pytest.mark.parametrize("name", list(filter(sql_of, JOBS)))
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 def test_many_files_are_profiled_like_few(spark, odd_dir, monkeypatch):
