@@ -17,7 +17,8 @@ from tablewright.sources.scratch import checkpoint
 
 ship_with_tasks(__name__)
 
-_BATCHES_PER_STRETCH = 200
+EDGES_PER_TASK = 1_000_000
+_BATCHES_PER_STRETCH = 100
 # Each pass doubles the distance covered, so only a cycle can outlast this many.
 _MAX_DOUBLINGS = 62
 
@@ -54,19 +55,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``component`` is that lowest node. Each pass hooks every node to its lowest lower neighbour, collapses the
     resulting trees, and goes on with the edges between trees; their number of nodes halves at least every other
-    pass. No step gathers a component or the neighbours of a node.
+    pass. The passes end when at most ``EDGES_PER_TASK`` edges are left, which a single task resolves. No step
+    gathers more than that, however large a component or the neighbourhood of a node is.
     """
     remaining = _simplified(edges)
     merges = []
-    while (edge_count := remaining.count()) > 0:
+    while (edge_count := remaining.count()) > EDGES_PER_TASK:
+        remaining = checkpoint(remaining.mapInArrow(_as_stars_by_stretch, remaining.schema))
         roots = follow_chains(remaining.groupBy("high").agg(F.min("low"))).drop("steps")
         merges.append(roots)
         ends = [Lookup(roots.toDF(end, f"{end}_root"), end, "left") for end in ("high", "low")]
         contracted = _join(remaining, edge_count, *ends)
         remaining = _simplified(contracted.select(F.coalesce("high_root", "high"), F.coalesce("low_root", "low")))
 
+    components = checkpoint(remaining.coalesce(1).mapInArrow(_as_stars, remaining.schema).toDF("node", "component"))
     # Nodes of earlier passes inherit what became of their root later.
-    components = (merges.pop() if merges else remaining).toDF("node", "component")
     for roots in reversed(merges):
         inherited = lookup_join(roots, Lookup(components.toDF("last", "component"), "last", "left"))
         earlier = inherited.select("node", F.coalesce("component", "last").alias("component"))
@@ -75,23 +78,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    """Edges ``high, low`` that connect the same nodes, without loops and with the paths within each task cut short."""
+    """The edges as ``high, low``, without loops and repeats."""
     ordered = edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    return checkpoint(ordered.distinct().mapInArrow(_as_stars, ordered.schema))
+    return checkpoint(ordered.distinct())
 
 
-def _as_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace a bounded stretch of edges by one edge from each node to the lowest that it reaches through them."""
+def _as_stars_by_stretch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut short the paths within a task, holding only a bounded stretch of its edges at a time."""
     for stretch in batched(batches, _BATCHES_PER_STRETCH):
-        edges = pa.Table.from_batches(stretch)
-        nodes, ends = np.unique([edges["high"].to_numpy(), edges["low"].to_numpy()], return_inverse=True)
-        lowest = np.arange(len(nodes))
-        while not np.array_equal(*(roots := lowest[ends.reshape(2, -1)])):
-            np.minimum.at(lowest, roots.max(axis=0), roots.min(axis=0))
-            while not np.array_equal(lowest, lowest[lowest]):
-                lowest = lowest[lowest]
-        follows = lowest != np.arange(len(nodes))
-        yield pa.record_batch([nodes[follows], nodes[lowest[follows]]], schema=edges.schema)
+        yield from _as_stars(stretch)
+
+
+def _as_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace edges by one edge from each node to the lowest that it reaches through them."""
+    if not (held := list(batches)):
+        return
+    edges = pa.Table.from_batches(held)
+    nodes, ends = np.unique([edges["high"].to_numpy(), edges["low"].to_numpy()], return_inverse=True)
+    lowest = np.arange(len(nodes))
+    while not np.array_equal(*(roots := lowest[ends.reshape(2, -1)])):
+        np.minimum.at(lowest, roots.max(axis=0), roots.min(axis=0))
+        while not np.array_equal(lowest, lowest[lowest]):
+            lowest = lowest[lowest]
+    follows = lowest != np.arange(len(nodes))
+    yield pa.record_batch([nodes[follows], nodes[lowest[follows]]], schema=edges.schema)
 
 
 def _join(rows: DataFrame, row_count: int, *lookups: Lookup) -> DataFrame:

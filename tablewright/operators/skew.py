@@ -18,6 +18,7 @@ HOT_KEY_PARTITIONS = 1.0
 SAMPLE_FRACTION = 0.01
 MAX_HOT_KEYS = 200
 MAX_BROADCAST_KEYS = 500_000
+MAX_BROADCAST_BYTES = 64 << 20
 COPIES_PER_TASK = 5_000
 
 HotKeys = Mapping[str, Sequence]
@@ -92,13 +93,18 @@ def lookup_join(fact: DataFrame, *lookups: Lookup, hot: HotKeys | None = None) -
     return fact.drop("_origin")
 
 
-def broadcast_or_salt(fact: DataFrame, lookup: Lookup) -> DataFrame:
+def broadcast_or_salt(fact: DataFrame, lookup: Lookup, row_bytes: Column | None = None) -> DataFrame:
     """Join to a computed list of keys that is usually short: broadcast it if a count says so, and salt otherwise.
 
     Spark cannot tell the size of such a list beforehand, and would shuffle the fact table before it found out.
+    For rows of varying width, pass the size of each as ``row_bytes``; their sum then decides instead of the count.
     """
     keys = checkpoint(lookup.table)
-    if keys.count() <= MAX_BROADCAST_KEYS:
+    if row_bytes is None:
+        small = keys.count() <= MAX_BROADCAST_KEYS
+    else:
+        small = (keys.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    if small:
         return fact.join(F.broadcast(keys), lookup.key, lookup.how)
     return lookup_join(fact, Lookup(keys, lookup.key, lookup.how))
 

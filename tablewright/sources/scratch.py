@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -51,6 +51,16 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def store(df: DataFrame, *partition_by: str) -> DataFrame:
     """Compute a DataFrame once, as Parquet: later steps can prune it, and joins know its true size."""
-    folder = scratch_folder(df.sparkSession, "stored")
+    return _store_in(scratch_folder(df.sparkSession, "stored"), df, *partition_by)
+
+
+def store_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and free everything that it stored on the way."""
+    folder = scratch_folder(spark, "result")
+    with short_lived_scratch(spark):
+        return _store_in(folder, compute())
+
+
+def _store_in(folder: str, df: DataFrame, *partition_by: str) -> DataFrame:
     df.write.partitionBy(*partition_by).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(literal(folder))

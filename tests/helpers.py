@@ -9,7 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tablewright.operators import skew
+from tablewright.operators import graph, skew
 from tablewright.plans.tables import SOURCE_TABLES
 
 ARROW_TYPES = {
@@ -110,9 +110,16 @@ def configured(spark, setting: str, value):
 def pretending_large(spark):
     """Make small tables take the paths of large ones: five rows are a hot key, and nothing is broadcast unasked."""
     thresholds = patch.multiple(
-        skew, HOT_KEY_ROWS=5, HOT_KEY_PARTITIONS=0, SAMPLE_FRACTION=1.0, MAX_BROADCAST_KEYS=1, COPIES_PER_TASK=3
+        skew,
+        HOT_KEY_ROWS=5,
+        HOT_KEY_PARTITIONS=0,
+        SAMPLE_FRACTION=1.0,
+        MAX_BROADCAST_KEYS=1,
+        MAX_BROADCAST_BYTES=1,
+        COPIES_PER_TASK=3,
     )
-    with thresholds, configured(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+    many_edges = patch.object(graph, "EDGES_PER_TASK", 1)
+    with thresholds, many_edges, configured(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         yield
 
 
