@@ -77,6 +77,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def lowest_reachable(ends: np.ndarray, node_count: int) -> np.ndarray:
+    """For nodes numbered from 0, the lowest that each reaches through edges held in memory as two rows of ends."""
+    lowest = np.arange(node_count)
+    while not np.array_equal(*(roots := lowest[ends])):
+        np.minimum.at(lowest, roots.max(axis=0), roots.min(axis=0))
+        while not np.array_equal(lowest, lowest[lowest]):
+            lowest = lowest[lowest]
+    return lowest
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     """The edges as ``high, low``, without loops and repeats."""
     ordered = edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
@@ -95,11 +105,7 @@ def _as_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return
     edges = pa.Table.from_batches(held)
     nodes, ends = np.unique([edges["high"].to_numpy(), edges["low"].to_numpy()], return_inverse=True)
-    lowest = np.arange(len(nodes))
-    while not np.array_equal(*(roots := lowest[ends.reshape(2, -1)])):
-        np.minimum.at(lowest, roots.max(axis=0), roots.min(axis=0))
-        while not np.array_equal(lowest, lowest[lowest]):
-            lowest = lowest[lowest]
+    lowest = lowest_reachable(ends.reshape(2, -1), len(nodes))
     follows = lowest != np.arange(len(nodes))
     yield pa.record_batch([nodes[follows], nodes[lowest[follows]]], schema=edges.schema)
 
