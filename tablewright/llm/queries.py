@@ -11,12 +11,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.decontamination import benchmark_overlap
+from tablewright.llm.embedding_dedup import near_duplicate_vectors
+from tablewright.llm.html_extraction import extract_main_text
 from tablewright.llm.language_id import identify_languages, train_language_model
+from tablewright.llm.license_signatures import COMMON_NAMES, SIGNATURES
+from tablewright.llm.licenses import find_licenses
 from tablewright.llm.piece_encoding import Vocabulary, encode_texts
+from tablewright.llm.pii import find_personal_data
+from tablewright.llm.pii_patterns import VALIDATED_KINDS
+from tablewright.llm.sharding import read_shards, reshard, row_size
 from tablewright.llm.text_dedup import Likeness, near_duplicate_groups
+from tablewright.llm.url_filter import ALLOW, BLOCK, SITE, judge_urls, site_rules, unwanted_rules
+from tablewright.session import small_frame
 from tablewright.sources.files import literal
+from tablewright.sources.scratch import scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
+SITES = [(BLOCK, "net", "/"), (ALLOW, "example.net", "/en/"), (BLOCK, "example.com", "/de/"), (ALLOW, "org", "/fr/")]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,6 +50,52 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the licences that it mentions, and the confidence of the surest mention as ``score``.
+
+    The *base* columns count and place every use of the four ``COMMON_NAMES``, even within a more exact mention.
+    """
+    found = find_licenses(read_table(spark, data_dir, "documents"))
+    common_rules = [SIGNATURES.index(signature) for signature in COMMON_NAMES]
+    base = F.filter("detections", lambda detection: detection.rule.isin(common_rules))
+    resolved = F.filter("detections", lambda detection: ~detection.suppressed)
+    return found.select(
+        "doc_id",
+        "n_words",
+        _count(base).alias("n_base"),
+        F.array_min(base.start).alias("first_word"),
+        F.array_max(base.start).alias("last_word"),
+        _listed(base.label).alias("base_labels"),
+        _listed(F.concat(base.label, resolved.label)).alias("labels"),
+        F.coalesce(F.array_max(resolved.confidence), F.lit(0.0)).alias("score"),
+        _listed(resolved.label).alias("resolved_labels"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web page, its main text and the length of that."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the counts and a digest of its validated personal data, and the spans of all that was found."""
+
+    def written(spans: Column | str) -> Column:
+        return F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+
+    def count_of(kind: str) -> Column:
+        return _count(F.filter(validated, lambda span: span.kind == kind)).alias(f"n_{kind}")
+
+    validated = F.filter("spans", lambda span: span.validated)
+    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *map(count_of, VALIDATED_KINDS),
+        _digest(written(validated)).alias("base_sha256"),
+        F.array_join(written("spans"), ",").alias("spans"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words lie in 13-word passages of the benchmark, of which items, and the verdict."""
     overlap = benchmark_overlap(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -52,6 +109,26 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def equal_shards(spark: SparkSession, shard_folder: str, shards: int = 40) -> DataFrame:
+    """Reshard a folder of documents into shards of near-equal bytes, and list where each document is then."""
+    target = scratch_folder(spark, "shards")
+    reshard(spark, shard_folder, target, [1] * shards)
+    return read_shards(spark, target).select(
+        "doc_id",
+        row_size("text").alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector, its number of links at a cosine of 0.9 or more, its group, and whether it is the first of that."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the predicted language and its probability. A quarter is ``held_out`` of training, for scoring."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
@@ -60,6 +137,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web page, the verdict on its URL: that of the longest ``rule`` of ``SITES``, or else of an unwanted ``pattern``."""
+    sites = site_rules(small_frame(spark, SITES, "verdict string, host string, path string"))
+    judged = judge_urls(read_table(spark, data_dir, "pages"), sites.unionByName(unwanted_rules(spark)))
+    by_site = F.col("part") == SITE
+    rule, pattern = F.when(by_site, F.col("rule")), F.when(~by_site, F.col("rule"))
+    return judged.select("page_id", "host", "path", rule.alias("rule"), "verdict", pattern.alias("pattern"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its group of texts linked by sharing 80% of their 4-word shingles, and whether it is the first."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), Likeness(shingle_words=4))
@@ -71,3 +157,7 @@ def _count(items: Column | str) -> Column:
 
 def _digest(texts: Column) -> Column:
     return F.sha2(F.array_join(texts, ","), 256)
+
+
+def _listed(labels: Column) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
