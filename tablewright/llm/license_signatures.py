@@ -281,7 +281,7 @@ proprietary       tutti i diritti <riservati>
 proprietary       alle rechten <voorbehouden>
 proprietary       <proprietary> and confidential
 proprietary       confidential and <proprietary>
-proprietary       may not be (?:[a-z]+ ){0,6}<redistributed>
+proprietary       may not be(?: [a-z]+){0,6} <redistributed>
 non-commercial    for (?:personal )?non <commercial> (?:use|purposes) only
 non-commercial    not for <commercial> use
 public-domain     (?:released|placed|dedicated) (?:in|into|to) the public <domain>
