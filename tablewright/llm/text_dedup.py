@@ -2,7 +2,9 @@
 
 Documents with equal sets become one node, and nodes that share a band of registers meet in a bucket. A bucket is
 never expanded into all its pairs. Its members are first compared with one *pivot*, which connects a group of near
-copies in linear time. Only members that are still in different groups after that are compared with each other.
+copies in linear time. Only members that are still in different groups after that are compared with each other, inside
+bounded tiles: first by their sketches, which gathers them into *neighbourhoods*, and then by their texts. Each tile
+returns at most one edge per member.
 """
 
 from __future__ import annotations
@@ -18,16 +20,20 @@ from pyspark.sql import functions as F
 
 from tablewright.llm import arrays, hyperminhash
 from tablewright.llm.tiles import TILE, deal_into_tiles
-from tablewright.operators.graph import connected_components
+from tablewright.operators.graph import connected_components, lowest_reachable
 from tablewright.operators.skew import Lookup, broadcast_or_salt
 from tablewright.session import shuffle_partitions
 from tablewright.sources.scratch import checkpoint, store, store_result
 
 CHUNK_ROWS = 512
 
+# Where texts are gathered, a long one counts as one more row for this many shingles.
+_SHINGLES_PER_ROW = 500
 _PAIRS_AT_A_TIME = 8_192
 _PAIR = "pivot long, node long"
 
+Counts = int | np.ndarray
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -46,6 +52,10 @@ class Likeness:
         if self.shingle_words < 1 or not 0 < self.percent <= 100:
             raise ValueError("a shingle needs at least one word, and percent must be from 1 to 100")
 
+    def links(self, shared: Counts, left_size: Counts, right_size: Counts) -> bool | np.ndarray:
+        """Whether sets of these sizes with so many shingles in common are linked."""
+        return (shared > 0) & (100 * shared >= self.percent * (left_size + right_size - shared))
+
 
 def near_duplicate_groups(
     docs: DataFrame, likeness: Likeness = Likeness(), key: str = "doc_id", text: str = "text"
@@ -85,7 +95,8 @@ def _groups(texts: DataFrame, likeness: Likeness) -> DataFrame:
     sketches = store(sketched.select("node", "sketch.*"))
     sets = store(_distinct_sets(sketches.where(linkable), likeness))
 
-    labelled = sets.join(_components(sets, texts, likeness), "node", "left")
+    encoded = texts.where(F.isnotnull("text")).withColumn("text", F.make_valid_utf8("text").cast("binary"))
+    labelled = sets.join(_components(sets, encoded, likeness), "node", "left")
     followers = labelled.where("copies > 1 or component is not null")
     leaders = followers.select("fingerprint", F.coalesce("component", "node").alias("leader"))
     rows = sketches.select("node", "n_shingles", F.when(linkable, F.col("fingerprint")).alias("fingerprint"))
@@ -108,16 +119,16 @@ def _components(sets: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
     sketches = sets.select("node", "n_shingles", "registers")
 
     with_pivots = _behind_pivots(members.select("pivot", "node"), sketches)
-    links = _confirmed(with_pivots.mapInArrow(partial(_plausible_for_pivot, likeness), _PAIR), texts, likeness)
-    components = connected_components(links)
+    plausible = with_pivots.mapInArrow(partial(_plausible_for_pivot, likeness), _PAIR)
+    components = connected_components(_behind_pivots(plausible, texts).mapInArrow(partial(_similar_to_pivot, likeness), _PAIR))
 
-    unsettled = store(_unsettled(members, components))
-    tiles = deal_into_tiles(unsettled, CHUNK_ROWS).join(sketches, "node").groupBy(*TILE)
-    gathered = tiles.agg(F.collect_list(F.struct("node", "family", "chunk", "n_shingles", "registers")).alias("rows"))
-    further = store(gathered.mapInArrow(partial(_plausible_in_tiles, likeness), _PAIR))
-    if further.isEmpty():
+    near = _neighbourhoods(store(_unsettled(members, components)), sketches, likeness)
+    if near.isEmpty():
         return components
-    return connected_components(components.union(_confirmed(further, texts, likeness)))
+    sized = broadcast_or_salt(sketches.drop("registers"), Lookup(_with_families(near, components), "node"))
+    dealt = deal_into_tiles(checkpoint(sized), CHUNK_ROWS, 1 + F.col("n_shingles") / _SHINGLES_PER_ROW)
+    tiles = broadcast_or_salt(texts, Lookup(dealt, "node")).groupBy(*TILE)
+    return connected_components(components.union(tiles.applyInArrow(lambda tile: _similar_in_tile(likeness, tile), _PAIR)))
 
 
 def _shared_buckets(members: DataFrame) -> DataFrame:
@@ -129,17 +140,28 @@ def _shared_buckets(members: DataFrame) -> DataFrame:
     return broadcast_or_salt(members, Lookup(buckets.where("n > 1").drop("n"), "bucket")).where("node != pivot")
 
 
-def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """``bucket, node, family`` for the buckets whose members are not all in one component, or family, yet."""
+def _with_families(members: DataFrame, components: DataFrame) -> DataFrame:
+    """``bucket, node, family``, where the family is the node's component so far."""
     labelled = broadcast_or_salt(members, Lookup(components, "node", "left"))
-    families = labelled.select("bucket", "node", F.coalesce("component", "node").alias("family"))
+    return labelled.select("bucket", "node", F.coalesce("component", "node").alias("family"))
+
+
+def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of the buckets that hold several families."""
+    families = _with_families(members, components)
     mixed = families.groupBy("bucket").agg((F.min("family") != F.max("family")).alias("mixed")).where("mixed")
     return broadcast_or_salt(families, Lookup(mixed.select("bucket"), "bucket"))
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    encoded = texts.where(F.isnotnull("text")).withColumn("text", F.make_valid_utf8("text").cast("binary"))
-    return checkpoint(_behind_pivots(pairs, encoded).mapInArrow(partial(_similar_to_pivot, likeness), _PAIR))
+def _neighbourhoods(unsettled: DataFrame, sketches: DataFrame, likeness: Likeness) -> DataFrame:
+    """``node, bucket``, with one new bucket for all nodes that plausible pairs connect.
+
+    Near copies meet in many bands. Merging those lets their texts be fetched and compared once.
+    """
+    tiles = deal_into_tiles(unsettled, CHUNK_ROWS).join(sketches, "node").groupBy(*TILE)
+    gathered = tiles.agg(F.collect_list(F.struct("node", "family", "chunk", "n_shingles", "registers")).alias("rows"))
+    connected = connected_components(gathered.mapInArrow(partial(_plausible_in_tiles, likeness), _PAIR))
+    return connected.union(connected.select("component", "component").distinct()).toDF("node", "bucket")
 
 
 def _behind_pivots(pairs: DataFrame, details: DataFrame) -> DataFrame:
@@ -153,16 +175,21 @@ def _behind_pivots(pairs: DataFrame, details: DataFrame) -> DataFrame:
     return fetched.repartition("pivot", "block").sortWithinPartitions("pivot", F.col("node") != F.col("pivot"))
 
 
-def _plausible(likeness: Likeness, rows: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
-    """Those pairs of row numbers whose sizes and sketches leave room for a link, as pairs of nodes."""
-    nodes, sizes = rows["node"].to_numpy(), rows["n_shingles"].to_numpy()
-    registers = hyperminhash.unpacked(rows["registers"])
+def _plausible(likeness: Likeness, rows: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Those pairs of row numbers whose sizes and sketches leave room for a link."""
+    sizes, registers = rows["n_shingles"].to_numpy(), hyperminhash.unpacked(rows["registers"])
     fits = 100 * np.minimum(sizes[left], sizes[right]) >= likeness.percent * np.maximum(sizes[left], sizes[right])
     left, right = left[fits], right[fits]
     estimate, buckets = hyperminhash.estimate_jaccard(registers[left], registers[right], sizes[left], sizes[right])
     threshold = likeness.percent / 100
     close = estimate >= threshold - likeness.slack * np.sqrt(threshold * (1 - threshold) / buckets)
-    return pa.record_batch({"pivot": nodes[left[close]], "node": nodes[right[close]]})
+    return np.stack([left[close], right[close]])
+
+
+def _edges(nodes: np.ndarray, roots: np.ndarray) -> dict[str, np.ndarray]:
+    """An edge from each row's node to that of its root row, unless it is its own."""
+    follows = roots != np.arange(len(roots))
+    return {"pivot": nodes[roots[follows]], "node": nodes[follows]}
 
 
 def _plausible_for_pivot(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,7 +198,8 @@ def _plausible_for_pivot(likeness: Likeness, batches: Iterable[pa.RecordBatch])
         rows = pa.concat_batches([*open_pivot, batch])
         is_pivot = rows["node"].to_numpy() == rows["pivot"].to_numpy()
         pivot_row = np.maximum.accumulate(np.where(is_pivot, np.arange(len(rows)), 0))
-        yield _plausible(likeness, rows, pivot_row[~is_pivot], np.flatnonzero(~is_pivot))
+        _, partners = _plausible(likeness, rows, pivot_row[~is_pivot], np.flatnonzero(~is_pivot))
+        yield rows.select(["pivot", "node"]).take(partners)
         open_pivot = [rows.take(pivot_row[-1:])]
 
 
@@ -179,13 +207,12 @@ def _plausible_in_tiles(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -
     for tiles in batches:
         rows = pa.RecordBatch.from_struct_array(tiles["rows"].flatten())
         tile = arrays.owners_of(tiles["rows"].value_lengths().to_numpy())
-        nodes, family = rows["node"].to_numpy(), rows["family"].to_numpy()
+        family, roots = rows["family"].to_numpy(), np.arange(len(rows))
         two_chunks = (tiles["low_chunk"].to_numpy() != tiles["high_chunk"].to_numpy())[tile]
         for left, right in _pairs_across(tile, np.where(two_chunks, rows["chunk"].to_numpy(), family)):
-            apart = family[left] != family[right]
-            # The lower node is the pivot, so that a pair looks the same in every bucket that finds it.
-            left, right = np.where(nodes[left] < nodes[right], (left, right), (right, left))[:, apart]
-            yield _plausible(likeness, rows, left, right)
+            apart = (family[left] != family[right]) & (roots[left] != roots[right])
+            roots = lowest_reachable(roots[_plausible(likeness, rows, left[apart], right[apart])], len(rows))[roots]
+        yield pa.record_batch(_edges(rows["node"].to_numpy(), roots))
 
 
 def _pairs_across(tile: np.ndarray, side: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -203,10 +230,6 @@ def _pairs_across(tile: np.ndarray, side: np.ndarray) -> Iterator[tuple[np.ndarr
 
 
 def _similar_to_pivot(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def similar(left: set, right: set) -> bool:
-        shared = len(left & right)
-        return 100 * shared >= likeness.percent * (len(left) + len(right) - shared) > 0
-
     current, pivot_sets = None, []
     for rows in batches:
         linked = np.zeros(len(rows), bool)
@@ -215,7 +238,26 @@ def _similar_to_pivot(likeness: Likeness, batches: Iterable[pa.RecordBatch]) ->
                 current, pivot_sets = pivot, []
             shingles = hyperminhash.shingle_set(rows["text"][row].as_py(), likeness.shingle_words)
             if node != pivot:
-                linked[row] = any(similar(shingles, other) for other in pivot_sets)
+                linked[row] = any(likeness.links(len(shingles & other), len(shingles), len(other)) for other in pivot_sets)
             elif shingles not in pivot_sets:
                 pivot_sets.append(shingles)
         yield rows.select(["pivot", "node"]).filter(linked)
+
+
+def _similar_in_tile(likeness: Likeness, tile: pa.Table) -> pa.Table:
+    """Intersect all full sets of a tile at once, by multiplying the matrix of who has which shingle with itself."""
+    numbers: dict[tuple, int] = {}
+    sets = (hyperminhash.shingle_set(text.as_py(), likeness.shingle_words) for text in tile["text"])
+    numbered = [np.array([numbers.setdefault(shingle, len(numbers)) for shingle in shingles], int) for shingles in sets]
+    sizes, shingles = np.array(list(map(len, numbered))), np.concatenate(numbered)
+    recurs = np.bincount(shingles)[shingles] > 1
+    rows, columns = arrays.owners_of(sizes)[recurs], np.unique(shingles[recurs], return_inverse=True)[1]
+
+    shared = np.zeros((len(tile), len(tile)), int)
+    blocks, columns = np.divmod(columns, max(arrays.SLICE_SIZE // len(tile), 1))
+    for within in (blocks == block for block in np.unique(blocks)):
+        has = np.zeros((len(tile), columns[within].max() + 1), np.float32)
+        has[rows[within], columns[within]] = 1
+        shared += (has @ has.T).astype(int)
+    linked = np.stack(np.nonzero(np.triu(likeness.links(shared, sizes[:, None], sizes), 1)))
+    return pa.table(_edges(tile["node"].to_numpy(), lowest_reachable(linked, len(tile))))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.skew import Lookup, broadcast_or_salt
@@ -10,17 +10,19 @@ from tablewright.operators.skew import Lookup, broadcast_or_salt
 TILE = ("bucket", "low_chunk", "high_chunk")
 
 
-def deal_into_tiles(members: DataFrame, chunk_rows: int) -> DataFrame:
+def deal_into_tiles(members: DataFrame, chunk_rows: int, weight: Column | None = None) -> DataFrame:
     """Repeat each of the rows ``bucket, node, family, ...`` for its tiles, adding the ``TILE`` columns and ``chunk``.
 
     A bucket is cut into chunks of about ``chunk_rows`` nodes, so most buckets are one chunk. A tile is one chunk,
-    whose members are to be compared with each other, or two, to be compared across.
+    whose members are to be compared with each other, or two, to be compared across. A member with a ``weight``
+    counts as that many rows.
 
     A ``family`` is a set of nodes that need no comparing among themselves; null means none. A family that fills a
     chunk gets chunks of its own, and these never meet each other. The work for a huge group of near copies
     therefore grows with its size, not with the square of it.
     """
-    crowded = Lookup(_crowded_buckets(members, chunk_rows), "bucket", "left")
+    sizes = members.groupBy("bucket", "family").agg(F.sum(F.lit(1) if weight is None else weight).alias("count"))
+    crowded = Lookup(_crowded_buckets(sizes, chunk_rows), "bucket", "left")
     laid_out = broadcast_or_salt(members, crowded, row_bytes=48 * (1 + F.size("parts")))
     parts = F.coalesce("parts", F.expr("array(named_struct('family', cast(null AS long), 'first', 0L, 'chunks', 1L))"))
     own = F.coalesce(F.get(F.filter(parts, lambda part: part.family == F.col("family")), 0), parts[0])
@@ -36,9 +38,8 @@ def deal_into_tiles(members: DataFrame, chunk_rows: int) -> DataFrame:
     )
 
 
-def _crowded_buckets(members: DataFrame, chunk_rows: int) -> DataFrame:
+def _crowded_buckets(sizes: DataFrame, chunk_rows: int) -> DataFrame:
     """The ``parts`` of each bucket of several chunks: first the pool of all small families, then each large one."""
-    sizes = members.groupBy("bucket", "family").count()
     large_family = F.when(F.col("count") >= chunk_rows, F.col("family")).alias("family")
     parts = sizes.groupBy("bucket", large_family).agg(F.ceil(F.sum("count") / chunk_rows).alias("chunks"))
     first = F.sum("chunks").over(Window.partitionBy("bucket").orderBy("family")) - F.col("chunks")
