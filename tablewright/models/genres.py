@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import list_items
+from tablewright.operators.serial import assign_serial
 from tablewright.plans.catalog import with_single_ids
 from tablewright.plans.tables import open_tables
-from tablewright.session import concurrently, shuffle_partitions, union_all
-from tablewright.sources.scratch import checkpoint
+from tablewright.session import concurrently, ship_with_tasks, union_all
+from tablewright.sources.scratch import store
+
+ship_with_tasks(__name__)
 
-# Together these fix the size of a model, whatever the size of the catalog. Rarer labels are stray spellings.
+# Together these bound the part of a model that is in memory at once. Further labels are scored in further passes.
 HASHED_WORDS = 1 << 15
-MAX_GENRES = 64
+LABELS_PER_PASS = 128
 
 
 def predict_genres(movies: DataFrame) -> DataFrame:
@@ -26,17 +31,16 @@ def predict_genres(movies: DataFrame) -> DataFrame:
     id, and each half is predicted by a model trained on the other, so no movie's own labels leak into its
     prediction. A prediction is null only if no other movie has a label.
     """
-    text = F.lower(F.concat_ws(" ", "plot", "fullplot"))
+    words = F.regexp_extract_all(F.lower(F.concat_ws(" ", "plot", "fullplot")), F.lit(r"[\p{L}\p{N}]+"), 0)
     labels = F.array_remove(F.array_distinct(F.coalesce(list_items("genre"), F.array())), "")
     documents = movies.select(
         "movie_id",
         F.xxhash64("movie_id").alias("draw"),
         labels.alias("labels"),
         (F.size(labels) > 0).alias("labelled"),
-        F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0).alias("words"),
+        F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(HASHED_WORDS))).alias("words"),
     )
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS)
-    features = checkpoint(hashing.transform(documents).drop("words"))
+    features = store(documents)
 
     # Cutting between the labelled movies' extreme hashes leaves labels in both halves.
     lowest, highest = features.where("labelled").agg(F.min("draw"), F.max("draw")).first()
@@ -51,14 +55,36 @@ def predict_movie_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _predict(training: DataFrame, held_out: DataFrame) -> DataFrame:
-    examples = training.select("features", F.explode("labels").alias("genre"))
-    commonest = examples.groupBy("genre").count().orderBy(F.desc("count"), "genre").take(MAX_GENRES)
-    if not commonest:
+    examples = training.select("words", F.explode("labels").alias("genre"))
+    genres = assign_serial(examples.select("genre").distinct(), "label", ["genre"], start=0)
+    if not (label_count := genres.count()):
         return held_out.select("movie_id", "labelled", F.lit(None).cast("string").alias("predicted_genre"))
-    genres = F.lit([row.genre for row in commonest])
-    numbered = examples.withColumn("label", F.array_position(genres, F.col("genre")) - 1.0).where("label >= 0")
-    # Each training task sends on a whole model's worth of counts, so there should not be needlessly many.
-    compact = numbered.coalesce(shuffle_partitions(training.sparkSession))
-    model = NaiveBayes(modelType="complement", probabilityCol="", rawPredictionCol="").fit(compact)
-    genre = F.get(genres, F.col("prediction").cast("int"))
-    return model.transform(held_out).select("movie_id", "labelled", genre.alias("predicted_genre"))
+    counts = store(examples.select("genre", F.explode("words").alias("word")).groupBy("genre", "word").count())
+    totals = counts.groupBy("word").sum("count").toArrow()
+    word_totals = np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), HASHED_WORDS)
+
+    passes = [
+        _best_among(genres.where(F.col("label").between(first, first + LABELS_PER_PASS - 1)), counts, word_totals, held_out)
+        for first in range(0, label_count, LABELS_PER_PASS)
+    ]
+    best = F.min_by("genre", F.struct(-F.col("score"), "genre")).alias("predicted_genre")
+    return union_all(passes).groupBy("movie_id", "labelled").agg(best)
+
+
+def _best_among(genres: DataFrame, counts: DataFrame, word_totals: np.ndarray, movies: DataFrame) -> DataFrame:
+    """Each movie's best ``genre`` of some, and its ``score``: how badly all the other genres explain its words."""
+    names = sorted(row.genre for row in genres.collect())
+    column = F.array_position(F.lit(names), F.col("genre")) - 1
+    own = counts.where(F.col("genre").isin(names)).select("word", column, "count").toArrow()
+    complement = np.tile(word_totals[:, None] + 1.0, len(names))
+    complement[own[0].to_numpy(), own[1].to_numpy()] -= own[2].to_numpy()
+    surprise = -np.log(complement / complement.sum(axis=0)).astype(np.float32)
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            scores = np.array([surprise[words.values.to_numpy()].sum(axis=0, dtype=float) for words in batch["words"]])
+            best = batch.drop_columns("words").append_column("genre", pa.array(names).take(scores.argmax(axis=1)))
+            yield best.append_column("score", pa.array(scores.max(axis=1)))
+
+    scored = movies.select("movie_id", "labelled").schema.add("genre", "string").add("score", "double")
+    return store(movies.select("movie_id", "labelled", "words").mapInArrow(score, scored))

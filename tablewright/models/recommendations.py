@@ -23,14 +23,17 @@ SEGMENTS = 64
 MIN_LIFT = 2.0
 # How far the taste of all customers is blended into that of a segment.
 GENERAL_TASTE = 0.3
-# Favourites kept per segment, per place to fill. Customers who have rented too many of them are served separately.
+# So much of a segment's ranking is broadcast, per place to fill. Customers who need more of it get it by a join.
 FAVOURITES_PER_PLACE = 10
 
+_EVERYONE = 2**31 - 1
+
 
 def recommend(rented: DataFrame, places: int = 10, segments: int = SEGMENTS, refinements: int = 1) -> DataFrame:
     """``customer_id, place, movie_id``: for each customer in ``rented``, movies that only others in it have rented.
 
-    A customer gets fewer than ``places`` movies only if there are no more.
+    Movies come in the order of the customer's segment, followed by those that the segment never rented, by overall
+    popularity. A customer gets fewer than ``places`` movies only if there are no more.
     """
     pairs = checkpoint(rented.select("customer_id", "movie_id").distinct())
     hot = hot_keys(pairs, "customer_id", "movie_id")
@@ -39,13 +42,18 @@ def recommend(rented: DataFrame, places: int = 10, segments: int = SEGMENTS, ref
     members = _seed_segments(pairs, popularity, segments)
     for _ in range(refinements):
         members = _closest_segments(pairs, _tastes(pairs, members, popularity, hot), hot)
-    favourites = _favourites(_tastes(pairs, members, popularity, hot), places * FAVOURITES_PER_PLACE)
+    score = F.col("share") + GENERAL_TASTE * F.col("overall_share")
+    scores = _tastes(pairs, members, popularity, hot).select("segment", "movie_id", score.alias("score"))
+    favourites = _favourites(scores, places * FAVOURITES_PER_PLACE)
 
     offers = checkpoint(_unseen_favourites(pairs, members, favourites, places))
     complete = offers.where(F.size("movies") == places).select("customer_id", F.posexplode("movies"))
     recommended = complete.selectExpr("customer_id", "pos + 1 AS place", "col AS movie_id")
-    short = offers.where(F.size("movies") < places)
-    return recommended if short.isEmpty() else recommended.unionByName(_topped_up(short, pairs, popularity, places))
+    short = offers.where(F.size("movies") < places).drop("movies")
+    if short.isEmpty():
+        return recommended
+    own = checkpoint(lookup_join(pairs, Lookup(short, "customer_id"), hot=hot))
+    return recommended.unionByName(_further_down(own, scores, popularity, places))
 
 
 def recommend_movies(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 10, 1)) -> DataFrame:
@@ -87,11 +95,10 @@ def _closest_segments(pairs: DataFrame, tastes: DataFrame, hot: HotKeys) -> Data
     return checkpoint(scores.groupBy("customer_id").agg(closest.alias("segment")))
 
 
-def _favourites(tastes: DataFrame, size: int) -> DataFrame:
+def _favourites(scores: DataFrame, size: int) -> DataFrame:
     """One row per segment, with its best ``size`` movies in order."""
-    score = F.col("share") + GENERAL_TASTE * F.col("overall_share")
-    best_first = Window.partitionBy("segment").orderBy(score.desc(), "movie_id")
-    ranked = tastes.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= size)
+    best_first = Window.partitionBy("segment").orderBy(F.desc("score"), "movie_id")
+    ranked = scores.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= size)
     in_order = F.sort_array(F.collect_list(F.struct("rank", "movie_id")))["movie_id"]
     return checkpoint(ranked.groupBy("segment").agg(in_order.alias("favourites")))
 
@@ -103,23 +110,25 @@ def _unseen_favourites(pairs: DataFrame, members: DataFrame, favourites: DataFra
     seen = rented_favourites.groupBy("customer_id").agg(F.collect_list("movie_id").alias("seen"))
     offers = members.join(seen, "customer_id", "left").join(F.broadcast(favourites), "segment")
     unseen = F.array_except("favourites", F.coalesce("seen", F.array()))
-    return offers.select("customer_id", F.slice(unseen, 1, places).alias("movies"))
-
-
-def _topped_up(offers: DataFrame, pairs: DataFrame, popularity: DataFrame, places: int) -> DataFrame:
-    """Fill short offers from the overall chart. Its top ``n + places`` is enough for someone who rented ``n``."""
-    rarities = popularity.selectExpr("movie_id", "-overall_share AS rarity")
-    chart = assign_serial(rarities, "rank", ["rarity", "movie_id"], start=0)
-    own = pairs.join(offers, "customer_id", "left_semi")
-    depths = own.groupBy("customer_id").agg((F.count("*") + places).alias("depth"))
-    charted = repeat_rows(depths, "depth", copy_no="rank").join(chart, "rank").join(own, pairs.columns, "left_anti")
-    offered = offers.select("customer_id", F.posexplode("movies")).selectExpr("customer_id", "col", f"pos - {places}")
-    best_first = Window.partitionBy("customer_id").orderBy("rank")
+    return offers.select("customer_id", "segment", F.slice(unseen, 1, places).alias("movies"))
+
+
+def _further_down(own: DataFrame, scores: DataFrame, popularity: DataFrame, places: int) -> DataFrame:
+    """Serve the customers in ``own`` from the whole rankings. The top ``n + places`` suffice for one who rented ``n``."""
+    # The overall chart is ranked as one more segment.
+    chart = popularity.selectExpr(f"{_EVERYONE} AS segment", "movie_id", "overall_share AS score")
+    lined_up = assign_serial(scores.union(chart).withColumn("score", -F.col("score")), "row", ["segment", "score", "movie_id"])
+    # One row per segment.
+    spans = F.broadcast(lined_up.groupBy("segment").agg(F.min("row").alias("first"), F.count("*").alias("length")))
+
+    needs = own.groupBy("customer_id", "segment").count().withColumn("segment", F.explode(F.array("segment", F.lit(_EVERYONE))))
+    depths = needs.join(spans, "segment").withColumn("count", F.least(F.col("count") + places, "length"))
+    wanted = checkpoint(repeat_rows(depths, "count", copy_no="rank").selectExpr("customer_id", "first + rank AS row"))
+    unseen = lookup_join(wanted, Lookup(lined_up, "row")).join(own, ["customer_id", "movie_id"], "left_anti")
+    best_first = Window.partitionBy("customer_id").orderBy("row")
     return (
-        charted.select("customer_id", "movie_id", "rank")
-        .union(offered)
-        .groupBy("customer_id", "movie_id")
-        .agg(F.min("rank").alias("rank"))
+        unseen.groupBy("customer_id", "movie_id")
+        .agg(F.min("row").alias("row"))
         .select("customer_id", F.row_number().over(best_first).alias("place"), "movie_id")
         .where(F.col("place") <= places)
     )

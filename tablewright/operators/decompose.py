@@ -7,11 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.logic import all_of
 from tablewright.functions.text import list_items
 from tablewright.operators.design import ProposedTable
 from tablewright.operators.normalize import ListColumn, gather_lists, link_lists
 from tablewright.operators.serial import assign_serial_by_group
+from tablewright.operators.skew import Lookup, broadcast_or_salt
 from tablewright.sources.namespace import Namespace, Update
 from tablewright.sources.scratch import store
 
@@ -36,9 +36,10 @@ def recompose(tables: Mapping[str, DataFrame], design: Sequence[ProposedTable])
     while waiting:
         lookup = next(table for table in waiting if set(table.primary_key) <= set(rows.columns))
         waiting.remove(lookup)
-        keys = {column: f"_{column}" for column in lookup.primary_key}
-        same_key = all_of(F.col(column).eqNullSafe(F.col(renamed)) for column, renamed in keys.items())
-        rows = rows.join(tables[lookup.table_name].withColumnsRenamed(keys), same_key).drop(*keys.values())
+        # As a struct, a key with nulls matches itself.
+        key = F.struct(*lookup.primary_key)
+        found = Lookup(tables[lookup.table_name].withColumn("_key", key).drop(*lookup.primary_key), "_key")
+        rows = broadcast_or_salt(rows.withColumn("_key", key), found).drop("_key")
     lists = _lists(design, rows)
     if not lists:
         return rows

@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 from tablewright.operators.constraints import repeated_keys
 from tablewright.operators.skew import Lookup, broadcast_or_salt
 from tablewright.session import ship_with_tasks
+from tablewright.sources.scratch import checkpoint
 
 ship_with_tasks(__name__)
 
-# The search is exponential in the number of columns, and holds up to 2**columns small integers.
-MAX_COLUMNS = 20
 _BATCHES_COMPARED = 20
 _SETS_PER_PASS = 64
 
@@ -75,18 +74,17 @@ class DependencySearch:
     Rows that agree on exactly some columns, an *agree set*, refute every dependency from inside that set to a
     column outside it. Comparing neighbours within each task finds most agree sets without a shuffle. Spark then
     groups the whole table by only the smallest column sets that are still standing, which either proves them or
-    turns up more agree sets, until all are proved. Column sets are bit masks over the table's columns.
+    turns up more agree sets, until all are proved. Column sets are bit masks over the table's columns, and travel
+    through Spark as binary numerals, so there may be any number of columns.
     """
 
     def __init__(self, df: DataFrame):
-        if len(df.columns) > MAX_COLUMNS:
-            raise ValueError(f"select at most {MAX_COLUMNS} columns to search")
         self._columns = df.columns
         self._rows = df.toDF(*(f"c{place}" for place in range(len(df.columns))))
         self._all = (1 << len(df.columns)) - 1
         self._grouped = {self._all}
         self._agree_sets: set[int] = set()
-        self._learn(self._rows.mapInArrow(_neighbour_agree_sets, "agree_set bigint"))
+        self._learn(self._rows.mapInArrow(_neighbour_agree_sets, "agree_set string"))
 
     def dependencies(self) -> list[tuple[list[str], str]]:
         """Every minimal ``(determinant, dependent)``. A constant column has an empty determinant."""
@@ -114,26 +112,36 @@ class DependencySearch:
 
     def _prove(self, standing: Callable[[], Iterable[int]]) -> None:
         while unproved := sorted(set(standing()) - self._grouped, key=int.bit_count)[:_SETS_PER_PASS]:
-            self._learn(self._agree_sets_within_groups(unproved))
+            self._learn_from_groups(unproved)
             self._grouped.update(unproved)
 
-    def _agree_sets_within_groups(self, column_sets: list[int]) -> DataFrame:
-        """Group by each column set, and give for each group the columns on which all its rows agree.
+    def _learn_from_groups(self, column_sets: list[int]) -> None:
+        """Group by each column set, and learn for each group the columns on which all its rows agree.
 
-        Agreement is decided by 64-bit hashes, which keeps the aggregation state fixed in size. A refutation would be
-        missed only if every pair of rows that shows it had colliding hashes.
+        Most sets are nearly keys, so only two hashes per row and set are shuffled at first; the values follow where
+        different rows share a hash. Agreement is decided by 64-bit hashes, which keeps the aggregation state fixed in
+        size. A refutation would be missed only if every pair of rows that shows it had colliding hashes.
         """
         places = range(len(self._columns))
+
+        def digest(column_set: int) -> str:
+            return f"xxhash64('{column_set}'{''.join(f', h{p}' for p in places if column_set >> p & 1)})"
+
         hashed = self._rows.selectExpr("*", *(f"xxhash64(c{p}) AS h{p}" for p in places))
-        expanded = hashed.withColumn("column_set", F.explode(F.lit(column_sets)))
-        used = [p for p in places if any(column_set >> p & 1 for column_set in column_sets)]
-        groups = expanded.groupBy("column_set", *(F.expr(f"IF(column_set & {1 << p} > 0, c{p}, NULL)") for p in used))
-        agreeing_bits = (f"IF(min(h{p}) = max(h{p}), {1 << p}, 0)" for p in places)
-        return groups.agg(F.expr(" + ".join(agreeing_bits)).alias("agree_set"))
+        per_set = f"posexplode(array({', '.join(map(digest, column_sets))})) AS (set_no, digest)"
+        expanded = hashed.selectExpr("*", f"{digest(self._all)} AS whole").selectExpr("*", per_set)
+        counted = expanded.groupBy("digest").agg(F.expr("min(whole) != max(whole) AS shared"))
+        shared = checkpoint(counted.where("shared").select("digest"))
+        if shared.isEmpty():
+            return
+        uses = {p: "".join(str(column_set >> p & 1) for column_set in column_sets) for p in places}
+        values = [F.expr(f"IF(substr('{used}', set_no + 1, 1) = '1', c{p}, NULL)") for p, used in uses.items() if "1" in used]
+        groups = broadcast_or_salt(expanded, Lookup(shared, "digest", "left_semi")).groupBy("set_no", *values)
+        agreeing = (F.expr(f"IF(min(h{p}) = max(h{p}), '1', '0')") for p in reversed(places))
+        self._learn(groups.agg(F.concat(*agreeing).alias("agree_set")))
 
     def _learn(self, found: DataFrame) -> None:
-        distinct = found.select("agree_set").where(F.col("agree_set") != self._all).distinct()
-        self._agree_sets.update(row.agree_set for row in distinct.collect())
+        self._agree_sets |= {int(row.agree_set, 2) for row in found.select("agree_set").distinct().collect()} - {self._all}
 
     def _names(self, column_set: int) -> list[str]:
         return [column for place, column in enumerate(self._columns) if column_set >> place & 1]
@@ -165,5 +173,5 @@ def _neighbour_agree_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
         others = [other for other in finest_first if other != place]
         for sort_keys in ([place, *others], [*reversed(others), place]):
             ordered = codes[:, np.lexsort(codes[sort_keys])]
-            agree_sets = (1 << np.arange(len(codes))) @ (ordered[:, 1:] == ordered[:, :-1])
-            yield pa.record_batch({"agree_set": np.unique(agree_sets)})
+            digits = (ordered[::-1, 1:] == ordered[::-1, :-1]).T.astype(np.uint8, order="C") + ord("0")
+            yield pa.record_batch({"agree_set": pa.array(digits.view(f"S{len(codes)}").ravel()).unique().cast(pa.string())})

@@ -15,20 +15,31 @@ from tablewright.operators.constraints import repeated_keys
 from tablewright.operators.dependencies import DependencySearch
 from tablewright.operators.profile import cardinalities, multivalued_cells
 
-# A list column has several items in this share of its filled cells...
-MIN_MULTIVALUED_SHARE = 0.05
-# ...and this share of those items also fill a cell alone somewhere, which the clauses of prose do not.
-MIN_STANDALONE_SHARE = 0.1
-# A dependency counts if its determinant's values have this many rows on average. On nearly unique columns,
-# dependencies hold by accident and splitting them off would remove no redundancy.
-MIN_ROWS_PER_VALUE = 2
 # Columns whose estimated number of values comes this close to the number of rows are tested as keys.
 _NEARLY_UNIQUE = 0.95
 
 
+@dataclass(frozen=True)
+class Thresholds:
+    """How much evidence it takes to split something off.
+
+    A list column has several items in ``multivalued_share`` of its filled cells, and ``standalone_share`` of those
+    items also fill a cell alone somewhere, which the clauses of prose do not. A dependency gets a table of its own if
+    its determinant has ``rows_per_value`` on average: on nearly unique columns, dependencies hold by accident.
+    """
+
+    multivalued_share: float = 0.05
+    standalone_share: float = 0.1
+    rows_per_value: float = 2
+
+
 @dataclass
 class ProposedTable:
-    """``role`` is ``entity``, ``lookup`` (a transitive dependency split off), ``dimension`` or ``bridge``."""
+    """``role`` is ``entity``, ``lookup`` (a transitive dependency split off), ``dimension`` or ``bridge``.
+
+    ``kept_dependencies`` are the exact ones that remain within the table besides those on its key, each with its
+    support, for a person to judge.
+    """
 
     table_name: str
     role: str
@@ -37,6 +48,7 @@ class ProposedTable:
     estimated_rows: int
     evidence: str
     foreign_keys: list[str] = field(default_factory=list)
+    kept_dependencies: list[str] = field(default_factory=list)
 
 
 class _Dependency(NamedTuple):
@@ -47,11 +59,11 @@ class _Dependency(NamedTuple):
 
 PROPOSAL = (
     "table_name string, role string, columns array<string>, primary_key array<string>, estimated_rows bigint, "
-    "evidence string, foreign_keys array<string>"
+    "evidence string, foreign_keys array<string>, kept_dependencies array<string>"
 )
 
 
-def propose_design(df: DataFrame, entity: str) -> list[ProposedTable]:
+def propose_design(df: DataFrame, entity: str, thresholds: Thresholds = Thresholds()) -> list[ProposedTable]:
     """Split a flat table into an entity, a dimension and bridge per list column, and a lookup per dependency.
 
     The entity comes first. The design is lossless: every source row keeps a key of its own, lists come back as sets
@@ -59,7 +71,7 @@ def propose_design(df: DataFrame, entity: str) -> list[ProposedTable]:
     """
     stats = {row.column_name: row for row in cardinalities(df).collect()}
     row_count = stats[df.columns[0]].row_count
-    lists = _list_columns(df)
+    lists = _list_columns(df, thresholds)
     scalars = [column for column in df.columns if column not in lists]
 
     key = next((column for column in scalars if _is_key(df, stats[column])), None)
@@ -68,9 +80,15 @@ def propose_design(df: DataFrame, entity: str) -> list[ProposedTable]:
         key, evidence = f"{entity}_key", "no column is both complete and unique, so rows get a serial key"
     tables = [ProposedTable(entity, "entity", list(dict.fromkeys([key, *scalars])), [key], row_count, evidence)]
 
-    repeating = [column for column in scalars if stats[column].distinct_estimate * MIN_ROWS_PER_VALUE <= row_count]
-    for determinant, dependents, values in _supported_dependencies(df, repeating, row_count):
-        _split_off(tables, determinant, dependents, values)
+    dependencies = _exact_dependencies(df, [column for column in scalars if column != key], row_count)
+    for determinant, dependents, values in dependencies:
+        if values * thresholds.rows_per_value <= row_count:
+            _split_off(tables, determinant, dependents, values)
+    for table, (determinant, dependents, values) in product(tables, dependencies):
+        remaining = [column for column in dependents if column in table.columns]
+        if remaining and set(determinant) <= set(table.columns) and determinant != table.primary_key:
+            support = f"about {values} values in {row_count} rows"
+            table.kept_dependencies.append(f"{', '.join(determinant)} -> {', '.join(remaining)} ({support})")
     for table, lookup in product(tables, tables[1:]):
         if table is not lookup and set(lookup.primary_key) <= set(table.columns):
             table.foreign_keys.append(f"{','.join(lookup.primary_key)} -> {lookup.table_name}")
@@ -92,11 +110,11 @@ def _is_key(df: DataFrame, column: Row) -> bool:
     return plausible and repeated_keys(df, [column.column_name]).isEmpty()
 
 
-def _list_columns(df: DataFrame) -> dict[str, Row]:
+def _list_columns(df: DataFrame, thresholds: Thresholds) -> dict[str, Row]:
     """The columns that hold lists, in table order, with their numbers of distinct ``names`` and of ``links``."""
     if "string" not in dict(df.dtypes).values():
         return {}
-    often_several = multivalued_cells(df).where(f"multivalued_cells > {MIN_MULTIVALUED_SHARE} * filled_cells")
+    often_several = multivalued_cells(df).where(f"multivalued_cells > {thresholds.multivalued_share} * filled_cells")
     candidates = [row.column_name for row in often_several.collect()]
     if not candidates:
         return {}
@@ -112,13 +130,13 @@ def _list_columns(df: DataFrame) -> dict[str, Row]:
             F.expr("sum(alone + listed) AS links"),
             F.expr("try_divide(sum(IF(alone > 0, listed, 0)), sum(listed)) AS standalone_share"),
         )
-        .where(F.col("standalone_share") >= MIN_STANDALONE_SHARE)
+        .where(F.col("standalone_share") >= thresholds.standalone_share)
         .collect()
     )
     return {row.source: row for row in sorted(found, key=lambda row: df.columns.index(row.source))}
 
 
-def _supported_dependencies(df: DataFrame, columns: list[str], row_count: int) -> list[_Dependency]:
+def _exact_dependencies(df: DataFrame, columns: list[str], row_count: int) -> list[_Dependency]:
     """The simplest dependencies first and among them the finest, so that chains are taken apart link by link."""
     if len(columns) < 2:
         return []
@@ -128,10 +146,12 @@ def _supported_dependencies(df: DataFrame, columns: list[str], row_count: int) -
             dependents[tuple(determinant)].append(dependent)
     if not dependents:
         return []
-    sizes = df.agg(*(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*each))) for each in dependents)).first()
-    sized = [_Dependency(list(each), dependents[each], size) for each, size in zip(dependents, sizes, strict=True)]
-    supported = [each for each in sized if each.values * MIN_ROWS_PER_VALUE <= row_count]
-    return sorted(supported, key=lambda each: (len(each.determinant), -each.values))
+    hashed = df.select(*(F.xxhash64(column).alias(f"h{place}") for place, column in enumerate(columns)))
+    digests = (f"xxhash64({', '.join(f'h{columns.index(column)}' for column in each)})" for each in dependents)
+    by_determinant = hashed.selectExpr(f"posexplode(array({', '.join(digests)}))").groupBy("pos")
+    sizes = dict(by_determinant.agg(F.hll_sketch_estimate(F.hll_sketch_agg("col"))).collect())
+    sized = [_Dependency(list(each), dependents[each], min(sizes[no], row_count)) for no, each in enumerate(dependents)]
+    return sorted(sized, key=lambda each: (len(each.determinant), -each.values))
 
 
 def _split_off(tables: list[ProposedTable], determinant: list[str], dependents: list[str], values: int) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.logic import is_true
@@ -16,7 +16,6 @@ from tablewright.sources.scratch import checkpoint
 HOT_KEY_ROWS = 5_000
 HOT_KEY_PARTITIONS = 1.0
 SAMPLE_FRACTION = 0.01
-MAX_HOT_KEYS = 200
 MAX_BROADCAST_KEYS = 500_000
 MAX_BROADCAST_BYTES = 64 << 20
 COPIES_PER_TASK = 5_000
@@ -40,16 +39,17 @@ def sample_of(df: DataFrame) -> DataFrame:
 def hot_keys_in_sample(sample: DataFrame, *columns: str) -> HotKeys:
     """Per column, the values that ``sample_of`` shows to be hot; null may be one.
 
-    The answer only steers how work is spread, never what is computed. Keys beyond the ``MAX_HOT_KEYS`` biggest
-    are treated like any other key.
+    The answer only steers how work is spread, never what is computed. A hot key fills a shuffle partition, so a
+    column has no more of them than there are partitions.
     """
     counts = sample.groupingSets([[], *([column] for column in columns)], *columns).agg(
         F.count("*").alias("_rows"), F.array(*map(F.grouping, columns)).alias("_ignored")
     )
     frequent = counts.where(F.col("_rows") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
+    partitions = max(shuffle_partitions(sample.sparkSession), 4)
     # The count of the whole sample comes first.
-    largest = frequent.orderBy(F.desc("_rows"), F.desc("_ignored")).take(MAX_HOT_KEYS + 1)
-    hot_share = HOT_KEY_PARTITIONS / max(shuffle_partitions(sample.sparkSession), 4)
+    largest = frequent.orderBy(F.desc("_rows"), F.desc("_ignored")).take(len(columns) * partitions + 1)
+    hot_share = HOT_KEY_PARTITIONS / partitions
     hot: dict[str, list] = {column: [] for column in columns}
     for row in largest[1:]:
         if row["_rows"] >= hot_share * largest[0]["_rows"]:
@@ -64,10 +64,16 @@ def hot_keys(df: DataFrame, *columns: str) -> HotKeys:
 
 
 def is_hot(column: str, keys: Sequence) -> Column:
-    listed = is_true(F.col(column).isin([key for key in keys if key is not None]))
+    listed = is_true(F.col(column).isin([_literal(key) for key in keys if key is not None]))
     return listed | F.isnull(column) if None in keys else listed
 
 
+def _literal(key: object) -> Column:
+    if isinstance(key, Row):
+        return F.struct(*(_literal(value).alias(name) for name, value in key.asDict().items()))
+    return F.lit(key)
+
+
 def salt_count(spark: SparkSession) -> int:
     """Enough salts for a hot key to cover the shuffle partitions evenly."""
     return min(8 * shuffle_partitions(spark), 16_384)

@@ -8,7 +8,7 @@ import pytest
 from tablewright.operators import profile
 from tablewright.operators.decompose import decompose, recompose, unmatched_rows
 from tablewright.operators.dependencies import DependencySearch, check_split
-from tablewright.operators.design import propose_design
+from tablewright.operators.design import Thresholds, propose_design
 from tablewright.plans import discovery
 from tests.helpers import bag, run_sql
 
@@ -150,3 +150,21 @@ def test_columns_without_values_are_profiled_too(spark, frame):
     assert profile.cardinalities(nothing).collect() == [("a", 1, 1, 0)]
     assert profile.multivalued_cells(nothing).collect() == [("a", 0, 0, 0)]
     assert profile.containment({"c": frame("a bigint", (None,))}, {"p": spark.range(3)}).collect() == [("c", "p", None)]
+
+
+@pytest.mark.parametrize("row_count", [300, 600])
+def test_an_exact_dependency_is_split_off_or_listed_whatever_its_support(frame, row_count):
+    rows = frame("id int, zip int, city int", *((n, n % 200, n % 200 // 10) for n in range(row_count)))
+    entity, *lookups = propose_design(rows, "place")
+    if row_count == 600:
+        assert ([table.columns for table in lookups], entity.kept_dependencies) == ([["zip", "city"]], [])
+    else:
+        assert (lookups, entity.kept_dependencies) == ([], ["zip -> city (about 200 values in 300 rows)"])
+        assert len(propose_design(rows, "place", Thresholds(rows_per_value=1.5))) == 2
+
+
+def test_a_wide_table_can_be_searched(spark):
+    constants = [f"0 AS constant{n}" for n in range(68)]
+    search = DependencySearch(spark.range(0, 8, 1, 8).selectExpr(*constants, "id", "id % 4 AS quarter"))
+    assert search.keys() == [["id"]]
+    assert search.dependencies() == [*(([], f"constant{n}") for n in range(68)), (["id"], "quarter")]

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright.models import genres
 from tablewright.models.genres import predict_genres, predict_movie_genres
 from tablewright.models.late_returns import predict_late_returns, score_rentals
 from tablewright.models.recommendations import recommend, recommend_movies
@@ -30,6 +31,12 @@ def test_genre_predictions_beat_the_commonest_label(spark, sample_dir):
     assert (hits - max(counts.values())) / sum(map(bool, labels.values())) > 0.25
 
 
+def test_any_number_of_genres_is_learned(frame, monkeypatch):
+    monkeypatch.setattr(genres, "LABELS_PER_PASS", 40)
+    movies = [(number, f"genre {number % 100}", f"word{number % 100} " * 5, None) for number in range(2_000)]
+    assert all(row.predicted_genre == f"genre {row.movie_id % 100}" for row in predict_genres(frame(MOVIES, *movies)).collect())
+
+
 def test_a_movie_is_never_predicted_from_its_own_label(frame):
     movies = [(number, f"genre {number}", f"word{number} " * 20, None) for number in range(12)]
     predictions = predict_genres(frame(MOVIES, *movies, (12, " ,", None, None))).collect()
@@ -107,3 +114,10 @@ def test_customers_who_rented_nearly_everything_get_what_is_left(frame, as_if_la
     pairs = [(1, m) for m in range(150)] + [(2, m) for m in range(147)] + [(3, m) for m in range(130)]
     pairs += [(customer, customer % 3) for customer in range(4, 20)] * 2 + [(20, 149)]
     assert_complete(recommend(frame("customer_id bigint, movie_id bigint", *pairs)).collect(), by_customer(pairs))
+
+
+def test_a_heavy_renter_goes_on_down_the_ranking_of_their_segment(frame):
+    mainstream = [(customer, movie) for customer in range(100, 160) for movie in (1, 2 + customer % 4)]
+    niche = [(customer, movie) for customer in range(20) for movie in range(10, 35)]
+    pairs = frame("customer_id bigint, movie_id bigint", *mainstream, *niche, (1, 41), (2, 41), (3, 40))
+    assert sorted(recommend(pairs, places=2, segments=2, refinements=0).where("customer_id = 0").collect()) == [(0, 1, 41), (0, 2, 40)]
