@@ -108,15 +108,16 @@ def cluster_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame
 def merge_duplicate_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep only the first sign-up of each person and move the others' rentals to it, in one commit.
 
-    Afterwards no two customers share a non-blank email. Returns ``customer_id, merged_into, moved_rentals`` for
-    the removed sign-ups; their rows are kept in ``merged_customers``.
+    Blank emails become null, so that afterwards no two customers share an email. Returns ``customer_id,
+    merged_into, moved_rentals`` for the removed sign-ups; their rows are kept in ``merged_customers``.
     """
     tables = open_tables(spark, data_dir, output_dir)
     customers, rentals = tables["rental_customer"], tables["movie_rental"]
     later = _sign_up_clusters(customers).where("customer_id != cluster_id")
     moves = store(later.selectExpr("customer_id", "cluster_id AS merged_into"))
+    email = F.when(F.trim("email") != "", F.col("email"))
     merged = {
-        "rental_customer": customers.join(moves, "customer_id", "left_anti"),
+        "rental_customer": customers.join(moves, "customer_id", "left_anti").withColumn("email", email),
         "movie_rental": repoint(rentals, "customer_id", moves.toDF("old_id", "new_id")),
     }
     tables.commit(Update(replace=merged, append={"merged_customers": customers.join(moves, "customer_id")}))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -41,9 +42,9 @@ def monthly_rentals_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
         _has_status("late"),
         _has_status("lost"),
     ).distinct()
-    counts = (
-        lookup_join(rentals, Lookup(tables["movie_genre"].distinct(), "movie_id"), hot=hot_keys(dated, "movie_id"))
-        .groupBy("month_start", "genre_id")
+    return (
+        lookup_join(rentals, Lookup(_names(tables, GENRES), "movie_id"), hot=hot_keys(dated, "movie_id"))
+        .groupBy("month_start", "genre_name")
         .agg(
             F.count("*").alias("rentals"),
             F.count_if("late").alias("late_rentals"),
@@ -51,8 +52,6 @@ def monthly_rentals_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_distinct("customer_id").alias("customers"),
         )
     )
-    named = counts.join(tables["genre"], "genre_id")
-    return named.select("month_start", "genre_name", "rentals", "late_rentals", "lost_rentals", "customers")
 
 
 def top_directors_per_genre(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
@@ -63,16 +62,10 @@ def top_directors_per_genre(spark: SparkSession, data_dir: str, places: int = 10
     """
     tables = open_tables(spark, data_dir)
     per_movie = tables["movie_rental"].groupBy("movie_id").agg(F.count_distinct("rental_id").alias("rentals"))
-
-    def names(of: ListColumn) -> DataFrame:
-        # Partitioning by movie first lets the removal of repeats and the join share one shuffle.
-        links = linked_names(tables[of.bridge.name], tables[of.dimension.name], of)
-        return links.drop(of.id).repartition("movie_id").distinct()
-
     ranking = Window.partitionBy("genre_name").orderBy(F.desc("rentals"), "director_name")
     return (
-        per_movie.join(names(GENRES), "movie_id")
-        .join(names(DIRECTORS), "movie_id")
+        per_movie.join(_names(tables, GENRES), "movie_id")
+        .join(_names(tables, DIRECTORS), "movie_id")
         .groupBy("genre_name", "director_name")
         .agg(F.sum("rentals").alias("rentals"), F.count("*").alias("movies"))
         .select("genre_name", F.row_number().over(ranking).alias("place"), "director_name", "rentals", "movies")
@@ -97,10 +90,9 @@ def customer_rental_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     genres = (
-        lookup_join(rentals.select("customer_id", "movie_id"), Lookup(tables["movie_genre"], "movie_id"))
-        .select("customer_id", "genre_id")
+        lookup_join(rentals.select("customer_id", "movie_id"), Lookup(_names(tables, GENRES), "movie_id"))
+        .select("customer_id", "genre_name")
         .distinct()
-        .join(tables["genre"], "genre_id")
         .groupBy("customer_id")
         .agg(joined_in_order("genre_name").alias("genres"))
     )
@@ -109,5 +101,12 @@ def customer_rental_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.fillna(0, ["rentals", "late_rentals", "movies"])
 
 
+def _names(tables: Mapping[str, DataFrame], of: ListColumn) -> DataFrame:
+    """Each movie's distinct names; one that it links under two ids comes once."""
+    links = linked_names(tables[of.bridge.name], tables[of.dimension.name], of)
+    # Partitioning by movie first lets the removal of repeats and a join share one shuffle.
+    return links.drop(of.id).repartition("movie_id").distinct()
+
+
 def _has_status(status: str) -> Column:
     return (F.col("status") == status).alias(status)
