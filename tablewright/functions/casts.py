@@ -44,9 +44,3 @@ def parse_as(text: Column, data_type: str) -> Column:
 def failed(text: Column, parsed: Column) -> Column:
     """True where there was a text and it did not convert."""
     return text.isNotNull() & parsed.isNull()
-
-
-def or_raise(text: Column, parsed: Column) -> Column:
-    """The parsed value, failing the query on the first text that did not convert."""
-    error = F.raise_error(F.concat(F.lit("cannot convert '"), text, F.lit("'")))
-    return F.when(failed(text, parsed), error).otherwise(parsed)

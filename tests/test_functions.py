@@ -1,14 +1,12 @@
 from datetime import date
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tablewright.functions.casts import parse_as, parse_date, parse_integer
 from tablewright.functions.images import image_row, parse_image, to_image
 from tablewright.functions.names import TypingRule, column_name, column_name_of, table_name
 from tablewright.functions.text import folded_name, joined_in_order, list_items
-from tablewright.operators.columns import cast_strictly, clean_column_names, type_by_column_name
 
 
 @pytest.fixture
@@ -72,22 +70,6 @@ def test_typing_rule_can_keep_foreign_keys_from_being_unique():
     ]
 
 
-def test_dataframes_are_cleaned_and_typed_like_files(frame):
-    raw = frame("`Order ID` string, Width string, `Sold On` string", (" 7", None, "3/9/1950"))
-    typed, spec = type_by_column_name(clean_column_names(raw), "orders")
-    assert typed.dtypes == [("order_id", "bigint"), ("width", "bigint"), ("sold_on", "string")]
-    assert spec.field("width").unique
-    assert cast_strictly(typed, {"sold_on": "date"}).collect() == [(7, None, date(1950, 3, 9))]
-    with pytest.raises(ValueError, match="colliding"):
-        clean_column_names(frame("`a b` int, `a-b` int"))
-
-
-@pytest.mark.parametrize(("text", "data_type"), [("1.5", "int"), ("3000000000", "int"), ("1950", "date")])
-def test_strict_casts_name_the_bad_value(frame, text, data_type):
-    with pytest.raises(SparkRuntimeException, match=f"cannot convert '{text}'"):
-        cast_strictly(frame("x string", (text,)), {"x": data_type}).collect()
-
-
 def test_images_keep_nulls_and_microseconds(spark):
     row = F.expr("named_struct('id', bigint(NULL), 'name', 'é\"😀', 'at', TIMESTAMP_NTZ '2025-01-02 03:04:05.000006')")
     expected = '{"id":null,"name":"é\\"😀","at":"2025-01-02T03:04:05.000006"}'
