@@ -21,7 +21,7 @@ from tablewright.operators.mutations import DELETE, INSERT, UPDATE, operation_be
 from tablewright.operators.running import EarlierSum, Nearest, with_running
 from tablewright.operators.skew import Lookup, hot_keys, hot_keys_in_sample, lookup_join, repeat_rows, sample_of
 from tablewright.schema import TableSpec
-from tablewright.sources.scratch import checkpoint
+from tablewright.sources.scratch import checkpoint, store
 
 
 class AuditTrail:
@@ -192,6 +192,42 @@ class AuditTrail:
             "log_id", "old_id", "new_id", "final_id", "int(coalesce(steps, 0) + 1) AS hops"
         )
 
+    def redacted(self, deleted_before: datetime) -> DataFrame:
+        """The whole log with a flag ``redacted``, and with nothing but the key left in the images of those entries.
+
+        An entry's successor is the next one that starts from the row that it left: the same key or, for a row without
+        key, an equal row. An entry is redacted if its successors lead to, or it is, a delete before the given moment.
+        This follows a row through changes of its key, and spares later holders of those keys.
+        """
+
+        def identity(side: str) -> Column:
+            return F.coalesce(F.col(side)[self.key].cast("string"), F.sha2(to_image(side), 256)).alias(f"{side}_id")
+
+        def stub(side: str) -> Column:
+            return F.when(F.isnotnull(side), to_image(F.struct(f"{side}.{self.key}"))).alias(f"{side}_stub")
+
+        is_due = F.isnotnull("old") & F.isnull("new") & (F.col("date_time") < _local(deleted_before))
+        sides = [derive(side) for derive in (identity, stub) for side in ("old", "new")]
+        entries = store(self.entries().select("log_id", is_due.alias("is_due"), *sides))
+
+        # Entries that leave a row's identity as it is are skipped, so a chain is only as long as its changes of key.
+        events = entries.withColumn("id", F.explode(F.array_distinct(F.array_compact(F.array("old_id", "new_id"))))).selectExpr(
+            "id", "log_id", "id <=> new_id AS arrives", "IF(id <=> new_id, NULL, log_id) AS departure"
+        )
+        next_departure = Nearest(F.col("departure"), later=True)
+        steps = with_running(events, "id", "log_id", hot_keys(events, "id")["id"], successor=next_departure)
+        paths = follow_chains(steps.where("arrives and successor is not null").select("log_id", "successor"))
+        due = entries.where("is_due").select("log_id")
+        leading_there = lookup_join(paths, Lookup(due.toDF("last"), "last", "left_semi")).select("node")
+        stubs = entries.join(due.union(leading_there), "log_id").select("log_id", F.struct("old_stub", "new_stub").alias("stubs"))
+
+        redacted = F.isnotnull("stubs")
+        images = [
+            F.when(redacted, F.col(f"stubs.{side}_stub")).otherwise(F.col(f"{side}_data")).alias(f"{side}_data")
+            for side in ("old", "new")
+        ]
+        return self.log.join(stubs, "log_id", "left").select("log_id", "operation", *images, "date_time", redacted.alias("redacted"))
+
     def _only(self, condition: Column) -> AuditTrail:
         return AuditTrail(self.log.where(condition), self.spec, self.key)
 

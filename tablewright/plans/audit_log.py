@@ -41,6 +41,15 @@ def compact_audit_log(spark: SparkSession, data_dir: str, output_dir: str | None
     return tables[name]
 
 
+def redact_deleted_customers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, moment: datetime = datetime(2025, 7, 1)
+) -> DataFrame:
+    """Write and return ``redacted_audit_log``: the log without the personal values of customers deleted before ``moment``."""
+    tables = open_tables(spark, data_dir, output_dir)
+    tables.commit(Update(replace={"redacted_audit_log": _trail(tables).redacted(moment)}))
+    return tables["redacted_audit_log"]
+
+
 def audit_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the logged updates down into the single fields that changed."""
     return _trail(open_tables(spark, data_dir)).field_changes()

@@ -137,3 +137,22 @@ successors AS (
 )
 SELECT log_id, old_id, new_id, arg_max(final_id, hops) AS final_id, max(hops) AS hops FROM paths GROUP BY ALL
 """
+
+_STUB = """CASE WHEN NOT redacted THEN {0}_data
+    WHEN {0} IS NOT NULL THEN json_object('customer_id', {0}.customer_id)::VARCHAR END AS {0}_data"""
+
+REDACT_DELETED_CUSTOMERS = f"""
+WITH RECURSIVE {_TOUCHES}, successors AS (
+    SELECT earlier.log_id, min(later.log_id) AS successor
+    FROM entries earlier JOIN entries later ON earlier.new.customer_id IS NOT DISTINCT FROM later.old.customer_id
+    WHERE later.log_id > earlier.log_id AND earlier.new IS NOT NULL
+      AND (earlier.new.customer_id IS NOT NULL OR earlier.new IS NOT DISTINCT FROM later.old)
+    GROUP BY ALL
+), doomed AS (
+    SELECT log_id FROM entries WHERE old IS NOT NULL AND new IS NULL AND date_time < TIMESTAMP '2025-07-01'
+    UNION
+    SELECT successors.log_id FROM successors JOIN doomed ON successor = doomed.log_id
+)
+SELECT log_id, operation, {each(_STUB, ["old", "new"], ", ")}, date_time, redacted
+FROM (SELECT log_id, old, new, log_id IN (FROM doomed) AS redacted FROM entries) JOIN customer_audit_log USING (log_id)
+"""
