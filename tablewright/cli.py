@@ -15,16 +15,15 @@ from pyspark.sql import functions as F
 from tablewright import models, plans, streaming
 from tablewright.errors import ConcurrentCommit, ConstraintViolation, NoSuchTable
 from tablewright.functions.names import UNIQUE_IDS, TypingRule
-from tablewright.operators.audit import change_table
-from tablewright.operators.csv_import import import_csv
-from tablewright.operators.csv_load import upsert_csv
+from tablewright.operators.audit import AuditedNamespace
+from tablewright.operators.csv_import import import_csv, reimport_csv
+from tablewright.operators.csv_load import insert_csv, upsert_csv
 from tablewright.operators.file_register import FileOutcome
-from tablewright.operators.mutations import delete_where
+from tablewright.operators.writes import delete_rows, update_rows
+from tablewright.plans.report import export_query
 from tablewright.plans.tables import open_tables
 from tablewright.plans.warehouse import build_warehouse
 from tablewright.session import get_session
-from tablewright.sources.csv_export import export_csv
-from tablewright.sources.namespace import Namespace
 
 
 def data_folder_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -36,7 +35,7 @@ def data_folder_jobs() -> dict[str, Callable[..., DataFrame]]:
     ]
 
     def is_job(member: object) -> bool:
-        if not inspect.isfunction(member):
+        if not inspect.isfunction(member) or member.__name__.startswith("_"):
             return False
         signature = inspect.signature(member)
         required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
@@ -48,36 +47,53 @@ def data_folder_jobs() -> dict[str, Callable[..., DataFrame]]:
 def _import(spark: SparkSession, args: argparse.Namespace) -> int:
     """Import a CSV file, or each .csv file of a folder, into a table named after it."""
     rule = TypingRule(args.bigint_pattern, None if args.unique is None else tuple(args.unique))
-    return _print_outcomes(import_csv(Namespace(spark, args.namespace), args.path, rule))
+    return _print_outcomes(import_csv(AuditedNamespace(spark, args.namespace), args.path, rule))
 
 
 def _upsert(spark: SparkSession, args: argparse.Namespace) -> int:
     """Upsert a CSV file, or each file of a folder, into a table."""
     options = {name: getattr(args, name) for name in ("by_name", "audit", "again", "also_unique")}
-    return _print_outcomes(upsert_csv(Namespace(spark, args.namespace), args.table, args.path, args.key, **options))
+    return _print_outcomes(upsert_csv(AuditedNamespace(spark, args.namespace), args.table, args.path, args.key, **options))
+
+
+def _reimport(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Replace a table by a CSV file, and log the rows that this changes."""
+    _, outcome = reimport_csv(AuditedNamespace(spark, args.namespace), args.table, args.path, args.key)
+    return _print_outcomes([outcome])
+
+
+def _insert(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Append a CSV file, or each file of a folder, to a table."""
+    tables = AuditedNamespace(spark, args.namespace)
+    _, outcomes = insert_csv(tables, tables.spec(args.table), args.path, args.by_position)
+    return _print_outcomes(outcomes)
+
+
+def _update(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Assign SQL expressions to the rows of a table that meet an SQL condition."""
+    tables = AuditedNamespace(spark, args.namespace)
+    assignments = {column.strip(): F.expr(value) for column, _, value in (each.partition("=") for each in args.assignments)}
+    tables.commit(update_rows(tables, args.table, F.expr(args.condition), assignments, args.audit))
+    return 0
 
 
 def _delete(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Delete the rows of an imported table that meet an SQL condition."""
-    tables = Namespace(spark, args.namespace)
-    mutation = delete_where(tables[args.table], F.expr(args.condition))
-    tables.commit(change_table(tables, args.table, mutation, args.audit))
+    """Delete the rows of a table that meet an SQL condition, with what cascades from them."""
+    tables = AuditedNamespace(spark, args.namespace)
+    tables.commit(delete_rows(tables, {args.table: F.expr(args.condition)}, args.audit))
     return 0
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Export the result of an SQL query over a namespace's tables as CSV, and print the files."""
-    tables = Namespace(spark, args.namespace)
-    for name in tables:
-        tables.expose(name, f"`{name}`")
-    for file in export_csv(spark, args.query, args.path, args.single_file).files():
+    """Export the result of an SQL query over a namespace's tables and saved views as CSV, and print the files."""
+    for file in export_query(spark, args.namespace, args.query, args.path, args.single_file).files():
         print(file.path)
     return 0
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> int:
     """Build the rental tables and their report from a flat catalog CSV and a data folder's customers and rentals."""
-    source, tables = open_tables(spark, args.data_dir), Namespace(spark, args.namespace)
+    source, tables = open_tables(spark, args.data_dir), AuditedNamespace(spark, args.namespace)
     build_warehouse(tables, args.catalog_csv, source["rental_customer"], source["movie_rental"], args.delivery).show()
     return 0
 
@@ -123,7 +139,12 @@ def _parser() -> argparse.ArgumentParser:
     upserting.add_argument("--by-name", action="store_true", help="match columns by header instead of by position")
     upserting.add_argument("--again", action="store_true", help="do not skip files that were applied before")
     upserting.add_argument("--also-unique", nargs="*", default=[], help="further columns that may not repeat")
-    for changing in (upserting, add_command("delete", _delete, "namespace", "table", "condition")):
+    add_command("reimport", _reimport, "namespace", "table", "path", "key")
+    inserting = add_command("insert", _insert, "namespace", "table", "path")
+    inserting.add_argument("--by-position", action="store_true", help="the files have all columns, in order")
+    updating = add_command("update", _update, "namespace", "table", "condition")
+    updating.add_argument("assignments", nargs="+", metavar="column=expression")
+    for changing in (upserting, updating, add_command("delete", _delete, "namespace", "table", "condition")):
         changing.add_argument("--audit", action="store_true", help="log the table's changes, from now on")
 
     exporting = add_command("export", _export, "namespace", "query", "path")

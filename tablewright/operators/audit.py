@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.images import to_image
 from tablewright.operators.change_feed import apply_batches, validate_batches
 from tablewright.operators.constraints import apply_defaults
-from tablewright.operators.mutations import Mutation
+from tablewright.operators.mutations import Mutation, insert_select, replace_all
 from tablewright.operators.serial import assign_serial_by_group, next_serial
+from tablewright.operators.skew import Lookup, broadcast_or_salt
+from tablewright.operators.versioned import split_by_keys
 from tablewright.schema import Field, TableSpec
 from tablewright.session import union_all
 from tablewright.sources.namespace import Namespace, Stored, Update
@@ -59,35 +63,83 @@ def log_entries(changes: DataFrame, first_id: int = 1) -> DataFrame:
     return entries.select(*LOG_COLUMNS, *entries.drop(*LOG_COLUMNS, "statement").columns)
 
 
-def audited(namespace: Namespace, table: str, mutation: Mutation) -> Update:
-    """Replace a table and extend its log in one update, so that a change never exists without its entries."""
-    if "statement" not in mutation.changes.columns:
-        mutation = in_sequence(mutation)
-    log = log_spec(table)
-    entries = apply_defaults(log_entries(mutation.changes, _next_log_id(namespace, log)), log)
-    return Update(replace={table: mutation.table}, append={log.name: entries.select(*log.columns)})
+def start_audit(namespace: Namespace, table: str) -> None:
+    """Give a table an empty log, unless it has one. Once begun, an audit stays on."""
+    namespace.create_missing(log_spec(table))
+
+
+def append_entries(namespace: Namespace, log: TableSpec, changes: DataFrame) -> Update:
+    """Extend a log by some changes, which count as one statement unless they carry ``statement`` numbers."""
+    if "statement" not in changes.columns:
+        changes = changes.withColumn("statement", F.lit(0))
+    entries = apply_defaults(log_entries(changes, _next_log_id(namespace, log)), log)
+    return Update(append={log.name: entries.select(*log.columns)})
 
 
 def change_table(namespace: Namespace, table: str, mutation: Mutation, audit: bool = False) -> Update:
-    """Apply a mutation, logging it on request or if the table has a log: once begun, an audit stays on."""
-    if audit or log_spec(table).name in namespace:
-        return audited(namespace, table, mutation)
-    return Update(replace={table: mutation.table})
+    """Apply a mutation, logging it on request or if the table has a log. A change never exists without its entries."""
+    return Update(replace={table: mutation.table}) | _logged(namespace, table, mutation, audit)
+
+
+def extend_table(namespace: Namespace, table: str, mutation: Mutation) -> Update:
+    """Like ``change_table`` for a mutation that only inserts, and so need not rewrite the table."""
+    return Update(append={table: mutation.inserted}) | _logged(namespace, table, mutation, audit=False)
+
+
+class AuditedNamespace(Namespace):
+    """A namespace in which no commit gets past the log of a table that has one.
+
+    A job that does not bring its own entries has them derived: appended rows are inserts, and a replacement is compared
+    with the rows that it replaces.
+    """
+
+    def commit(self, update: Update) -> dict[str, Stored]:
+        logs = {table: log_spec(table) for table in update.replace | update.append if table in self}
+        unlogged = {table: log for table, log in logs.items() if log.name in self and log.name not in update.append}
+        if unlogged:
+            update = replace(update, replace=self.write_all(update.replace), append=self.write_all(update.append))
+        entries = [append_entries(self, log, self._mutation(table, update).changes) for table, log in unlogged.items()]
+        return super().commit(Update.combining([update, *entries]))
+
+    def _mutation(self, table: str, update: Update) -> Mutation:
+        if table in update.append:
+            return insert_select(self[table], update.append[table].read(self.spark))
+        old, rows = self.spec(table), update.replace[table].read(self.spark)
+        new = next((spec for spec in update.declare if spec.name == table), old)
+        keys = (key for key in old.unique_keys if key in new.unique_keys and set(key) <= set(rows.columns))
+        return replace_all(self[table], rows, next(keys, ()))
 
 
 def audited_batches(namespace: Namespace, table: str, feed: DataFrame, key: str) -> Update:
     """Validate the feed's new batches, apply the accepted ones and log their changes.
 
     The verdicts are part of the update. They report the rejected batches, and they keep a rerun from applying an
-    accepted batch twice. A rejected batch stays rejected: send its correction under a new number.
+    accepted batch twice. A rejected batch stays rejected: send its correction under a new number. Of a large table,
+    only the files that hold one of the feed's keys are rewritten.
     """
-    register = batches_of(table)
+    register, spark = batches_of(table), namespace.spark
     verdicts = validate_batches(feed, key)
     if register in namespace:
         verdicts = verdicts.join(namespace[register], "batch_no", "left_anti")
     written = namespace.write(register, verdicts)
-    mutation = apply_batches(namespace[table], feed, written.read(namespace.spark), key)
-    return audited(namespace, table, mutation) | Update(append={register: written})
+    affected, staying = split_by_keys(namespace, table, feed.select(key))
+    mutation = apply_batches(affected.read(spark), feed, written.read(spark), key)
+    new = namespace.write_all({table: mutation.table} | append_entries(namespace, log_spec(table), mutation.changes).append)
+    whole = Stored(affected.ddl, staying + new.pop(table).paths)
+    return Update(replace={table: whole}, append={register: written, **new})
+
+
+def late_changes(namespace: Namespace, table: str, feed: DataFrame) -> DataFrame:
+    """The feed rows whose batch has been judged already, and which ``audited_batches`` therefore passes over."""
+    if batches_of(table) not in namespace:
+        return feed.limit(0)
+    closed = Lookup(namespace[batches_of(table)].select("batch_no"), "batch_no", "left_semi")
+    return broadcast_or_salt(feed, closed).select(*feed.columns)
+
+
+def _logged(namespace: Namespace, table: str, mutation: Mutation, audit: bool) -> Update:
+    log = log_spec(table)
+    return append_entries(namespace, log, mutation.changes) if audit or log.name in namespace else Update()
 
 
 def _next_log_id(namespace: Namespace, log: TableSpec) -> int:

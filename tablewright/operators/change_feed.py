@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.logic import first_that_applies, is_true
 from tablewright.operators.constraints import REASON
-from tablewright.operators.mutations import Mutation, apply_statements, without_keys
+from tablewright.operators.mutations import Mutation, apply_statements, operation_between, without_keys
 from tablewright.operators.skew import Lookup, broadcast_or_salt, lookup_join
 from tablewright.operators.versioned import latest_per_key
 
@@ -65,13 +65,18 @@ def apply_batches(target: DataFrame, feed: DataFrame, verdicts: DataFrame, key:
     return apply_statements(target, statements, key)
 
 
-def merge_latest(target: DataFrame, feed: DataFrame, key: str) -> DataFrame:
-    """The target after a whole backlog, the latest valid change per key deciding. Upserts without a key insert."""
-    changes = feed.where(has_valid_op())
-    keyed = changes.where(F.isnotnull(key))
-    deciding = latest_per_key(keyed, key, FEED_ORDER).unionByName(changes.where(F.isnull(key)))
-    untouched = without_keys(target, keyed.select(key).distinct(), [key])
-    return untouched.unionByName(deciding.where("op = 'upsert'").select(*target.columns))
+def merge_latest(target: DataFrame, feed: DataFrame, key: str) -> Mutation:
+    """Apply a whole backlog as one statement, the latest valid change per key deciding. Upserts without a key insert."""
+    valid, row = feed.where(has_valid_op()), F.struct(*target.columns)
+    keyed, keyless = valid.where(F.isnotnull(key)), valid.where(F.isnull(key))
+    new = F.when(F.col("op") == "upsert", row).alias("new")
+    deciding = latest_per_key(keyed, key, FEED_ORDER).select(key, new)
+
+    written = deciding.select("new").union(keyless.select(new)).where("new is not null").select("new.*")
+    table = without_keys(target, keyed.select(key).distinct(), [key]).unionByName(written)
+    paired = deciding.join(target.select(key, row.alias("old")), key, "left")
+    changes = paired.unionByName(keyless.select(new), allowMissingColumns=True).where("old is not null or new is not null")
+    return Mutation(table, changes.select(operation_between("old", "new").alias("operation"), "old", "new"))
 
 
 def _per_batch(rows: DataFrame, key: str, effects: Sequence[str]) -> DataFrame:

@@ -83,12 +83,11 @@ def apply_defaults(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 def cut_padding(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Cut the values that exceed their declared length by trailing spaces only."""
-    return df.withColumns(
-        {
-            column: F.when(too_long(column, limit), F.col(column)).otherwise(F.substring(column, 1, limit))
-            for column, limit in spec.length_limits.items()
-        }
-    )
+    return df.withColumns({column: without_padding(F.col(column), limit) for column, limit in spec.length_limits.items()})
+
+
+def without_padding(value: Column, limit: int) -> Column:
+    return F.when(too_long(value, limit), value).otherwise(F.substring(value, 1, limit))
 
 
 def count_violations(df: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
@@ -109,7 +108,7 @@ def count_violations(df: DataFrame, spec: TableSpec, parents: Mapping[str, DataF
     if row_rules:
         per_rule = [F.struct(*labelled(*rule, F.count_if(broken))) for rule, broken in row_rules.items()]
         counts.append(df.agg(F.array(*per_rule).alias("rules")).select(F.inline("rules")))
-    for key in filter(None, dict.fromkeys([spec.primary_key, *((f.name,) for f in spec.fields if f.unique)])):
+    for key in spec.unique_keys:
         counts.append(repeated_keys(df, key).agg(*labelled(",".join(key), "unique", F.sum("occurrences"))))
     for column, parent in spec.foreign_keys.items():
         missing = missing_parents(df, column, parents[parent.table], parent.column)

@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import count
+from urllib.parse import urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.functions.names import UNIQUE_IDS, TypingRule, column_name, table_name, usable
-from tablewright.operators.file_register import LOADED, FileOutcome, report
+from tablewright.operators.audit import append_entries, log_spec
+from tablewright.operators.file_register import LOADED, FileOutcome, registration, report
+from tablewright.operators.mutations import replace_all
+from tablewright.schema import TableSpec
 from tablewright.session import concurrently
-from tablewright.sources.csv_staging import BAD_HEADER, StagedFiles
+from tablewright.sources.csv_staging import BAD_HEADER, FILE_NO, StagedFiles
 from tablewright.sources.files import File, FileSystem
 from tablewright.sources.namespace import Namespace, Stored, Update
+from tablewright.sources.scratch import short_lived_scratch
 
 BAD_TABLE_NAME = "bad_table_name"
+MISSING_KEY = "missing_key"
 OTHER_FILE_FAILED = "other_file_failed"
 
 
@@ -47,20 +54,45 @@ def import_deliveries(
     spark: SparkSession, deliveries: Sequence[Delivery], rule: TypingRule = UNIQUE_IDS
 ) -> list[list[FileOutcome]]:
     """Import independent deliveries, in order. They share the Spark jobs that read and check their files."""
-    prepared = prepare_imports(spark, deliveries, rule)
+    with short_lived_scratch(spark):
+        prepared = prepare_imports(spark, deliveries, rule)
     for delivery, (update, _) in zip(deliveries, prepared, strict=True):
         if update.replace:
             delivery.namespace.commit(update)
     return [outcomes for _, outcomes in prepared]
 
 
+def reimport_csv(
+    namespace: Namespace, table: str, path: str, key: str, log: TableSpec | None = None
+) -> tuple[DataFrame, FileOutcome]:
+    """Replace a table by a file, columns included, and log what that changes in the same commit.
+
+    Rows are paired by ``key``, which must be a unique column of the file, and only those that differ are logged, so
+    importing the same file again logs nothing. ``log`` is the table's own unless given. Returns the new entries; a
+    rejected file has none, and changes nothing but the file register.
+    """
+    spark, log = namespace.spark, log or log_spec(table)
+    delivery = Delivery(namespace, [FileSystem(spark, path).file(path)])
+    with short_lived_scratch(spark):
+        ((update, (outcome,)),) = prepare_imports(spark, [delivery], table_for=lambda _: table, key=key)
+    if outcome.loaded:
+        mutation = replace_all(namespace[table], update.replace[table].read(spark), [key])
+        update |= append_entries(namespace, log, mutation.changes)
+    written = namespace.commit(update | registration(spark, [outcome]))
+    return written.get(log.name, Stored(log.ddl, [])).read(spark), outcome
+
+
 def prepare_imports(
     spark: SparkSession,
     deliveries: Sequence[Delivery],
     rule: TypingRule = UNIQUE_IDS,
     table_for: Callable[[File], str] = lambda file: table_name(file.name),
+    key: str | None = None,
 ) -> list[tuple[Update, list[FileOutcome]]]:
-    """Validate deliveries and write the tables of the sound ones, leaving it to the caller to commit them."""
+    """Validate deliveries and write the tables of the sound ones, leaving it to the caller to commit them.
+
+    If a ``key`` is given, a file is sound only if that is one of its unique columns.
+    """
     staged = StagedFiles(spark, [file for delivery in deliveries for file in delivery.files])
     file_nos = count()
     groups = [[next(file_nos) for _ in delivery.files] for delivery in deliveries]
@@ -69,7 +101,8 @@ def prepare_imports(
 
     specs = {no: rule.spec(tables[no], columns) for no, columns in enumerate(names) if usable(columns)}
     faults, row_counts = staged.check(specs)
-    faults |= {no: BAD_HEADER for no in range(len(names)) if no not in specs}
+    faults |= {no: BAD_HEADER for no in range(len(names)) if no not in specs} | staged.unreadable
+    faults |= {no: MISSING_KEY for no, spec in specs.items() if key and (key,) not in spec.unique_keys}
     for group in groups:
         claims = Counter(tables[no] for no in group)
         faults |= {no: BAD_TABLE_NAME for no in group if not tables[no] or claims[tables[no]] > 1}
@@ -80,18 +113,33 @@ def prepare_imports(
         if faults.keys().isdisjoint(group)
         for no in group
     }
+    written = {no: Stored(specs[no].ddl, []) for no in destinations}
+    written |= _write_tables(staged, specs, {no: place for no, place in destinations.items() if row_counts[no]})
 
-    def write(no: int) -> tuple[int, Stored]:
-        return no, destinations[no].write(tables[no], staged.rows(no, specs[no]).select(*names[no]))
-
-    written = dict(concurrently(spark, write, destinations))
+    def update(nos: list[int]) -> Update:
+        return Update(replace={tables[no]: written[no] for no in nos}, declare=tuple(specs[no] for no in nos))
 
     def outcome(no: int) -> FileOutcome:
         if no in written:
             return FileOutcome(staged.files[no], tables[no], LOADED, names[no], row_counts[no])
         return FileOutcome(staged.files[no], tables[no], faults.get(no, OTHER_FILE_FAILED))
 
-    return [
-        (Update(replace={tables[no]: written[no] for no in group if no in written}), report(map(outcome, group)))
-        for group in groups
-    ]
+    return [(update([no for no in group if no in written]), report(map(outcome, group))) for group in groups]
+
+
+def _write_tables(
+    staged: StagedFiles, specs: Mapping[int, TableSpec], destinations: Mapping[int, Namespace]
+) -> dict[int, Stored]:
+    """Write each file as a table of its own, with one job for all files of one layout and file system."""
+    alike = defaultdict(list)
+    for no, namespace in destinations.items():
+        alike[specs[no].ddl, urlsplit(namespace.root)[:2]].append(no)
+
+    def write(nos: list[int]) -> dict[int, Stored]:
+        layout, rows = specs[nos[0]], staged.rows_of(nos, specs[nos[0]]).withColumnRenamed(FILE_NO, "file-no")
+        if len(nos) == 1:
+            return {nos[0]: destinations[nos[0]].write(layout.name, rows.drop("file-no"))}
+        (folder,) = destinations[nos[0]].write("imports", rows, {"file-no": F.col("file-no")}).paths
+        return {no: destinations[no].adopt(specs[no].name, Stored(layout.ddl, [f"{folder}/file-no={no}"])) for no in nos}
+
+    return {no: rows for written in concurrently(staged.spark, write, alike.values()) for no, rows in written.items()}

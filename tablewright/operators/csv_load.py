@@ -6,6 +6,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,15 +14,16 @@ from pyspark.sql import functions as F
 from tablewright.errors import ConstraintViolation
 from tablewright.functions.csv import COMMAS, Dialect
 from tablewright.functions.names import column_name, usable
-from tablewright.operators.audit import change_table
-from tablewright.operators.constraints import REASON, repeated_keys, screen_rows
+from tablewright.operators.audit import change_table, extend_table
+from tablewright.operators.constraints import REASON, cut_padding, enforce_schema, repeated_keys
 from tablewright.operators.file_register import LOADED, FileOutcome, not_yet_applied, registration, report
 from tablewright.operators.mutations import apply_statements, insert_rows
+from tablewright.operators.writes import refusals
 from tablewright.schema import Field, TableSpec
 from tablewright.sources.csv_staging import BAD_HEADER, FILE_NAME, FILE_NO, OMITTED, POSITION, StagedFiles
 from tablewright.sources.files import File, FileSystem
 from tablewright.sources.namespace import Namespace, Update
-from tablewright.sources.scratch import checkpoint, store
+from tablewright.sources.scratch import short_lived_scratch, store
 
 MISSING_TABLE = "missing_table"
 
@@ -66,11 +68,14 @@ class CheckedFiles:
         matched = [match(target, header) for header in self._staged.headers]
         self._layouts = {no: TableSpec(target.name, tuple(fields)) for no, fields in enumerate(matched) if fields}
         self._faults, self._row_counts = self._staged.check(self._layouts)
-        self._faults |= {no: BAD_HEADER for no, fields in enumerate(matched) if not fields}
+        self._faults |= {no: BAD_HEADER for no, fields in enumerate(matched) if not fields} | self._staged.unreadable
 
-    def reject(self, reasons: dict[int, str]) -> None:
-        """Reject further files, by ``FILE_NO``."""
-        self._faults |= reasons
+    def reject(self, refused: DataFrame) -> None:
+        """Reject the files that ``refusals`` names, each file being one statement."""
+        self._faults |= dict(refused.select("statement", REASON).collect())
+
+    def unless_rejected(self, statements: DataFrame) -> DataFrame:
+        return statements.where(~F.col("statement").isin(list(self._faults)))
 
     def rows(self) -> DataFrame:
         """The files that are not rejected, as ``StagedFiles.rows_as`` gives them."""
@@ -109,7 +114,8 @@ def upsert_csv(
     """Upsert CSV files into a stored table: new and null keys insert, and existing keys are overwritten.
 
     Fields map to columns by position, and missing trailing columns are overwritten with null. However many files
-    there are, the table is rewritten once. If it does not exist, nothing is created.
+    there are, the table is rewritten once. If it does not exist, nothing is created. One row that would break a rule
+    of the table's declaration rejects its file.
 
     * ``by_name`` maps fields by header instead; the columns that a file lacks then keep their values.
     * ``audit`` logs every affected row, as happens anyway if the table has a log.
@@ -123,47 +129,68 @@ def upsert_csv(
     target = namespace[table]
     if key not in target.columns:
         raise ValueError(f"{table} has no column {key}")
-    spec = TableSpec.like(table, target.schema, unique=[key])
     pending = files if again else not_yet_applied(namespace, table, files)
     if not pending:
         return []
-    checked = CheckedFiles(namespace.spark, pending, spec, cleaned_names if by_name else leading_columns)
-    outcomes = checked.outcomes()
-
-    update = registration(namespace.spark, outcomes)
-    if any(outcome.loaded for outcome in outcomes):
-        mutation = apply_statements(target, store(_as_statements(checked.rows(), spec, by_name)), key)
-        for column in also_unique:
-            if not repeated_keys(mutation.table, [column]).isEmpty():
-                raise ConstraintViolation(f"the upsert would repeat a value of {table}.{column}")
-        update |= change_table(namespace, table, mutation, audit)
-    namespace.commit(update)
+    spec, keyed = namespace.spec(table), TableSpec.like(table, target.schema, unique=[key])
+    with short_lived_scratch(namespace.spark):
+        checked = CheckedFiles(namespace.spark, pending, keyed, cleaned_names if by_name else leading_columns)
+        statements = store(_as_statements(checked.rows(), spec, by_name))
+        # Reading the files has checked the types and the key already.
+        has_more_rules = spec not in (keyed, TableSpec.like(table, target.schema))
+        if has_more_rules:
+            checked.reject(refusals(namespace, spec, statements, key))
+        outcomes = checked.outcomes()
+
+        update = registration(namespace.spark, outcomes)
+        if any(outcome.loaded for outcome in outcomes):
+            mutation = apply_statements(target, checked.unless_rejected(statements), key)
+            if by_name and has_more_rules:
+                # A file may have passed by leaning on values from one that was then rejected.
+                enforce_schema(mutation.changes.select("new.*"), _required_only(spec), namespace)
+            for column in also_unique:
+                if not repeated_keys(mutation.table, [column]).isEmpty():
+                    raise ConstraintViolation(f"the upsert would repeat a value of {table}.{column}")
+            update |= change_table(namespace, table, mutation, audit)
+        namespace.commit(update)
     return outcomes
 
 
-def insert_csv(namespace: Namespace, spec: TableSpec, path: str) -> tuple[DataFrame, list[FileOutcome]]:
-    """Append CSV files whose headers name some of a declared table's columns, and return the inserted rows.
+def insert_csv(
+    namespace: Namespace, spec: TableSpec, path: str, by_position: bool = False
+) -> tuple[DataFrame, list[FileOutcome]]:
+    """Append CSV files to a table, and return the inserted rows. ``spec`` declares the table unless it is declared.
 
-    Omitted columns take their default or null, and serial ids follow the order of files and records. One row
-    that breaks a required-value, allowed-value, length or foreign key rule rejects its file.
+    The headers name some of the columns. The others take their default or null, and serial ids follow the order of
+    files and records. With ``by_position``, the files have all columns in order, serial ones included. One row that
+    would break a rule, also by repeating a unique value of the table or of an earlier file, rejects its file.
     """
-    given = spec.only(*(field.name for field in spec.fields if not field.serial))
+    spec = next((declared for declared in namespace.declarations if declared.name == spec.name), spec)
+    given = spec if by_position else _without_serials(spec)
     files = not_yet_applied(namespace, spec.name, FileSystem(namespace.spark, path).files_at(path))
-    checked = CheckedFiles(namespace.spark, files, given, exact_names)
-    screened = checkpoint(screen_rows(checked.rows().drop(FILE_NAME, OMITTED), given, namespace))
-    reasons = dict(screened.where(F.isnotnull(REASON)).groupBy(FILE_NO).agg(F.min(REASON)).collect())
-    checked.reject(reasons)
-
-    outcomes = checked.outcomes()
-    rows = screened.where(~F.col(FILE_NO).isin(list(reasons))).drop(REASON)
-    mutation = insert_rows(namespace.read_or_empty(spec), rows, spec, order_by=[FILE_NO, POSITION])
-    written = namespace.commit(Update(append={spec.name: mutation.inserted}) | registration(namespace.spark, outcomes))
+    with short_lived_scratch(namespace.spark):
+        checked = CheckedFiles(namespace.spark, files, given, all_columns if by_position else exact_names)
+        checked.reject(refusals(namespace, given, store(_as_statements(checked.rows(), given, keep_omitted=False))))
+        outcomes, rows = checked.outcomes(), cut_padding(checked.rows().drop(FILE_NAME, OMITTED), given)
+        mutation = insert_rows(namespace.read_or_empty(spec), rows, spec, order_by=[FILE_NO, POSITION])
+        update = extend_table(namespace, spec.name, mutation) | registration(namespace.spark, outcomes)
+        written = namespace.commit(update | Update(declare=(spec,)))
     return written[spec.name].read(namespace.spark), outcomes
 
 
+def _without_serials(spec: TableSpec) -> TableSpec:
+    given = spec.only(*(field.name for field in spec.fields if not field.serial))
+    return replace(given, primary_key=spec.primary_key) if set(spec.primary_key) <= set(given.columns) else given
+
+
+def _required_only(spec: TableSpec) -> TableSpec:
+    required = {*spec.primary_key, *spec.required}
+    return TableSpec(spec.name, tuple(Field(f.name, f.data_type, required=f.name in required) for f in spec.fields))
+
+
 def _as_statements(rows: DataFrame, spec: TableSpec, keep_omitted: bool) -> DataFrame:
     """Each file as one upsert statement for ``apply_statements``."""
-    return rows.select(
+    return cut_padding(rows, spec).select(
         F.col(FILE_NO).alias("statement"),
         F.col(FILE_NAME).alias("file_name"),
         F.struct(*spec.columns).alias("row"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tablewright.errors import ConstraintViolation
 from tablewright.operators.constraints import REASON, screen_rows, screen_unique
 from tablewright.operators.mutations import rows_not_in
+from tablewright.operators.skew import hot_keys
 from tablewright.schema import TableSpec
 from tablewright.session import union_all
 from tablewright.sources.namespace import Namespace, Stored, Update
@@ -42,10 +43,11 @@ def in_range_of(stored: DataFrame, incoming: DataFrame, column: str) -> DataFram
     return stored.where(F.col(column).between(F.lit(low).cast(data_type), F.lit(high).cast(data_type)))
 
 
-def unseen_rows(namespace: Namespace, tables: Sequence[str], rows: DataFrame, key: str, like: DataFrame) -> DataFrame:
-    """The rows whose key is in none of the named tables. ``like`` has the same keys and is cheaper to scan."""
+def unseen_rows(namespace: Namespace, tables: Sequence[str], rows: DataFrame, key: str) -> DataFrame:
+    """One of the rows of each key that is in none of the named tables. Both steps share a shuffle on the key."""
+    once = rows.dropDuplicates([key])
     seen = [namespace[name].select(key) for name in tables if name in namespace]
-    return rows.join(in_range_of(union_all(seen), like, key), key, "left_anti").select(*rows.columns) if seen else rows
+    return once.join(in_range_of(union_all(seen), rows, key), key, "left_anti").select(*rows.columns) if seen else once
 
 
 def screen_load(
@@ -57,18 +59,18 @@ def screen_load(
     """
     (key,) = spec.primary_key
     stored = namespace.read_or_empty(spec)
-    screened = screen_rows(incoming.select(*spec.columns), spec, parents).distinct()
-    screened = unseen_rows(namespace, [spec.name], screened, key, like=incoming)
+    unseen = unseen_rows(namespace, [spec.name], incoming.select(*spec.columns), key)
+    screened = screen_rows(unseen, spec, parents, hot_keys(incoming, *spec.foreign_keys) if spec.foreign_keys else {})
     for field in spec.fields:
         if field.unique:
             screened = screen_unique(screened, key, field.name, stored)
     return screened
 
 
-def admit(namespace: Namespace, table: str, screened: DataFrame) -> Update:
+def admit(namespace: Namespace, spec: TableSpec, screened: DataFrame) -> Update:
     """Append the rows without a ``reason`` to the table and quarantine the others, computing them once."""
-    loaded, rejected = namespace.write_split(table, screened, REASON)
-    return Update(append={table: loaded}) | quarantine(namespace, table, rejected)
+    loaded, rejected = namespace.write_split(spec.name, screened, REASON)
+    return Update(append={spec.name: loaded}, declare=(spec,)) | quarantine(namespace, spec.name, rejected)
 
 
 def retry_quarantine(namespace: Namespace, spec: TableSpec, parents: Mapping[str, DataFrame]) -> Update:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -12,7 +12,9 @@ from tablewright.errors import ConstraintViolation
 from tablewright.functions.logic import all_of, any_null, is_true
 from tablewright.operators.constraints import apply_defaults, repeated_keys
 from tablewright.operators.serial import assign_serial, next_serial
+from tablewright.operators.skew import repeat_rows
 from tablewright.schema import TableSpec
+from tablewright.sources.scratch import checkpoint
 
 INSERT, UPDATE, DELETE = "INSERT", "UPDATE", "DELETE"
 
@@ -101,6 +103,42 @@ def upsert(target: DataFrame, source: DataFrame, key: str, validate: bool = True
     return Mutation(without_keys(target, source, [key]).unionByName(source), changes)
 
 
+def update_where(target: DataFrame, condition: Column, assignments: Mapping[str, Column]) -> Mutation:
+    """Assign to some columns of the rows for which the condition is true. Each counts as updated, changed or not."""
+    if unknown := assignments.keys() - target.columns:
+        raise ValueError(f"there are no columns {sorted(unknown)}")
+    old = F.struct(*target.columns)
+    new = F.struct(*(assignments.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name) for f in target.schema))
+    changes = target.where(condition).select(F.lit(UPDATE).alias("operation"), old.alias("old"), new.alias("new"))
+    return Mutation(target.select(F.when(condition, new).otherwise(old).alias("row")).select("row.*"), changes)
+
+
+def replace_all(target: DataFrame, replacement: DataFrame, key: Sequence[str]) -> Mutation:
+    """Swap a table for another, which may have other columns, with the fewest changes that lead there.
+
+    Rows compare by column name, an absent column being null. They pair up by the unique ``key``; rows with a null in
+    it, or all rows if there is none, pair up one to one where they are equal.
+    """
+    columns = list(dict.fromkeys([*target.columns, *replacement.columns]))
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        texts = [(F.col(f"`{column}`") if column in rows.columns else F.lit(None)).cast("string") for column in columns]
+        identity = F.when(~any_null(key), F.array(*(texts[columns.index(column)] for column in key))) if key else F.lit(None)
+        return rows.select(identity.alias("key"), F.array(*texts).alias("texts"), F.struct("*").alias(name))
+
+    old, new = side(target, "old"), side(replacement, "new")
+    paired = old.where("key is not null").join(new.where("key is not null").toDF("key", "new_texts", "new"), "key", "full")
+    differing = paired.where("not (texts <=> new_texts)").select("old", "new")
+    equal_rows = old.unionByName(new, allowMissingColumns=True).where("key is null").groupBy("texts")
+    surplus = equal_rows.agg(
+        F.expr("IF(count(old) > count(new), any_value(old, true), NULL) AS old"),
+        F.expr("IF(count(new) > count(old), any_value(new, true), NULL) AS new"),
+        F.expr("abs(count(new) - count(old)) AS times"),
+    )
+    changes = differing.union(repeat_rows(surplus.drop("texts"), "times"))
+    return Mutation(replacement, changes.select(operation_between("old", "new").alias("operation"), "old", "new"))
+
+
 def delete_where(target: DataFrame, condition: Column) -> Mutation:
     """Delete the rows for which the condition is true. Those for which it is unknown stay."""
     return Mutation(target.where(~is_true(condition)), _changes(DELETE, target.where(condition)))
@@ -124,13 +162,13 @@ def apply_statements(target: DataFrame, statements: DataFrame, key: str) -> Muta
 
     ``statement`` and any further columns are carried into the changes. Instead of rewriting the table per
     statement, each key's stored row and changes are lined up in one window, which holds at most one row per
-    statement. Null keys match nothing and bypass it.
+    statement and is computed right away, once for both results. Null keys match nothing and bypass it.
     """
     tags = [column for column in statements.columns if column not in ("row", "is_delete", "omitted")]
     statements = statements.withColumn("_key", F.col("row")[key])
     keyed = statements.where("_key is not null")
     keyless = statements.where("_key is null and not is_delete")
-    keys = keyed.select(F.col("_key").alias(key))
+    keys = keyed.select(F.col("_key").alias(key)).distinct()
 
     # The stored row has no statement number, so it sorts before the key's changes.
     stored = target.join(keys, key, "left_semi").select(
@@ -139,15 +177,16 @@ def apply_statements(target: DataFrame, statements: DataFrame, key: str) -> Muta
     history = Window.partitionBy("_key").orderBy("statement")
     row = _filled_row(target.columns, history) if "omitted" in statements.columns else F.col("row")
     steps = keyed.unionByName(stored, allowMissingColumns=True).withColumn("new", F.when(~F.col("is_delete"), row))
+    neighbours = [F.lag("new").over(history).alias("old"), F.lead("statement").over(history).alias("_next")]
+    steps = checkpoint(steps.select(*tags, "new", *neighbours))
 
     changes = (
-        steps.withColumn("old", F.lag("new").over(history))
-        .where("statement is not null and (old is not null or new is not null)")
+        steps.where("statement is not null and (old is not null or new is not null)")
         .select(*tags, "old", "new")
         .unionByName(keyless.select(*tags, F.col("row").alias("new")), allowMissingColumns=True)
         .select(*tags, operation_between("old", "new").alias("operation"), "old", "new")
     )
-    survivors = steps.withColumn("_next", F.lead("statement").over(history)).where("_next is null and new is not null")
+    survivors = steps.where("_next is null and new is not null")
     table = without_keys(target, keys, [key]).unionByName(survivors.select("new.*"))
     return Mutation(table.unionByName(keyless.select("row.*")), changes)
 

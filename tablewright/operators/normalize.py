@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.logic import is_true
 from tablewright.functions.text import joined_in_order, list_items
 from tablewright.operators.serial import assign_serial, next_serial
-from tablewright.operators.skew import Lookup, lookup_join
+from tablewright.operators.skew import Lookup, broadcast_or_salt, lookup_join
 from tablewright.schema import Field, ForeignKey, TableSpec
 from tablewright.session import concurrently, labelled_union
 from tablewright.sources.namespace import Namespace, Update
@@ -94,16 +94,17 @@ def linked_names(bridge: DataFrame, dimension: DataFrame, of: ListColumn) -> Dat
     return bridge.join(dimension, of.id).select(of.key, of.id, of.name)
 
 
-def new_names(items: DataFrame, dimension: DataFrame, of: ListColumn, bridge: DataFrame | None = None) -> DataFrame:
-    """Dimension rows for the names that it lacks, numbered after its highest id in order of first appearance.
+def first_free_id(dimension: DataFrame, bridge: DataFrame, of: ListColumn) -> int:
+    """An id above those of the bridge as well, so that no dangling link comes to lead to a new name."""
+    return next_serial(dimension.select(of.id).union(bridge.select(of.id)), of.id)
 
-    Given the ``bridge``, its ids are passed over too, so that no dangling link comes to lead to a new name.
-    """
+
+def new_names(items: DataFrame, dimension: DataFrame, of: ListColumn, first_id: int | None = None) -> DataFrame:
+    """Dimension rows for the names that it lacks, in order of first appearance, by default after its highest id."""
     first_seen = items.groupBy(of.name).agg(F.min(F.struct(of.key, "position")).alias("_first"))
     unseen = first_seen.join(dimension.select(of.name).distinct(), of.name, "left_anti").select(of.name, "_first.*")
-    used_ids = dimension if bridge is None else dimension.select(of.id).union(bridge.select(of.id))
-    numbered = assign_serial(unseen, of.id, [of.key, "position", of.name], next_serial(used_ids, of.id))
-    return numbered.select(of.id, of.name)
+    start = next_serial(dimension, of.id) if first_id is None else first_id
+    return assign_serial(unseen, of.id, [of.key, "position", of.name], start).select(of.id, of.name)
 
 
 def new_links(items: DataFrame, bridge: DataFrame, dimension: DataFrame, of: ListColumn) -> DataFrame:
@@ -119,16 +120,32 @@ def link_lists(
     """Append the names and links that the stored dimensions and bridges lack. Stored rows and ids never change."""
 
     def additions(of: ListColumn) -> Update:
-        items = listed_items(flat, of, skip_overlong)
         dimension, bridge = namespace.read_or_empty(of.dimension), namespace.read_or_empty(of.bridge)
-        names = namespace.write(of.dimension.name, new_names(items, dimension, of, bridge))
-        extended = dimension.unionByName(names.read(namespace.spark))
-        links = new_links(items, _links_of(flat, bridge, of), extended, of)
-        return Update(append={of.dimension.name: names, of.bridge.name: links})
+        items, first_id = listed_items(flat, of, skip_overlong), first_free_id(dimension, bridge, of)
+        return _additions(namespace, items, dimension, _links_of(flat, bridge, of), of, first_id)
 
     return Update.combining(concurrently(namespace.spark, additions, lists))
 
 
+def link_few(namespace: Namespace, flat: DataFrame, of: ListColumn, first_id: int) -> Update:
+    """``link_lists`` for a delivery that is small beside the stored tables, which are then only scanned, once each."""
+    items = listed_items(flat, of)
+
+    def concerned(table: TableSpec, column: str) -> DataFrame:
+        wanted = Lookup(items.select(column).distinct(), column, "left_semi")
+        return checkpoint(broadcast_or_salt(namespace[table.name], wanted))
+
+    return _additions(namespace, items, concerned(of.dimension, of.name), concerned(of.bridge, of.key), of, first_id)
+
+
+def _additions(
+    namespace: Namespace, items: DataFrame, dimension: DataFrame, links: DataFrame, of: ListColumn, first_id: int
+) -> Update:
+    names = namespace.write(of.dimension.name, new_names(items, dimension, of, first_id))
+    added = new_links(items, links, dimension.unionByName(names.read(namespace.spark)), of)
+    return Update(append={of.dimension.name: names, of.bridge.name: added}, declare=(of.dimension, of.bridge))
+
+
 def sync_list(namespace: Namespace, flat: DataFrame, of: ListColumn) -> tuple[Update, DataFrame]:
     """Make the links of the entities in ``flat`` match their lists, leaving other entities and dangling links alone.
 
@@ -139,7 +156,7 @@ def sync_list(namespace: Namespace, flat: DataFrame, of: ListColumn) -> tuple[Up
     own_links = _links_of(flat, bridge, of)
     linked = linked_names(own_links, dimension, of)
     stale = checkpoint(linked.join(items.select(of.key, of.name).distinct(), [of.key, of.name], "left_anti"))
-    names = namespace.write(of.dimension.name, new_names(items, dimension, of, bridge))
+    names = namespace.write(of.dimension.name, new_names(items, dimension, of, first_free_id(dimension, bridge, of)))
     extended = dimension.unionByName(names.read(namespace.spark))
     added = checkpoint(new_links(items, own_links, extended, of))
 

@@ -9,9 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.logic import is_true
+from tablewright.operators.skew import Lookup, broadcast_or_salt
+from tablewright.sources.files import FileSystem
 from tablewright.sources.namespace import Namespace, Stored, Update
 
 DELETED = "is_deleted"
+# Files below this size are rewritten along with any change, so that they do not pile up.
+SMALL_FILE_BYTES = 4 << 20
 
 
 def latest_per_key(df: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
@@ -19,6 +23,19 @@ def latest_per_key(df: DataFrame, key: str, order_by: Sequence[str]) -> DataFram
     return df.groupBy(key).agg(F.max_by(F.struct(*df.columns), F.struct(*order_by)).alias("_row")).select("_row.*")
 
 
+def split_by_keys(namespace: Namespace, table: str, keys: DataFrame) -> tuple[Stored, list[str]]:
+    """The part of a table that a change to the one-column ``keys`` must rewrite, and the files that can stay."""
+    stored, spark = namespace.stored(table), namespace.spark
+    files = [file for path in stored.paths for file in FileSystem(spark, path).data_files(path)]
+    if all(file.size < SMALL_FILE_BYTES for file in files):
+        return stored, []
+    located = stored.read(spark).select(*keys.columns, "_metadata.file_path")
+    holding = broadcast_or_salt(located, Lookup(keys.distinct(), keys.columns[0], "left_semi")).select("file_path")
+    touched = {row.file_path for row in holding.distinct().collect()}
+    staying = {file.path for file in files if file.size >= SMALL_FILE_BYTES and file.uri not in touched}
+    return Stored(stored.ddl, [file.path for file in files if file.path not in staying]), sorted(staying)
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """A stored table in which the version of a key that sorts last by ``order_by`` is its current row.

@@ -27,7 +27,7 @@ from tablewright.plans.tables import MOVIE, MOVIE_LISTS, STAGING_MOVIE, open_out
 from tablewright.session import concurrently, labelled_union, union_all
 from tablewright.sources.csv_staging import StagedFiles
 from tablewright.sources.namespace import Namespace, Stored, Update
-from tablewright.sources.scratch import store
+from tablewright.sources.scratch import short_lived_scratch, store
 
 
 def screen_movies(staged: DataFrame, lists: Sequence[ListColumn] = (), ids_may_repeat: bool = False) -> DataFrame:
@@ -63,12 +63,17 @@ def load_catalog(tables: Namespace, staged: DataFrame, strict: bool = False) ->
 
     Rejected rows are quarantined, unless the load is ``strict``: then one of them fails it.
     """
-    screened = screen_movies(staged, MOVIE_LISTS)
+    lists = [of.column for of in MOVIE_LISTS]
+    # Screening is done once for both outcomes. Only the quarantine needs the plots and other wide columns.
+    unused = [column for column in staged.columns if column not in (*MOVIE.columns, "released", *lists)]
+    for_quarantine = {column: F.when(F.isnotnull(REASON), F.col(column)) for column in unused}
+    screened = store(screen_movies(staged, MOVIE_LISTS).withColumns(for_quarantine))
     if strict:
         refuse_if_any(screened, STAGING_MOVIE.name)
-    loading = store(typed_movies(screened, *(of.column for of in MOVIE_LISTS)))
+    loading = typed_movies(screened, *lists)
     unseen = loading.join(tables.read_or_empty(MOVIE), "movie_id", "left_anti").select(*MOVIE.columns)
-    return Update(append={"movie": unseen}) | link_lists(tables, loading, MOVIE_LISTS) | _set_aside(tables, screened)
+    movies = Update(append={"movie": unseen}, declare=(MOVIE,))
+    return movies | link_lists(tables, loading, MOVIE_LISTS) | _set_aside(tables, screened)
 
 
 def load_catalog_csv(tables: Namespace, path: str, strict: bool = False) -> Update:
@@ -84,7 +89,8 @@ def normalize_catalog_csv(
 ) -> DataFrame:
     """Build the five catalog tables from flat CSV, and return each movie with its sorted genres and directors."""
     tables = open_output(spark, output_dir)
-    tables.commit(load_catalog_csv(tables, path, strict))
+    with short_lived_scratch(spark):
+        tables.commit(load_catalog_csv(tables, path, strict))
     lists = [F.coalesce(of.column, F.array()).alias(f"{of.column}s") for of in MOVIE_LISTS]
     return tables["movie"].join(gather_lists(tables, MOVIE_LISTS), "movie_id", "left").select(*MOVIE.columns, *lists)
 
@@ -92,7 +98,8 @@ def normalize_catalog_csv(
 def load_catalog_increment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load ``staging_movie`` into the filled catalog tables, and return the links that this added."""
     tables = open_tables(spark, data_dir, output_dir)
-    written = tables.commit(load_catalog(tables, tables["staging_movie"]))
+    with short_lived_scratch(spark):
+        written = tables.commit(load_catalog(tables, tables["staging_movie"]))
     added = {of.bridge.name: written[of.bridge.name].read(spark) for of in MOVIE_LISTS}
     dimensions = {of.dimension.name: tables[of.dimension.name] for of in MOVIE_LISTS}
     return all_links(added | dimensions, MOVIE_LISTS).drop("item_id")

@@ -2,23 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.casts import failed, parse_integer
 from tablewright.operators import change_feed
-from tablewright.operators.audit import LOG_COLUMNS, audit_log, audited, audited_batches, in_sequence
+from tablewright.operators.audit import LOG_COLUMNS, audit_log, audited_batches, change_table, in_sequence, log_spec, start_audit
 from tablewright.operators.constraints import REASON, apply_defaults, screen_rows
+from tablewright.operators.csv_import import reimport_csv
 from tablewright.operators.csv_load import leading_columns, stage_csv_like, upsert_csv
 from tablewright.operators.file_register import registration
 from tablewright.operators.loading import quarantine, quarantine_of
-from tablewright.operators.mutations import delete_where, insert_rows
+from tablewright.operators.mutations import Mutation, delete_where, insert_rows, operation_between
 from tablewright.operators.serial import assign_serial, next_serial
 from tablewright.operators.skew import repeat_rows
-from tablewright.plans.tables import CUSTOMERS, RENTAL_CUSTOMER, open_output, open_tables
-from tablewright.sources.namespace import Update
+from tablewright.operators.writes import update_rows
+from tablewright.plans.tables import CUSTOMER_AUDIT_LOG, CUSTOMERS, RENTAL_CUSTOMER, open_output, open_tables
+from tablewright.session import labelled_union, union_all
+from tablewright.sources.namespace import Namespace, Update
+from tablewright.sources.scratch import short_lived_scratch
 
 KEY, *DETAILS = CUSTOMERS.columns
+BUSINESS_SEGMENT = {"segment": "'Business'"}
+
+_MERGED_WITHOUT_ID, _BACKFILLED = "merged_changes_without_id", "backfilled_customers"
 
 
 def upsert_customer_files(
@@ -39,12 +48,30 @@ def import_then_upsert(
     """
     tables = open_output(spark, output_dir)
     if "customers" not in tables:
-        rows, outcomes = stage_csv_like(spark, first_file, CUSTOMERS, leading_columns)
-        tables.commit(Update(replace={"customers": rows.drop("file_name")}) | registration(spark, outcomes))
+        with short_lived_scratch(spark):
+            rows, outcomes = stage_csv_like(spark, first_file, CUSTOMERS, leading_columns)
+            imported = Update(replace={"customers": rows.drop("file_name")}, declare=(CUSTOMERS,))
+            tables.commit(imported | registration(spark, outcomes))
     upsert_csv(tables, "customers", later_files, KEY, audit=True)
     return audit_log(tables, "customers").select("file_name", "operation", "old_data", "new_data")
 
 
+def reimport_customers(
+    spark: SparkSession, data_dir: str, paths: Sequence[str], output_dir: str | None = None
+) -> DataFrame:
+    """Replace ``customers`` by each file in turn, extending ``customer_audit_log`` by what that changes.
+
+    Returns the new entries behind the name of their file's ``folder``. A rejected file has none.
+    """
+    tables = open_tables(spark, data_dir, output_dir)
+
+    def entries(path: str) -> DataFrame:
+        logged, outcome = reimport_csv(tables, "customers", path, KEY, CUSTOMER_AUDIT_LOG)
+        return logged.select(F.lit(outcome.file.folder.rpartition("/")[2]).alias("folder"), *LOG_COLUMNS)
+
+    return union_all(map(entries, paths))
+
+
 def audit_insert_and_delete(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, delete_if: str = "age = '53'"
 ) -> DataFrame:
@@ -52,7 +79,7 @@ def audit_insert_and_delete(
     tables = open_tables(spark, data_dir, output_dir)
     inserted = insert_rows(tables["customers"], _sent_without_id(tables["customer_feed"]).select(*DETAILS), CUSTOMERS)
     deleted = delete_where(inserted.table, F.expr(delete_if))
-    tables.commit(audited(tables, "customers", in_sequence(inserted, deleted)))
+    tables.commit(change_table(tables, "customers", in_sequence(inserted, deleted), audit=True))
     return audit_log(tables, "customers").select(*LOG_COLUMNS)
 
 
@@ -75,16 +102,34 @@ def merge_latest_changes(spark: SparkSession, data_dir: str, output_dir: str | N
     Merging a keyed change again is harmless. The upserts without an id are remembered, so a rerun over the same or
     a longer feed does not add them twice.
     """
-    tables, added = open_tables(spark, data_dir, output_dir), "merged_changes_without_id"
-    feed = tables["customer_feed"]
-    if added in tables:
-        feed = feed.join(tables[added], "change_id", "left_anti")
-    merged = change_feed.merge_latest(tables["customers"], feed, KEY)
-    update = Update(replace={"customers": merged}, append={added: _sent_without_id(feed).select("change_id")})
-    tables.commit(update | quarantine(tables, "customer_feed", change_feed.bad_op_rows(feed)))
+    tables = open_tables(spark, data_dir, output_dir)
+    tables.commit(_merged_backlog(tables))
     return tables["customers"]
 
 
+def audit_every_write(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    update_if: str = "age = '53'",
+    assignments: Mapping[str, str] = BUSINESS_SEGMENT,
+) -> DataFrame:
+    """Put ``customers`` under audit, then merge the backlog, update by an SQL condition, and backfill missing ids.
+
+    None of the three asks to be logged. Returns the entries that they left all the same, each with its ``statement``.
+    """
+    tables = open_tables(spark, data_dir, output_dir)
+    start_audit(tables, "customers")
+    assigned = {column: F.expr(value) for column, value in assignments.items()}
+    statements = {
+        "merge": lambda: _merged_backlog(tables),
+        "update": lambda: update_rows(tables, "customers", F.expr(update_if), assigned),
+        "backfill": lambda: _backfilled(tables),
+    }
+    written = {name: tables.commit(update())[log_spec("customers").name] for name, update in statements.items()}
+    return labelled_union("statement", {name: log.read(spark).select(*LOG_COLUMNS) for name, log in written.items()})
+
+
 def cast_customers_to_typed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the all-text customers as ``typed_customers`` in the declared layout, quarantining those that don't fit."""
     tables = open_tables(spark, data_dir, output_dir)
@@ -102,24 +147,43 @@ def backfill_customer_ids(spark: SparkSession, data_dir: str, output_dir: str |
     """Give serial ids to the stored and fed customers that have none, so that later changes can reach them.
 
     Stored rows are numbered first, by content, and feed rows after them in feed order. The numbered rows are kept
-    in ``backfilled_customers`` and returned; feed rows that are already there are not added again.
+    in ``backfilled_customers`` and returned; feed rows that this job or a merge has added are not added again.
     """
-    tables, backfilled = open_tables(spark, data_dir, output_dir), "backfilled_customers"
-    customers, feed = tables["customers"], tables["customer_feed"]
+    tables = open_tables(spark, data_dir, output_dir)
+    tables.commit(_backfilled(tables))
+    return tables[_BACKFILLED]
+
+
+def _merged_backlog(tables: Namespace) -> Update:
+    feed = _not_yet_added(tables)
+    update = change_table(tables, "customers", change_feed.merge_latest(tables["customers"], feed, KEY))
+    remembered = Update(append={_MERGED_WITHOUT_ID: _sent_without_id(feed).select("change_id")})
+    return update | remembered | quarantine(tables, "customer_feed", change_feed.bad_op_rows(feed))
+
+
+def _backfilled(tables: Namespace) -> Update:
+    customers = tables["customers"]
     # Numbering the copies of a stored row lets even a huge group of equal rows be sorted across many tasks.
     stored = repeat_rows(customers.where(F.isnull(KEY)).groupBy(*DETAILS).count(), "count", copy_no="copy_no")
-    fed = _sent_without_id(feed).drop(KEY, "op")
-    if backfilled in tables:
-        fed = fed.join(tables[backfilled], "change_id", "left_anti")
     numbered = assign_serial(
-        stored.unionByName(fed, allowMissingColumns=True),
+        stored.unionByName(_sent_without_id(_not_yet_added(tables)).drop(KEY, "op"), allowMissingColumns=True),
         KEY,
         [*change_feed.FEED_ORDER, *DETAILS, "copy_no"],
-        next_serial(customers.select(KEY).union(feed.select(KEY)), KEY),
+        next_serial(customers.select(KEY).union(tables["customer_feed"].select(KEY)), KEY),
     ).select(KEY, "change_id", *DETAILS)
     complete = customers.where(F.isnotnull(KEY)).unionByName(numbered.drop("change_id"))
-    tables.commit(Update(replace={"customers": complete}, append={backfilled: numbered}))
-    return tables[backfilled]
+    new = F.struct(*CUSTOMERS.columns)
+    old = F.when(F.isnull("change_id"), new.withField(KEY, F.lit(None).cast("bigint")))
+    changes = numbered.select(operation_between(old, new).alias("operation"), old.alias("old"), new.alias("new"), "change_id")
+    return change_table(tables, "customers", Mutation(complete, changes)) | Update(append={_BACKFILLED: numbered})
+
+
+def _not_yet_added(tables: Namespace) -> DataFrame:
+    """The feed without those of its rows without id that are in ``customers`` already."""
+    feed = tables["customer_feed"]
+    for added in filter(tables.__contains__, (_MERGED_WITHOUT_ID, _BACKFILLED)):
+        feed = feed.join(tables[added], "change_id", "left_anti")
+    return feed
 
 
 def _sent_without_id(feed: DataFrame) -> DataFrame:

@@ -76,3 +76,27 @@ SELECT coalesce(greatest((SELECT max(customer_id) FROM customers), (SELECT max(c
 FROM (FROM customers UNION ALL BY NAME FROM customer_feed WHERE op = 'upsert') r
 WHERE r.customer_id IS NULL
 """
+
+EVERY_WRITE_ENTRIES = f"""
+WITH deciding AS (
+    FROM customer_feed WHERE op IN ('upsert', 'delete')
+    QUALIFY customer_id IS NULL OR rank() OVER (PARTITION BY customer_id ORDER BY batch_no DESC, change_id DESC) = 1
+), merged AS ({MERGE_LATEST_CHANGES}
+), updated AS (
+    SELECT * REPLACE (if(age = '53', 'Business', segment) AS segment), {customer_row("m")} AS old FROM merged m
+), numbered AS (
+    SELECT coalesce((SELECT max(customer_id) FROM (FROM customers UNION ALL BY NAME FROM customer_feed)), 0)
+           + row_number() OVER (ORDER BY {each("{} NULLS FIRST", CUSTOMER_DETAILS, ", ")}) AS customer_id,
+           {DETAILS}, {customer_row("u")} AS old
+    FROM updated u WHERE u.customer_id IS NULL
+), changes (statement, old, new) AS (
+    SELECT 'merge', CASE WHEN c.customer_id IS NOT NULL THEN {customer_row("c")} END,
+           CASE WHEN op = 'upsert' THEN {customer_row("f")} END
+    FROM deciding f LEFT JOIN customers c ON f.customer_id = c.customer_id
+    UNION ALL SELECT 'update', old, {customer_row("u")} FROM updated u WHERE age = '53'
+    UNION ALL SELECT 'backfill', old, {customer_row("n")} FROM numbered n
+)
+SELECT statement, CASE WHEN old IS NULL THEN 'INSERT' WHEN new IS NULL THEN 'DELETE' ELSE 'UPDATE' END AS operation,
+       to_json(old)::VARCHAR AS old_data, to_json(new)::VARCHAR AS new_data
+FROM changes WHERE coalesce(old, new) IS NOT NULL
+"""

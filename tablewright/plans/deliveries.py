@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from urllib.parse import quote
 
@@ -21,13 +22,13 @@ from tablewright.plans.tables import open_output, open_tables, output_folder
 from tablewright.schema import Field, TableSpec
 from tablewright.session import small_frame, union_all
 from tablewright.sources.csv_staging import POSITION, StagedFiles
-from tablewright.sources.files import FileSystem
-from tablewright.sources.namespace import Namespace, Update
+from tablewright.sources.files import File, FileSystem
+from tablewright.sources.namespace import Stored, Update
 
 # Fact files repeat their foreign keys, so only their first column is held to be unique.
 FACT_FILE_RULE = TypingRule(bigint_pattern="(^|_)id$", unique=(0,))
 
-_CELLS = "folder string, file_name string, table_name string, column_names array<string>, cells array<string>"
+_ORIGIN = "table_folder string, folder string, file_name string, table_name string, column_names array<string>"
 
 
 def import_folders(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
@@ -35,18 +36,19 @@ def import_folders(spark: SparkSession, root: str, output_dir: str | None = None
 
     Returns the imported rows as read from their tables: ``folder, table_name, column_names, cells``.
     """
-    namespaces = _namespace_per_folder(spark, root, output_dir)
-    deliveries = [Delivery.at(namespace, folder) for folder, namespace in namespaces.items()]
+    outputs = _mirrored(spark, root, output_dir)
+    deliveries = [Delivery.at(open_output(spark, output), folder) for folder, output in outputs.items()]
     return _imported_cells(spark, deliveries, import_deliveries(spark, deliveries), root).drop("file_name")
 
 
 def import_files(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
-    """Import every file under ``root`` on its own, whatever its suffix, and return each one's outcome."""
+    """Import every file under ``root`` on its own, whatever its suffix, and return each one's outcome.
+
+    Each file has the namespace ``<folder>/file-<name>``, since two files of a folder may give the same table name.
+    """
     file_system = FileSystem(spark, root)
     deliveries = [
-        Delivery(namespace, [file])
-        for folder, namespace in _namespace_per_folder(spark, root, output_dir).items()
-        for file in file_system.files(folder)
+        _alone(spark, file, output) for folder, output in _mirrored(spark, root, output_dir).items() for file in file_system.files(folder)
     ]
     outcomes = [outcome for (outcome,) in import_deliveries(spark, deliveries)]
     register = outcomes_frame(spark, outcomes, file_system.qualified(root))
@@ -61,10 +63,7 @@ def import_fact_files(
     Returns the imported rows as ``file_name, column_names, cells``.
     """
     output = output_folder(spark, output_dir)
-    deliveries = [
-        Delivery(Namespace(spark, f"{output}/file-{quote(file.name)}"), [file])
-        for file in FileSystem(spark, folder).files_at(folder)
-    ]
+    deliveries = [_alone(spark, file, output) for file in FileSystem(spark, folder).files_at(folder)]
     cells = _imported_cells(spark, deliveries, import_deliveries(spark, deliveries, rule), folder)
     return cells.select("file_name", "column_names", "cells")
 
@@ -133,27 +132,33 @@ def profile_csv_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_quality.profile_columns(open_tables(spark, data_dir)["csv_records"])
 
 
-def _namespace_per_folder(spark: SparkSession, root: str, output_dir: str | None) -> dict[str, Namespace]:
-    """Mirror the folders under ``root`` as namespaces under the output folder."""
+def _mirrored(spark: SparkSession, root: str, output_dir: str | None) -> dict[str, str]:
+    """For each folder under ``root``, its counterpart under the output folder."""
     folders, output = FileSystem(spark, root).folders(root), output_folder(spark, output_dir)
-    return {folder: Namespace(spark, output + folder.removeprefix(folders[0])) for folder in folders}
+    return {folder: output + folder.removeprefix(folders[0]) for folder in folders}
+
+
+def _alone(spark: SparkSession, file: File, output: str) -> Delivery:
+    return Delivery(open_output(spark, f"{output}/file-{quote(file.name)}"), [file])
 
 
 def _imported_cells(
     spark: SparkSession, deliveries: Sequence[Delivery], imports: Sequence[Sequence[FileOutcome]], root: str
 ) -> DataFrame:
-    """The rows of tables with different schemas in one DataFrame, each as an array of texts."""
-    root = FileSystem(spark, root).qualified(root)
-    frames = [
-        delivery.namespace[outcome.table].select(
-            F.lit(outcome.file.folder_below(root)).alias("folder"),
-            F.lit(outcome.file.name).alias("file_name"),
-            F.lit(outcome.table).alias("table_name"),
-            F.split(F.lit(",".join(outcome.columns)), ",").alias("column_names"),
-            F.array(*(F.expr(f"string(`{column}`)") for column in outcome.columns)).alias("cells"),
-        )
-        for delivery, outcomes in zip(deliveries, imports, strict=True)
-        for outcome in outcomes
-        if outcome.loaded
-    ]
-    return union_all(frames or [small_frame(spark, [], _CELLS)])
+    """The rows of tables with different schemas in one DataFrame, each as an array of texts. One scan per schema."""
+    root, by_schema = FileSystem(spark, root).qualified(root), defaultdict(dict)
+    for delivery, outcomes in zip(deliveries, imports, strict=True):
+        for outcome in (outcome for outcome in outcomes if outcome.loaded):
+            table = delivery.namespace.stored(outcome.table)
+            origin = (outcome.file.folder_below(root), outcome.file.name, outcome.table, outcome.columns)
+            by_schema[table.ddl] |= dict.fromkeys(table.paths, origin)
+
+    def cells(rows: DataFrame) -> DataFrame:
+        texts = F.array(*(F.expr(f"string(`{column}`)") for column in rows.columns))
+        return rows.select(F.expr("split_part(_metadata.file_path, '/', -2) AS table_folder"), texts.alias("cells"))
+
+    scans = [cells(Stored(ddl, list(origins)).read(spark)) for ddl, origins in by_schema.items() if origins]
+    origins = [(path.rpartition("/")[2], *origin) for origins in by_schema.values() for path, origin in origins.items()]
+    rows = union_all(scans or [small_frame(spark, [], "table_folder string, cells array<string>")])
+    # One row per file.
+    return F.broadcast(small_frame(spark, origins, _ORIGIN)).join(rows, "table_folder").drop("table_folder")

@@ -13,6 +13,7 @@ from tablewright.operators.dependencies import DependencySearch, check_split, de
 from tablewright.operators.design import PROPOSAL, propose_design
 from tablewright.plans.tables import RENTAL_SCHEMA, STAGING_MOVIE, open_output, open_tables, output_folder
 from tablewright.session import concurrently, labelled_union, small_frame, union_all
+from tablewright.sources.namespace import Update
 
 # What the normalized design relies on: table, determinant and dependents.
 CLAIMED_DEPENDENCIES = (
@@ -101,17 +102,20 @@ def propose_third_normal_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_third_normal_form(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the proposed tables into a new namespace per flat table, and test that they rejoin to it.
+    """Write the proposed tables into a new namespace per flat table, once it is proved that they rejoin to it.
 
-    Returns each written table's ``row_count``, and whether its whole design proved ``lossless``.
+    Returns each table's ``row_count``, and whether its whole design proved ``lossless`` and was therefore published.
     """
     source, output = open_tables(spark, data_dir), output_folder(spark, output_dir)
 
     def apply(name: str) -> list[tuple]:
         design, tables = propose_design(source[name], FLAT_TABLES[name]), open_output(spark, f"{output}/{name}")
-        tables.commit(decompose(tables, source[name], design))
-        lossless = unmatched_rows(source[name], tables, design) == 0
-        return [(name, each.table_name, each.role, tables[each.table_name].count(), lossless) for each in design]
+        update = decompose(tables, source[name], design)
+        written = tables.write_all(update.replace | update.append)
+        drafts = {table: rows.read(spark) for table, rows in written.items()}
+        if lossless := unmatched_rows(source[name], drafts, design) == 0:
+            tables.commit(Update(replace=written, declare=update.declare))
+        return [(name, each.table_name, each.role, drafts[each.table_name].count(), lossless) for each in design]
 
     rows = [row for written in concurrently(spark, apply, FLAT_TABLES) for row in written]
     columns = "source_table string, table_name string, role string, row_count bigint, lossless boolean"

@@ -9,18 +9,25 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.constraints import REASON, count_violations, cut_padding
 from tablewright.operators.csv_load import insert_csv
-from tablewright.operators.file_register import LOADED
+from tablewright.operators.file_register import LOADED, FileOutcome
 from tablewright.operators.loading import admit, quarantine_of, refuse_if_any, retry_quarantine, screen_load
 from tablewright.operators.mutations import insert_ignore
+from tablewright.operators.writes import APPLIED, RULES, delete_each, upsert_each
 from tablewright.plans.catalog import screen_movies, typed_movies
 from tablewright.plans.tables import MOVIE_RENTAL, RENTAL_CUSTOMER, RENTAL_SCHEMA, open_output, open_tables
 from tablewright.schema import TableSpec
 from tablewright.session import concurrently, labelled_union, small_frame
-from tablewright.sources.namespace import Namespace, Update
-from tablewright.sources.scratch import store
+from tablewright.sources.csv_staging import MALFORMED
+from tablewright.sources.namespace import Namespace, Stored, Update
+from tablewright.sources.scratch import short_lived_scratch, store
 
 logger = logging.getLogger(__name__)
 
+_STATEMENT_OUTCOMES = (
+    "customer_id bigint, rental_date date, movie_id bigint, outcome string, "
+    "inserted bigint, updated bigint, deleted bigint"
+)
+
 
 def load_business(
     tables: Namespace, customers: DataFrame, rentals: DataFrame, movies: DataFrame, strict: bool = False
@@ -35,7 +42,7 @@ def load_business(
     if strict:
         refuse_if_any(new_customers, RENTAL_CUSTOMER.name)
         refuse_if_any(new_rentals, MOVIE_RENTAL.name)
-    return admit(tables, RENTAL_CUSTOMER.name, new_customers) | admit(tables, MOVIE_RENTAL.name, new_rentals)
+    return admit(tables, RENTAL_CUSTOMER, new_customers) | admit(tables, MOVIE_RENTAL, new_rentals)
 
 
 def load_customers_and_rentals(
@@ -43,7 +50,8 @@ def load_customers_and_rentals(
 ) -> DataFrame:
     """Load the unchecked customers and then their rentals into clean tables, and return each row's ``outcome``."""
     source, tables = open_tables(spark, data_dir), open_output(spark, output_dir)
-    tables.commit(load_business(tables, source["rental_customer"], source["movie_rental"], source["movie"], strict))
+    with short_lived_scratch(spark):
+        tables.commit(load_business(tables, source["rental_customer"], source["movie_rental"], source["movie"], strict))
 
     def outcomes(spec: TableSpec) -> DataFrame:
         loaded = tables[spec.name].select(*spec.primary_key, F.lit(LOADED))
@@ -79,6 +87,32 @@ def insert_rental_files(spark: SparkSession, data_dir: str, path: str, output_di
     return inserted
 
 
+def write_under_rules(
+    spark: SparkSession, data_dir: str, rentals_csv: str, output_dir: str | None = None, delete_if: str = "year < 1930"
+) -> DataFrame:
+    """Fill an empty rental table and retire old movies, refusing each statement that would break a declared rule.
+
+    The ``insert`` stage is one statement, which adds a CSV file. The ``upsert`` stage brings in the data folder's
+    rentals, one statement per customer and day. The ``delete`` stage is one statement per movie that meets an SQL
+    condition, and takes its links along. Returns each statement's ``outcome`` and the rows that it affected.
+    """
+    tables, arriving = open_tables(spark, data_dir, output_dir), open_tables(spark, data_dir)["movie_rental"]
+    if "rules enforced" not in tables.marks:
+        tables.commit(Update(replace={"movie_rental": Stored(MOVIE_RENTAL.ddl, [])}, marks={"rules enforced": True}))
+
+    _, files = insert_csv(tables, MOVIE_RENTAL, rentals_csv, by_position=True)
+    inserts = small_frame(spark, [(_verdict(file), file.row_count) for file in files], "outcome string, inserted bigint")
+    update, upserts = upsert_each(tables, "movie_rental", store(arriving.distinct()), by=["customer_id", "rental_date"])
+    tables.commit(update)
+    update, deletes = delete_each(tables, "movie", F.expr(delete_if))
+    tables.commit(update)
+
+    stages = {"insert": inserts, "upsert": upserts, "delete": deletes}
+    layout = small_frame(spark, [], _STATEMENT_OUTCOMES)
+    outcomes = labelled_union("stage", {stage: layout.unionByName(rows, True) for stage, rows in stages.items()})
+    return outcomes.fillna(0, ["inserted", "updated", "deleted"])
+
+
 def enforce_rental_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check the seven tables against all declared rules, write those that break none, and count violations per rule.
 
@@ -103,6 +137,12 @@ def enforce_rental_schema(spark: SparkSession, data_dir: str, output_dir: str |
     return small_frame(spark, listed, columns)
 
 
+def _verdict(file: FileOutcome) -> str:
+    if file.loaded:
+        return APPLIED
+    return "malformed" if file.outcome in MALFORMED else RULES[file.outcome.partition("_")[0]]
+
+
 def _guaranteed_by_source(spec: TableSpec, column: str, rule: str) -> bool:
     """Earlier loads left the catalog complete and unique. Customers come with a key; rentals may be sent again."""
     if spec is MOVIE_RENTAL:

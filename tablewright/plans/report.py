@@ -8,22 +8,29 @@ rentals are not reported.
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.logic import any_null
+from tablewright.functions.logic import any_null, is_true
 from tablewright.operators.normalize import link_lists, linked_names, roll_up
 from tablewright.operators.skew import HotKeys, Lookup, hot_keys, lookup_join, salt_count
 from tablewright.operators.versioned import DELETED, VersionedTable
-from tablewright.plans.tables import CATALOG_SCHEMA, MOVIE_LISTS, RENTAL_SCHEMA, open_tables, output_folder
-from tablewright.session import labelled_union, union_all
+from tablewright.operators.writes import delete_rows
+from tablewright.plans.tables import CATALOG_SCHEMA, MOVIE_LISTS, RENTAL_SCHEMA, open_output, open_tables, output_folder
+from tablewright.session import concurrently, labelled_union, union_all
 from tablewright.sources.csv_export import CsvExport, export_csv
 from tablewright.sources.namespace import Namespace, Update
+from tablewright.sources.saved_views import query
 from tablewright.sources.scratch import store
 
 REPORT_COLUMNS = ["customer_name", "age", "title", "release_date", "director_name", "genre_name", "rental_date"]
 STORED_REPORT = VersionedTable("stored_rental_detail", key="rental_id", order_by=("revision",))
+RENTALS_PER_TITLE = """
+SELECT title, release_date, director_name, genre_name, count(*) AS rentals, max(rental_date) AS last_rental
+FROM rental_detail GROUP BY ALL
+"""
 
 _KEYED_VIEW = """
 WITH named_links AS (
@@ -50,35 +57,41 @@ FROM rentals JOIN renters USING (customer_id, customer_salt) JOIN cards USING (m
 """
 
 
-def define_view(spark: SparkSession, prefix: str = "", view: str = "rental_detail") -> None:
-    """Create or replace the temporary views ``<view>`` and, with ``rental_id`` in front, ``<view>_keyed``.
+def view_definitions(rentals: DataFrame, prefix: str = "", view: str = "rental_detail") -> dict[str, str]:
+    """The SQL of ``<view>_keyed``, which has ``rental_id`` in front, and of ``<view>``.
 
-    They are defined in SQL over the tables ``<prefix>movie``, ``<prefix>genre`` and so on, so each query sees those
-    tables as they are then. The busiest movies and customers of the moment are salted; if others become busy
-    later, the result stays right and Spark's own skew handling takes over.
+    They read the tables ``<prefix>movie``, ``<prefix>genre`` and so on. The movies and customers that are busiest in
+    ``rentals`` are salted; if others become busy later, the result stays right and Spark's own skew handling takes over.
     """
-    hot = hot_keys(spark.table(f"{prefix}movie_rental"), "movie_id", "customer_id", "rental_id")
+    hot = hot_keys(rentals, "movie_id", "customer_id", "rental_id")
     # Only the input partition tells copies of one rental apart, but using it keeps filters from reaching the scan.
     spread = "spark_partition_id()" if hot["rental_id"] else "hash(rental_id)"
 
     def ways(column: str) -> str:
         ids = ", ".join(str(int(key)) for key in hot[column] if key is not None)
-        return f"IF({column} IN ({ids}), {salt_count(spark)}, 1)" if ids else "1"
+        return f"IF({column} IN ({ids}), {salt_count(rentals.sparkSession)}, 1)" if ids else "1"
 
     columns = ", ".join(REPORT_COLUMNS)
     keyed = _KEYED_VIEW.format(
         prefix=prefix, columns=columns, spread=spread, movie_ways=ways("movie_id"), customer_ways=ways("customer_id")
     )
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view}_keyed AS {keyed}")
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS SELECT {columns} FROM {view}_keyed")
+    return {f"{view}_keyed": keyed, view: f"SELECT {columns} FROM {view}_keyed"}
 
 
 def define_view_over(tables: Namespace, view: str = "rental_detail") -> DataFrame:
-    """Define the report's views over the seven tables of a namespace, following its commits, and read ``view``."""
-    for spec in RENTAL_SCHEMA:
-        tables.expose(spec.name, f"{view}_{spec.name}")
-    define_view(tables.spark, f"{view}_", view)
-    return tables.spark.table(view)
+    """Define the report's temporary views over the seven tables of a namespace, and read ``view`` as it is now.
+
+    Later queries of the views see later changes to the tables, as ``Namespace.expose`` describes.
+    """
+    spark, base_views = tables.spark, {spec.name: f"{view}_{spec.name}" for spec in RENTAL_SCHEMA}
+    # The files are listed once for all the statements below, and only then bound so as to be listed by each query.
+    for name, base_view in base_views.items():
+        tables[name].createOrReplaceTempView(base_view)
+    for name, sql in view_definitions(spark.table(base_views["movie_rental"]), f"{view}_", view).items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {sql}")
+    report = spark.table(view)
+    concurrently(spark, lambda name: tables.expose(name, base_views[name]), base_views)
+    return report
 
 
 def movie_cards(catalog: Mapping[str, DataFrame]) -> DataFrame:
@@ -96,16 +109,50 @@ def describe_rentals(
     return described.select("rental_id", *REPORT_COLUMNS, *also)
 
 
-def rental_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Define the ``rental_detail`` view over a data folder and read it."""
-    return define_view_over(open_tables(spark, data_dir))
+def rental_detail(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Define the ``rental_detail`` view over a data folder and read it.
+
+    The view goes on to show files that are added to the data folder, and what other jobs commit to ``output_dir``.
+    """
+    return define_view_over(open_tables(spark, data_dir, output_dir))
+
+
+def export_query(spark: SparkSession, namespace_dir: str, sql: str, path: str, single_file: bool = False) -> CsvExport:
+    """Export a query over the current tables and saved views of a namespace to ``path``, replacing what it held."""
+    return export_csv(spark, query(Namespace(spark, namespace_dir), sql), path, single_file)
+
+
+def query_saved_view(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_cutoff: date = date(2025, 8, 1)
+) -> DataFrame:
+    """Keep an export of the rentals per title current through a saved view, and return what is exported in the end.
+
+    One job stores the tables, with the rentals before ``first_cutoff``, saves the view and exports. A second adds the
+    other rentals and deletes the blank genres and directors. A third, in a new session that knows only the folder and
+    the query, exports again to the same path.
+    """
+    source, root = open_tables(spark, data_dir), output_folder(spark, output_dir)
+    path, is_early = f"{root}/rentals_per_title_csv", is_true(F.col("rental_date") < first_cutoff)
+    rentals = source["movie_rental"]
+
+    if not (tables := open_output(spark, root)).views:
+        stored = {spec.name: source[spec.name] for spec in RENTAL_SCHEMA} | {"movie_rental": rentals.where(is_early)}
+        tables.commit(Update(replace=stored, declare=RENTAL_SCHEMA, views=view_definitions(rentals)))
+        export_query(spark, root, RENTALS_PER_TITLE, path)
+
+    if "caught up" not in (tables := open_output(spark, root)).marks:
+        blank_names = delete_rows(tables, {of.dimension.name: F.col(of.name) == "" for of in MOVIE_LISTS})
+        tables.commit(blank_names | Update(append={"movie_rental": rentals.where(~is_early)}, marks={"caught up": True}))
+
+    export_query(spark.newSession(), root, RENTALS_PER_TITLE, path)
+    return CsvExport(spark, path).read()
 
 
 def export_rental_detail_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = False
 ) -> DataFrame:
     """Export the report as CSV, and return the exact text of each record in the written files."""
-    return export_csv(spark, rental_detail(spark, data_dir), output_folder(spark, output_dir), single_file).records()
+    return export_csv(spark, _report(spark, data_dir), output_folder(spark, output_dir), single_file).records()
 
 
 def export_rental_detail_by_month(
@@ -114,7 +161,7 @@ def export_rental_detail_by_month(
     """Export the report as one CSV folder per month, or only some ``months`` again, and read the export back."""
     month = F.coalesce(F.substring_index(F.col("rental_date").cast("string"), "-", 2), F.lit("unknown"))
     export = CsvExport(spark, output_folder(spark, output_dir))
-    export.replace_by("rental_month", rental_detail(spark, data_dir).withColumn("rental_month", month), months)
+    export.replace_by("rental_month", _report(spark, data_dir).withColumn("rental_month", month), months)
     return export.read()
 
 
@@ -171,6 +218,12 @@ def denormalize_movie_catalog(spark: SparkSession, data_dir: str, output_dir: st
     return export_csv(spark, flat, output_folder(spark, output_dir)).read()
 
 
+def _report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the view, without defining it."""
+    tables = open_tables(spark, data_dir)
+    return query(tables, view_definitions(tables["movie_rental"])["rental_detail_keyed"]).drop("rental_id")
+
+
 def _relinked_cards(tables: Namespace, added: Mapping[str, DataFrame], old_cards: DataFrame) -> DataFrame:
     """The cards, with an ``action``, of the movies that gain a link once ``added`` is appended to the catalog."""
     relinked = union_all(added[of.bridge.name].select("movie_id") for of in MOVIE_LISTS)

@@ -59,3 +59,9 @@ FROM flagged WHERE no_customer OR no_movie OR no_genre OR no_director
 """
 
 DENORMALIZE_MOVIE_CATALOG = f"WITH {STORED_LINKS} FROM movie LEFT JOIN ({_name_lists('stored_links')}) USING (movie_id)"
+
+QUERY_SAVED_VIEW = f"""
+WITH {STORED_LINKS}, named_links AS (FROM stored_links WHERE item_name <> '')
+SELECT title, release_date, director_name, genre_name, count(*) AS rentals, max(rental_date) AS last_rental
+FROM ({_keyed_report("named_links")}) GROUP BY ALL
+"""

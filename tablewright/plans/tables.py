@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from tablewright.operators.audit import ENTRY_FIELDS
+from tablewright.operators.audit import ENTRY_FIELDS, AuditedNamespace
 from tablewright.operators.normalize import ListColumn
 from tablewright.schema import Field, ForeignKey, TableSpec
 from tablewright.sources.files import FileSystem
@@ -115,12 +115,12 @@ def open_tables(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """A namespace that starts with the tables of a data folder, without copying them."""
     data_dir = FileSystem(spark, data_dir).qualified(data_dir)
     initial = {spec.name: Stored(spec.ddl, [source_path(data_dir, spec)]) for spec in SOURCE_TABLES}
-    return Namespace(spark, output_folder(spark, output_dir), initial)
+    return AuditedNamespace(spark, output_folder(spark, output_dir), initial, (*RENTAL_SCHEMA, CUSTOMERS))
 
 
 def open_output(spark: SparkSession, output_dir: str | None = None) -> Namespace:
     """A namespace that starts without tables."""
-    return Namespace(spark, output_folder(spark, output_dir))
+    return AuditedNamespace(spark, output_folder(spark, output_dir))
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

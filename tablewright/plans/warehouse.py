@@ -8,18 +8,19 @@ from pyspark.sql import DataFrame
 
 from tablewright.plans.catalog import load_catalog_csv
 from tablewright.plans.rentals import load_business
-from tablewright.plans.report import define_view_over
+from tablewright.plans.report import view_definitions
 from tablewright.sources.csv_export import export_csv
 from tablewright.sources.namespace import Namespace, Update
+from tablewright.sources.saved_views import query
+from tablewright.sources.scratch import short_lived_scratch, store
 
-VIEW = "warehouse_rental_detail"
 EXPORT_FOLDER = "rental_detail_csv"
 
 
 def build_warehouse(
     tables: Namespace, catalog_csv: str, customers: DataFrame, rentals: DataFrame, delivery: str = "first"
 ) -> DataFrame:
-    """Fill the seven tables, define the report view over them and export it. Returns the keyed report.
+    """Fill the seven tables, save the ``rental_detail`` view with them and export it. Returns the keyed report.
 
     Each stage is committed with a mark that names the ``delivery``. Running the same delivery again therefore
     resumes after the last finished stage, and another name loads further inputs on top.
@@ -28,14 +29,18 @@ def build_warehouse(
     def stage(name: str, work: Callable[[], Update]) -> None:
         mark = f"{delivery} delivery: {name}"
         if mark not in tables.marks:
-            tables.commit(work() | Update(marks={mark: True}))
+            with short_lived_scratch(tables.spark):
+                tables.commit(work() | Update(marks={mark: True}))
+
+    def load() -> Update:
+        return load_business(tables, customers, rentals, tables["movie"]) | Update(views=view_definitions(rentals))
 
     def export() -> Update:
-        export_csv(tables.spark, report, f"{tables.root}/{EXPORT_FOLDER}")
+        export_csv(tables.spark, report.drop("rental_id"), f"{tables.root}/{EXPORT_FOLDER}")
         return Update()
 
     stage("catalog", lambda: load_catalog_csv(tables, catalog_csv))
-    stage("customers and rentals", lambda: load_business(tables, customers, rentals, tables["movie"]))
-    report = define_view_over(tables, VIEW)
+    stage("customers and rentals", load)
+    report = store(query(tables, "SELECT * FROM rental_detail_keyed"))
     stage("export", export)
-    return tables.spark.table(f"{VIEW}_keyed")
+    return report

@@ -49,6 +49,15 @@ class TableSpec:
         """Copy the columns and types of an existing table."""
         return cls(name, tuple(Field(f.name, f.dataType.simpleString(), unique=f.name in unique) for f in schema))
 
+    @classmethod
+    def from_json(cls, saved: dict) -> TableSpec:
+        """Rebuild a declaration from ``dataclasses.asdict`` of it, after a trip through JSON."""
+
+        def field(allowed: list[str] | None, parent: dict | None, **plain) -> Field:
+            return Field(allowed=allowed and tuple(allowed), parent=parent and ForeignKey(**parent), **plain)
+
+        return cls(saved["name"], tuple(field(**each) for each in saved["fields"]), tuple(saved["primary_key"]))
+
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
@@ -61,6 +70,12 @@ class TableSpec:
     def required(self) -> list[str]:
         return [field.name for field in self.fields if field.required]
 
+    @property
+    def unique_keys(self) -> list[tuple[str, ...]]:
+        """The primary key, if there is one, and each unique column."""
+        keys = dict.fromkeys([self.primary_key, *((field.name,) for field in self.fields if field.unique)])
+        return list(filter(None, keys))
+
     @property
     def length_limits(self) -> dict[str, int]:
         return {field.name: field.max_length for field in self.fields if field.max_length is not None}

@@ -6,10 +6,8 @@ quotes inside are doubled. Spaces, backslashes and Unicode stay as they are. Eve
 
 from __future__ import annotations
 
-import posixpath
 import uuid
-from collections.abc import Collection
-from itertools import groupby
+from collections.abc import Collection, Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tablewright.functions.csv import token_for
 from tablewright.schema import TableSpec
-from tablewright.session import small_frame, union_all
+from tablewright.session import small_frame
 from tablewright.sources.csv_records import read_records
 from tablewright.sources.csv_staging import StagedFiles
 from tablewright.sources.files import File, literal
@@ -36,91 +34,136 @@ _WRITE_OPTIONS = _FORMAT | {
 }
 _READ_OPTIONS = _FORMAT | {"multiLine": True, "charToEscapeQuoteEscaping": '"', "mode": "FAILFAST"}
 
+SINGLE_FILE = "export.csv"
+RECORDS_PER_FILE = 500_000
+# Files up to this size are read whole to be cut into records; larger ones are split by bytes.
+WHOLE_FILE_BYTES = 128 << 20
+
+_RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
+
 
 class CsvExport:
-    """The export at ``path``, made of named *parts* that are each a folder of CSV files.
+    """The export at ``path``, which any CSV reader can take from there.
 
-    A new export is written beside the old one and takes its place in one step, so consumers never see half of
-    it and a stopped run leaves the old one whole. ``folders`` and ``files`` tell what is current.
+    It is the files ``export-<number>.csv``, or just ``export.csv``, or one folder ``<column>=<value>`` per *part*. A
+    new export is written whole under ``_drafts`` and only then renamed into place, and what it replaces is kept under
+    ``_superseded``. A run that stops while writing leaves the old export as it was. If it stops while renaming, no
+    record shows twice, and whoever opens the export next finishes the job. Other files at the path are left alone.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._manifest = Manifest(spark, path)
+        self._system, self.path = self._manifest.files, self._manifest.root
+        self._put_in_place()
+
+    @property
+    def exists(self) -> bool:
+        return bool(self._manifest.state)
 
     @property
     def folders(self) -> dict[str, str]:
         """The folder of each part."""
-        return self._manifest.state.get("folders", {})
+        column = self._manifest.state.get("partitioned_by")
+        names = self._system.names(self.path, f"{literal(column)}=*") if column else []
+        return {_part_of(name): f"{self.path}/{name}" for name in names}
 
     def files(self) -> list[File]:
-        listed = (file for folder in self.folders.values() for file in self._manifest.files.files(folder))
-        return [file for file in listed if not file.hidden]
-
-    def create_if_missing(self, schema: StructType) -> None:
-        """Start an export that has no part yet."""
-        if not self._manifest.state:
-            self._publish(schema, {})
+        in_parts = (file for folder in self.folders.values() for file in self._system.files(folder) if not file.hidden)
+        return [*(self._system.file(f"{self.path}/{name}") for name in self._file_names()), *in_parts]
 
     def replace(self, rows: DataFrame, single_file: bool = False) -> None:
         """Make ``rows`` the whole export. A single file is written by one task, so ask for it only if it is needed."""
-        folder = self._write(rows.repartition(1) if single_file else rows)
-        self._publish(rows.schema, {"all": folder})
-
-    def put(self, part: str, rows: DataFrame) -> None:
-        """Add or replace one part. Putting the same part again never doubles its rows."""
-        self._publish(rows.schema, self.folders | {part: self._write(rows)})
+        draft = self._write(rows.repartition(1), 0) if single_file else self._write(rows, RECORDS_PER_FILE)
+        written = self._system.names(f"{self.path}/{draft}", "part-*")
+        names = [SINGLE_FILE] if single_file else [f"export-{number:05}.csv" for number in range(len(written))]
+        self._publish(rows.schema, draft, dict(zip(names, written, strict=True)), self._entries())
 
     def replace_by(self, column: str, rows: DataFrame, only: Collection[str] | None = None) -> None:
         """Write one part per value of a non-empty text column, which names the folders and is not in the files.
 
-        With ``only``, just the parts of those values are exported again and the others stay as they are.
+        With ``only``, just the parts of those values are exported, or exported again, and the others stay as they are.
         """
         if only is not None:
             rows = rows.where(F.col(column).isin(list(only)))
         # Every task writes its own share of each part, so there is no shuffle and a large part cannot hold one up.
-        root = self._write(rows, column)
-        written = {unquote(folder.rpartition("=")[2]): folder for folder in self._manifest.files.folders(root)[1:]}
-        kept = {} if only is None else {part: folder for part, folder in self.folders.items() if part not in only}
-        self._publish(rows.drop(column).schema, kept | written, column)
+        draft = self._write(rows, RECORDS_PER_FILE, column)
+        written = self._system.names(f"{self.path}/{draft}", f"{literal(column)}=*")
+        if only is None or self._manifest.state.get("partitioned_by") != column:
+            leaving = self._entries()
+        elif len(written) == len(set(only)):
+            leaving = written
+        else:
+            leaving = [name for name in self._entries() if _part_of(name) in only]
+        self._publish(rows.drop(column).schema, draft, {name: name for name in written}, leaving, column)
 
     def read(self) -> DataFrame:
         """The exported rows, read back from the files. The column that names the parts, if any, comes first."""
         ddl, column = self._manifest.state["ddl"], self._manifest.state["partitioned_by"]
         schema = StructType.fromDDL(f"`{column}` string, {ddl}" if column else ddl)
-        if not self.folders:
+        if not (entries := self._entries()):
             return small_frame(self._spark, [], schema)
         if len(schema) == 1:
             # Spark's reader would skip the empty lines that stand for nulls.
             return StagedFiles(self._spark, self.files()).sort_out(TableSpec.like("export", schema))[0]
         # The reader takes "" for null unless some other text, which never occurs, is said to mean null.
-        reader = self._spark.read.schema(schema).options(**_READ_OPTIONS, nullValue=uuid.uuid4().hex)
-        if column is None:
-            return reader.csv([literal(folder) for folder in self.folders.values()])
-        # Spark takes the column from the folder names, for the parts of one write at a time.
-        return union_all(
-            reader.option("basePath", base).csv([literal(folder) for folder in folders]).select(*schema.names)
-            for base, folders in groupby(sorted(self.folders.values()), key=posixpath.dirname)
-        )
+        reader = self._spark.read.schema(schema).options(**_READ_OPTIONS, nullValue=uuid.uuid4().hex, basePath=self.path)
+        return reader.csv([literal(f"{self.path}/{name}") for name in entries]).select(*map("`{}`".format, schema.names))
 
     def records(self) -> DataFrame:
         """The exact text of every exported data record, as ``csv_record``."""
-        return read_records(self._spark, self.files()).where("position > 0").select(F.col("text").alias("csv_record"))
+        files = self.files()
+        if not files or max(file.size for file in files) > WHOLE_FILE_BYTES:
+            records = read_records(self._spark, files)
+        else:
+            texts = self._spark.read.text([literal(file.path) for file in files], wholetext=True)
+            records = texts.select(F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD))).alias("position", "text"))
+        return records.where("position > 0").select(F.col("text").alias("csv_record"))
+
+    def _file_names(self) -> list[str]:
+        state = self._manifest.state
+        return [] if state.get("partitioned_by") else list(state.get("arriving", ()))
+
+    def _entries(self) -> list[str]:
+        """The names of the export's own files and folders."""
+        return [*self._file_names(), *(folder.rpartition("/")[2] for folder in self.folders.values())]
 
-    def _write(self, rows: DataFrame, *partition_by: str) -> str:
-        folder = self._manifest.new_folder("export")
+    def _write(self, rows: DataFrame, records_per_file: int, *partition_by: str) -> str:
+        draft = f"_drafts/{uuid.uuid4().hex}"
         columns = [column for column in rows.columns if column not in partition_by]
         if len(columns) > 1 or rows.where(F.isnull(f"`{columns[0]}`")).isEmpty():
-            rows.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by).csv(folder)
+            writer = rows.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=records_per_file)
+            writer.partitionBy(*partition_by).csv(f"{self.path}/{draft}")
         elif partition_by:
             raise ValueError("an export in parts needs a second column if its only one has nulls")
         else:
-            _single_column_lines(rows).write.text(folder, lineSep="\n")
-        return folder
-
-    def _publish(self, schema: StructType, folders: dict[str, str], partitioned_by: str | None = None) -> None:
-        ddl = TableSpec.like("export", schema).ddl
-        self._manifest.publish({"ddl": ddl, "partitioned_by": partitioned_by, "folders": folders})
+            _single_column_lines(rows).write.text(f"{self.path}/{draft}", lineSep="\n")
+        return draft
+
+    def _publish(
+        self, schema: StructType, draft: str, arriving: Mapping[str, str], leaving: list[str], column: str | None = None
+    ) -> None:
+        """Record the renames before making any. ``arriving`` gives for each new name the one in the draft."""
+        if taken := [name for name in arriving.keys() - leaving if self._system.exists(f"{self.path}/{name}")]:
+            raise FileExistsError(f"{self.path} has {sorted(taken)}, which no export put there")
+        layout = {"ddl": TableSpec.like("export", schema).ddl, "partitioned_by": column}
+        self._manifest.publish(layout | {"draft": draft, "arriving": arriving, "leaving": leaving})
+        self._put_in_place()
+
+    def _put_in_place(self) -> None:
+        """Make those of the recorded renames that are still to be made."""
+        state = self._manifest.state
+        draft, archive = f"{self.path}/{state.get('draft')}", f"{self.path}/_superseded/by-v{self._manifest.version}"
+        if not state or self._system.exists(f"{draft}/_PLACED"):
+            return
+        waiting = set(self._system.names(draft, "*"))
+        placed = {name for name, drafted in state["arriving"].items() if drafted not in waiting}
+        for name in state["leaving"]:
+            if name not in placed and self._system.exists(f"{self.path}/{name}"):
+                self._system.move(f"{self.path}/{name}", f"{archive}/{name}")
+        for name in sorted(state["arriving"].keys() - placed):
+            self._system.move(f"{draft}/{state['arriving'][name]}", f"{self.path}/{name}")
+        self._system.create_once(f"{draft}/_PLACED", "")
 
 
 def export_csv(spark: SparkSession, query: DataFrame | str, path: str, single_file: bool = False) -> CsvExport:
@@ -130,6 +173,10 @@ def export_csv(spark: SparkSession, query: DataFrame | str, path: str, single_fi
     return export
 
 
+def _part_of(folder_name: str) -> str:
+    return unquote(folder_name.rpartition("=")[2])
+
+
 def _single_column_lines(rows: DataFrame) -> DataFrame:
     """CSV lines with a header before each task's first. Spark's writer would drop a null, whose line is empty."""
     line = token_for(F.col("value").cast("string"))

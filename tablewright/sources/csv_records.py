@@ -11,9 +11,13 @@ A quote that is never properly closed spoils just its own line. It does not swal
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import groupby
+from urllib.parse import urlsplit
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -28,16 +32,16 @@ _EDGE = ["file_no", "edge"]
 _CROSSED_EDGE = "file_no int, edge bigint, open_record bigint, closed_later boolean"
 
 
-def read_records(spark: SparkSession, files: Sequence[File], dialect: Dialect = COMMAS) -> DataFrame:
+def read_records(
+    spark: SparkSession, files: Sequence[File], dialect: Dialect = COMMAS, unreadable: set[int] | None = None
+) -> DataFrame:
     """The records of UTF-8 CSV files, stored in scratch space so that checking and loading see the same bytes.
 
     ``file_no`` is an index into ``files``. ``position`` orders a file's records and is 0 for its header.
-    ``text`` is the record as written, without its final LF.
+    ``text`` is the record as written, without its final LF. A file that cannot be read fails the job, unless
+    ``unreadable`` is given: then its number is added there, and it has no records.
     """
-    if not files:
-        return small_frame(spark, [], from_arrow_schema(RECORDS)).drop("edge")
-    lines = _read_lines(spark, [_visible(spark, file) for file in files]).withColumn("role", _role(dialect))
-    records = store(lines.mapInArrow(cut_splits, from_arrow_schema(FIRST_CUT)), "file_no")
+    records = _first_cut(spark, dict(enumerate(_readable(spark, file) for file in files)), dialect, unreadable)
 
     # One small row per split, which is no more than Spark itself holds to plan the scan.
     summaries = records.where("summary is not null").select("file_no", "position", "summary.*").collect()
@@ -50,14 +54,30 @@ def read_records(spark: SparkSession, files: Sequence[File], dialect: Dialect =
     return records.select("file_no", "position", "text")
 
 
-def _read_lines(spark: SparkSession, files: Sequence[File]) -> DataFrame:
+def _first_cut(spark: SparkSession, files: dict[int, File], dialect: Dialect, unreadable: set[int] | None) -> DataFrame:
+    while files:
+        lines = _read_lines(spark, files).withColumn("role", _role(dialect))
+        try:
+            return store(lines.mapInArrow(cut_splits, from_arrow_schema(FIRST_CUT)), "file_no")
+        except (Py4JJavaError, PySparkException) as error:
+            blamed = {urlsplit(uri) for uri in re.findall(r"FAILED_READ_FILE.* reading file (\S+)\. ", str(error))}
+            named = {no for no, file in files.items() if urlsplit(file.uri) in blamed}
+            if unreadable is None or not named:
+                raise
+            unreadable |= named
+            files = {no: file for no, file in files.items() if no not in named}
+    return small_frame(spark, [], from_arrow_schema(FIRST_CUT))
+
+
+def _read_lines(spark: SparkSession, files: Mapping[int, File]) -> DataFrame:
     """Each ``line`` with its ``file_no`` and the ``start`` of its split."""
-    if len({file.uri for file in files}) < len(files):
+    uris = {no: file.uri for no, file in files.items()}
+    if len(set(uris.values())) < len(files):
         raise ValueError("the same file was given twice")
     # One row per listed file. Broadcasting it keeps the lines of each split together and in order.
-    numbers = F.broadcast(small_frame(spark, enumerate(file.uri for file in files), "file_no int, uri string"))
+    numbers = F.broadcast(small_frame(spark, uris.items(), "file_no int, uri string"))
     return (
-        spark.read.text([literal(file.path) for file in files], lineSep="\n")
+        spark.read.text([literal(file.path) for file in files.values()], lineSep="\n")
         .selectExpr("_metadata.file_path AS uri", "_metadata.file_block_start AS start", "value AS line")
         .join(numbers, "uri", "left")
         .selectExpr("coalesce(file_no, raise_error('unlisted file ' || uri)) AS file_no", "start", "line")
@@ -101,9 +121,10 @@ def _recut(edge_records: DataFrame, dialect: Dialect) -> DataFrame:
     return pieces.groupBy("file_no", "position").agg(F.array_join(in_order, "\n").alias("text"))
 
 
-def _visible(spark: SparkSession, file: File) -> File:
-    """Spark reads a file named like ``_a.csv`` as empty, so such a file is read from a copy."""
-    if not file.hidden:
+def _readable(spark: SparkSession, file: File) -> File:
+    """Spark is misled by names like ``_a.csv``, ``a:b.csv``, or ``a.gz`` for plain text, so it gets a copy of those."""
+    is_suspect = not file.name.endswith(".csv")
+    if not (file.hidden or ":" in file.name or (is_suspect and FileSystem(spark, file.path).has_false_suffix(file.path))):
         return file
     copy = f"{scratch_folder(spark, 'renamed')}/file.csv"
     return FileSystem(spark, copy).copy_in(file.path, copy)

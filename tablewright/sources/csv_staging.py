@@ -20,11 +20,13 @@ from tablewright.sources.scratch import store
 # Columns about a row's origin. No header gives a name with "#", so these cannot collide with a file's own.
 FILE_NO, FILE_NAME, POSITION, OMITTED = "#file_no", "#file_name", "#position", "#omitted"
 
+UNREADABLE = "unreadable"
 BAD_HEADER = "bad_header"
 BAD_RECORD = "bad_record"
 BAD_ID = "bad_id"
 BAD_VALUE = "bad_value"
 REPEATED_ID = "repeated_id"
+MALFORMED = (UNREADABLE, BAD_HEADER, BAD_RECORD, BAD_ID, BAD_VALUE)
 _WORST_FIRST = (BAD_RECORD, BAD_ID, BAD_VALUE, REPEATED_ID)
 
 _CHECKS = "file_no int, width int, checked array<struct<place int, data_type string, is_unique boolean>>"
@@ -35,12 +37,15 @@ class StagedFiles:
     """Any number of CSV files, read in one job and checked in another.
 
     Files go by their index in ``files``. A *layout* is a ``TableSpec`` whose fields are a file's, in its order.
+    ``unreadable`` has the files that could not be read at all.
     """
 
     def __init__(self, spark: SparkSession, files: Sequence[File], dialect: Dialect = COMMAS):
         self.spark = spark
         self.files = list(files)
-        self._records = dialect.with_tokens(read_records(spark, files, dialect), "text")
+        failed_reads: set[int] = set()
+        self._records = dialect.with_tokens(read_records(spark, files, dialect, failed_reads), "text")
+        self.unreadable = dict.fromkeys(failed_reads, UNREADABLE)
 
     @classmethod
     def at(cls, spark: SparkSession, path: str, dialect: Dialect = COMMAS) -> StagedFiles:
@@ -88,9 +93,14 @@ class StagedFiles:
 
         If the file has not passed ``check``, misshapen records are skipped and invalid values become null.
         """
+        self._require_readable()
         records = self._data([file_no]).where(f"field_count = {len(layout.fields)}")
         return records.select(*_by_position(layout), F.col("position").alias(POSITION))
 
+    def rows_of(self, file_nos: Collection[int], layout: TableSpec) -> DataFrame:
+        """The typed rows of files of one layout that passed ``check``, followed by their ``FILE_NO``."""
+        return self._data(file_nos).select(*_by_position(layout), F.col("file_no").alias(FILE_NO))
+
     def rows_as(self, target: TableSpec, layouts: Mapping[int, TableSpec]) -> DataFrame:
         """Files that passed ``check``, in one scan and in the columns of ``target``, however their layouts differ.
 
@@ -115,6 +125,7 @@ class StagedFiles:
 
     def sort_out(self, layout: TableSpec) -> tuple[DataFrame, DataFrame]:
         """Take all files record by record: the typed rows that fit, and ``record_text, reason`` of the others."""
+        self._require_readable()
         invalid = any_of(
             failed(_field_at(place), parse_as(_field_at(place), data_type))
             for place, data_type, _ in _checked_fields(layout)
@@ -127,6 +138,10 @@ class StagedFiles:
         bad = parsed.where("_reason is not null").selectExpr("_text AS record_text", "_reason AS reason")
         return parsed.where("_reason is null").select(*layout.columns), bad
 
+    def _require_readable(self) -> None:
+        if self.unreadable:
+            raise OSError(f"cannot read {[self.files[no].path for no in self.unreadable]}")
+
     def _data(self, file_nos: Collection[int]) -> DataFrame:
         data = self._records.where("position > 0")
         return data if len(file_nos) == len(self.files) else data.where(F.col("file_no").isin(list(file_nos)))

@@ -5,9 +5,10 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -36,6 +37,10 @@ class File:
     def hidden(self) -> bool:
         return is_hidden(self.name)
 
+    def hidden_below(self, root: str) -> bool:
+        """Whether the file, or any folder between it and a fully qualified ``root``, is hidden."""
+        return any(map(is_hidden, self.path.removeprefix(root).split("/")))
+
 
 def is_hidden(name: str) -> bool:
     """Whether Spark's file sources take a file or folder of this name for bookkeeping, and skip it."""
@@ -52,6 +57,7 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, location: str):
         self._hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+        self._jvm = spark.sparkContext._jvm
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._path = self._hadoop.Path
         self._fs = self._path(location).getFileSystem(self._settings)
@@ -74,12 +80,23 @@ class FileSystem:
         """The file that a path names or, if it names a folder, the wanted files directly in it."""
         return list(filter(wanted, self.files(path))) if self._status(path).isDirectory() else [self.file(path)]
 
+    def data_files(self, path: str) -> list[File]:
+        """The file that a path names or, if it names a folder, the files in and below it that Spark would read."""
+        if not self._status(path).isDirectory():
+            return [self.file(path)]
+        root = self.qualified(path)
+        return [file for folder in self.folders(root) for file in self.files(folder) if not file.hidden_below(root)]
+
     def folders(self, root: str) -> list[str]:
         """A folder and all folders below it."""
         statuses = self._fs.listStatus(self._path(root))
         children = sorted(status.getPath().toString() for status in statuses if status.isDirectory())
         return [self.qualified(root), *(folder for child in children for folder in self.folders(child))]
 
+    def names(self, folder: str, pattern: str) -> list[str]:
+        """The names in a folder that match a glob pattern, in order."""
+        return [match.getPath().getName() for match in self._fs.globStatus(self._path(f"{literal(folder)}/{pattern}")) or ()]
+
     def last_name(self, folder: str, pattern: str) -> str | None:
         """The highest name in a folder that matches a glob pattern."""
         matches = self._fs.globStatus(self._path(f"{literal(folder)}/{pattern}"))
@@ -102,13 +119,36 @@ class FileSystem:
             stream.close()
         return not self.exists(path) and self._fs.rename(draft, self._path(path))
 
+    def move(self, source: str, path: str) -> None:
+        """Rename a file or folder to a path that is not taken."""
+        target = self._path(path)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._path(source), target):
+            raise OSError(f"cannot move {source} to {path}")
+
     def copy_in(self, source: str, path: str) -> File:
         """Copy a file from any file system to a new path on this one."""
         origin = self._path(source)
         origin_fs = origin.getFileSystem(self._settings)
+        if origin_fs.getUri().getScheme() == "file":
+            # The checksum file of a name with a colon cannot be addressed.
+            origin_fs = origin_fs.getRawFileSystem()
         self._hadoop.FileUtil.copy(origin_fs, origin, self._fs, self._path(path), False, False, self._settings)
         return self.file(path)
 
+    def has_false_suffix(self, path: str) -> bool:
+        """Whether a file is named like a compressed one, but does not begin like one."""
+        codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._settings)
+        codec = codecs.getCodec(self._path(path))
+        if codec is None:
+            return False
+        with closing(self._fs.open(self._path(path))) as stream:
+            try:
+                codec.createInputStream(stream).read()
+            except Py4JJavaError:
+                return True
+        return False
+
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """Make a folder with a new random name, and remove it after the block. Nothing else is ever removed."""

@@ -31,7 +31,7 @@ class Manifest:
         return f"{self.root}/v{self.version + 1}-{readable}-{uuid.uuid4().hex[:12]}"
 
     def publish(self, state: dict) -> None:
-        if not self.files.create_once(self._path(self.version + 1), json.dumps(state, indent=1)):
+        if not self.files.create_once(self._path(self.version + 1), json.dumps(state, indent=1, default=str)):
             raise ConcurrentCommit(f"{self.root} changed after version {self.version} was read")
         self.version += 1
         self.state = state

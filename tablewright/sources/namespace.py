@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass, field
 from functools import reduce
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewright.errors import NoSuchTable
 from tablewright.schema import TableSpec
@@ -15,6 +17,9 @@ from tablewright.session import concurrently, small_frame
 from tablewright.sources.files import literal
 from tablewright.sources.manifest import Manifest
 
+# Per session, the root and name of the table behind each exposed view, so that a commit by any job can rebind it.
+_exposed: WeakKeyDictionary[SparkSession, dict[str, tuple[str, str]]] = WeakKeyDictionary()
+
 
 @dataclass(frozen=True)
 class Stored:
@@ -31,11 +36,17 @@ class Stored:
 
 @dataclass(frozen=True)
 class Update:
-    """Everything that one commit does. ``marks`` record progress, so that a rerun knows what is done."""
+    """Everything that one commit does.
+
+    ``marks`` record progress, so that a rerun knows what is done. ``declare`` saves the rules of tables for later
+    writes, and ``views`` saves SQL queries by name for later reads.
+    """
 
     replace: dict[str, DataFrame | Stored] = field(default_factory=dict)
     append: dict[str, DataFrame | Stored] = field(default_factory=dict)
     marks: dict[str, int | bool] = field(default_factory=dict)
+    declare: tuple[TableSpec, ...] = ()
+    views: dict[str, str] = field(default_factory=dict)
 
     @staticmethod
     def combining(updates: Iterable[Update]) -> Update:
@@ -45,7 +56,13 @@ class Update:
         shared = (self.replace | self.append).keys() & (other.replace | other.append).keys()
         if shared:
             raise ValueError(f"one commit cannot change a table twice: {sorted(shared)}")
-        return Update(self.replace | other.replace, self.append | other.append, self.marks | other.marks)
+        return Update(
+            self.replace | other.replace,
+            self.append | other.append,
+            self.marks | other.marks,
+            self.declare + other.declare,
+            self.views | other.views,
+        )
 
 
 class Namespace(Mapping[str, DataFrame]):
@@ -53,16 +70,28 @@ class Namespace(Mapping[str, DataFrame]):
 
     ``initial`` names existing Parquet data that tables start from. It is read in place and never written to:
     appending to such a table adds a folder under ``root``, and replacing it stops using it. Those that no commit
-    has changed are not remembered, so the next run may bring newer ones.
+    has changed are not remembered, so the next run may bring newer ones. ``declared`` gives their rules.
     """
 
-    def __init__(self, spark: SparkSession, root: str, initial: Mapping[str, Stored] | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, initial: Mapping[str, Stored] | None = None, declared: Iterable[TableSpec] = ()
+    ):
         self.spark = spark
         self._manifest = Manifest(spark, root)
         self.root = self._manifest.root
         published = self._manifest.state.get("tables", {})
         self._tables = {**(initial or {}), **{name: Stored(**entry) for name, entry in published.items()}}
-        self._views: dict[str, str] = {}
+        saved = map(TableSpec.from_json, self._manifest.state.get("declarations", []))
+        self._declarations = {spec.name: spec for spec in (*declared, *saved)}
+
+    @property
+    def views(self) -> dict[str, str]:
+        """The saved queries; each may use those before it."""
+        return self._manifest.state.get("views", {})
+
+    @property
+    def declarations(self) -> list[TableSpec]:
+        return [spec for name, spec in self._declarations.items() if name in self]
 
     @property
     def marks(self) -> dict[str, int | bool]:
@@ -84,6 +113,11 @@ class Namespace(Mapping[str, DataFrame]):
     def read_or_empty(self, spec: TableSpec) -> DataFrame:
         return self._tables.get(spec.name, Stored(spec.ddl, [])).read(self.spark)
 
+    def spec(self, name: str) -> TableSpec:
+        """A table's declaration or, if it has none, its columns without rules."""
+        ddl = self.stored(name).ddl
+        return self._declarations.get(name) or TableSpec.like(name, StructType.fromDDL(ddl))
+
     def stored(self, name: str) -> Stored:
         """Where a table's rows are."""
         if name not in self:
@@ -92,14 +126,24 @@ class Namespace(Mapping[str, DataFrame]):
 
     def create_missing(self, *specs: TableSpec) -> None:
         """Create, empty, those of the declared tables that do not exist yet."""
-        missing = {spec.name: Stored(spec.ddl, []) for spec in specs if spec.name not in self}
+        missing = tuple(spec for spec in specs if spec.name not in self)
         if missing:
-            self.commit(Update(replace=missing))
+            self.commit(Update(replace={spec.name: Stored(spec.ddl, []) for spec in missing}, declare=missing))
 
     def expose(self, name: str, view: str) -> None:
-        """Make a table available to SQL as a temporary view, which follows the commits made through this object."""
-        self._views[view] = name
-        self[name].createOrReplaceTempView(view)
+        """Make a table available to this session's SQL as a temporary view that stays current.
+
+        The view follows every commit that a job of this process makes to the folder. While the table is still its
+        ``initial`` data, which others may add files to, each query of the view lists those files anew.
+        """
+        _exposed.setdefault(self.spark, {})[view] = (self.root, name)
+        rows = self[name]
+        if name in self._manifest.state.get("tables", {}) or not rows.inputFiles():
+            rows.createOrReplaceTempView(view)
+            return
+        columns = ", ".join(f"CAST(`{column}` AS {data_type}) AS `{column}`" for column, data_type in rows.dtypes)
+        scans = (f"SELECT {columns} FROM parquet.`{literal(path).replace('`', '``')}`" for path in self.stored(name).paths)
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {' UNION ALL '.join(scans)}")
 
     def write(self, name: str, rows: DataFrame, subfolders: Mapping[str, Column] | None = None) -> Stored:
         """Write rows for a later commit. Until then they belong to no table.
@@ -111,6 +155,12 @@ class Namespace(Mapping[str, DataFrame]):
         placed.write.partitionBy(*(subfolders or ())).parquet(folder)
         return Stored(_ddl(rows), [folder])
 
+    def adopt(self, name: str, rows: Stored) -> Stored:
+        """Move one folder of newly written rows, on the same file system, to where ``write`` would have put them."""
+        (source,), folder = rows.paths, self._manifest.new_folder(name)
+        self._manifest.files.move(source, folder)
+        return Stored(rows.ddl, [folder])
+
     def write_all(self, tables: Mapping[str, DataFrame | Stored]) -> dict[str, Stored]:
         """Write several tables side by side for a later commit, passing through those that are written already."""
         unwritten = [name for name, rows in tables.items() if isinstance(rows, DataFrame)]
@@ -140,11 +190,22 @@ class Namespace(Mapping[str, DataFrame]):
                 raise ValueError(f"cannot append ({added.ddl}) to {name} ({before.ddl})")
             tables[name] = Stored(before.ddl, before.paths + added.paths)
         entries = self._manifest.state.get("tables", {}) | {name: asdict(tables[name]) for name in written}
-        self._manifest.publish({"tables": entries, "marks": self.marks | update.marks})
-        self._tables = tables
-        for view, name in self._views.items():
-            if name in written:
-                self.expose(name, view)
+        # A table that is replaced by one with other columns loses its old rules.
+        known = (spec for name, spec in self._declarations.items() if name not in written or tables[name].ddl == spec.ddl)
+        declarations = {spec.name: spec for spec in (*known, *update.declare)}
+        self._manifest.publish(
+            {
+                "tables": entries,
+                "marks": self.marks | update.marks,
+                "declarations": [asdict(spec) for name, spec in declarations.items() if name in entries],
+                "views": self.views | update.views,
+            }
+        )
+        self._tables, self._declarations = tables, declarations
+        for session, views in list(_exposed.items()):
+            for view, (root, name) in list(views.items()):
+                if root == self.root and name in written:
+                    tables[name].read(session).createOrReplaceTempView(view)
         return written
 
     def compact(self, name: str, latest: int) -> None:

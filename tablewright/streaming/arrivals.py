@@ -10,8 +10,10 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from tablewright.operators.file_register import FILE_REGISTER
 from tablewright.schema import TableSpec
 from tablewright.sources.files import File, FileSystem, literal
 from tablewright.sources.namespace import Namespace, Update
@@ -33,7 +35,7 @@ class Pace:
     """
 
     poll_every: str | None = None
-    max_files: int = 10_000
+    max_files: int | None = 10_000
 
 
 CATCH_UP = Pace()
@@ -46,40 +48,58 @@ def arriving_rows(spark: SparkSession, path: str, spec: TableSpec, pace: Pace =
     return _reader(spark, pace).schema(spec.ddl).parquet(parent + "/{" + name.replace(",", "\\,") + "}")
 
 
-def arriving_csv_files(spark: SparkSession, folder: str, pace: Pace = CATCH_UP) -> DataFrame:
-    """The ``path`` of each ``.csv`` file that appears in or below a folder. Their content is not read here.
+def start_file_job(
+    name: str, folder: str, tables: Namespace, update_for: Callable[[list[File]], Update], pace: Pace
+) -> StreamingQuery:
+    """Like ``start_job``, for the ``.csv`` files that appear in or below a fully qualified folder.
 
-    Files must appear whole: upload them under another suffix and rename them. Spark does not see names that start
-    with ``_`` or ``.``.
+    Files must appear whole: upload them under another suffix and rename them. Spark's file stream does not see names
+    like ``_a.csv``, so a second source ticks on every poll, and those are then looked for and checked against the file
+    register. ``update_for`` must enter the files there, with their folders relative to this one.
     """
+    spark, file_system = tables.spark, FileSystem(tables.spark, folder)
     reader = _reader(spark, pace).format("binaryFile").schema(_FILE_LISTING)
-    return reader.options(pathGlobFilter="*.csv", recursiveFileLookup=True).load(literal(folder)).select("path")
+    visible = reader.options(pathGlobFilter="*.csv", recursiveFileLookup=True).load(literal(folder)).select("path")
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+
+    def update_for_batch(batch: DataFrame, _: int) -> Update | None:
+        files = [file_system.file(path) for path in sorted(row.path for row in batch.collect() if row.path)]
+        files += _overlooked_files(tables, folder)
+        return update_for(files) if files else None
+
+    return start_job(name, visible.union(ticks.select(F.lit(""))), tables, update_for_batch, pace)
 
 
-def files_in(batch: DataFrame, folder: str) -> list[File]:
-    """The files of a micro-batch of ``arriving_csv_files``, of which there are at most ``Pace.max_files``."""
-    file_system = FileSystem(batch.sparkSession, folder)
-    return [file_system.file(path) for path in sorted(row.path for row in batch.collect())]
+def _overlooked_files(tables: Namespace, root: str) -> list[File]:
+    file_system = FileSystem(tables.spark, root)
+    listed = (file for folder in file_system.folders(root) for file in file_system.files(folder))
+    hidden = [file for file in listed if file.name.endswith(".csv") and file.hidden_below(root)]
+    if not hidden:
+        return []
+    register = tables.read_or_empty(FILE_REGISTER).where(F.col("file_name").isin([file.name for file in hidden]))
+    seen = set(register.select("folder", "file_name").distinct().collect())
+    return [file for file in hidden if (file.folder_below(root), file.name) not in seen]
 
 
 def start_job(
-    name: str, arrivals: DataFrame, tables: Namespace, update_for: Callable[[DataFrame, int], Update], pace: Pace
+    name: str, arrivals: DataFrame, tables: Namespace, update_for: Callable[[DataFrame, int], Update | None], pace: Pace
 ) -> StreamingQuery:
-    """Commit ``update_for(batch, batch_id)`` to ``tables`` for each micro-batch.
+    """Commit ``update_for(batch, batch_id)`` to ``tables`` for each micro-batch, unless it is None.
 
     The batch id is part of the commit, so a batch that Spark replays after a stop is either skipped or, if its
     commit never happened, done again from the same tables. The checkpoint lives beside the tables, since the two
     only make sense together.
     """
-    mark = f"stream {name}"
+    mark, commits = f"stream {name}", f"commits of stream {name}"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= tables.marks.get(mark, -1):
             return
         with short_lived_scratch(tables.spark):
-            update = update_for(batch, batch_id)
-            tables.commit(update | Update(marks={mark: batch_id}))
-        _compact_appends(tables, update.append, batch_id + 1)
+            if (update := update_for(batch, batch_id)) is None:
+                return
+            tables.commit(update | Update(marks={mark: batch_id, commits: tables.marks.get(commits, 0) + 1}))
+        _compact_appends(tables, update.append, tables.marks[commits])
 
     trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
     writer = arrivals.writeStream.option("checkpointLocation", f"{tables.root}/_checkpoints/{name}")
@@ -98,4 +118,5 @@ def _compact_appends(tables: Namespace, names: Collection[str], batches: int) ->
 
 
 def _reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
-    return spark.readStream.options(maxFilesPerTrigger=pace.max_files, maxFileAge=_ANY_AGE)
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+    return reader if pace.max_files is None else reader.option("maxFilesPerTrigger", pace.max_files)

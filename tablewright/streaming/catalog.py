@@ -5,17 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tablewright.operators.normalize import all_links, link_lists
+from tablewright.operators.normalize import ListColumn, all_links, first_free_id, link_few
 from tablewright.plans.tables import MOVIE_LISTS, STAGING_MOVIE, open_output, source_path
-from tablewright.sources.namespace import Namespace
+from tablewright.session import concurrently
+from tablewright.sources.namespace import Namespace, Update
 from tablewright.streaming.arrivals import CATCH_UP, Pace, arriving_rows, start_job
 
 
 def start_catalog_links(tables: Namespace, inbox: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Extend the genre and director dimensions and their bridges from arriving rows. An id never changes."""
     tables.create_missing(*(spec for of in MOVIE_LISTS for spec in (of.dimension, of.bridge)))
+    # The job is the only writer while it runs, so it looks the next ids up once and then counts on.
+    next_ids = {of: first_free_id(tables[of.dimension.name], tables[of.bridge.name], of) for of in MOVIE_LISTS}
+
+    def additions(batch: DataFrame, of: ListColumn) -> Update:
+        update = link_few(tables, batch, of, next_ids[of])
+        next_ids[of] += update.append[of.dimension.name].read(tables.spark).count()
+        return update
+
+    def update_for(batch: DataFrame, _: int) -> Update:
+        return Update.combining(concurrently(tables.spark, lambda of: additions(batch, of), MOVIE_LISTS))
+
     arrivals = arriving_rows(tables.spark, inbox, STAGING_MOVIE.only("movie_id", "genre", "director"), pace)
-    return start_job("catalog_links", arrivals, tables, lambda batch, _: link_lists(tables, batch, MOVIE_LISTS), pace)
+    return start_job("catalog_links", arrivals, tables, update_for, pace)
 
 
 def stream_catalog_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

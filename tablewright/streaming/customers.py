@@ -2,37 +2,51 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablewright.operators.audit import audited_batches
+from tablewright.operators.audit import audited_batches, batches_of, late_changes
 from tablewright.operators.change_feed import FEED_ORDER, bad_op_rows, has_valid_op
+from tablewright.operators.constraints import REASON
 from tablewright.operators.csv_load import CheckedFiles, all_columns
 from tablewright.operators.file_register import registration
 from tablewright.operators.loading import quarantine_of
 from tablewright.operators.versioned import DELETED, VersionedTable
 from tablewright.plans.tables import CUSTOMER_FEED, CUSTOMERS, open_tables, source_path
+from tablewright.sources.csv_staging import FILE_NO
+from tablewright.sources.files import File, FileSystem
 from tablewright.sources.namespace import Namespace, Update
 from tablewright.sources.scratch import store
-from tablewright.streaming.arrivals import CATCH_UP, Pace, arriving_csv_files, arriving_rows, files_in, start_job
+from tablewright.streaming.arrivals import CATCH_UP, Pace, arriving_rows, start_file_job, start_job
 
+BATCH_CLOSED = "batch_closed"
 LIVE_CUSTOMERS = VersionedTable("live_customers", key="customer_id", order_by=FEED_ORDER)
 
 
 def start_customer_audit(tables: Namespace, inbox: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """The standing audit: apply the CSV change files that arrive in ``inbox`` to ``customers`` and extend its log.
 
-    A file has the columns of the feed and holds whole batches. Batches that arrive together are applied in order
-    of their numbers, with one rewrite of the table. Unreadable files are reported in the file register.
+    A file has the columns of the feed. A batch may be spread over files, so all files that are waiting are taken
+    together, whatever ``pace.max_files`` says, and their batches are applied in order of their numbers. Deliver the
+    files of one batch at once, for example by renaming their folder. Rows that come after their batch was judged go to
+    ``customers_batches_quarantine``, and the file register says ``batch_closed`` of their file.
     """
+    inbox = FileSystem(tables.spark, inbox).qualified(inbox)
 
-    def update_for(batch: DataFrame, _: int) -> Update:
-        files = CheckedFiles(tables.spark, files_in(batch, inbox), CUSTOMER_FEED, all_columns)
-        feed = store(files.rows().select(*CUSTOMER_FEED.columns))
-        return audited_batches(tables, "customers", feed, "customer_id") | registration(tables.spark, files.outcomes())
+    def update_for(arrived: list[File]) -> Update:
+        files = CheckedFiles(tables.spark, arrived, CUSTOMER_FEED, all_columns)
+        feed = store(files.rows().select(*CUSTOMER_FEED.columns, FILE_NO))
+        update = audited_batches(tables, "customers", feed, "customer_id")
+        late = late_changes(tables, "customers", feed).withColumn(REASON, F.lit(BATCH_CLOSED))
+        if not late.isEmpty():
+            files.reject(late.select(F.col(FILE_NO).alias("statement"), REASON).distinct())
+            update |= Update(append={quarantine_of(batches_of("customers")): late.drop(FILE_NO)})
+        return update | registration(tables.spark, files.outcomes(), inbox)
 
-    return start_job("customer_audit", arriving_csv_files(tables.spark, inbox, pace), tables, update_for, pace)
+    return start_file_job("customer_audit", inbox, tables, update_for, replace(pace, max_files=None))
 
 
 def start_customer_upserts(tables: Namespace, inbox: str, pace: Pace = CATCH_UP) -> StreamingQuery:

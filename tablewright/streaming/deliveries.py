@@ -12,9 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tablewright.functions.names import UNIQUE_IDS, TypingRule
 from tablewright.operators.csv_import import Delivery, prepare_imports
 from tablewright.operators.file_register import FILE_REGISTER, LOADED, registration
-from tablewright.sources.files import File, FileSystem, is_hidden
+from tablewright.sources.files import File, FileSystem
 from tablewright.sources.namespace import Namespace, Update
-from tablewright.streaming.arrivals import CATCH_UP, Pace, arriving_csv_files, files_in, start_job
+from tablewright.streaming.arrivals import CATCH_UP, Pace, start_file_job
 
 
 def start_csv_import(
@@ -23,18 +23,10 @@ def start_csv_import(
     """Import each ``.csv`` file that arrives in or below ``root``, once and on its own.
 
     Its table is named by its path below ``root``, such as ``drop/Movies``, so that no two files share a table. A
-    file that fails gets an entry in the register like any other, but no table, and the stream goes on. Files that
-    Spark's streams do not see, such as ``_a.csv``, are picked up whenever the job is started.
+    file that fails gets an entry in the register like any other, but no table, and the stream goes on.
     """
     root = FileSystem(tables.spark, root).qualified(root)
-    overlooked = _new_hidden_files(tables, root)
-    if overlooked:
-        tables.commit(_imports(tables, overlooked, root, rule))
-
-    def update_for(batch: DataFrame, _: int) -> Update:
-        return _imports(tables, files_in(batch, root), root, rule)
-
-    return start_job("csv_import", arriving_csv_files(tables.spark, root, pace), tables, update_for, pace)
+    return start_file_job("csv_import", root, tables, lambda files: _imports(tables, files, root, rule), pace)
 
 
 def import_register(tables: Namespace) -> DataFrame:
@@ -52,18 +44,3 @@ def _imports(tables: Namespace, files: Sequence[File], root: str, rule: TypingRu
 
 def _table_for(file: File, root: str) -> str:
     return posixpath.join(file.folder_below(root), file.name.removesuffix(".csv"))
-
-
-def _new_hidden_files(tables: Namespace, root: str) -> list[File]:
-    file_system = FileSystem(tables.spark, root)
-    hidden = {
-        _table_for(file, root): file
-        for folder in file_system.folders(root)
-        for file in file_system.files(folder)
-        if file.name.endswith(".csv") and any(map(is_hidden, file.path.removeprefix(root).split("/")))
-    }
-    if hidden:
-        registered = tables.read_or_empty(FILE_REGISTER).where(F.col("table_name").isin(list(hidden)))
-        for row in registered.select("table_name").distinct().collect():
-            del hidden[row.table_name]
-    return list(hidden.values())

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tablewright.operators.constraints import REASON, screen_rows
 from tablewright.operators.file_register import LOADED
 from tablewright.operators.loading import quarantine_of, unseen_rows
+from tablewright.operators.skew import hot_keys
 from tablewright.plans.report import describe_rentals, movie_cards
 from tablewright.plans.tables import MOVIE_RENTAL, open_output, open_tables, source_path
 from tablewright.schema import Field, TableSpec
@@ -34,9 +35,9 @@ def start_rental_validation(
     tables.create_missing(DAILY_OUTCOMES)
 
     def update_for(batch: DataFrame, _: int) -> Update:
-        screened = screen_rows(batch, MOVIE_RENTAL, parents).distinct()
-        unseen = unseen_rows(tables, [loaded, rejected], screened, "rental_id", like=batch)
-        good, bad = tables.write_split(loaded, unseen, REASON)
+        unseen = unseen_rows(tables, [loaded, rejected], batch, "rental_id")
+        screened = screen_rows(unseen, MOVIE_RENTAL, parents, hot_keys(batch, *MOVIE_RENTAL.foreign_keys))
+        good, bad = tables.write_split(loaded, screened, REASON)
         outcomes = (good.read(spark).withColumn(REASON, F.lit(LOADED)), bad.read(spark))
         arrived = union_all(outcomes).select("rental_date", F.col(REASON).alias("outcome"), F.lit(1).alias("rentals"))
         per_day = tables[DAILY_OUTCOMES.name].unionByName(arrived).groupBy("rental_date", "outcome")
@@ -63,19 +64,23 @@ def start_rental_detail(
 ) -> StreamingQuery:
     """Add arriving rentals to the exported report. ``standing`` holds the customers and the catalog tables.
 
-    Each micro-batch is one part of the export, named by its id. A replayed batch finds the same rentals unseen, so
-    it merely replaces its own part.
+    Each micro-batch is the folder ``batch=<id>`` of the export. A replayed batch finds the same rentals unseen, so
+    it merely replaces its own folder.
     """
     cards, customers, export = store(movie_cards(standing)), standing["rental_customer"], report_export(tables)
     needed = MOVIE_RENTAL.only("rental_id", "customer_id", "movie_id", "rental_date")
-    export.create_if_missing(describe_rentals(tables.read_or_empty(needed), customers, cards, hot={}).schema)
+
+    def put(rentals: DataFrame, batch_id: int) -> None:
+        described = describe_rentals(rentals, customers, cards).withColumn("batch", F.lit(str(batch_id)))
+        export.replace_by("batch", described, only=[str(batch_id)])
 
     def update_for(batch: DataFrame, batch_id: int) -> Update:
-        first_arrivals = unseen_rows(tables, [SEEN_RENTALS], batch.distinct(), "rental_id", like=batch)
-        unseen = tables.write(SEEN_RENTALS, first_arrivals)
-        export.put(f"batch {batch_id}", describe_rentals(unseen.read(tables.spark), customers, cards))
+        unseen = tables.write(SEEN_RENTALS, unseen_rows(tables, [SEEN_RENTALS], batch, "rental_id"))
+        put(unseen.read(tables.spark), batch_id)
         return Update(append={SEEN_RENTALS: unseen})
 
+    if not export.exists:
+        put(tables.read_or_empty(needed).select(*needed.columns).limit(0), 0)
     return start_job("rental_detail", arriving_rows(tables.spark, inbox, needed, pace), tables, update_for, pace)
 
 
@@ -83,4 +88,4 @@ def stream_rental_detail(spark: SparkSession, data_dir: str, output_dir: str | N
     """Stream the rentals of a data folder into the exported report until caught up, and read the export back."""
     source, tables = open_tables(spark, data_dir), open_output(spark, output_dir)
     start_rental_detail(tables, source_path(data_dir, MOVIE_RENTAL), source).awaitTermination()
-    return report_export(tables).read()
+    return report_export(tables).read().drop("batch")

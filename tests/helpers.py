@@ -123,6 +123,11 @@ def pretending_large(spark):
         yield
 
 
+def plain_csv_records(spark, path) -> list:
+    """What a reader that knows nothing of this library finds at a path."""
+    return spark.read.csv(str(path), header=True, multiLine=True, escape='"', recursiveFileLookup=True).collect()
+
+
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

@@ -166,6 +166,7 @@ def _csv_records(random: Random) -> list[tuple]:
         ("refresh", "Header.Only.csv"): table("x", ["1950-3-9", "2/30/2020", " 12 ", "1.5"], 1),
         ("fees", "fee-list.csv"): table("fee_id,kind", [1], 2),
         ("fees", "fee_list.csv"): table("fee_id,kind", [1, 2], 2),
+        ("franchise", "rentals.csv"): ["header", "900,1,1,2025-01-01,2025-01-08,,", "900,1,,2025-01-01,2025-01-08,,x"],
         ("franchise", "repeats.csv"): ["id,movie_id,width", "1,7,wide", "2,+07,", ",7,", ",,"],
         ("franchise", "text key.csv"): ["code,n_id", "a,1", "A,1", '"a",2'],
         ("franchise", "same key.csv"): ["a_id,b_id", "1,1", "x,2", "01,2", "3,2", "3,4,5", "3,5", *["9,9"] * 30],

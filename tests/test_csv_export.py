@@ -2,9 +2,13 @@ from datetime import date, datetime
 from itertools import product
 from pathlib import Path
 
+import pytest
+
 from tablewright.operators.csv_import import import_csv
+from tablewright.sources import csv_export
 from tablewright.sources.csv_export import CsvExport, export_csv
-from tests.helpers import bag
+from tablewright.sources.files import FileSystem
+from tests.helpers import Stopped, bag, plain_csv_records, plan_of
 from tests.odd_tables import csv_record
 
 ODD_TEXTS = [None, "NULL", *("".join(c) for n in range(4) for c in product('",\n\r \\#a\t\0\ufeff😀', repeat=n))]
@@ -61,3 +65,45 @@ def test_exporting_some_parts_again_leaves_the_others(spark, frame, tmp_path):
     assert bag(export.read()) == bag([(odd_name, 1), ("b", 20)])
     assert export.folders.keys() == {odd_name, "b"}
     assert export.folders[odd_name] == before[odd_name]
+
+
+def test_a_plain_reader_of_the_path_finds_only_the_latest_export(spark, tmp_path, stopping_at):
+    export_csv(spark, spark.range(0, 6, 1, 3), str(tmp_path))
+    export_csv(spark, spark.range(10, 12, 1, 2), str(tmp_path))
+    with stopping_at():
+        export_csv(spark, spark.range(20, 29), str(tmp_path))
+    assert sorted(plain_csv_records(spark, tmp_path)) == [("10",), ("11",)]
+    export_csv(spark, spark.range(30, 31, 1, 4), str(tmp_path), single_file=True)
+    assert {path.name: path.read_text() for path in tmp_path.glob("*.csv")} == {"export.csv": "id\n30\n"}
+
+
+@pytest.mark.parametrize("moves", range(4))
+def test_a_stop_between_renames_doubles_nothing_and_is_made_good(spark, tmp_path, monkeypatch, moves):
+    export_csv(spark, spark.range(0, 4, 1, 2), str(tmp_path))
+    move, allowed = FileSystem.move, iter(range(moves))
+
+    def interrupted(*arguments):
+        if next(allowed, None) is None:
+            raise Stopped
+        move(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(FileSystem, "move", interrupted)
+        export_csv(spark, spark.range(3, -1, -1, 2), str(tmp_path))
+    assert max(bag(plain_csv_records(spark, tmp_path)).values()) == 1 if list(tmp_path.glob("*.csv")) else moves == 2
+    assert contents(CsvExport(spark, str(tmp_path))) == ["id\n3\n2\n", "id\n1\n0\n"]
+
+
+def test_a_file_that_no_export_made_is_never_displaced(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("kept")
+    with pytest.raises(FileExistsError):
+        export_csv(spark, "SELECT 1", str(tmp_path), single_file=True)
+    assert (tmp_path / "export.csv").read_text() == "kept"
+
+
+def test_records_are_read_lazily_unless_a_file_is_huge(spark, frame, tmp_path, monkeypatch):
+    export = export_csv(spark, frame("a string, b int", ('x\n"' * 50_000, 1), (None, 2)), str(tmp_path))
+    lazily = export.records()
+    assert "FileScan text" in plan_of(lazily)
+    monkeypatch.setattr(csv_export, "WHOLE_FILE_BYTES", 0)
+    assert bag(export.records()) == bag(lazily)

@@ -65,6 +65,12 @@ def test_batches_are_logged_in_order(spark, data_dir):
     assert_log_follows(log, "batch_no")
 
 
+def test_every_write_is_logged_in_order(spark, data_dir):
+    log = customers.audit_every_write(spark, data_dir)
+    assert_matches_sql(log.drop("log_id", "date_time"), data_dir, customers_sql.EVERY_WRITE_ENTRIES)
+    assert_log_follows(log, "array_position(array('merge', 'update', 'backfill'), statement)")
+
+
 @pytest.mark.parametrize(
     ("job", "sql"),
     [

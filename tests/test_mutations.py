@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.errors import ConstraintViolation
 from tablewright.operators import mutations
-from tablewright.operators.audit import audit_log, audited, in_sequence
+from tablewright.operators.audit import audit_log, change_table, in_sequence
 from tablewright.schema import Field, TableSpec
 from tests.helpers import assert_log_follows, bag
 
@@ -54,8 +54,8 @@ def test_rows_without_ids_are_logged_whole_and_the_log_continues(namespace, fram
     spec = TableSpec("t", (Field("id", "int", unique=True), Field("v")))
     inserted = mutations.insert_rows(frame(ROW), frame("v string", ("53",), ("34",), ("34",)), spec)
     deleted = mutations.delete_where(inserted.table, F.col("v") == "53")
-    namespace.commit(audited(namespace, "t", in_sequence(inserted, deleted)))
-    namespace.commit(audited(namespace, "t", mutations.upsert(namespace["t"], frame(ROW, (1, None)), "id")))
+    namespace.commit(change_table(namespace, "t", in_sequence(inserted, deleted), audit=True))
+    namespace.commit(change_table(namespace, "t", mutations.upsert(namespace["t"], frame(ROW, (1, None)), "id")))
 
     log = audit_log(namespace, "t")
     entries = [

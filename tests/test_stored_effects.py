@@ -15,7 +15,7 @@ from tablewright.plans.warehouse import EXPORT_FOLDER, build_warehouse
 from tablewright.session import union_all
 from tablewright.sources.csv_export import CsvExport
 from tablewright.sources.namespace import Namespace, Update
-from tests.helpers import assert_matches_sql, bag, plan_of, write_files, write_tables
+from tests.helpers import assert_matches_sql, bag, plain_csv_records, plan_of, write_files, write_tables
 from tests.odd_tables import csv_record, odd_tables
 
 
@@ -188,9 +188,11 @@ def test_the_refreshed_report_equals_a_full_rebuild(spark, odd_dir, out, stoppin
 
 def test_exporting_a_month_again_replaces_only_its_folder(spark, odd_dir, out):
     rows = bag(report.export_rental_detail_by_month(spark, odd_dir, out))
-    before = CsvExport(spark, out).folders
+    before = set(CsvExport(spark, out).files())
     assert bag(report.export_rental_detail_by_month(spark, odd_dir, out, months=["2025-08"])) == rows
-    assert [month for month, folder in CsvExport(spark, out).folders.items() if before[month] != folder] == ["2025-08"]
+    changed = before ^ set(CsvExport(spark, out).files())
+    assert {file.folder for file in changed} == {f"file:{out}/rental_month=2025-08"}
+    assert len(plain_csv_records(spark, out)) == rows.total()
 
 
 def test_undoing_a_written_log_gives_back_the_table(spark, odd_dir, out, stopping_at):

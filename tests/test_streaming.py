@@ -36,7 +36,15 @@ from tablewright.streaming import (
 from tablewright.streaming import audit_log as log_streams
 from tablewright.streaming.arrivals import Pace
 from tablewright.streaming.rentals_sql import STREAM_RENTAL_DETAIL, STREAM_RENTAL_VALIDATION
-from tests.helpers import assert_ids_name_items, assert_log_follows, assert_matches_sql, bag, write_files, write_parquet
+from tests.helpers import (
+    assert_ids_name_items,
+    assert_log_follows,
+    assert_matches_sql,
+    bag,
+    write_files,
+    write_parquet,
+    write_tables,
+)
 from tests.odd_tables import csv_record, odd_tables
 
 ONE_FILE_AT_A_TIME = Pace(max_files=1)
@@ -102,7 +110,7 @@ def test_rental_detail_survives_a_stop_between_export_and_commit(spark, odd_dir,
         return rentals.start_rental_detail(tables, inbox, open_tables(spark, odd_dir), pace)
 
     _, tables = run_with_stops(MOVIE_RENTAL, start, commits_before_first_stop=2)
-    assert_matches_sql(rentals.report_export(tables).read(), odd_dir, STREAM_RENTAL_DETAIL)
+    assert_matches_sql(rentals.report_export(tables).read().drop("batch"), odd_dir, STREAM_RENTAL_DETAIL)
 
 
 def test_audit_replica(odd_dir, run_with_stops):
@@ -118,10 +126,12 @@ def test_audit_activity(odd_dir, run_with_stops):
 def test_the_standing_audit_equals_the_batch_job(spark, odd_dir, tmp_path, stopping_at):
     inbox, out = tmp_path / "inbox", str(tmp_path / "out")
     feed = sorted(odd_tables()["customer_feed"], key=lambda row: row[1])
-    for batch_no, rows in groupby(feed, key=lambda row: row[1]):
-        records = [csv_record(*row) for row in (CUSTOMER_FEED.columns, *rows)]
-        write_files(inbox, {f"{batch_no}.csv": "\n".join(records)})
-        os.utime(inbox / f"{batch_no}.csv", (1e9 + batch_no, 1e9 + batch_no))
+
+    def deliver(changes):
+        for batch_no, rows in groupby(changes, key=lambda row: row[1]):
+            records = [csv_record(*row) for row in (CUSTOMER_FEED.columns, *rows)]
+            write_files(inbox, {f"{batch_no}.csv": "\n".join(records)})
+
     # A corrupted file, made up for the test.
     write_files(inbox, {"torn.csv": "header\n1,200,upsert"})
 
@@ -129,7 +139,11 @@ def test_the_standing_audit_equals_the_batch_job(spark, odd_dir, tmp_path, stopp
         reopened = open_tables(spark, odd_dir, out)
         customers.start_customer_audit(reopened, str(inbox), Pace(max_files=3)).awaitTermination()
 
-    with stopping_at(2, after=True):
+    deliver(row for row in feed if row[1] < 3)
+    with stopping_at(after=True):
+        catch_up()
+    deliver(row for row in feed if row[1] >= 3)
+    with stopping_at():
         catch_up()
     catch_up()
 
@@ -142,6 +156,25 @@ def test_the_standing_audit_equals_the_batch_job(spark, odd_dir, tmp_path, stopp
     assert bag(tables["customers"]) == bag(open_output(spark, f"{tmp_path}/batch")["customers"])
 
 
+@pytest.mark.parametrize("max_files", [1, 10])
+def test_a_batch_in_several_files_applies_whole_and_stragglers_are_reported(spark, tmp_path, max_files):
+    data_dir, inbox, out = write_tables(tmp_path / "data"), tmp_path / "inbox", str(tmp_path / "out")
+
+    def deliver(**change_ids):
+        for name, change_id in change_ids.items():
+            record = csv_record(change_id, 1, "upsert", change_id, *[None] * 7)
+            write_files(inbox, {f"{name}.csv": f"header\n{record}\n"})
+        customers.start_customer_audit(open_tables(spark, data_dir, out), str(inbox), Pace(None, max_files)).awaitTermination()
+
+    deliver(a=1, b=2, _c=3)
+    deliver(_d=4)
+    tables = open_output(spark, out)
+    assert bag(audit_log(tables, "customers").select("change_id")) == bag([(1,), (2,), (3,)])
+    assert tables["customers_batches_quarantine"].select("change_id", "reason").collect() == [(4, "batch_closed")]
+    outcomes = dict(tables["file-register"].select("file_name", "outcome").collect())
+    assert outcomes == {"a.csv": "loaded", "b.csv": "loaded", "_c.csv": "loaded", "_d.csv": "batch_closed"}
+
+
 def test_csv_files_are_imported_as_they_arrive_and_only_once(spark, tmp_path, stopping_at):
     files = {"a-b.csv": "id\n1\n", "x y/bad.csv": "id\n1\n1\n", "_x.csv": "x\n", ".y/z.csv": "z\n", "_k=1.csv": "k\n"}
     root, out = write_files(tmp_path / "in", files), str(tmp_path / "out")
@@ -150,18 +183,26 @@ def test_csv_files_are_imported_as_they_arrive_and_only_once(spark, tmp_path, st
 
     tables = open_output(spark, out)
     running = deliveries.start_csv_import(tables, root, Pace(poll_every="100 milliseconds"))
+
+    def wait_for(table):
+        deadline = time.monotonic() + 60
+        while table not in tables and running.isActive and time.monotonic() < deadline:
+            time.sleep(0.1)
+
     try:
         write_files(root, {"upload.tmp": "Name\nAnn\nBo\n", "other.CSV": "a\n"})
         os.rename(f"{root}/upload.tmp", f"{root}/a_b.csv")
-        deadline = time.monotonic() + 60
-        while "a_b" not in tables and running.isActive and time.monotonic() < deadline:
-            running.processAllAvailable()
+        wait_for("a_b")
+        write_files(root, {"upload.tmp": "late\n"})
+        os.rename(f"{root}/upload.tmp", f"{root}/_late.csv")
+        wait_for("_late")
     finally:
         running.stop()
-    assert list(tables) == [".y/z", "_k=1", "_x", "a-b", "a_b", "file-register"]
+    assert list(tables) == [".y/z", "_k=1", "_late", "_x", "a-b", "a_b", "file-register"]
     assert bag(deliveries.import_register(tables)) == bag(
         [("", "a-b.csv", True, ["id"], 1), ("", "a_b.csv", True, ["name"], 2), ("x y", "bad.csv", False, None, None)]
         + [("", "_x.csv", True, ["x"], 0), (".y", "z.csv", True, ["z"], 0), ("", "_k=1.csv", True, ["k"], 0)]
+        + [("", "_late.csv", True, ["late"], 0)]
     )
 
 
