@@ -71,7 +71,9 @@ def _overlap(texts: DataFrame, items: DataFrame, rule: Contamination) -> DataFra
     sources = Lookup(windows.select("window", "item_id"), "window")
     hits = _hits(broadcast_or_salt(occurrences, sources, F.octet_length("window") + _ROW_BYTES))
     documents = postings.where(F.isnull("shingle")).select("doc", "key", "n_words").join(hits, "doc", "left")
-    return documents.withColumns({"n_hit": F.coalesce("n_hit", F.lit(0)), "item_ids": F.coalesce("item_ids", F.array())})
+    return documents.withColumns(
+        {"n_hit": F.coalesce("n_hit", F.lit(0)), "item_ids": F.coalesce("item_ids", F.array())}
+    )
 
 
 def _windows(items: DataFrame, rule: Contamination) -> DataFrame:
@@ -120,7 +122,7 @@ def _postings(texts: DataFrame, windows: DataFrame, widths: list[int]) -> DataFr
 
 
 def _prefixes(windows: DataFrame, shared: DataFrame) -> DataFrame:
-    """Each window with its rarest ``shingle`` and the ``offset`` of that, unless the corpus lacks one of its shingles."""
+    """Each window with its rarest ``shingle`` and the ``offset`` of that, unless the corpus lacks that shingle."""
     distinct = windows.drop("item_id", "width").distinct()
     members = distinct.select("*", F.posexplode("shingles").alias("offset", "shingle"))
     counted = members.join(shared.groupBy("shingle").count(), "shingle", "left").fillna({"count": 0})
@@ -139,7 +141,9 @@ def _occurrences(shared: DataFrame, prefixes: DataFrame, rule: Contamination) ->
     start = F.col("position") - F.col("offset")
     end = start + F.col("length")
     in_bounds = (F.col("length") <= F.col("n_words")) & (start >= 0) & (end <= F.col("n_words"))
-    needed = F.transform("shingles", lambda shingle, i: F.struct((start + i).alias("position"), shingle.alias("shingle")))
+    needed = F.transform(
+        "shingles", lambda shingle, i: F.struct((start + i).alias("position"), shingle.alias("shingle"))
+    )
     contained = F.forall(needed, lambda posting: F.array_contains("nearby", posting))
     return candidates.where(in_bounds & contained).select("doc", "window", start.alias("start"), end.alias("end"))
 

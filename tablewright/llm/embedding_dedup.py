@@ -61,7 +61,9 @@ def near_duplicate_vectors(
     links to other vectors. Other columns are ignored.
     """
     element = "float" if embeddings.select(vector).dtypes[0][1] == "array<float>" else "double"
-    rows = embeddings.select(F.col(key).cast("long").alias("node"), F.col(vector).cast(f"array<{element}>").alias("vector"))
+    rows = embeddings.select(
+        F.col(key).cast("long").alias("node"), F.col(vector).cast(f"array<{element}>").alias("vector")
+    )
     groups = store_result(embeddings.sparkSession, lambda: _groups(rows, search))
     kept = F.col("node").eqNullSafe(F.col("component_id"))
     return groups.select(F.col("node").alias(key), "n_links", "component_id", kept.alias("kept"))
@@ -79,7 +81,8 @@ def _groups(rows: DataFrame, search: Search) -> DataFrame:
 
     findings = store(_findings(distinct, count, search))
     links = findings.groupBy("node").agg(F.sum("links").alias("links"))
-    grouped = distinct.join(links, "node", "left").join(connected_components(findings.select("node", "root")), "node", "left")
+    components = connected_components(findings.select("node", "root"))
+    grouped = distinct.join(links, "node", "left").join(components, "node", "left")
     linked = grouped.select(
         "fingerprint",
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"),
@@ -98,11 +101,15 @@ def _findings(distinct: DataFrame, count: int, search: Search) -> DataFrame:
     depth = math.ceil(math.log2(max(count * is_loose.mean() / search.leaf_rows, 2)))
     forest = grow_forest(sample[is_loose], depth, search.spill, search.cosine, search.recall, search.min_trees)
 
-    place = arrays.over_lists(partial(_places, forest, centres, half_cosine), "vector", "family long, buckets array<long>")
+    place = arrays.over_lists(
+        partial(_places, forest, centres, half_cosine), "vector", "family long, buckets array<long>"
+    )
     placed = store(distinct.withColumn("place", place).select("node", "copies", "vector", "place.*"))
     members = placed.withColumn("bucket", F.explode("buckets")).drop("buckets")
     tiles = deal_into_tiles(members, 2 * search.leaf_rows).groupBy(*TILE)
-    compared = tiles.applyInArrow(lambda tile: _compare(forest, search.cosine, tile), "node long, links long, root long")
+    compared = tiles.applyInArrow(
+        lambda tile: _compare(forest, search.cosine, tile), "node long, links long, root long"
+    )
 
     families = placed.dropna(subset="family").groupBy("family")
     totals = families.agg(F.sum("copies").alias("total"), F.min("node").alias("root"))

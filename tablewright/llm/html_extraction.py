@@ -62,9 +62,13 @@ def extract_main_text(
 
 
 def _templates(pages: DataFrame, min_pages: int, min_share: float, url: str, html: str) -> DataFrame:
-    hosted = pages.select(url_parts(url)["host"].alias("host"), F.hash(url, html).alias("page"), F.col(html).alias("html"))
+    hosted = pages.select(
+        url_parts(url)["host"].alias("host"), F.hash(url, html).alias("page"), F.col(html).alias("html")
+    )
     census_type = f"array<struct<{', '.join(f'{field}: long' for field in _CENSUS_FIELDS)}>>"
-    counted = hosted.where("host != '' and html != ''").withColumn("census", arrays.over_texts(_census, "html", census_type))
+    counted = hosted.where("host != '' and html != ''").withColumn(
+        "census", arrays.over_texts(_census, "html", census_type)
+    )
     tokens = counted.select("host", "page", F.inline("census")).groupBy("host", "role").agg(
         F.count("*").alias("pages"),
         F.sum("count").alias("occurrences"),
@@ -78,7 +82,9 @@ def _templates(pages: DataFrame, min_pages: int, min_share: float, url: str, htm
 
     equivalent = shared.where(F.col("share") >= min_share).groupBy("host", "vector", "occurrences", "pages", "share")
     classes = equivalent.agg(F.sort_array(F.collect_list(F.struct("rank", "role", "prose"))).alias("tokens"))
-    described = F.expr("struct(pages, share, occurrences > pages AS repeats, tokens.role AS roles, tokens.prose AS prose)")
+    described = F.expr(
+        "struct(pages, share, occurrences > pages AS repeats, tokens.role AS roles, tokens.prose AS prose)"
+    )
     return classes.groupBy("host").agg(F.sort_array(F.collect_list(described)).alias("classes"))
 
 

@@ -71,7 +71,11 @@ class Template:
         body = [at for at in own if at not in fixed and _is_prose(tokens[at])]
         body_roles = {tokens[at].element.role for at in body}
         dropped = fixed | _records(tokens, slots, [at for at in inside if body and at > body[-1]])
-        kept = [at for at in inside if at not in dropped and (_is_prose(tokens[at]) or tokens[at].element.role in body_roles)]
+        kept = [
+            at
+            for at in inside
+            if at not in dropped and (_is_prose(tokens[at]) or tokens[at].element.role in body_roles)
+        ]
         if kept and not any(tokens[at].element.tag == "h1" for at in kept):
             kept[:0] = [at for at in texts if at < kept[0] and at not in fixed and tokens[at].element.tag == "h1"][-1:]
         return "\n".join(tokens[at].text for at in kept)
@@ -150,13 +154,15 @@ def _is_prose(token: Token) -> bool:
 
 def _shared_paragraphs(tokens: Sequence[Token], own: Sequence[int], matched: dict[int, TokenClass]) -> set[int]:
     """The article's own texts that stay even if other pages have them: all but brief notices on nearly every page."""
-    notices = {at for at in own if at in matched and matched[at].share >= NOTICE_SHARE and matched[at].pages >= NOTICE_PAGES}
+    notices = {
+        at for at in own if at in matched and matched[at].share >= NOTICE_SHARE and matched[at].pages >= NOTICE_PAGES
+    }
     are_brief = 2 * sum(tokens[at].prose for at in notices) < sum(tokens[at].prose for at in own)
     return set(own) - notices if are_brief else set(own)
 
 
 def _records(tokens: Sequence[Token], slots: Sequence[_Slot], trailing: Sequence[int]) -> set[int]:
-    """The texts after the article's last paragraph that fill a repeated class with a byline and more, as comments do."""
+    """The texts after the last paragraph that fill a repeated class with a byline and more, as comments do."""
     fields: dict[tuple[int, ...], list[int]] = defaultdict(list)
     for at in trailing:
         slot, outermost = slots[at], None

@@ -39,7 +39,7 @@ _WORDING = """
 mit               permission is <hereby> granted free of charge to any person obtaining a copy of this software
 mit               the above copyright notice and this permission notice shall be included in all copies or <substantial>
 x11               the name of the x <consortium> shall not be used in advertising
-isc               permission to use copy modify and (?:or )?distribute this software for any purpose with or without <fee>
+isc               copy modify and (?:or )?distribute this software for any purpose with or without <fee>
 bsd-4-clause      all <advertising> materials mentioning features or use of this software must display
 bsd-3-clause      be used to <endorse> or promote products derived from this software
 bsd               <redistribution> and use in source and binary forms with or without modification

@@ -27,7 +27,9 @@ def find_licenses(
     A rule runs only on the texts that have its keyword, and only numbers are shuffled. Null and empty texts have no
     words. Rows are judged one by one even if they repeat or have no key; other columns are ignored.
     """
-    worded = docs.select(F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"), words_of(text).alias("words"))
+    worded = docs.select(
+        F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"), words_of(text).alias("words")
+    )
     detections = _resolved(_located(_matches(worded, signatures)))
 
     meanings = [{"label": signature.label, "confidence": signature.confidence} for signature in signatures]

@@ -53,7 +53,9 @@ def find_personal_data(docs: DataFrame, model: SemiCrf | None = None, text: str
     cross a line feed, and may overlap if they differ in kind. Null and empty texts have none. Every row is searched on
     its own, without a shuffle, so repeated rows stay.
     """
-    return docs.withColumn("spans", arrays.over_texts(partial(_span_lists, model or standard_pii_model()), text, _SPANS))
+    return docs.withColumn(
+        "spans", arrays.over_texts(partial(_span_lists, model or standard_pii_model()), text, _SPANS)
+    )
 
 
 def redact_personal_data(docs: DataFrame, model: SemiCrf | None = None, text: str = "text") -> DataFrame:
@@ -102,7 +104,9 @@ def _span_lists(model: SemiCrf, texts: pa.Array) -> pa.Array:
 
 def _redacted_or_null(model: SemiCrf, texts: pa.Array) -> pa.Array:
     by_row = _spans_by_row(model, texts)
-    return pa.array([_redacted(texts[row].as_py(), spans) if spans else None for row, spans in enumerate(by_row)], pa.string())
+    return pa.array(
+        [_redacted(texts[row].as_py(), spans) if spans else None for row, spans in enumerate(by_row)], pa.string()
+    )
 
 
 def _redacted(text: str, spans: list[tuple]) -> str:

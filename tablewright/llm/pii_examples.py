@@ -32,13 +32,15 @@ _PERSONAL = (
     _Mention(
         "email",
         "|||email:|contact|write to|mail",
-        "{word}@{word}.{tld}|{word}.{word}@{word}.{tld}|{Word}.##@{word}#.{word}.{tld}|{word}_{word}#@{word}-{word}.{tld}"
-        "|{word}+{word}@{word}.co.uk|{word} [at] {word} [dot] {tld}|{word}(at){word}.{tld}|{word}.{word}[at]{word}.{tld}",
+        "{word}@{word}.{tld}|{word}.{word}@{word}.{tld}|{Word}.##@{word}#.{word}.{tld}"
+        "|{word}_{word}#@{word}-{word}.{tld}|{word}+{word}@{word}.co.uk"
+        "|{word} [at] {word} [dot] {tld}|{word}(at){word}.{tld}|{word}.{word}[at]{word}.{tld}",
     ),
     _Mention(
         "ip",
         "|||IP|host|from|server at",
-        "{byte}.{byte}.{byte}.{byte}|{byte}.{byte}.{byte}.{byte}|2###:~~~~:~~~~:~~~:~~~~:~~~~:~~~:~~~#|fe80::~~~~:~~~~:~~~#",
+        "{byte}.{byte}.{byte}.{byte}|{byte}.{byte}.{byte}.{byte}"
+        "|2###:~~~~:~~~~:~~~:~~~~:~~~~:~~~:~~~#|fe80::~~~~:~~~~:~~~#",
     ),
     _Mention(
         "card",
@@ -51,11 +53,14 @@ _PERSONAL = (
         "+# (###) ###-####|+## ## #### ####|+## ### #######|+## # ## ## ## ##|+###########|+#-###-###-####"
         "|(###) ###-####|###-###-####|###.###.####|0# ## ## ## ##",
     ),
-    _Mention("phone", "call|phone:|Tel.|Telefon|mobile|fax", "##########|0### #######|###-####|### ### ###|0##/#######"),
+    _Mention(
+        "phone", "call|phone:|Tel.|Telefon|mobile|fax", "##########|0### #######|###-####|### ### ###|0##/#######"
+    ),
     _Mention(
         "address",
         "||lives at|address:|ship to",
-        "{count} {Word} {Street}|{count} {Word} {Word} {Street}|{count} rue {Word}|Calle {Word} {count}|{Word} Straße {count}",
+        "{count} {Word} {Street}|{count} {Word} {Word} {Street}|{count} rue {Word}"
+        "|Calle {Word} {count}|{Word} Straße {count}",
     ),
     _Mention("birth_date", "born|born on|DOB:|date of birth:|birthday|geboren am|né le|nacido el", _DATES),
     _Mention(
@@ -63,9 +68,17 @@ _PERSONAL = (
         "||IBAN|IBAN:|account|transfer to",
         "^^## #### #### #### #### ##|^^## ^^^^ #### #### #### ##|^^## #### #### #### #### ####|^^####################",
     ),
-    _Mention("name", "|".join([*NAME_CUES, "Mr.", "Mrs.", "Ms.", "Dr.", "Prof."]), "{Word}|{Word} {Word}|{Word} {Word}-{Word}"),
+    _Mention(
+        "name",
+        "|".join([*NAME_CUES, "Mr.", "Mrs.", "Ms.", "Dr.", "Prof."]),
+        "{Word}|{Word} {Word}|{Word} {Word}-{Word}",
+    ),
     _Mention("national_id", "||SSN|SSN:|social security number", "###-##-####"),
-    _Mention("national_id", "SSN|passport|passport no.|DNI|tax id|insurance number", "#########|^########|########^|^^######^"),
+    _Mention(
+        "national_id",
+        "SSN|passport|passport no.|DNI|tax id|insurance number",
+        "#########|^########|########^|^^######^",
+    ),
     _Mention(
         "secret",
         'token =|token = "|api_key = "|key:|secret=|secret: "|password:|password = "|Bearer',
@@ -77,22 +90,40 @@ _PERSONAL = (
 # Things with digits, signs or capitals that are nobody's personal data.
 _HARMLESS = (
     _Mention(None, "|on|since|updated|published on|am|le|el", f"{_DATES}|{{year}}|{{year}}-{{year}}|##:##|##:##:##"),
-    _Mention(None, "|version|Version|release|v|section|BY-NC", "#|#.#|#.#.#|#.##.#|v#.#|#.#.#-rc#|#.#.####.###|9##.3##.#.##"),
-    _Mention(None, "||about|page|only|of", "{count}|{count} {word}|##%|$#,###.##|#.###|#,###,###|##-##|# # ## #|### ###|#####"),
-    _Mention(None, "|Chapter|Figure|Table|Room|Top", "{count}|{count} {Word}|{count} {Word} {word}|{count}. {Word} {Word}"),
+    _Mention(
+        None, "|version|Version|release|v|section|BY-NC", "#|#.#|#.#.#|#.##.#|v#.#|#.#.#-rc#|#.#.####.###|9##.3##.#.##"
+    ),
+    _Mention(
+        None,
+        "||about|page|only|of",
+        "{count}|{count} {word}|##%|$#,###.##|#.###|#,###,###|##-##|# # ## #|### ###|#####",
+    ),
+    _Mention(
+        None, "|Chapter|Figure|Table|Room|Top", "{count}|{count} {Word}|{count} {Word} {word}|{count}. {Word} {Word}"
+    ),
     _Mention(
         None,
         "order|order no.|invoice|ISBN|serial|tracking|ticket|item|ref",
         "######|########|##########|############|################|978-#-###-#####-#|^^-####-###|^^^####",
     ),
-    _Mention(None, "||commit|sha|checksum|hash =|md5:|build", f"{_HEX_40}|{_HEX_32}|~~~#~~~|~~~~~~~#-~~~~-~~~~-~~~~-~~~~~~~~~~~~"),
-    _Mention(None, "", "{word}#|^#|^^##|{word}_##|#{word}|{word}####|#######|##########|#############|@{word}|# @ $#.##|[##]"),
-    _Mention(None, "Dear|Miss|name is|Frau|Herr|token|key|password|call|born|card", "{word}|{word} {word}|{count}|{word} {count}"),
+    _Mention(
+        None,
+        "||commit|sha|checksum|hash =|md5:|build",
+        f"{_HEX_40}|{_HEX_32}|~~~#~~~|~~~~~~~#-~~~~-~~~~-~~~~-~~~~~~~~~~~~",
+    ),
+    _Mention(
+        None, "", "{word}#|^#|^^##|{word}_##|#{word}|{word}####|#######|##########|#############|@{word}|# @ $#.##|[##]"
+    ),
+    _Mention(
+        None,
+        "Dear|Miss|name is|Frau|Herr|token|key|password|call|born|card",
+        "{word}|{word} {word}|{count}|{word} {count}",
+    ),
     _Mention(None, "Dear", "Sir|Madam|Customer|Reader|Readers|Friends|Team|All|Colleagues|Diary"),
 )
 
-_FUNCTION_WORDS = """the of and to a in is it that for on with as at by from this was or be der die das und ist mit von zu
-    le la les de et un une des en el los y que por con se""".split()
+_FUNCTION_WORDS = """the of and to a in is it that for on with as at by from this was or be der die das und ist mit
+    von zu le la les de et un une des en el los y que por con se""".split()
 _MONTHS = "January February March April May June July August September October November December".split()
 _STREETS = "Street St Avenue Ave Road Rd Lane Drive Boulevard Way Court".split()
 _CHARACTERS = {

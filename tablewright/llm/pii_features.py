@@ -77,7 +77,7 @@ class Lines:
         return Span(kind, int(self._start[token + start] - offset), int(self._end[token + end - 1] - offset))
 
     def candidates(self) -> Iterator[Segments]:
-        """Every run of up to ``MAX_TOKENS`` tokens that holds an anchor and ends in a word, a bounded number at a time."""
+        """Every run of up to ``MAX_TOKENS`` tokens that holds an anchor and ends in a word, in bounded parts."""
         reach = np.minimum(np.arange(len(self._start)) + MAX_TOKENS, len(self._start))
         starts = np.flatnonzero(self._can_start & (self._anchors[reach] > self._anchors[:-1]))
         for part in range(0, len(starts) + 1, _STARTS_AT_A_TIME):
@@ -95,7 +95,9 @@ class Lines:
             last = first + extra
             gap = (1 - self._is_glued[last]) * np.uint64(extra > 0)
             shape, outline = _mixed(shape, gap, self._shape[last]), _mixed(outline, gap, self._outline[last])
-            inside = np.array([shape, outline, digits + self._digits[last], contents | self._contents[last], gaps + gap])
+            inside = np.array(
+                [shape, outline, digits + self._digits[last], contents | self._contents[last], gaps + gap]
+            )
             fits = self._is_word[last] & (self._anchors[last + 1] > self._anchors[first])
             line = self._line[first[fits]]
             start = first[fits] - self._first_token[line]
@@ -107,7 +109,9 @@ class Lines:
         cue = self._word_before[first]
         validated = np.where(self._validated_last[first] == last, self._validated_kind[first], 0)
         # A span whose neighbours cling to it is probably only part of something longer.
-        left_edge = _mixed(glued[first], outlines[first - 1] * glued[first], glued[first] * glued[first - 1] * outlines[first - 2])
+        left_edge = _mixed(
+            glued[first], outlines[first - 1] * glued[first], glued[first] * glued[first - 1] * outlines[first - 2]
+        )
         clings = glued[last + 1]
         right_edge = _mixed(clings, outlines[last + 1] * clings, clings * glued[last + 2] * self._is_word[last + 2])
         templates = [

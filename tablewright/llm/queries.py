@@ -138,7 +138,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per web page, the verdict on its URL: that of the longest ``rule`` of ``SITES``, or else of an unwanted ``pattern``."""
+    """Per web page, the verdict of the longest fitting ``rule`` of ``SITES``, or else of an unwanted ``pattern``."""
     sites = site_rules(small_frame(spark, SITES, "verdict string, host string, path string"))
     judged = judge_urls(read_table(spark, data_dir, "pages"), sites.unionByName(unwanted_rules(spark)))
     by_site = F.col("part") == SITE

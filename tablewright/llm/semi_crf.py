@@ -23,7 +23,7 @@ _NEGLIGIBLE_ERROR = 1e-4
 
 
 class Segments(NamedTuple):
-    """Aligned arrays: each candidate's line, its first token and the one after its last, and a row of feature hashes."""
+    """Each candidate's line, its first token and the one after its last, and a row of feature hashes."""
 
     line: np.ndarray
     start: np.ndarray
@@ -109,7 +109,9 @@ def train_semi_crf(
         errors = truth[part] - expected
         wrong = np.abs(errors).max(axis=1) > _NEGLIGIBLE_ERROR
         touched, places = np.unique(rows[part][wrong].ravel(), return_inverse=True)
-        gradient = np.column_stack([np.bincount(places, np.repeat(column, rows.shape[1])) for column in errors[wrong].T])
+        gradient = np.column_stack(
+            [np.bincount(places, np.repeat(column, rows.shape[1])) for column in errors[wrong].T]
+        )
         weight_squares[touched] += gradient**2
         weights[touched] += learning_rate * gradient / np.sqrt(weight_squares[touched] + 0.01)
         weights[-1] = 0

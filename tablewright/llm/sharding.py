@@ -146,7 +146,9 @@ def _cheapest_flow(held: Mapping[int, int], quotas: Sequence[int]) -> tuple[Coun
     return staying, Counter({shard: next(flows) for shard in range(len(quotas))})
 
 
-def _divide(rows: DataFrame, sizes: DataFrame, pieces: Mapping[str, Mapping[int, int]], shard_bytes: float) -> DataFrame:
+def _divide(
+    rows: DataFrame, sizes: DataFrame, pieces: Mapping[str, Mapping[int, int]], shard_bytes: float
+) -> DataFrame:
     """Give each row of the files to divide its ``shard``. The cuts are found on ``sizes``, so no text is shuffled.
 
     A file's blocks are lined up with the heavy ones first, and its pieces with the largest first. Cuts then fall
@@ -156,16 +158,22 @@ def _divide(rows: DataFrame, sizes: DataFrame, pieces: Mapping[str, Mapping[int,
     for file, shares in pieces.items():
         shards = sorted(shares, key=shares.get, reverse=True)
         spans.append((file, shards, list(accumulate(shares[shard] for shard in shards))))
-    sizes = _with_file_facts(sizes, small_frame(rows.sparkSession, spans, "file string, shards array<int>, ends array<long>"))
+    sizes = _with_file_facts(
+        sizes, small_frame(rows.sparkSession, spans, "file string, shards array<int>, ends array<long>")
+    )
     weights = sizes.groupBy("file", "digest").agg(F.sum("size").alias("weight"))
     heavy = weights.where(F.col("weight") >= _HEAVY_SHARE * shard_bytes)
     heavy = store(heavy.select(F.struct("file", "digest").alias("block"), "weight"))
 
     def lined_up(measured: DataFrame) -> DataFrame:
-        weighed = broadcast_or_salt(measured.withColumn("block", F.struct("file", "digest")), Lookup(heavy, "block", "left"))
+        weighed = broadcast_or_salt(
+            measured.withColumn("block", F.struct("file", "digest")), Lookup(heavy, "block", "left")
+        )
         split = F.when(F.col("weight") > _OVERSIZED_SHARE * shard_bytes, F.pmod("salt", F.lit(_SPLITS_OF_OVERSIZED)))
         lightness = -F.coalesce("weight", F.lit(0))
-        return weighed.withColumn("place", F.struct(lightness.alias("lightness"), "digest", split.otherwise(0).alias("split")))
+        return weighed.withColumn(
+            "place", F.struct(lightness.alias("lightness"), "digest", split.otherwise(0).alias("split"))
+        )
 
     blocks = lined_up(sizes).groupBy("file", "shards", "ends", "place").agg(F.sum("size").alias("size"))
     middle = F.sum("size").over(Window.partitionBy("file").orderBy("place")) - F.col("size") / 2

@@ -120,7 +120,9 @@ def _components(sets: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
 
     with_pivots = _behind_pivots(members.select("pivot", "node"), sketches)
     plausible = with_pivots.mapInArrow(partial(_plausible_for_pivot, likeness), _PAIR)
-    components = connected_components(_behind_pivots(plausible, texts).mapInArrow(partial(_similar_to_pivot, likeness), _PAIR))
+    components = connected_components(
+        _behind_pivots(plausible, texts).mapInArrow(partial(_similar_to_pivot, likeness), _PAIR)
+    )
 
     near = _neighbourhoods(store(_unsettled(members, components)), sketches, likeness)
     if near.isEmpty():
@@ -128,7 +130,9 @@ def _components(sets: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
     sized = broadcast_or_salt(sketches.drop("registers"), Lookup(_with_families(near, components), "node"))
     dealt = deal_into_tiles(checkpoint(sized), CHUNK_ROWS, 1 + F.col("n_shingles") / _SHINGLES_PER_ROW)
     tiles = broadcast_or_salt(texts, Lookup(dealt, "node")).groupBy(*TILE)
-    return connected_components(components.union(tiles.applyInArrow(lambda tile: _similar_in_tile(likeness, tile), _PAIR)))
+    return connected_components(
+        components.union(tiles.applyInArrow(lambda tile: _similar_in_tile(likeness, tile), _PAIR))
+    )
 
 
 def _shared_buckets(members: DataFrame) -> DataFrame:
@@ -136,7 +140,9 @@ def _shared_buckets(members: DataFrame) -> DataFrame:
 
     Pivots are drawn in one random order, so that a node meets the same few of them in all its buckets.
     """
-    buckets = members.groupBy("bucket").agg(F.min_by("node", F.xxhash64("node")).alias("pivot"), F.count("*").alias("n"))
+    buckets = members.groupBy("bucket").agg(
+        F.min_by("node", F.xxhash64("node")).alias("pivot"), F.count("*").alias("n")
+    )
     return broadcast_or_salt(members, Lookup(buckets.where("n > 1").drop("n"), "bucket")).where("node != pivot")
 
 
@@ -238,7 +244,9 @@ def _similar_to_pivot(likeness: Likeness, batches: Iterable[pa.RecordBatch]) ->
                 current, pivot_sets = pivot, []
             shingles = hyperminhash.shingle_set(rows["text"][row].as_py(), likeness.shingle_words)
             if node != pivot:
-                linked[row] = any(likeness.links(len(shingles & other), len(shingles), len(other)) for other in pivot_sets)
+                linked[row] = any(
+                    likeness.links(len(shingles & other), len(shingles), len(other)) for other in pivot_sets
+                )
             elif shingles not in pivot_sets:
                 pivot_sets.append(shingles)
         yield rows.select(["pivot", "node"]).filter(linked)

@@ -115,7 +115,9 @@ def _filed(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     """Each rule with its rarest ``token``. A rule with a token that no URL has cannot fit, and is left out."""
     literals = rules.withColumn("token", F.explode(F.array_append("tokens", _ANY))).drop("tokens")
     wanted = Lookup(literals.select("token").distinct(), "token", "left_semi")
-    counts = broadcast_or_salt(url_tokens.select("token"), wanted, 48 + F.octet_length("token")).groupBy("token").count()
+    counts = (
+        broadcast_or_salt(url_tokens.select("token"), wanted, 48 + F.octet_length("token")).groupBy("token").count()
+    )
     counted = literals.join(counts, "token", "left").fillna({"count": 0})
     rarity = F.struct("count", -F.length("token"), "token")
     rarest = counted.groupBy(*literals.drop("token").columns).agg(F.min(rarity).alias("rarest"))

@@ -46,7 +46,9 @@ def test_texts_of_few_distinct_words_match_brute_force(documents, frame, shingle
     items = [(n, " ".join(dice.choices("abc", k=dice.randint(4, 9)))) for n in range(12)]
     rows = [(n, " ".join(dice.choices("abc", k=dice.randint(0, 60)))) for n in range(60)]
     rule = Contamination(window_words=6, shingle_words=shingle_words)
-    assert bag(benchmark_overlap(documents(*rows), frame(ITEMS, *items), rule)) == bag(list(brute_force(rows, items, 6)))
+    assert bag(benchmark_overlap(documents(*rows), frame(ITEMS, *items), rule)) == bag(
+        list(brute_force(rows, items, 6))
+    )
 
 
 def test_only_contaminated_rows_are_dropped(documents, frame):

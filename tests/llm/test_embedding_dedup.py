@@ -30,10 +30,14 @@ def brute_force(vectors):
 def test_pairs_just_above_the_threshold_are_found_and_none_below_it(frame):
     random = np.random.default_rng(1)
     units = normalised(random.standard_normal((1_500, 32)) + 0.5)
-    vectors = np.concatenate([units, neighbours(units[:1_000], 0.901, random), neighbours(units[1_000:], 0.899, random)])
+    vectors = np.concatenate(
+        [units, neighbours(units[:1_000], 0.901, random), neighbours(units[1_000:], 0.899, random)]
+    )
     found = sorted(near_duplicate_vectors(frame(VECTORS, *enumerate(vectors.tolist())), Search(leaf_rows=64)).collect())
     truth = brute_force(vectors)
-    assert all(row.n_links <= exact[1] and row.component_id >= exact[2] for row, exact in zip(found, truth, strict=True))
+    assert all(
+        row.n_links <= exact[1] and row.component_id >= exact[2] for row, exact in zip(found, truth, strict=True)
+    )
     assert sum(row.n_links for row in found) >= 0.98 * sum(exact[1] for exact in truth)
 
 
@@ -43,7 +47,9 @@ def test_a_dense_group_with_copies_and_a_fringe_is_counted_exactly(frame, as_if_
     group = neighbours(centre, np.concatenate([np.full(300, 0.995), random.uniform(0.85, 0.98, 100)])[:, None], random)
     vectors = np.concatenate([random.standard_normal((200, 16)), group, group[280:320], group[280:320], 3 * group[-5:]])
     search = Search(leaf_rows=32, min_trees=16)
-    assert bag(near_duplicate_vectors(frame(VECTORS, *enumerate(vectors.tolist())), search)) == bag(brute_force(vectors))
+    assert bag(
+        near_duplicate_vectors(frame(VECTORS, *enumerate(vectors.tolist())), search)
+    ) == bag(brute_force(vectors))
 
 
 def test_deeper_forests_grow_more_trees_to_keep_their_recall():

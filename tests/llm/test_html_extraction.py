@@ -13,6 +13,7 @@ from tests.helpers import bag
 from tests.llm.helpers import prose
 
 PAGES = "page_id long, url string, html string"
+SHARDS_OF_MARKUP = [" ", *"< > </ p li div h1 td a script ! -- = \" ' & # x / <p> </p> <b> <article>".split()]
 
 
 def alone(page):
@@ -26,7 +27,10 @@ def article(number):
 def unlabelled_page(number):
     """A made-up page whose markup gives nothing away, so that only the template can tell what is what."""
     headline, *paragraphs = article(number)
-    replies = (f"<div class=g><div class=h>user{number}{n}</div><p>{prose(f'r{number}x{n}', 9)}</div>" for n in range(number % 4))
+    replies = (
+        f"<div class=g><div class=h>user{number}{n}</div><p>{prose(f'r{number}x{n}', 9)}</div>"
+        for n in range(number % 4)
+    )
     return f"""
         <div class=a>{prose("welcome", 80)}</div>
         <div class=b><h1>{headline}</h1><p>Tell your friends about us.</p>{"".join(f"<p>{p}" for p in paragraphs)}
@@ -40,8 +44,14 @@ def unlabelled_page(number):
         ("<p>in<b>line</b> <a href='x>y'>link</a> stays<br>next<p>1 < 2", "inline link stays\nnext\n1 < 2"),
         ("<title>t</title><style>p{}</style><script>'</p><p>x'</script><!-- <p>y --><P>z</P>", "z"),
         ("<nav>menu</nav><article><header><h1>T</h1></header><p>b<footer>f</footer></article><aside>s</aside>", "T\nb"),
-        ("<main><p>a<span class='ad-slot'>buy</span><button>ok</button><p hidden>b<div id=comments>c</div></main>", "a"),
-        ("<form><main class='has-sidebar'><ul><li>a<li>b</ul><table><tr><td>c<td>d</table></main></form>", "a\nb\nc\nd"),
+        (
+            "<main><p>a<span class='ad-slot'>buy</span><button>ok</button><p hidden>b<div id=comments>c</div></main>",
+            "a",
+        ),
+        (
+            "<form><main class='has-sidebar'><ul><li>a<li>b</ul><table><tr><td>c<td>d</table></main></form>",
+            "a\nb\nc\nd",
+        ),
         ("<h1>T</h1><div class=post><section><p>one one</section><section><p>two</section></div>", "T\none one\ntwo"),
         ("<article><p>body<ul><li><a href=x>Read this next</a></ul></article>", "body"),
         ("<nav>only a menu</nav>", ""),
@@ -55,7 +65,7 @@ def test_a_page_without_template_is_judged_by_its_markup(page, text):
 
 
 @settings(max_examples=300)
-@given(st.lists(st.sampled_from("< > </ p li div h1 td a script ! -- = \" ' & # x / <p> </p> <b> <article>".split() + [" "])))
+@given(st.lists(st.sampled_from(SHARDS_OF_MARKUP)))
 def test_any_markup_gives_trimmed_lines(pieces):
     text = alone("".join(pieces))
     assert all(line and line == " ".join(line.split()) for line in text.split("\n")) or text == ""
@@ -67,7 +77,9 @@ def test_the_template_removes_what_markup_does_not_give_away(frame, request, siz
         request.getfixturevalue(size)
     pages = frame(PAGES, *((n, f"http://Site.example/{n}", unlabelled_page(n)) for n in range(12)))
     assert "welcome0" in alone(unlabelled_page(1))
-    assert dict(extract_main_text(pages).select("page_id", "text").collect()) == {n: "\n".join(article(n)) for n in range(12)}
+    assert dict(extract_main_text(pages).select("page_id", "text").collect()) == {
+        n: "\n".join(article(n)) for n in range(12)
+    }
 
 
 def test_templates_serve_later_pages_even_if_a_part_has_moved(frame):
@@ -79,10 +91,17 @@ def test_templates_serve_later_pages_even_if_a_part_has_moved(frame):
 
 def test_copies_of_one_page_and_odd_rows_keep_their_text(frame):
     copies = [(1, "http://copies.example/", "<div><p>same<p>text</div>")] * 12
-    odd = [(None, None, "<p>no url"), (2, "nonsense", None), (3, "http://copies.example/", ""), (4, "", "<p>x" * 50_000)]
+    odd = [
+        (None, None, "<p>no url"),
+        (2, "nonsense", None),
+        (3, "http://copies.example/", ""),
+        (4, "", "<p>x" * 50_000),
+    ]
     pages = frame(f"{PAGES}, host int, classes int, text int", *((*row, 1, 2, 3) for row in copies + odd))
     texts = ["same\ntext"] * 12 + ["no url", "", "", "\n".join("x" * 50_000)]
-    assert bag(extract_main_text(pages)) == bag([(*row[:2], text) for row, text in zip(copies + odd, texts, strict=True)])
+    assert bag(extract_main_text(pages)) == bag(
+        [(*row[:2], text) for row, text in zip(copies + odd, texts, strict=True)]
+    )
     assert extract_main_text(frame(PAGES)).count() == 0
 
 

@@ -28,8 +28,12 @@ def labelled(frame):
 def test_held_out_documents_are_identified_with_calibrated_scores(spark, sample_dir, sample_rows):
     truth = {doc["doc_id"]: doc["lang"] for doc in sample_rows("documents", "0.1")}
     rows = document_languages(spark, sample_dir("0.1")).collect()
-    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows) and len(rows) == len(truth)
-    accuracy, confidence = np.mean([(row.lang_pred == truth[row.doc_id], row.score) for row in rows if row.held_out], axis=0)
+    assert all(
+        row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows
+    ) and len(rows) == len(truth)
+    accuracy, confidence = np.mean(
+        [(row.lang_pred == truth[row.doc_id], row.score) for row in rows if row.held_out], axis=0
+    )
     assert accuracy >= 0.96 and abs(confidence - accuracy) <= 0.02
 
 
@@ -48,13 +52,24 @@ def test_the_model_is_sparse_and_does_not_depend_on_partitioning(labelled):
 
 def test_odd_rows(labelled, documents):
     model = train_language_model(labelled, QUICK)
-    texts = {None: "und", "": "und", "12 !? 😀": "und", "ДЕТИ": "ru", "die Kinder": "de", "the children " * 100_000: "en"}
-    docs = documents(*((1, text) for text in texts), (1, "ДЕТИ")).withColumns({"score": F.lit("x"), "lang_pred": F.lit(1)})
+    texts = {
+        None: "und",
+        "": "und",
+        "12 !? 😀": "und",
+        "ДЕТИ": "ru",
+        "die Kinder": "de",
+        "the children " * 100_000: "en",
+    }
+    docs = documents(*((1, text) for text in texts), (1, "ДЕТИ")).withColumns(
+        {"score": F.lit("x"), "lang_pred": F.lit(1)}
+    )
     rows = identify_languages(docs, model).select("lang_pred", "score").collect()
     assert [row.lang_pred for row in rows] == [*texts.values(), "ru"]
     assert all(row.score == 0 if row.lang_pred == "und" else 0.5 < row.score <= 1 for row in rows)
     assert identify_languages(documents(), model).count() == 0
-    assert bag(keep_identified(documents((1, "die Kinder"), (2, "漢字"), (3, "42")), model)) == bag(documents((1, "die Kinder")))
+    assert bag(keep_identified(documents((1, "die Kinder"), (2, "漢字"), (3, "42")), model)) == bag(
+        documents((1, "die Kinder"))
+    )
 
 
 def test_a_model_without_examples_determines_nothing_and_rejects_no_prose(frame, documents):

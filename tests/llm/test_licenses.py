@@ -73,9 +73,16 @@ def test_a_text_full_of_mentions_keeps_them_all(documents):
 def test_the_sample_is_scanned_natively_with_one_shuffle(spark, sample_dir, sample_rows):
     def expected(doc):
         words = words_of(doc["text"])
-        places = [(i, label) for p, label in PHRASES.items() for i in range(len(words)) if words[i : i + p.count(" ") + 1] == p.split()]
+        places = [
+            (i, label)
+            for p, label in PHRASES.items()
+            for i in range(len(words))
+            if words[i : i + p.count(" ") + 1] == p.split()
+        ]
         starts, labels = [i for i, _ in places], {label for _, label in places}
-        return doc["doc_id"], len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted(labels))
+        return doc["doc_id"], len(words), len(places), min(
+            starts, default=None
+        ), max(starts, default=None), ",".join(sorted(labels))
 
     result = document_licenses(spark, sample_dir("0.01"))
     assert plan_of(result).count("Exchange") == 1 and not re.search("Python|Arrow", plan_of(result))

@@ -38,7 +38,9 @@ def plain_patterns(text):
 
 
 @settings(max_examples=500)
-@given(st.lists(st.sampled_from([*"a@._+-( é٣", "1", "0255", "256", "1.2.3", "4242" * 2, "x@y.z", "+1 555"]), max_size=14))
+@given(
+    st.lists(st.sampled_from([*"a@._+-( é٣", "1", "0255", "256", "1.2.3", "4242" * 2, "x@y.z", "+1 555"]), max_size=14)
+)
 def test_validated_spans_are_those_of_the_plain_patterns_and_always_stay(pieces):
     text = "".join(pieces)
     assert validated_spans(text) == plain_patterns(text)
@@ -51,7 +53,9 @@ def test_inference_agrees_with_enumerating_all_segmentations(seed):
     random = np.random.default_rng(seed)
     start, end = np.array([(a, b) for a in range(4) for b in range(a + 1, min(a + 2, 4) + 1)]).T
     segments = Segments(np.zeros(len(start), int), start, end, np.arange(len(start))[:, None])
-    model = SemiCrf(pd.Index(range(len(start))), 2 * random.standard_normal((len(start) + 1, 2)), random.standard_normal((2, 2)))
+    model = SemiCrf(
+        pd.Index(range(len(start))), 2 * random.standard_normal((len(start) + 1, 2)), random.standard_normal((2, 2))
+    )
     scores = {}
     for labels in product([None, 0, 1], repeat=len(start)):
         chosen = tuple((i, label) for i, label in enumerate(labels) if label is not None)
@@ -78,7 +82,7 @@ def test_unseen_lines_are_segmented_accurately():
 def test_redaction_takes_personal_data_and_leaves_the_rest(documents):
     harmless = "Version 2.0 came out on 2019-03-04, costs $1,299.00 and has 12 parts; see order 4410029381 or page 7."
     texts = {
-        "😀 Write to ann.lee@mail.example.org.\nOr call (555) 010-9988 today": "😀 Write to [EMAIL].\nOr call [PHONE] today",
+        "😀 Write to a.lee@example.org.\nOr call (555) 010-9988 today": "😀 Write to [EMAIL].\nOr call [PHONE] today",
         "Dr. Alma Vestri, born 4 May 1971, lives at 12 Acorn Lane": "Dr. [NAME], born [BIRTH_DATE], lives at [ADDRESS]",
         "SSN 000-12-3456, card 4242 4242 4242 4242, from 192.0.2.7": "SSN [NATIONAL_ID], card [CARD], from [IP]",
         "root@192.0.2.7": "[EMAIL]",

@@ -25,7 +25,13 @@ def test_every_stage_takes_effect_and_clean_documents_pass_unchanged(spark, data
     clean = [(1, english, "en"), (2, german, "de"), (3, "they thought that the wood was their home", None)]
     # The address is made up for the test.
     private = (4, "write to the children at kim@mail.example.org", "en")
-    unwanted = [(5, None, "en"), (6, "12345 !!!", "de"), (7, english.upper(), "en"), (8, german + " wohl", "de"), clean[0]]
+    unwanted = [
+        (5, None, "en"),
+        (6, "12345 !!!", "de"),
+        (7, english.upper(), "en"),
+        (8, german + " wohl", "de"),
+        clean[0],
+    ]
     unwanted.append((9, f"{english[::-1]} {sample_rows('benchmark', '0.001')[0]['text']}", "en"))
 
     rows = corpus_pipeline.run(spark, data_dir(*clean, private, *unwanted)).orderBy("doc_id").collect()

@@ -38,7 +38,9 @@ def test_the_flow_solves_assignments_as_brute_force_does(seed):
 
 
 @settings(max_examples=200)
-@given(st.lists(st.tuples(st.integers(0, 6), st.integers(1, 10**12))), st.lists(st.integers(0, 5), min_size=1).filter(any))
+@given(
+    st.lists(st.tuples(st.integers(0, 6), st.integers(1, 10**12))), st.lists(st.integers(0, 5), min_size=1).filter(any)
+)
 def test_a_plan_fills_each_shard_and_moves_only_the_surplus(stored, capacities):
     files = {f"file{n}": file for n, file in enumerate(stored)}
     plan, before, after = plan_transfers(files, capacities), Counter(), Counter()
@@ -46,8 +48,12 @@ def test_a_plan_fills_each_shard_and_moves_only_the_surplus(stored, capacities):
         assert sum(plan.pieces[name].values()) == size
         before[shard] += size
         after.update(plan.pieces[name])
-    assert all(abs(after[n] * sum(capacities) - before.total() * c) <= sum(capacities) for n, c in enumerate(capacities))
-    moved = sum(size for name, pieces in plan.pieces.items() for shard, size in pieces.items() if shard != files[name][0])
+    assert all(
+        abs(after[n] * sum(capacities) - before.total() * c) <= sum(capacities) for n, c in enumerate(capacities)
+    )
+    moved = sum(
+        size for name, pieces in plan.pieces.items() for shard, size in pieces.items() if shard != files[name][0]
+    )
     assert plan.moved_bytes == moved == (before - after).total()
 
 
@@ -71,9 +77,17 @@ def test_growing_rewrites_only_the_divided_files(spark, documents, tmp_path):
 
 
 def test_shrinking_to_unequal_shards_with_a_hot_text_and_odd_rows(spark, documents, tmp_path, as_if_large):
-    rows = [*((n, "hot " * 10) for n in range(900)), *((n, f"é{n}") for n in range(900)), (None, None), (None, None), (1, "")]
+    rows = [
+        *((n, "hot " * 10) for n in range(900)),
+        *((n, f"é{n}") for n in range(900)),
+        (None, None),
+        (None, None),
+        (1, ""),
+    ]
     docs = documents(*rows)
-    docs.withColumns({"shard": F.lit("old"), "slot": F.lit("old")}).repartition(5).write.parquet(str(tmp_path / "plain"))
+    docs.withColumns(
+        {"shard": F.lit("old"), "slot": F.lit("old")}
+    ).repartition(5).write.parquet(str(tmp_path / "plain"))
     reshard(spark, str(tmp_path / "plain"), str(tmp_path / "new"), [1, 0, 3])
     after = read_shards(spark, str(tmp_path / "new"))
     assert bag(after.drop("shard", "slot")) == bag(docs)

@@ -22,7 +22,9 @@ def shingles(text, width=5):
 def brute_force(texts):
     sets = list(map(shingles, texts))
     pairs = combinations(enumerate(sets), 2)
-    lowest = lowest_of_components(range(len(sets)), [(i, j) for (i, a), (j, b) in pairs if a and 5 * len(a & b) >= 4 * len(a | b)])
+    lowest = lowest_of_components(
+        range(len(sets)), [(i, j) for (i, a), (j, b) in pairs if a and 5 * len(a & b) >= 4 * len(a | b)]
+    )
     return [(n, len(sets[n]), lowest[n], lowest[n] == n) for n in range(len(sets))]
 
 
@@ -71,7 +73,20 @@ def test_chains_crowds_and_near_misses_match_brute_force(documents, request, mon
     texts += [f"{prose('crowd', 60)} extra{n}" for n in range(80)]
     texts += [f"{prose('crowd', 60)} {prose(f'own{n // 2}x', 14 + n % 3)}" for n in range(60)]
     texts += [prose("edge", count) for count in (83, 84, 104)] + [prose("tie", 8), prose("tie", 9), prose("tie", 7)]
-    texts += [None, None, "", " \n", "Two words", "two\tWORDS ", "É", "é", "a " * 50, "a " * 5, prose("long", 50_000), prose("long", 45_000)]
+    texts += [
+        None,
+        None,
+        "",
+        " \n",
+        "Two words",
+        "two\tWORDS ",
+        "É",
+        "é",
+        "a " * 50,
+        "a " * 5,
+        prose("long", 50_000),
+        prose("long", 45_000),
+    ]
     random.Random(0).shuffle(texts)
     assert bag(near_duplicate_groups(documents(*enumerate(texts)))) == bag(brute_force(texts))
 

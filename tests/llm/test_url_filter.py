@@ -15,7 +15,9 @@ PATTERN_ROWS = "verdict string, part string, pattern string"
 def brute_force(url, sites):
     host, path = re.match("([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
     host = ascii_lower(host)
-    fitting = [(len(h + p), verdict, h + p) for verdict, h, p in sites if f".{host}".endswith(f".{h}") and path.startswith(p)]
+    fitting = [
+        (len(h + p), verdict, h + p) for verdict, h, p in sites if f".{host}".endswith(f".{h}") and path.startswith(p)
+    ]
     _, verdict, rule = max(fitting, default=(0, None, None))
     return host, path, rule, verdict
 
@@ -24,7 +26,13 @@ def brute_force(url, sites):
 def test_site_rules_match_brute_force(frame, request, size):
     if size != "small":
         request.getfixturevalue(size)
-    sites = [*SITES, ("block", "a-b.io", "/x"), ("allow", "a-b.io", "/x"), ("block", "bare.io", ""), ("block", "ü", "/*(")]
+    sites = [
+        *SITES,
+        ("block", "a-b.io", "/x"),
+        ("allow", "a-b.io", "/x"),
+        ("block", "bare.io", ""),
+        ("block", "ü", "/*("),
+    ]
     hosts = ["net", "A.Example.NET", "myexample.net", "example.net:80", "u@example.com", "x.org", "net.org", "planet"]
     hosts += ["a-b.io", "a-bxio", "bare.io", "bare.io.uk", "x\n.net", "net\n", "é.ü", "É.Ü", ""]
     paths = ["", "/", "/en", "/en/", "/EN/", "/de/1?x#y", "/fr/", "/xyz", "/*(", "?/en/", "#/", "/a.net/"]
