@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 from tablewright import models, plans, streaming
 from tablewright.errors import ConcurrentCommit, ConstraintViolation, NoSuchTable
 from tablewright.functions.names import UNIQUE_IDS, TypingRule
-from tablewright.operators.audit import AuditedNamespace
 from tablewright.operators.csv_import import import_csv, reimport_csv
 from tablewright.operators.csv_load import insert_csv, upsert_csv
 from tablewright.operators.file_register import FileOutcome
 from tablewright.operators.writes import delete_rows, update_rows
 from tablewright.plans.report import export_query
-from tablewright.plans.tables import open_tables
+from tablewright.plans.tables import open_output, open_tables
 from tablewright.plans.warehouse import build_warehouse
 from tablewright.session import get_session
 
@@ -47,39 +46,41 @@ def data_folder_jobs() -> dict[str, Callable[..., DataFrame]]:
 def _import(spark: SparkSession, args: argparse.Namespace) -> int:
     """Import a CSV file, or each .csv file of a folder, into a table named after it."""
     rule = TypingRule(args.bigint_pattern, None if args.unique is None else tuple(args.unique))
-    return _print_outcomes(import_csv(AuditedNamespace(spark, args.namespace), args.path, rule))
+    return _print_outcomes(import_csv(open_output(spark, args.namespace), args.path, rule))
 
 
 def _upsert(spark: SparkSession, args: argparse.Namespace) -> int:
     """Upsert a CSV file, or each file of a folder, into a table."""
     options = {name: getattr(args, name) for name in ("by_name", "audit", "again", "also_unique")}
-    return _print_outcomes(upsert_csv(AuditedNamespace(spark, args.namespace), args.table, args.path, args.key, **options))
+    return _print_outcomes(upsert_csv(open_output(spark, args.namespace), args.table, args.path, args.key, **options))
 
 
 def _reimport(spark: SparkSession, args: argparse.Namespace) -> int:
     """Replace a table by a CSV file, and log the rows that this changes."""
-    _, outcome = reimport_csv(AuditedNamespace(spark, args.namespace), args.table, args.path, args.key)
+    _, outcome = reimport_csv(open_output(spark, args.namespace), args.table, args.path, args.key)
     return _print_outcomes([outcome])
 
 
 def _insert(spark: SparkSession, args: argparse.Namespace) -> int:
     """Append a CSV file, or each file of a folder, to a table."""
-    tables = AuditedNamespace(spark, args.namespace)
+    tables = open_output(spark, args.namespace)
     _, outcomes = insert_csv(tables, tables.spec(args.table), args.path, args.by_position)
     return _print_outcomes(outcomes)
 
 
 def _update(spark: SparkSession, args: argparse.Namespace) -> int:
     """Assign SQL expressions to the rows of a table that meet an SQL condition."""
-    tables = AuditedNamespace(spark, args.namespace)
-    assignments = {column.strip(): F.expr(value) for column, _, value in (each.partition("=") for each in args.assignments)}
+    tables = open_output(spark, args.namespace)
+    assignments = {
+        column.strip(): F.expr(value) for column, _, value in (each.partition("=") for each in args.assignments)
+    }
     tables.commit(update_rows(tables, args.table, F.expr(args.condition), assignments, args.audit))
     return 0
 
 
 def _delete(spark: SparkSession, args: argparse.Namespace) -> int:
     """Delete the rows of a table that meet an SQL condition, with what cascades from them."""
-    tables = AuditedNamespace(spark, args.namespace)
+    tables = open_output(spark, args.namespace)
     tables.commit(delete_rows(tables, {args.table: F.expr(args.condition)}, args.audit))
     return 0
 
@@ -93,7 +94,7 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> int:
     """Build the rental tables and their report from a flat catalog CSV and a data folder's customers and rentals."""
-    source, tables = open_tables(spark, args.data_dir), AuditedNamespace(spark, args.namespace)
+    source, tables = open_tables(spark, args.data_dir), open_output(spark, args.namespace)
     build_warehouse(tables, args.catalog_csv, source["rental_customer"], source["movie_rental"], args.delivery).show()
     return 0
 

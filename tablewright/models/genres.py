@@ -64,7 +64,9 @@ def _predict(training: DataFrame, held_out: DataFrame) -> DataFrame:
     word_totals = np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), HASHED_WORDS)
 
     passes = [
-        _best_among(genres.where(F.col("label").between(first, first + LABELS_PER_PASS - 1)), counts, word_totals, held_out)
+        _best_among(
+            genres.where(F.col("label").between(first, first + LABELS_PER_PASS - 1)), counts, word_totals, held_out
+        )
         for first in range(0, label_count, LABELS_PER_PASS)
     ]
     best = F.min_by("genre", F.struct(-F.col("score"), "genre")).alias("predicted_genre")

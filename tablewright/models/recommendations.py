@@ -114,14 +114,17 @@ def _unseen_favourites(pairs: DataFrame, members: DataFrame, favourites: DataFra
 
 
 def _further_down(own: DataFrame, scores: DataFrame, popularity: DataFrame, places: int) -> DataFrame:
-    """Serve the customers in ``own`` from the whole rankings. The top ``n + places`` suffice for one who rented ``n``."""
+    """Serve some customers from the whole rankings. The top ``n + places`` suffice for one who rented ``n``."""
     # The overall chart is ranked as one more segment.
     chart = popularity.selectExpr(f"{_EVERYONE} AS segment", "movie_id", "overall_share AS score")
-    lined_up = assign_serial(scores.union(chart).withColumn("score", -F.col("score")), "row", ["segment", "score", "movie_id"])
+    lined_up = assign_serial(
+        scores.union(chart).withColumn("score", -F.col("score")), "row", ["segment", "score", "movie_id"]
+    )
     # One row per segment.
     spans = F.broadcast(lined_up.groupBy("segment").agg(F.min("row").alias("first"), F.count("*").alias("length")))
 
-    needs = own.groupBy("customer_id", "segment").count().withColumn("segment", F.explode(F.array("segment", F.lit(_EVERYONE))))
+    both_rankings = F.explode(F.array("segment", F.lit(_EVERYONE)))
+    needs = own.groupBy("customer_id", "segment").count().withColumn("segment", both_rankings)
     depths = needs.join(spans, "segment").withColumn("count", F.least(F.col("count") + places, "length"))
     wanted = checkpoint(repeat_rows(depths, "count", copy_no="rank").selectExpr("customer_id", "first + rank AS row"))
     unseen = lookup_join(wanted, Lookup(lined_up, "row")).join(own, ["customer_id", "movie_id"], "left_anti")

@@ -124,7 +124,9 @@ def audited_batches(namespace: Namespace, table: str, feed: DataFrame, key: str)
     written = namespace.write(register, verdicts)
     affected, staying = split_by_keys(namespace, table, feed.select(key))
     mutation = apply_batches(affected.read(spark), feed, written.read(spark), key)
-    new = namespace.write_all({table: mutation.table} | append_entries(namespace, log_spec(table), mutation.changes).append)
+    new = namespace.write_all(
+        {table: mutation.table} | append_entries(namespace, log_spec(table), mutation.changes).append
+    )
     whole = Stored(affected.ddl, staying + new.pop(table).paths)
     return Update(replace={table: whole}, append={register: written, **new})
 

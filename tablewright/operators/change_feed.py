@@ -66,7 +66,7 @@ def apply_batches(target: DataFrame, feed: DataFrame, verdicts: DataFrame, key:
 
 
 def merge_latest(target: DataFrame, feed: DataFrame, key: str) -> Mutation:
-    """Apply a whole backlog as one statement, the latest valid change per key deciding. Upserts without a key insert."""
+    """Apply a backlog as one statement, the latest valid change per key deciding. Upserts without a key insert."""
     valid, row = feed.where(has_valid_op()), F.struct(*target.columns)
     keyed, keyless = valid.where(F.isnotnull(key)), valid.where(F.isnull(key))
     new = F.when(F.col("op") == "upsert", row).alias("new")
@@ -75,7 +75,8 @@ def merge_latest(target: DataFrame, feed: DataFrame, key: str) -> Mutation:
     written = deciding.select("new").union(keyless.select(new)).where("new is not null").select("new.*")
     table = without_keys(target, keyed.select(key).distinct(), [key]).unionByName(written)
     paired = deciding.join(target.select(key, row.alias("old")), key, "left")
-    changes = paired.unionByName(keyless.select(new), allowMissingColumns=True).where("old is not null or new is not null")
+    attempts = paired.unionByName(keyless.select(new), allowMissingColumns=True)
+    changes = attempts.where("old is not null or new is not null")
     return Mutation(table, changes.select(operation_between("old", "new").alias("operation"), "old", "new"))
 
 

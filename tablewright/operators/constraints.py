@@ -83,7 +83,9 @@ def apply_defaults(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 def cut_padding(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Cut the values that exceed their declared length by trailing spaces only."""
-    return df.withColumns({column: without_padding(F.col(column), limit) for column, limit in spec.length_limits.items()})
+    return df.withColumns(
+        {column: without_padding(F.col(column), limit) for column, limit in spec.length_limits.items()}
+    )
 
 
 def without_padding(value: Column, limit: int) -> Column:

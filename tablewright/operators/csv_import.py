@@ -140,6 +140,8 @@ def _write_tables(
         if len(nos) == 1:
             return {nos[0]: destinations[nos[0]].write(layout.name, rows.drop("file-no"))}
         (folder,) = destinations[nos[0]].write("imports", rows, {"file-no": F.col("file-no")}).paths
-        return {no: destinations[no].adopt(specs[no].name, Stored(layout.ddl, [f"{folder}/file-no={no}"])) for no in nos}
+        return {
+            no: destinations[no].adopt(specs[no].name, Stored(layout.ddl, [f"{folder}/file-no={no}"])) for no in nos
+        }
 
     return {no: rows for written in concurrently(staged.spark, write, alike.values()) for no, rows in written.items()}

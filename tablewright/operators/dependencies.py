@@ -135,13 +135,17 @@ class DependencySearch:
         if shared.isEmpty():
             return
         uses = {p: "".join(str(column_set >> p & 1) for column_set in column_sets) for p in places}
-        values = [F.expr(f"IF(substr('{used}', set_no + 1, 1) = '1', c{p}, NULL)") for p, used in uses.items() if "1" in used]
+        values = [
+            F.expr(f"IF(substr('{used}', set_no + 1, 1) = '1', c{p}, NULL)") for p, used in uses.items() if "1" in used
+        ]
         groups = broadcast_or_salt(expanded, Lookup(shared, "digest", "left_semi")).groupBy("set_no", *values)
         agreeing = (F.expr(f"IF(min(h{p}) = max(h{p}), '1', '0')") for p in reversed(places))
         self._learn(groups.agg(F.concat(*agreeing).alias("agree_set")))
 
     def _learn(self, found: DataFrame) -> None:
-        self._agree_sets |= {int(row.agree_set, 2) for row in found.select("agree_set").distinct().collect()} - {self._all}
+        self._agree_sets |= (
+            {int(row.agree_set, 2) for row in found.select("agree_set").distinct().collect()} - {self._all}
+        )
 
     def _names(self, column_set: int) -> list[str]:
         return [column for place, column in enumerate(self._columns) if column_set >> place & 1]
@@ -174,4 +178,6 @@ def _neighbour_agree_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
         for sort_keys in ([place, *others], [*reversed(others), place]):
             ordered = codes[:, np.lexsort(codes[sort_keys])]
             digits = (ordered[::-1, 1:] == ordered[::-1, :-1]).T.astype(np.uint8, order="C") + ord("0")
-            yield pa.record_batch({"agree_set": pa.array(digits.view(f"S{len(codes)}").ravel()).unique().cast(pa.string())})
+            yield pa.record_batch(
+                {"agree_set": pa.array(digits.view(f"S{len(codes)}").ravel()).unique().cast(pa.string())}
+            )

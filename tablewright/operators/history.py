@@ -211,7 +211,8 @@ class AuditTrail:
         entries = store(self.entries().select("log_id", is_due.alias("is_due"), *sides))
 
         # Entries that leave a row's identity as it is are skipped, so a chain is only as long as its changes of key.
-        events = entries.withColumn("id", F.explode(F.array_distinct(F.array_compact(F.array("old_id", "new_id"))))).selectExpr(
+        ids = F.array_distinct(F.array_compact(F.array("old_id", "new_id")))
+        events = entries.withColumn("id", F.explode(ids)).selectExpr(
             "id", "log_id", "id <=> new_id AS arrives", "IF(id <=> new_id, NULL, log_id) AS departure"
         )
         next_departure = Nearest(F.col("departure"), later=True)
@@ -219,14 +220,18 @@ class AuditTrail:
         paths = follow_chains(steps.where("arrives and successor is not null").select("log_id", "successor"))
         due = entries.where("is_due").select("log_id")
         leading_there = lookup_join(paths, Lookup(due.toDF("last"), "last", "left_semi")).select("node")
-        stubs = entries.join(due.union(leading_there), "log_id").select("log_id", F.struct("old_stub", "new_stub").alias("stubs"))
+        stubs = entries.join(due.union(leading_there), "log_id").select(
+            "log_id", F.struct("old_stub", "new_stub").alias("stubs")
+        )
 
         redacted = F.isnotnull("stubs")
         images = [
             F.when(redacted, F.col(f"stubs.{side}_stub")).otherwise(F.col(f"{side}_data")).alias(f"{side}_data")
             for side in ("old", "new")
         ]
-        return self.log.join(stubs, "log_id", "left").select("log_id", "operation", *images, "date_time", redacted.alias("redacted"))
+        return self.log.join(stubs, "log_id", "left").select(
+            "log_id", "operation", *images, "date_time", redacted.alias("redacted")
+        )
 
     def _only(self, condition: Column) -> AuditTrail:
         return AuditTrail(self.log.where(condition), self.spec, self.key)

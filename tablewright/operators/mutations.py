@@ -123,11 +123,14 @@ def replace_all(target: DataFrame, replacement: DataFrame, key: Sequence[str]) -
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         texts = [(F.col(f"`{column}`") if column in rows.columns else F.lit(None)).cast("string") for column in columns]
-        identity = F.when(~any_null(key), F.array(*(texts[columns.index(column)] for column in key))) if key else F.lit(None)
+        identity = (
+            F.when(~any_null(key), F.array(*(texts[columns.index(column)] for column in key))) if key else F.lit(None)
+        )
         return rows.select(identity.alias("key"), F.array(*texts).alias("texts"), F.struct("*").alias(name))
 
     old, new = side(target, "old"), side(replacement, "new")
-    paired = old.where("key is not null").join(new.where("key is not null").toDF("key", "new_texts", "new"), "key", "full")
+    keyed_new = new.where("key is not null").withColumnRenamed("texts", "new_texts")
+    paired = old.where("key is not null").join(keyed_new, "key", "full")
     differing = paired.where("not (texts <=> new_texts)").select("old", "new")
     equal_rows = old.unionByName(new, allowMissingColumns=True).where("key is null").groupBy("texts")
     surplus = equal_rows.agg(

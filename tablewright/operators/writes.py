@@ -1,7 +1,7 @@
-"""Writes that obey the declarations stored with the tables. A statement applies whole, with its cascades, or not at all.
+"""Writes that obey the declarations stored with the tables.
 
-Only the rows that a statement writes are judged, so faults that a table had before block nothing. Each function gives
-an ``Update`` to commit, which also extends the logs of audited tables.
+A statement applies whole, with its cascades, or not at all. Only the rows that it writes are judged, so faults that a
+table had before block nothing. Each write gives an ``Update`` to commit, which also extends the logs of audited tables.
 """
 
 from __future__ import annotations
@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from tablewright.errors import ConstraintViolation
 from tablewright.operators.audit import change_table
-from tablewright.operators.constraints import REASON, cut_padding, enforce_schema, repeated_keys, screen_rows, without_padding
+from tablewright.operators.constraints import (
+    REASON,
+    cut_padding,
+    enforce_schema,
+    repeated_keys,
+    screen_rows,
+    without_padding,
+)
 from tablewright.operators.mutations import (
     INSERT,
     Mutation,
@@ -36,7 +43,7 @@ RULES = {"missing": "not_null", "repeated": "unique", "bad": "check", "too": "ma
 
 
 def refusals(namespace: Namespace, spec: TableSpec, statements: DataFrame, key: str | None = None) -> DataFrame:
-    """``statement, rule, reason`` for each statement that must be refused, given that those before it apply unless refused.
+    """``statement, rule, reason`` for each statement that must be refused when its turn comes.
 
     ``statements`` has a ``statement`` to order by and a ``row`` struct, as for ``apply_statements``. They are upserts
     by ``key``, or inserts if there is none. All are judged in the same few jobs, except those that contend with stored
@@ -73,10 +80,11 @@ def upsert_each(namespace: Namespace, table: str, rows: DataFrame, by: Sequence[
     mutation = apply_statements(namespace[table], _without(statements, refused), key)
 
     is_insert = F.col("operation") == INSERT
-    applied = mutation.changes.groupBy("statement").agg(F.lit(APPLIED), F.count_if(is_insert), F.count_if(~is_insert))
+    counts = [F.count_if(is_insert).alias("inserted"), F.count_if(~is_insert).alias("updated")]
+    applied = mutation.changes.groupBy("statement").agg(F.lit(APPLIED).alias("outcome"), *counts)
     outcomes = applied.union(refused.selectExpr("statement", "rule", "0", "0"))
     update = change_table(namespace, table, Mutation(mutation.table, mutation.changes.drop("statement")))
-    return update, outcomes.toDF("statement", "outcome", "inserted", "updated").select("statement.*", "*").drop("statement")
+    return update, outcomes.select("statement.*", "outcome", "inserted", "updated")
 
 
 def update_rows(
@@ -85,7 +93,10 @@ def update_rows(
     """Assign to the rows that meet a condition, as one statement. ``ConstraintViolation`` refuses it."""
     spec, target = namespace.spec(table), namespace[table]
     limits = spec.length_limits
-    cut = {column: without_padding(value, limits[column]) if column in limits else value for column, value in assignments.items()}
+    cut = {
+        column: without_padding(value, limits[column]) if column in limits else value
+        for column, value in assignments.items()
+    }
     mutation = update_where(target, condition, cut)
     written = enforce_schema(mutation.changes.select("new.*"), spec, namespace)
     for columns in filter(assignments.keys().__and__, spec.unique_keys):
@@ -100,7 +111,7 @@ def update_rows(
 
 
 def delete_rows(namespace: Namespace, conditions: Mapping[str, Column], audit: bool = False) -> Update:
-    """Delete each table's rows that meet its condition, and what cascades from them. ``DeleteBlocked`` refuses it all."""
+    """Delete each table's rows that meet its condition, with their cascades. ``DeleteBlocked`` refuses it all."""
     deletes = {table: delete_where(namespace[table], condition) for table, condition in conditions.items()}
     return _with_cascades(namespace, deletes, audit)
 
@@ -122,12 +133,16 @@ def delete_each(namespace: Namespace, table: str, condition: Column) -> tuple[Up
 
 def _children(namespace: Namespace, table: str) -> Iterator[tuple[str, str, ForeignKey]]:
     for spec in namespace.declarations:
-        yield from ((spec.name, column, parent) for column, parent in spec.foreign_keys.items() if parent.table == table)
+        yield from (
+            (spec.name, column, parent) for column, parent in spec.foreign_keys.items() if parent.table == table
+        )
 
 
 def _with_cascades(namespace: Namespace, deletes: Mapping[str, Mutation], audit: bool = False) -> Update:
     mutations = cascade_deletes(namespace, namespace.declarations, deletes)
-    return Update.combining(change_table(namespace, name, each, audit and name in deletes) for name, each in mutations.items())
+    return Update.combining(
+        change_table(namespace, name, each, audit and name in deletes) for name, each in mutations.items()
+    )
 
 
 def _effects_of_deleting(namespace: Namespace, table: str, doomed: DataFrame) -> Iterator[DataFrame]:
@@ -160,7 +175,8 @@ def _with_lost_contests(
     """Add the statements that would repeat a unique value which a stored row, or one written before them, still has."""
 
     def contenders(columns: Sequence[str]) -> DataFrame:
-        rows = statements.select("statement", "row").unionByName(target.select(F.struct("*").alias("row")), True)
+        stored = target.select(F.struct("*").alias("row"))
+        rows = statements.select("statement", "row").unionByName(stored, allowMissingColumns=True)
         claims = rows.select(
             "statement",
             F.struct(*(F.col("row")[column] for column in columns)).alias("value"),
@@ -168,15 +184,20 @@ def _with_lost_contests(
         ).where(" and ".join(f"row.`{column}` is not null" for column in columns))
         shared = F.expr("count(*) > 1 AND (count(owner) < count(*) OR min(owner) != max(owner)) AS shared")
         disputed = claims.groupBy("value").agg(shared).where("shared").select("value")
-        return broadcast_or_salt(claims.dropna(subset="statement"), Lookup(disputed, "value", "left_semi")).select("statement")
+        disputing = broadcast_or_salt(claims.dropna(subset="statement"), Lookup(disputed, "value", "left_semi"))
+        return disputing.select("statement")
+
+    def table_after(applying: DataFrame) -> DataFrame:
+        if key is None:
+            return target.unionByName(applying.select("row.*"), allowMissingColumns=True)
+        return apply_statements(target, applying, key).table
 
     in_doubt = union_all(map(contenders, contested)).distinct()
     for row in in_doubt.orderBy("statement").toLocalIterator():
         this = small_frame(target.sparkSession, [row], in_doubt.schema)
         turn = this.scalar()
         own = statements.where(F.col("statement") == turn)
-        applying = _without(statements.where(F.col("statement") < turn), refused).unionByName(own)
-        after = apply_statements(target, applying, key).table if key else target.unionByName(applying.select("row.*"), True)
+        after = table_after(_without(statements.where(F.col("statement") < turn), refused).unionByName(own))
         if lost := [columns for columns in contested if _repeats_any(after, own.select("row.*"), columns)]:
             refused = checkpoint(_first_fault(refused.drop("rule").union(this.select("*", _repeated(lost[0])))))
     return refused
@@ -187,4 +208,5 @@ def _without(statements: DataFrame, refused: DataFrame) -> DataFrame:
 
 
 def _repeats_any(table: DataFrame, written: DataFrame, columns: Sequence[str]) -> bool:
-    return not repeated_keys(table, columns).join(written.select(*columns).distinct(), list(columns), "left_semi").isEmpty()
+    repeated = repeated_keys(table, columns)
+    return not repeated.join(written.select(*columns).distinct(), list(columns), "left_semi").isEmpty()

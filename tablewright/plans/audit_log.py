@@ -44,7 +44,7 @@ def compact_audit_log(spark: SparkSession, data_dir: str, output_dir: str | None
 def redact_deleted_customers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, moment: datetime = datetime(2025, 7, 1)
 ) -> DataFrame:
-    """Write and return ``redacted_audit_log``: the log without the personal values of customers deleted before ``moment``."""
+    """Write and return ``redacted_audit_log``: the log without the details of those deleted before ``moment``."""
     tables = open_tables(spark, data_dir, output_dir)
     tables.commit(Update(replace={"redacted_audit_log": _trail(tables).redacted(moment)}))
     return tables["redacted_audit_log"]

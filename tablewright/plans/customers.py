@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.casts import failed, parse_integer
 from tablewright.operators import change_feed
-from tablewright.operators.audit import LOG_COLUMNS, audit_log, audited_batches, change_table, in_sequence, log_spec, start_audit
+from tablewright.operators.audit import (
+    LOG_COLUMNS,
+    audit_log,
+    audited_batches,
+    change_table,
+    in_sequence,
+    log_spec,
+    start_audit,
+)
 from tablewright.operators.constraints import REASON, apply_defaults, screen_rows
 from tablewright.operators.csv_import import reimport_csv
 from tablewright.operators.csv_load import leading_columns, stage_csv_like, upsert_csv
@@ -174,7 +182,9 @@ def _backfilled(tables: Namespace) -> Update:
     complete = customers.where(F.isnotnull(KEY)).unionByName(numbered.drop("change_id"))
     new = F.struct(*CUSTOMERS.columns)
     old = F.when(F.isnull("change_id"), new.withField(KEY, F.lit(None).cast("bigint")))
-    changes = numbered.select(operation_between(old, new).alias("operation"), old.alias("old"), new.alias("new"), "change_id")
+    changes = numbered.select(
+        operation_between(old, new).alias("operation"), old.alias("old"), new.alias("new"), "change_id"
+    )
     return change_table(tables, "customers", Mutation(complete, changes)) | Update(append={_BACKFILLED: numbered})
 
 

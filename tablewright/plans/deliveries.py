@@ -48,7 +48,9 @@ def import_files(spark: SparkSession, root: str, output_dir: str | None = None)
     """
     file_system = FileSystem(spark, root)
     deliveries = [
-        _alone(spark, file, output) for folder, output in _mirrored(spark, root, output_dir).items() for file in file_system.files(folder)
+        _alone(spark, file, output)
+        for folder, output in _mirrored(spark, root, output_dir).items()
+        for file in file_system.files(folder)
     ]
     outcomes = [outcome for (outcome,) in import_deliveries(spark, deliveries)]
     register = outcomes_frame(spark, outcomes, file_system.qualified(root))

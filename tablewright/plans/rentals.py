@@ -101,7 +101,9 @@ def write_under_rules(
         tables.commit(Update(replace={"movie_rental": Stored(MOVIE_RENTAL.ddl, [])}, marks={"rules enforced": True}))
 
     _, files = insert_csv(tables, MOVIE_RENTAL, rentals_csv, by_position=True)
-    inserts = small_frame(spark, [(_verdict(file), file.row_count) for file in files], "outcome string, inserted bigint")
+    inserts = small_frame(
+        spark, [(_verdict(file), file.row_count) for file in files], "outcome string, inserted bigint"
+    )
     update, upserts = upsert_each(tables, "movie_rental", store(arriving.distinct()), by=["customer_id", "rental_date"])
     tables.commit(update)
     update, deletes = delete_each(tables, "movie", F.expr(delete_if))

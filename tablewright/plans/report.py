@@ -61,7 +61,8 @@ def view_definitions(rentals: DataFrame, prefix: str = "", view: str = "rental_d
     """The SQL of ``<view>_keyed``, which has ``rental_id`` in front, and of ``<view>``.
 
     They read the tables ``<prefix>movie``, ``<prefix>genre`` and so on. The movies and customers that are busiest in
-    ``rentals`` are salted; if others become busy later, the result stays right and Spark's own skew handling takes over.
+    ``rentals`` are salted; if others become busy later, the result stays right and Spark's own skew handling takes
+    over.
     """
     hot = hot_keys(rentals, "movie_id", "customer_id", "rental_id")
     # Only the input partition tells copies of one rental apart, but using it keeps filters from reaching the scan.
@@ -142,7 +143,9 @@ def query_saved_view(
 
     if "caught up" not in (tables := open_output(spark, root)).marks:
         blank_names = delete_rows(tables, {of.dimension.name: F.col(of.name) == "" for of in MOVIE_LISTS})
-        tables.commit(blank_names | Update(append={"movie_rental": rentals.where(~is_early)}, marks={"caught up": True}))
+        tables.commit(
+            blank_names | Update(append={"movie_rental": rentals.where(~is_early)}, marks={"caught up": True})
+        )
 
     export_query(spark.newSession(), root, RENTALS_PER_TITLE, path)
     return CsvExport(spark, path).read()

@@ -107,8 +107,9 @@ class CsvExport:
             # Spark's reader would skip the empty lines that stand for nulls.
             return StagedFiles(self._spark, self.files()).sort_out(TableSpec.like("export", schema))[0]
         # The reader takes "" for null unless some other text, which never occurs, is said to mean null.
-        reader = self._spark.read.schema(schema).options(**_READ_OPTIONS, nullValue=uuid.uuid4().hex, basePath=self.path)
-        return reader.csv([literal(f"{self.path}/{name}") for name in entries]).select(*map("`{}`".format, schema.names))
+        options = _READ_OPTIONS | {"nullValue": uuid.uuid4().hex, "basePath": self.path}
+        paths = [literal(f"{self.path}/{name}") for name in entries]
+        return self._spark.read.schema(schema).options(**options).csv(paths).select(*map("`{}`".format, schema.names))
 
     def records(self) -> DataFrame:
         """The exact text of every exported data record, as ``csv_record``."""
@@ -117,7 +118,9 @@ class CsvExport:
             records = read_records(self._spark, files)
         else:
             texts = self._spark.read.text([literal(file.path) for file in files], wholetext=True)
-            records = texts.select(F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD))).alias("position", "text"))
+            records = texts.select(
+                F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD))).alias("position", "text")
+            )
         return records.where("position > 0").select(F.col("text").alias("csv_record"))
 
     def _file_names(self) -> list[str]:

@@ -123,8 +123,8 @@ def _recut(edge_records: DataFrame, dialect: Dialect) -> DataFrame:
 
 def _readable(spark: SparkSession, file: File) -> File:
     """Spark is misled by names like ``_a.csv``, ``a:b.csv``, or ``a.gz`` for plain text, so it gets a copy of those."""
-    is_suspect = not file.name.endswith(".csv")
-    if not (file.hidden or ":" in file.name or (is_suspect and FileSystem(spark, file.path).has_false_suffix(file.path))):
+    is_plain = not file.hidden and ":" not in file.name
+    if is_plain and (file.name.endswith(".csv") or not FileSystem(spark, file.path).has_false_suffix(file.path)):
         return file
     copy = f"{scratch_folder(spark, 'renamed')}/file.csv"
     return FileSystem(spark, copy).copy_in(file.path, copy)

@@ -95,7 +95,9 @@ class FileSystem:
 
     def names(self, folder: str, pattern: str) -> list[str]:
         """The names in a folder that match a glob pattern, in order."""
-        return [match.getPath().getName() for match in self._fs.globStatus(self._path(f"{literal(folder)}/{pattern}")) or ()]
+        return [
+            match.getPath().getName() for match in self._fs.globStatus(self._path(f"{literal(folder)}/{pattern}")) or ()
+        ]
 
     def last_name(self, folder: str, pattern: str) -> str | None:
         """The highest name in a folder that matches a glob pattern."""

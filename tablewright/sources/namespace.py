@@ -74,7 +74,11 @@ class Namespace(Mapping[str, DataFrame]):
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, initial: Mapping[str, Stored] | None = None, declared: Iterable[TableSpec] = ()
+        self,
+        spark: SparkSession,
+        root: str,
+        initial: Mapping[str, Stored] | None = None,
+        declared: Iterable[TableSpec] = (),
     ):
         self.spark = spark
         self._manifest = Manifest(spark, root)
@@ -142,7 +146,9 @@ class Namespace(Mapping[str, DataFrame]):
             rows.createOrReplaceTempView(view)
             return
         columns = ", ".join(f"CAST(`{column}` AS {data_type}) AS `{column}`" for column, data_type in rows.dtypes)
-        scans = (f"SELECT {columns} FROM parquet.`{literal(path).replace('`', '``')}`" for path in self.stored(name).paths)
+        scans = (
+            f"SELECT {columns} FROM parquet.`{literal(path).replace('`', '``')}`" for path in self.stored(name).paths
+        )
         self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {' UNION ALL '.join(scans)}")
 
     def write(self, name: str, rows: DataFrame, subfolders: Mapping[str, Column] | None = None) -> Stored:
@@ -191,7 +197,9 @@ class Namespace(Mapping[str, DataFrame]):
             tables[name] = Stored(before.ddl, before.paths + added.paths)
         entries = self._manifest.state.get("tables", {}) | {name: asdict(tables[name]) for name in written}
         # A table that is replaced by one with other columns loses its old rules.
-        known = (spec for name, spec in self._declarations.items() if name not in written or tables[name].ddl == spec.ddl)
+        known = (
+            spec for name, spec in self._declarations.items() if name not in written or tables[name].ddl == spec.ddl
+        )
         declarations = {spec.name: spec for spec in (*known, *update.declare)}
         self._manifest.publish(
             {

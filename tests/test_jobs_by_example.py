@@ -66,7 +66,10 @@ TABLES = {
     "director": [(1, "Lee  Ko"), (2, "lee\tko"), (3, "Leé Ko")],
     "movie_genre": [(10, 1), (10, 2), (10, 3), (11, 4), (12, 99)],
     "movie_director": [(10, 1), (10, 2), (77, 2)],
-    "rental_customer": [(1, "Ann", "f" + " " * 10, 30, "1", "a@example.org"), (2, None, "😀" * 10, None, "9" * 21, None)],
+    "rental_customer": [
+        (1, "Ann", "f" + " " * 10, 30, "1", "a@example.org"),
+        (2, None, "😀" * 10, None, "9" * 21, None),
+    ],
     "movie_rental": [
         *[(100, 1, 10, NINTH, date(2025, 12, 31), None, "late")] * 2,
         (101, None, 10, FIRST, date(2026, 1, 1), None, "rented"),
@@ -174,7 +177,10 @@ EXPECTED = {
         (date(2025, 2, 1), "", 1, 0, 1, 1),
     ],
     insights.top_directors_per_genre: [
-        (genre, place, director, 2, 1) for genre in ("Drama", "action") for place, director in [(1, "Lee  Ko"), (2, "lee\tko")]
+        (genre, place, director, 2, 1) for genre in ("Drama", "action") for place, director in [
+            (1, "Lee  Ko"),
+            (2, "lee\tko"),
+        ]
     ],
     insights.customer_rental_summary: [(1, 3, 1, 3, FIRST, LATER, ", Drama, action"), (2, 0, 0, 0, None, None, None)],
 }
@@ -204,5 +210,10 @@ def test_redaction_follows_a_customer_through_their_ids_and_spares_later_holders
         (image(1, "Cy"), None, JULY, None),
     ]
     log = [(number, "ANY", old, new, moment) for number, (old, new, moment, _) in enumerate(entries_and_results)]
-    expected = [(n, "ANY", *(stubs or (old, new)), at, bool(stubs)) for n, (old, new, at, stubs) in enumerate(entries_and_results)]
-    assert bag(audit_log.redact_deleted_customers(spark, write_tables(tmp_path, customer_audit_log=log))) == bag(expected)
+    expected = [
+        (n, "ANY", *(stubs or (old, new)), at, bool(stubs))
+        for n, (old, new, at, stubs) in enumerate(entries_and_results)
+    ]
+    assert bag(
+        audit_log.redact_deleted_customers(spark, write_tables(tmp_path, customer_audit_log=log))
+    ) == bag(expected)

@@ -34,7 +34,9 @@ def test_genre_predictions_beat_the_commonest_label(spark, sample_dir):
 def test_any_number_of_genres_is_learned(frame, monkeypatch):
     monkeypatch.setattr(genres, "LABELS_PER_PASS", 40)
     movies = [(number, f"genre {number % 100}", f"word{number % 100} " * 5, None) for number in range(2_000)]
-    assert all(row.predicted_genre == f"genre {row.movie_id % 100}" for row in predict_genres(frame(MOVIES, *movies)).collect())
+    assert all(
+        row.predicted_genre == f"genre {row.movie_id % 100}" for row in predict_genres(frame(MOVIES, *movies)).collect()
+    )
 
 
 def test_a_movie_is_never_predicted_from_its_own_label(frame):
@@ -120,4 +122,6 @@ def test_a_heavy_renter_goes_on_down_the_ranking_of_their_segment(frame):
     mainstream = [(customer, movie) for customer in range(100, 160) for movie in (1, 2 + customer % 4)]
     niche = [(customer, movie) for customer in range(20) for movie in range(10, 35)]
     pairs = frame("customer_id bigint, movie_id bigint", *mainstream, *niche, (1, 41), (2, 41), (3, 40))
-    assert sorted(recommend(pairs, places=2, segments=2, refinements=0).where("customer_id = 0").collect()) == [(0, 1, 41), (0, 2, 40)]
+    assert sorted(
+        recommend(pairs, places=2, segments=2, refinements=0).where("customer_id = 0").collect()
+    ) == [(0, 1, 41), (0, 2, 40)]

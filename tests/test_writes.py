@@ -56,13 +56,19 @@ def test_an_upsert_that_breaks_a_rule_is_refused_and_changes_nothing(shop, tmp_p
         "loaded": "104,2,11,2025-01-01,2025-01-08,,",
     }
     files = {f"{number}.csv": f"{RENTAL_HEADER}\n{text}\n" for number, text in enumerate(records.values())}
-    assert outcomes_of(upsert_csv(shop(), "movie_rental", write_files(tmp_path / "in", files), "rental_id")) == list(records)
+    assert outcomes_of(
+        upsert_csv(shop(), "movie_rental", write_files(tmp_path / "in", files), "rental_id")
+    ) == list(records)
     assert bag(shop()["movie_rental"]) == bag([*SHOP["movie_rental"], (104, 2, 11, DAY, DUE, None, None)])
 
 
 def test_an_upsert_by_name_is_judged_with_the_values_that_it_keeps(shop, tmp_path):
-    folder = write_files(tmp_path / "in", {"1.csv": "rental_id,status\n100,late\n", "2.csv": "rental_id,status\n7,late\n"})
-    assert outcomes_of(upsert_csv(shop(), "movie_rental", folder, "rental_id", by_name=True)) == ["loaded", "missing_value"]
+    folder = write_files(
+        tmp_path / "in", {"1.csv": "rental_id,status\n100,late\n", "2.csv": "rental_id,status\n7,late\n"}
+    )
+    assert outcomes_of(
+        upsert_csv(shop(), "movie_rental", folder, "rental_id", by_name=True)
+    ) == ["loaded", "missing_value"]
     assert shop()["movie_rental"].collect() == [(100, 1, 10, DAY, DUE, None, "late")]
 
 
@@ -84,7 +90,9 @@ def test_an_imported_table_keeps_its_unique_columns_from_file_to_file(spark, nam
 
 def test_inserts_are_unique_across_stored_rows_and_files(shop, tmp_path):
     emails = ["a@example.org", "c@example.org", "c@example.org"]
-    folder = write_files(tmp_path / "in", {f"{n}.csv": f"customer_name,email\nCy,{email}\n" for n, email in enumerate(emails)})
+    folder = write_files(
+        tmp_path / "in", {f"{n}.csv": f"customer_name,email\nCy,{email}\n" for n, email in enumerate(emails)}
+    )
     inserted, outcomes = insert_csv(shop(), RENTAL_CUSTOMER, folder)
     assert outcomes_of(outcomes) == ["repeated_email", "loaded", "repeated_email"]
     assert inserted.collect() == [(3, "Cy", None, None, None, "c@example.org")]
@@ -105,12 +113,18 @@ def test_the_command_line_updates_cascades_is_blocked_and_exports_the_saved_view
     assert main(["update", root, "rental_customer", "age = 30", "age=age + 1", "--audit"]) == 0
     assert audit_log(shop(), "rental_customer").select("operation").collect() == [("UPDATE",)]
     assert main(["export", root, "SELECT *, '{}' AS braces FROM rental_detail;", f"{tmp_path}/out"]) == 0
-    assert plain_csv_records(spark, tmp_path / "out") == [("Ann", "31", "Rented", None, "Cy", "Drama", "2025-01-01", "{}")]
+    assert plain_csv_records(spark, tmp_path / "out") == [
+        ("Ann", "31", "Rented", None, "Cy", "Drama", "2025-01-01", "{}")
+    ]
 
 
 def test_each_statement_applies_whole_or_is_refused(spark, tmp_path):
     sent = [(100, 1, 10, DAY, DUE, None, "late")] * 2 + [(101, 1, 10, DAY, DUE, None, None)]
-    sent += [(102, 2, 11, DAY, DUE, None, "lost"), (103, 2, 99, DAY, DUE, None, "Lost"), (104, None, 11, None, DUE, None, None)]
+    sent += [
+        (102, 2, 11, DAY, DUE, None, "lost"),
+        (103, 2, 99, DAY, DUE, None, "Lost"),
+        (104, None, 11, None, DUE, None, None),
+    ]
     data_dir = write_tables(tmp_path / "data", **SHOP | {"movie_rental": sent})
     path = write_files(tmp_path, {"r.csv": "header\n100,2,11,2025-01-01,2025-01-08,,\n"}) + "/r.csv"
     assert bag(rentals.write_under_rules(spark, data_dir, path, f"{tmp_path}/out")) == bag(
@@ -146,7 +160,9 @@ def test_undoing_the_log_of_any_jobs_gives_back_the_table(spark, odd_dir, tmp_pa
         job(spark, odd_dir, out)
     tables = open_tables(spark, odd_dir, out)
     tables.commit(Update(append={"customers": tables["customers"].withColumn("customer_id", F.lit(None).cast("long"))}))
-    tables.commit(Update(replace={"customers": tables["customers"].where("age is not null").withColumn("city", F.lit("X"))}))
+    tables.commit(
+        Update(replace={"customers": tables["customers"].where("age is not null").withColumn("city", F.lit("X"))})
+    )
     trail = AuditTrail(audit_log(tables, "customers"), CUSTOMERS, "customer_id")
     assert bag(trail.roll_back(tables["customers"], datetime(2000, 1, 1))) == bag(odd_tables()["customers"])
 
@@ -177,7 +193,11 @@ def test_a_small_batch_rewrites_only_the_files_that_hold_its_keys(spark, namespa
     monkeypatch.setattr(versioned, "SMALL_FILE_BYTES", 0)
     namespace.commit(Update(replace={"t": spark.range(0, 8, 1, 4).withColumn("v", F.lit("old"))}))
     before = set(namespace["t"].inputFiles())
-    feed = frame("change_id long, batch_no int, op string, id long, v string", (1, 1, "upsert", 0, "new"), (2, 1, "delete", 1, None))
+    feed = frame(
+        "change_id long, batch_no int, op string, id long, v string",
+        (1, 1, "upsert", 0, "new"),
+        (2, 1, "delete", 1, None),
+    )
     namespace.commit(audited_batches(namespace, "t", feed, "id"))
     assert bag(namespace["t"]) == bag([(0, "new"), *((n, "old") for n in range(2, 8))])
     assert len(before & set(namespace["t"].inputFiles())) == 3
@@ -194,14 +214,20 @@ def test_every_file_gets_its_own_table_or_outcome_and_equal_layouts_share_a_job(
     monkeypatch.setattr(Namespace, "write", lambda *arguments: writes.append(arguments) or write(*arguments))
 
     outcomes = deliveries.import_files(spark, root, f"{tmp_path}/out").select("file_name", "outcome", "row_count")
-    expected = [*((name, "loaded", 1) for name in names), ("packed.gz", "loaded", 9_000), ("torn.gz", "unreadable", None)]
+    expected = [
+        *((name, "loaded", 1) for name in names),
+        ("packed.gz", "loaded", 9_000),
+        ("torn.gz", "unreadable", None),
+    ]
     assert bag(outcomes) == bag(expected) and len(writes) == 1
     assert [Namespace(spark, f"{tmp_path}/out/file-{name}")["fee_list"].first().id for name in names[:2]] == [0, 1]
 
 
 def test_no_email_repeats_after_merging_sign_ups(spark, tmp_path):
     emails = ["", "", " ", " ", "a@example.org", " A@example.org", None]
-    data_dir = write_tables(tmp_path, rental_customer=[(n, "Ann", None, None, None, email) for n, email in enumerate(emails)])
+    data_dir = write_tables(
+        tmp_path, rental_customer=[(n, "Ann", None, None, None, email) for n, email in enumerate(emails)]
+    )
     assert cleanup.merge_duplicate_customers(spark, data_dir, f"{tmp_path}/out").collect() == [(5, 4, 0)]
     merged = open_output(spark, f"{tmp_path}/out")["rental_customer"]
     assert count_violations(merged, RENTAL_CUSTOMER, {}).where("violations > 0").isEmpty()
