@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm import arrays
+from tablewright.llm.html_article import main_text
 from tablewright.llm.html_template import Template, TokenClass
 from tablewright.llm.html_tokens import ROOT_ROLE, tokenize
 from tablewright.llm.urls import url_parts
@@ -95,7 +96,7 @@ def _census(htmls: pa.Array) -> pa.Array:
         tokens, prose = tokenize(html), Counter()
         for token in tokens:
             if token.prose:
-                prose[token.element.holder.role] += token.prose
+                prose[token.holder.role] += token.prose
         counts = Counter(token.role for token in tokens)
         pages.append([(role, count, rank, prose.get(role, 0)) for rank, (role, count) in enumerate(counts.items())])
     return pa.array(pages, pa.list_(pa.struct(dict.fromkeys(_CENSUS_FIELDS, pa.int64()))))
@@ -108,5 +109,5 @@ def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for host, html, classes in zip(pages["host"].to_pylist(), pages["html"], pages["classes"], strict=True):
             if host not in templates:
                 templates[host] = Template(TokenClass(**fields) for fields in classes.as_py() or ())
-            texts.append(templates[host].main_text(tokenize(html.as_py())).encode())
+            texts.append(main_text(templates[host], tokenize(html.as_py())).encode())
         yield pages.select(["key", "url"]).append_column("text", pa.array(texts, pa.string()))

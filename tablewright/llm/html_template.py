@@ -1,24 +1,17 @@
-"""Laying a host's template over one page, and picking the article out of the slots that it leaves."""
+"""A host's template, and laying it over one page to find the slots that it leaves."""
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import batched, pairwise
 
-from tablewright.llm.html_tokens import HEADINGS, Element, Token
+from tablewright.llm.html_tokens import Token
 
-# A text belongs to the template if this share of a host's pages has it, which copies of one article rarely reach.
-TEMPLATE_SHARE = 2 / 3
-# Among the paragraphs of an article, it takes more evidence: this share, and this many pages.
-NOTICE_SHARE, NOTICE_PAGES = 0.9, 10
-
-# What speaks for a container besides its amount of prose: lying in an <article>, and holding the headline.
-_ARTICLE_FACTOR, _HEADLINE_PROSE = 4, 300
-_MIN_PROSE_SHARE = 0.25
-_BYLINE_LENGTH = 40
+# A text is the template's if this share of a host's pages has it, and this share of those that have its element.
+TEMPLATE_SHARE, SHARE_OF_ELEMENT = 2 / 3, 0.9
 
 
 @dataclass(frozen=True, eq=False)
@@ -37,12 +30,12 @@ class TokenClass:
 
 
 @dataclass(frozen=True, eq=False)
-class _Slot:
+class Slot:
     """The gap between two neighbouring tokens in one ``occurrence`` of a class, which itself lies in ``outer``."""
 
     of: TokenClass | None
     occurrence: tuple[int, ...]
-    outer: _Slot | None
+    outer: Slot | None
 
 
 class Template:
@@ -50,37 +43,17 @@ class Template:
 
     def __init__(self, classes: Iterable[TokenClass] = ()):
         self._class_of: dict[int, TokenClass] = {}
-        self._usual_prose: dict[int, float] = {}
+        self.usual_prose: dict[int, float] = {}
         for token_class in classes:
             self._class_of |= dict.fromkeys(token_class.roles, token_class)
-            self._usual_prose |= zip(token_class.roles, token_class.prose, strict=True)
-
-    def main_text(self, tokens: Sequence[Token]) -> str:
-        slots, matched = self._nest(tokens)
-        texts = [at for at, token in enumerate(tokens) if token.text and not token.element.is_furniture]
-        fixed = {at for at in texts if at in matched and matched[at].share >= TEMPLATE_SHARE}
-        # Where nothing is left to fill the slots, the pages are copies of each other and reveal no template.
-        holder = self._main_holder(tokens, texts, fixed if len(fixed) < len(texts) else set())
-        region = _region(tokens, holder)
-        inside = [at for at in texts if region.start < at < region.end]
-        own = [at for at in inside if tokens[at].element.holder.role == holder.role]
-        fixed -= _shared_paragraphs(tokens, own, matched) if holder.parent else set()
-        if fixed.issuperset(inside):
-            fixed = set()
-
-        body = [at for at in own if at not in fixed and _is_prose(tokens[at])]
-        body_roles = {tokens[at].element.role for at in body}
-        dropped = fixed | _records(tokens, slots, [at for at in inside if body and at > body[-1]])
-        kept = [
-            at
-            for at in inside
-            if at not in dropped and (_is_prose(tokens[at]) or tokens[at].element.role in body_roles)
-        ]
-        if kept and not any(tokens[at].element.tag == "h1" for at in kept):
-            kept[:0] = [at for at in texts if at < kept[0] and at not in fixed and tokens[at].element.tag == "h1"][-1:]
-        return "\n".join(tokens[at].text for at in kept)
-
-    def _nest(self, tokens: Sequence[Token]) -> tuple[list[_Slot], dict[int, TokenClass]]:
+            self.usual_prose |= zip(token_class.roles, token_class.prose, strict=True)
+
+    def makes(self, text: Token) -> bool:
+        """Whether a text comes from the template, rather than being a frequent filling such as a copied article."""
+        own, of_element = self._class_of.get(text.role), self._class_of.get(text.element.role)
+        return own is not None and own.share >= max(TEMPLATE_SHARE, SHARE_OF_ELEMENT * of_element.share)
+
+    def nest(self, tokens: Sequence[Token]) -> tuple[list[Slot], dict[int, TokenClass]]:
         """The innermost slot of each position, and the class of each position that the template accounts for.
 
         A class is valid on a page if it is *ordered*, each occurrence having its tokens in the usual order, and
@@ -90,34 +63,16 @@ class Template:
         for at, token in enumerate(tokens):
             if token.role in self._class_of:
                 found[self._class_of[token.role]].append(at)
-        slots, matched = [_Slot(None, (), None)] * len(tokens), {}
+        slots, matched = [Slot(None, (), None)] * len(tokens), {}
         for token_class, positions in sorted(found.items(), key=lambda item: item[1][0] - item[1][-1]):
             occurrences = _ordered_occurrences(token_class, positions, [tokens[at].role for at in positions])
             if all(slots[at] is slots[occurrence[0]] for occurrence in occurrences for at in occurrence):
                 for occurrence in occurrences:
                     matched |= dict.fromkeys(occurrence, token_class)
                     for left, right in pairwise(occurrence):
-                        slots[left + 1 : right] = [_Slot(token_class, occurrence, slots[left])] * (right - left - 1)
+                        slots[left + 1 : right] = [Slot(token_class, occurrence, slots[left])] * (right - left - 1)
         return slots, matched
 
-    def _main_holder(self, tokens: Sequence[Token], texts: Sequence[int], fixed: set[int]) -> Element:
-        """The container whose slots hold the most prose, on this page and on the host's pages in general."""
-        free, constant, headlined = Counter(), Counter(), set()
-        for at in texts:
-            element = tokens[at].element
-            (constant if at in fixed and not element.article else free)[element.holder] += tokens[at].prose
-            if element.tag == "h1" and at not in fixed:
-                headlined.add(element.article)
-
-        def weight(holder: Element) -> float:
-            usual = self._usual_prose.get(holder.role, free[holder] + constant[holder]) - constant[holder]
-            if holder.article is None:
-                return free[holder] + usual
-            return _ARTICLE_FACTOR * (free[holder] + usual + _HEADLINE_PROSE * (holder.article in headlined))
-
-        holders = dict.fromkeys(token.element.holder for token in tokens if not token.element.is_furniture)
-        return max(holders, key=weight)
-
 
 def _ordered_occurrences(token_class: TokenClass, positions: list[int], roles: list[int]) -> list[tuple[int, ...]]:
     """Cut a class's positions into occurrences. From a single one, tokens that have moved on this page are left out."""
@@ -137,44 +92,3 @@ def _ordered_occurrences(token_class: TokenClass, positions: list[int], roles: l
         _, at, chain = chain
         in_order.append(at)
     return [tuple(reversed(in_order))]
-
-
-def _region(tokens: Sequence[Token], holder: Element) -> Element:
-    """The element that holds the whole article: its ``<article>``, or the nearest one that is unique on the page."""
-    counts = Counter(token.role for token in tokens)
-    region = holder
-    while counts[region.role] > 1:
-        region = region.parent
-    return holder.article or region
-
-
-def _is_prose(token: Token) -> bool:
-    return token.prose >= _MIN_PROSE_SHARE * len(token.text) or token.element.tag in HEADINGS
-
-
-def _shared_paragraphs(tokens: Sequence[Token], own: Sequence[int], matched: dict[int, TokenClass]) -> set[int]:
-    """The article's own texts that stay even if other pages have them: all but brief notices on nearly every page."""
-    notices = {
-        at for at in own if at in matched and matched[at].share >= NOTICE_SHARE and matched[at].pages >= NOTICE_PAGES
-    }
-    are_brief = 2 * sum(tokens[at].prose for at in notices) < sum(tokens[at].prose for at in own)
-    return set(own) - notices if are_brief else set(own)
-
-
-def _records(tokens: Sequence[Token], slots: Sequence[_Slot], trailing: Sequence[int]) -> set[int]:
-    """The texts after the last paragraph that fill a repeated class with a byline and more, as comments do."""
-    fields: dict[tuple[int, ...], list[int]] = defaultdict(list)
-    for at in trailing:
-        slot, outermost = slots[at], None
-        while slot.of:
-            if slot.of.repeats and tokens[slot.occurrence[0]].element.tag in ("article", "div", "li"):
-                outermost = slot.occurrence
-            slot = slot.outer
-        if outermost and len(outermost) > 2:
-            fields[outermost].append(at)
-
-    def is_byline(token: Token) -> bool:
-        return len(token.text) <= _BYLINE_LENGTH and token.element.tag not in HEADINGS
-
-    records = (texts for texts in fields.values() if len(texts) > 1 and any(is_byline(tokens[at]) for at in texts))
-    return {at for texts in records for at in texts}

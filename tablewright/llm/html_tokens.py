@@ -1,7 +1,8 @@
 """A web page as a sequence of tokens: the opening and closing tags of its blocks, and the texts between them.
 
 A token's *role* is a hash of its path from the root, so the same tag or text in two places of a layout is two tokens.
-Broken markup is repaired much as a browser would, and every element is closed.
+Layout boxes that have no class or id are told apart by their place among their siblings. Broken markup is repaired much
+as a browser would, and every element is closed.
 """
 
 from __future__ import annotations
@@ -63,15 +64,18 @@ _OVERLONG_NUMBER = re.compile("(?<=&#)0*([0-9]{1,8})[0-9]*")
 class Element:
     """A block. ``holder`` is the nearest container and ``article`` the outermost article, itself included.
 
-    ``start`` and ``end`` are the positions of its tags among the page's tokens.
+    ``start`` and ``end`` are the positions of its tags among the page's tokens. A *box* is a ``div`` or table part
+    without class or id, and ``boxes`` counts those among the children.
     """
 
     tag: str
     role: int
     parent: Element | None
     is_furniture: bool
+    is_box: bool
     start: int
     end: int = 0
+    boxes: int = 0
     holder: Element | None = None
     article: Element | None = None
 
@@ -84,6 +88,12 @@ class Token(NamedTuple):
     text: str = ""
     prose: int = 0
 
+    @property
+    def holder(self) -> Element:
+        """The container of the text. A box with text directly in it serves as a paragraph, not as a container."""
+        is_paragraph = self.element.is_box and self.element.tag == "div"
+        return (self.element.parent if is_paragraph else self.element).holder
+
 
 class _Open(NamedTuple):
     tag: str
@@ -110,7 +120,7 @@ def tokenize(html: str) -> list[Token]:
 
 class _Page:
     def __init__(self) -> None:
-        root = Element("", ROOT_ROLE, None, False, 0)
+        root = Element("", ROOT_ROLE, None, False, False, 0)
         root.holder = root
         self.tokens = [Token(ROOT_ROLE, root)]
         self._stack = [_Open("", root, False, False)]
@@ -158,8 +168,10 @@ class _Page:
             self._open_tags[self._stack.pop().tag] -= 1
 
     def _start_block(self, tag: str, names: frozenset[str], parent: Element, is_furniture: bool) -> Element:
-        role = _role(parent.role, f"<{tag} {' '.join(sorted(names))}")
-        block = Element(tag, role, parent, is_furniture, len(self.tokens))
+        is_box = not names and tag in ("div", "table", "tr", "td")
+        parent.boxes += is_box
+        role = _role(parent.role, f"<{tag} {parent.boxes if is_box else ' '.join(sorted(names))}")
+        block = Element(tag, role, parent, is_furniture, is_box, len(self.tokens))
         block.holder = block if tag in _CONTAINERS else parent.holder
         block.article = parent.article or (block if tag == "article" else None)
         self.tokens.append(Token(role, block))

@@ -47,9 +47,8 @@ def test_a_dense_group_with_copies_and_a_fringe_is_counted_exactly(frame, as_if_
     group = neighbours(centre, np.concatenate([np.full(300, 0.995), random.uniform(0.85, 0.98, 100)])[:, None], random)
     vectors = np.concatenate([random.standard_normal((200, 16)), group, group[280:320], group[280:320], 3 * group[-5:]])
     search = Search(leaf_rows=32, min_trees=16)
-    assert bag(
-        near_duplicate_vectors(frame(VECTORS, *enumerate(vectors.tolist())), search)
-    ) == bag(brute_force(vectors))
+    found = near_duplicate_vectors(frame(VECTORS, *enumerate(vectors.tolist())), search)
+    assert bag(found) == bag(brute_force(vectors))
 
 
 def test_deeper_forests_grow_more_trees_to_keep_their_recall():

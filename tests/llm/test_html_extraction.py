@@ -5,19 +5,21 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tablewright.llm.html_article import main_text
 from tablewright.llm.html_extraction import deduce_templates, extract_main_text
 from tablewright.llm.html_template import Template
 from tablewright.llm.html_tokens import tokenize
 from tablewright.llm.queries import page_texts
 from tests.helpers import bag
 from tests.llm.helpers import prose
+from tests.llm.made_up_sites import STYLES, site
 
 PAGES = "page_id long, url string, html string"
 SHARDS_OF_MARKUP = [" ", *"< > </ p li div h1 td a script ! -- = \" ' & # x / <p> </p> <b> <article>".split()]
 
 
 def alone(page):
-    return Template().main_text(tokenize(page))
+    return main_text(Template(), tokenize(page))
 
 
 def article(number):
@@ -82,6 +84,19 @@ def test_the_template_removes_what_markup_does_not_give_away(frame, request, siz
     }
 
 
+def test_sites_of_every_style_give_exactly_their_articles(frame):
+    sites = {f"http://{style}{seed}.example/": site(style, 30, seed) for style in STYLES for seed in (0, 1)}
+    rows = [(number, url, *page) for url, pages in sites.items() for number, page in enumerate(pages)]
+    extracted = extract_main_text(frame(f"{PAGES}, truth string", *rows))
+    assert bag(extracted) == bag([(number, url, truth) for number, url, _, truth in rows])
+
+
+def test_an_article_that_most_pages_of_a_site_copy_is_not_taken_for_its_template(frame):
+    rows = [(0, f"http://{style}.example/", *page) for style in STYLES for page in site(style, 8) + site(style, 1) * 30]
+    extracted = extract_main_text(frame(f"{PAGES}, truth string", *rows))
+    assert bag(extracted) == bag([(0, url, truth) for _, url, _, truth in rows])
+
+
 def test_templates_serve_later_pages_even_if_a_part_has_moved(frame):
     templates = deduce_templates(frame(PAGES, *((n, "http://site.example/", unlabelled_page(n)) for n in range(12))))
     weather = "<div class=c>Weather today: 20 degrees</div>"

@@ -28,9 +28,8 @@ def labelled(frame):
 def test_held_out_documents_are_identified_with_calibrated_scores(spark, sample_dir, sample_rows):
     truth = {doc["doc_id"]: doc["lang"] for doc in sample_rows("documents", "0.1")}
     rows = document_languages(spark, sample_dir("0.1")).collect()
-    assert all(
-        row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows
-    ) and len(rows) == len(truth)
+    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
+    assert len(rows) == len(truth)
     accuracy, confidence = np.mean(
         [(row.lang_pred == truth[row.doc_id], row.score) for row in rows if row.held_out], axis=0
     )

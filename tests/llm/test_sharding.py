@@ -85,9 +85,8 @@ def test_shrinking_to_unequal_shards_with_a_hot_text_and_odd_rows(spark, documen
         (1, ""),
     ]
     docs = documents(*rows)
-    docs.withColumns(
-        {"shard": F.lit("old"), "slot": F.lit("old")}
-    ).repartition(5).write.parquet(str(tmp_path / "plain"))
+    clashing = docs.withColumns({"shard": F.lit("old"), "slot": F.lit("old")})
+    clashing.repartition(5).write.parquet(str(tmp_path / "plain"))
     reshard(spark, str(tmp_path / "plain"), str(tmp_path / "new"), [1, 0, 3])
     after = read_shards(spark, str(tmp_path / "new"))
     assert bag(after.drop("shard", "slot")) == bag(docs)
