@@ -214,6 +214,5 @@ def test_redaction_follows_a_customer_through_their_ids_and_spares_later_holders
         (n, "ANY", *(stubs or (old, new)), at, bool(stubs))
         for n, (old, new, at, stubs) in enumerate(entries_and_results)
     ]
-    assert bag(
-        audit_log.redact_deleted_customers(spark, write_tables(tmp_path, customer_audit_log=log))
-    ) == bag(expected)
+    data_dir = write_tables(tmp_path, customer_audit_log=log)
+    assert bag(audit_log.redact_deleted_customers(spark, data_dir)) == bag(expected)

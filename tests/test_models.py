@@ -122,6 +122,5 @@ def test_a_heavy_renter_goes_on_down_the_ranking_of_their_segment(frame):
     mainstream = [(customer, movie) for customer in range(100, 160) for movie in (1, 2 + customer % 4)]
     niche = [(customer, movie) for customer in range(20) for movie in range(10, 35)]
     pairs = frame("customer_id bigint, movie_id bigint", *mainstream, *niche, (1, 41), (2, 41), (3, 40))
-    assert sorted(
-        recommend(pairs, places=2, segments=2, refinements=0).where("customer_id = 0").collect()
-    ) == [(0, 1, 41), (0, 2, 40)]
+    offers = recommend(pairs, places=2, segments=2, refinements=0).where("customer_id = 0")
+    assert sorted(offers.collect()) == [(0, 1, 41), (0, 2, 40)]

@@ -164,9 +164,8 @@ def test_a_batch_in_several_files_applies_whole_and_stragglers_are_reported(spar
         for name, change_id in change_ids.items():
             record = csv_record(change_id, 1, "upsert", change_id, *[None] * 7)
             write_files(inbox, {f"{name}.csv": f"header\n{record}\n"})
-        customers.start_customer_audit(
-            open_tables(spark, data_dir, out), str(inbox), Pace(None, max_files)
-        ).awaitTermination()
+        reopened = open_tables(spark, data_dir, out)
+        customers.start_customer_audit(reopened, str(inbox), Pace(max_files=max_files)).awaitTermination()
 
     deliver(a=1, b=2, _c=3)
     deliver(_d=4)

@@ -56,9 +56,8 @@ def test_an_upsert_that_breaks_a_rule_is_refused_and_changes_nothing(shop, tmp_p
         "loaded": "104,2,11,2025-01-01,2025-01-08,,",
     }
     files = {f"{number}.csv": f"{RENTAL_HEADER}\n{text}\n" for number, text in enumerate(records.values())}
-    assert outcomes_of(
-        upsert_csv(shop(), "movie_rental", write_files(tmp_path / "in", files), "rental_id")
-    ) == list(records)
+    outcomes = upsert_csv(shop(), "movie_rental", write_files(tmp_path / "in", files), "rental_id")
+    assert outcomes_of(outcomes) == list(records)
     assert bag(shop()["movie_rental"]) == bag([*SHOP["movie_rental"], (104, 2, 11, DAY, DUE, None, None)])
 
 
@@ -66,9 +65,8 @@ def test_an_upsert_by_name_is_judged_with_the_values_that_it_keeps(shop, tmp_pat
     folder = write_files(
         tmp_path / "in", {"1.csv": "rental_id,status\n100,late\n", "2.csv": "rental_id,status\n7,late\n"}
     )
-    assert outcomes_of(
-        upsert_csv(shop(), "movie_rental", folder, "rental_id", by_name=True)
-    ) == ["loaded", "missing_value"]
+    outcomes = upsert_csv(shop(), "movie_rental", folder, "rental_id", by_name=True)
+    assert outcomes_of(outcomes) == ["loaded", "missing_value"]
     assert shop()["movie_rental"].collect() == [(100, 1, 10, DAY, DUE, None, "late")]
 
 
