@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.llm.flow import Arc, min_cost_flow
-from tablewright.operators.skew import Lookup, broadcast_or_salt, hot_keys, is_hot
+from tablewright.operators.skew import Lookup, broadcast_or_salt
 from tablewright.session import small_frame
 from tablewright.sources.files import FileSystem, literal
-from tablewright.sources.scratch import short_lived_scratch, store
+from tablewright.sources.scratch import checkpoint, short_lived_scratch, store
 
 ROW_OVERHEAD = 16
 
@@ -51,12 +51,18 @@ def write_shards(
 ) -> None:
     """Make a new shard folder by hashing the texts, which balances the shards only roughly.
 
-    Equal texts share a file, unless there are so many that they have to be spread by ``key``. Every row is written,
+    Equal texts share a file, unless they would fill half a shard and are spread by ``key``. Every row is written,
     nulls and repeats included, without any columns named ``shard`` or ``slot``.
     """
-    hashed = docs.drop("shard", "slot").select(F.xxhash64(text).alias("digest"), F.struct("*").alias("row"))
-    spread = F.when(is_hot("digest", hot_keys(hashed, "digest")["digest"]), F.xxhash64(F.col("row")[key]))
-    placed = hashed.withColumn("file", F.pmod(spread.otherwise(F.col("digest")), F.lit(shards * files_per_shard)))
+    row = F.col("row")
+    rows = docs.drop("shard", "slot").select(F.struct("*").alias("row"))
+    hashed = rows.withColumn("digest", F.xxhash64(row[text]))
+    weights = checkpoint(hashed.groupBy("digest").agg(F.sum(row_size(row[text])).alias("weight")))
+    shard_bytes = (weights.agg(F.sum("weight")).first()[0] or 0) / shards
+    # There cannot be more than two such texts per shard.
+    oversized = F.broadcast(weights.where(F.col("weight") > _OVERSIZED_SHARE * shard_bytes))
+    spread = F.when(F.isnull("weight"), F.col("digest")).otherwise(F.xxhash64(row[key]))
+    placed = hashed.join(oversized, "digest", "left").withColumn("file", F.pmod(spread, shards * files_per_shard))
     dealt = placed.repartitionById(shards * files_per_shard, F.col("file").cast("int"))
     files = _write_files(dealt.withColumn("shard", F.col("file") % shards), folder)
     _publish(docs.sparkSession, folder, hashed.schema["row"].dataType, files)
