@@ -97,7 +97,7 @@ def _findings(distinct: DataFrame, count: int, search: Search) -> DataFrame:
     sample = _sample(distinct, count, search.sample_rows)
     # Two vectors within half the threshold angle of one centre are linked for certain, and need no comparing.
     half_cosine = math.sqrt((1 + search.cosine) / 2) + 1e-9
-    centres, is_loose = _dense_spots(sample, half_cosine)
+    centres, is_loose = _dense_spots(sample, search.cosine, half_cosine)
     depth = math.ceil(math.log2(max(count * is_loose.mean() / search.leaf_rows, 2)))
     forest = grow_forest(sample[is_loose], depth, search.spill, search.cosine, search.recall, search.min_trees)
 
@@ -132,15 +132,20 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
 
 
-def _dense_spots(sample: np.ndarray, half_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+def _dense_spots(sample: np.ndarray, cosine: float, half_cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """The centres of the sample's large groups of near copies, and which sample vectors are in none of them."""
     parts = arrays.bounded_slices(np.full(len(sample), len(sample)), arrays.SLICE_SIZE)
-    neighbours = np.concatenate([np.count_nonzero(sample[part] @ sample.T >= half_cosine, axis=1) for part in parts])
-    centres, is_loose = [], np.ones(len(sample), bool)
-    for row in np.argsort(-neighbours, kind="stable")[: np.count_nonzero(neighbours >= _DENSE_VECTORS)]:
-        if is_loose[row] and (near := is_loose & (sample @ sample[row] >= half_cosine)).sum() >= _DENSE_VECTORS:
-            centres.append(normalised(sample[near].mean(axis=0, keepdims=True))[0])
-            is_loose &= ~near & (sample @ centres[-1] < half_cosine)
+    neighbours = np.concatenate([np.count_nonzero(sample[part] @ sample.T >= cosine, axis=1) for part in parts])
+    centres, is_loose, untried = [], np.ones(len(sample), bool), neighbours >= _DENSE_VECTORS
+    for row in np.argsort(-neighbours, kind="stable"):
+        if untried[row]:
+            near = is_loose & (sample @ sample[row] >= cosine)
+            (centre,) = normalised(sample[near].sum(axis=0, keepdims=True))
+            inside = is_loose & (sample @ centre >= half_cosine)
+            untried &= ~near & ~inside
+            if np.count_nonzero(inside) >= _DENSE_VECTORS:
+                centres.append(centre)
+                is_loose &= ~inside
     return np.reshape(centres, (-1, sample.shape[1])), is_loose
 
 

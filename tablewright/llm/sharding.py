@@ -29,8 +29,8 @@ ROW_OVERHEAD = 16
 
 _LISTING = "_shards.json"
 # A block that fills this share of a shard is put where no cut is likely to fall; one of this share may itself be cut.
-_HEAVY_SHARE, _OVERSIZED_SHARE = 1 / 256, 1 / 2
-_SPLITS_OF_OVERSIZED = 4_096
+_HEAVY_SHARE, _DIVISIBLE_SHARE = 1 / 256, 1 / 16
+_SPLITS_OF_A_BLOCK = 4_096
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,7 @@ def write_shards(
 ) -> None:
     """Make a new shard folder by hashing the texts, which balances the shards only roughly.
 
-    Equal texts share a file, unless they would fill half a shard and are spread by ``key``. Every row is written,
+    Equal texts share a file, unless they would overfill a shard and are spread by ``key``. Every row is written,
     nulls and repeats included, without any columns named ``shard`` or ``slot``.
     """
     row = F.col("row")
@@ -59,8 +59,8 @@ def write_shards(
     hashed = rows.withColumn("digest", F.xxhash64(row[text]))
     weights = checkpoint(hashed.groupBy("digest").agg(F.sum(row_size(row[text])).alias("weight")))
     shard_bytes = (weights.agg(F.sum("weight")).first()[0] or 0) / shards
-    # There cannot be more than two such texts per shard.
-    oversized = F.broadcast(weights.where(F.col("weight") > _OVERSIZED_SHARE * shard_bytes))
+    # There are fewer such texts than shards.
+    oversized = F.broadcast(weights.where(F.col("weight") > shard_bytes))
     spread = F.when(F.isnull("weight"), F.col("digest")).otherwise(F.xxhash64(row[key]))
     placed = hashed.join(oversized, "digest", "left").withColumn("file", F.pmod(spread, shards * files_per_shard))
     dealt = placed.repartitionById(shards * files_per_shard, F.col("file").cast("int"))
@@ -89,8 +89,9 @@ def reshard(
 
     Only files that must be divided between shards are rewritten. The others are listed where they are, so ``source``
     must be kept; it is not changed. Files are divided between *blocks*, the rows of one text, so a shard misses its
-    share by less than the blocks at its cuts. Only a block of more than half a shard is itself divided, by ``key``.
-    Nulls and repeated rows move like any others, and a source without rows gives a target without rows.
+    share by less than the blocks at its cuts. A block is itself divided, by ``key``, only if a cut meets it and it
+    outweighs both a sixteenth of a shard and two of the largest rows. Nulls and repeated rows move like any others,
+    and a source without rows gives a target without rows.
     """
     schema, shard_of = _listing(spark, source)
 
@@ -160,6 +161,7 @@ def _divide(
     A file's blocks are lined up with the heavy ones first, and its pieces with the largest first. Cuts then fall
     among light blocks, where they are precise.
     """
+    indivisible = max(_DIVISIBLE_SHARE * shard_bytes, 2 * sizes.agg(F.max("size")).first()[0])
     spans = []
     for file, shares in pieces.items():
         shards = sorted(shares, key=shares.get, reverse=True)
@@ -175,7 +177,7 @@ def _divide(
         weighed = broadcast_or_salt(
             measured.withColumn("block", F.struct("file", "digest")), Lookup(heavy, "block", "left")
         )
-        split = F.when(F.col("weight") > _OVERSIZED_SHARE * shard_bytes, F.pmod("salt", F.lit(_SPLITS_OF_OVERSIZED)))
+        split = F.when(F.col("weight") > indivisible, F.pmod("salt", F.lit(_SPLITS_OF_A_BLOCK)))
         lightness = -F.coalesce("weight", F.lit(0))
         return weighed.withColumn(
             "place", F.struct(lightness.alias("lightness"), "digest", split.otherwise(0).alias("split"))
