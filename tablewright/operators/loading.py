@@ -44,10 +44,13 @@ def in_range_of(stored: DataFrame, incoming: DataFrame, column: str) -> DataFram
 
 
 def unseen_rows(namespace: Namespace, tables: Sequence[str], rows: DataFrame, key: str) -> DataFrame:
-    """One of the rows of each key that is in none of the named tables. Both steps share a shuffle on the key."""
-    once = rows.dropDuplicates([key])
+    """The rows whose key is in none of the named tables, once each. Rows with the same key must be copies."""
     seen = [namespace[name].select(key) for name in tables if name in namespace]
-    return once.join(in_range_of(union_all(seen), rows, key), key, "left_anti").select(*rows.columns) if seen else once
+    if not seen:
+        return rows.distinct()
+    # Removing copies by key lets that and the join share one shuffle.
+    unseen = rows.dropDuplicates([key]).join(in_range_of(union_all(seen), rows, key), key, "left_anti")
+    return unseen.select(*rows.columns)
 
 
 def screen_load(

@@ -42,7 +42,8 @@ def load_business(
     if strict:
         refuse_if_any(new_customers, RENTAL_CUSTOMER.name)
         refuse_if_any(new_rentals, MOVIE_RENTAL.name)
-    return admit(tables, RENTAL_CUSTOMER, new_customers) | admit(tables, MOVIE_RENTAL, new_rentals)
+    loads = [(RENTAL_CUSTOMER, new_customers), (MOVIE_RENTAL, new_rentals)]
+    return Update.combining(concurrently(tables.spark, lambda load: admit(tables, *load), loads))
 
 
 def load_customers_and_rentals(

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from operator import call
 
 from pyspark.sql import DataFrame
 
 from tablewright.plans.catalog import load_catalog_csv
 from tablewright.plans.rentals import load_business
 from tablewright.plans.report import view_definitions
+from tablewright.session import concurrently
 from tablewright.sources.csv_export import export_csv
 from tablewright.sources.namespace import Namespace, Update
 from tablewright.sources.saved_views import query
@@ -33,7 +35,11 @@ def build_warehouse(
                 tables.commit(work() | Update(marks={mark: True}))
 
     def load() -> Update:
-        return load_business(tables, customers, rentals, tables["movie"]) | Update(views=view_definitions(rentals))
+        parts = [
+            lambda: load_business(tables, customers, rentals, tables["movie"]),
+            lambda: Update(views=view_definitions(rentals)),
+        ]
+        return Update.combining(concurrently(tables.spark, call, parts))
 
     def export() -> Update:
         export_csv(tables.spark, report.drop("rental_id"), f"{tables.root}/{EXPORT_FOLDER}")

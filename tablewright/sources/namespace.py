@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from weakref import WeakKeyDictionary
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -33,6 +35,13 @@ class Stored:
             return small_frame(spark, [], self.ddl)
         return spark.read.schema(self.ddl).parquet(*map(literal, self.paths), recursiveFileLookup=True)
 
+    def as_sql(self) -> str:
+        """A query that, unlike a DataFrame, lists the files each time that it is run."""
+        fields = StructType.fromDDL(self.ddl)
+        columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
+        sources = (literal(path).replace("`", "``") for path in self.paths)
+        return " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{source}`" for source in sources)
+
 
 @dataclass(frozen=True)
 class Update:
@@ -141,15 +150,13 @@ class Namespace(Mapping[str, DataFrame]):
         ``initial`` data, which others may add files to, each query of the view lists those files anew.
         """
         _exposed.setdefault(self.spark, {})[view] = (self.root, name)
-        rows = self[name]
-        if name in self._manifest.state.get("tables", {}) or not rows.inputFiles():
-            rows.createOrReplaceTempView(view)
-            return
-        columns = ", ".join(f"CAST(`{column}` AS {data_type}) AS `{column}`" for column, data_type in rows.dtypes)
-        scans = (
-            f"SELECT {columns} FROM parquet.`{literal(path).replace('`', '``')}`" for path in self.stored(name).paths
-        )
-        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {' UNION ALL '.join(scans)}")
+        table, is_initial = self.stored(name), name not in self._manifest.state.get("tables", {})
+        if is_initial and table.paths:
+            # Spark refuses this if there is no file yet to tell the columns.
+            with suppress(AnalysisException):
+                self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {table.as_sql()}")
+                return
+        table.read(self.spark).createOrReplaceTempView(view)
 
     def write(self, name: str, rows: DataFrame, subfolders: Mapping[str, Column] | None = None) -> Stored:
         """Write rows for a later commit. Until then they belong to no table.
