@@ -66,9 +66,10 @@ class _FilledTemplate:
         return sum(self._tokens[at].prose for at in texts)
 
     def _is_widget(self, texts: Sequence[int]) -> bool:
-        """Whether a container with these texts has a label from the template, or consists largely of links."""
+        """Whether a container with these texts is labelled by the template, or consists largely of links."""
         length = sum(len(self._tokens[at].text) for at in texts)
-        return not self._fixed.isdisjoint(texts) or self._prose_in(texts) < _MIN_PROSE_OF_CONTAINER * length
+        is_labelled = texts[0] in self._fixed or 4 * len(self._fixed.intersection(texts)) >= len(texts)
+        return is_labelled or self._prose_in(texts) < _MIN_PROSE_OF_CONTAINER * length
 
     def _main_holder(self) -> Element:
         """The container whose slots hold the most prose, on this page and on the host's pages in general."""
@@ -91,10 +92,9 @@ class _FilledTemplate:
         tokens, texts, boxes = self._tokens, set(self._texts), [holder]
         while boxes[-1].is_box and (box := tokens[boxes[-1].end + 1].element).parent is holder.parent:
             inside = [at for at in range(box.start, box.end) if at in texts]
-            is_text = any(tokens[at].element.tag == "p" for at in inside) and all(
-                tokens[at].holder is box for at in inside
-            )
-            if not box.is_box or not is_text or self._is_widget(inside):
+            has_paragraph = any(tokens[at].element.tag == "p" for at in inside)
+            is_plain = box.is_box and all(tokens[at].holder is box for at in inside)
+            if not (has_paragraph and is_plain) or self._is_widget(inside):
                 break
             boxes.append(box)
         return boxes[1:]

@@ -11,6 +11,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
@@ -44,6 +45,7 @@ _FURNITURE_WORDS = frozenset(
     modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply search
     share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+_WRAPPER_SHARE = 0.7
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -104,7 +106,27 @@ class _Open(NamedTuple):
 
 def tokenize(html: str) -> list[Token]:
     """The tokens of a whole page. Texts have their character references decoded and their white space collapsed."""
-    page, position = _Page(), 0
+    tokens = _parse(html, frozenset())
+    wrappers = _mislabelled_wrappers(tokens)
+    return _parse(html, wrappers) if wrappers else tokens
+
+
+def _mislabelled_wrappers(tokens: list[Token]) -> frozenset[int]:
+    """The roles of supposed furniture that holds the headline and most of the page, like a form around everything."""
+    headline = next((token.element for token in reversed(tokens) if token.element.tag == "h1"), None)
+    if headline is None or not headline.is_furniture:
+        return frozenset()
+    before = list(accumulate((len(token.text) for token in tokens), initial=0))
+    wrappers, element = set(), headline
+    while (element := element.parent).is_furniture:
+        has_most = before[element.end] - before[element.start] >= _WRAPPER_SHARE * before[-1]
+        if has_most and element.tag in ("div", "form", "section"):
+            wrappers.add(element.role)
+    return frozenset(wrappers)
+
+
+def _parse(html: str, wrappers: frozenset[int]) -> list[Token]:
+    page, position = _Page(wrappers), 0
     for markup in _MARKUP.finditer(html):
         if markup.start() > position:
             page.add_text(html[position : markup.start()])
@@ -119,7 +141,8 @@ def tokenize(html: str) -> list[Token]:
 
 
 class _Page:
-    def __init__(self) -> None:
+    def __init__(self, wrappers: frozenset[int]):
+        self._wrappers = wrappers
         root = Element("", ROOT_ROLE, None, False, False, 0)
         root.holder = root
         self.tokens = [Token(ROOT_ROLE, root)]
@@ -149,10 +172,10 @@ class _Page:
         signs = (_FURNITURE_WORDS & names) | (_FURNITURE_TAGS & {tag})
         if block.article:
             signs -= {"header"}
-        # Some layouts wrap the whole page in a form or a "sidebar layout"; the main part is content all the same.
         is_furniture = is_hidden or (tag != "main" and (is_furniture or bool(signs)))
         if tag in _BLOCKS:
             block = self._start_block(tag, names, block, is_furniture)
+            is_furniture = block.is_furniture
         self._stack.append(_Open(tag, block, is_furniture, is_link or (tag == "a" and "href" in attributes.lower())))
         self._open_tags[tag] += 1
 
@@ -171,7 +194,7 @@ class _Page:
         is_box = not names and tag in ("div", "table", "tr", "td")
         parent.boxes += is_box
         role = _role(parent.role, f"<{tag} {parent.boxes if is_box else ' '.join(sorted(names))}")
-        block = Element(tag, role, parent, is_furniture, is_box, len(self.tokens))
+        block = Element(tag, role, parent, is_furniture and role not in self._wrappers, is_box, len(self.tokens))
         block.holder = block if tag in _CONTAINERS else parent.holder
         block.article = parent.article or (block if tag == "article" else None)
         self.tokens.append(Token(role, block))

@@ -56,11 +56,12 @@ def unlabelled_page(number):
         ),
         ("<h1>T</h1><div class=post><section><p>one one</section><section><p>two</section></div>", "T\none one\ntwo"),
         ("<article><p>body<ul><li><a href=x>Read this next</a></ul></article>", "body"),
+        ("<form><div class=sidebar-left><nav>m</nav><h1>T</h1><p>the story</div></form>", "T\nthe story"),
         ("<nav>only a menu</nav>", ""),
         ("plain &#" + "0" * 5_000 + "65;", "plain A"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
-    ids=range(11),
+    ids=range(12),
 )
 def test_a_page_without_template_is_judged_by_its_markup(page, text):
     assert alone(page) == text
