@@ -7,6 +7,7 @@ written last, so a job that stops leaves nothing half visible. In a folder witho
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections import Counter, deque
 from collections.abc import Mapping, Sequence
@@ -26,6 +27,7 @@ from tablewright.sources.files import FileSystem, literal
 from tablewright.sources.scratch import checkpoint, short_lived_scratch, store
 
 ROW_OVERHEAD = 16
+FILE_BYTES = 512 << 20
 
 _LISTING = "_shards.json"
 # A block that fills this share of a shard is put where no cut is likely to fall; one of this share may itself be cut.
@@ -51,8 +53,9 @@ def write_shards(
 ) -> None:
     """Make a new shard folder by hashing the texts, which balances the shards only roughly.
 
-    Equal texts share a file, unless they would overfill a shard and are spread by ``key``. Every row is written,
-    nulls and repeats included, without any columns named ``shard`` or ``slot``.
+    A shard has ``files_per_shard`` files, or more if that keeps them near ``FILE_BYTES``. Equal texts share a file,
+    unless they would overfill a shard and are spread by ``key``. Every row is written, nulls and repeats included,
+    without any columns named ``shard`` or ``slot``.
     """
     row = F.col("row")
     rows = docs.drop("shard", "slot").select(F.struct("*").alias("row"))
@@ -61,6 +64,7 @@ def write_shards(
     shard_bytes = (weights.agg(F.sum("weight")).first()[0] or 0) / shards
     # There are fewer such texts than shards.
     oversized = F.broadcast(weights.where(F.col("weight") > shard_bytes))
+    files_per_shard = max(files_per_shard, math.ceil(shard_bytes / FILE_BYTES))
     spread = F.when(F.isnull("weight"), F.col("digest")).otherwise(F.xxhash64(row[key]))
     placed = hashed.join(oversized, "digest", "left").withColumn("file", F.pmod(spread, shards * files_per_shard))
     dealt = placed.repartitionById(shards * files_per_shard, F.col("file").cast("int"))
