@@ -1,6 +1,6 @@
 """Random-projection trees with spill (Dasgupta and Freund, 2008; Liu et al., 2004), over unit vectors.
 
-Each level of a tree projects on one random direction, and each node splits at the mean of its vectors. A vector close
+Each level of a tree projects on one random direction, and each node splits near the mean of its vectors. A vector close
 to a split goes down both sides, so that near neighbours are rarely parted. A tree is only its directions and splits:
 any task can find the leaves of any vector on its own.
 """
@@ -15,6 +15,8 @@ import numpy as np
 _FITTED_LEVELS = 8
 # A node's split leans towards that of the whole sample as if this many vectors lay there.
 _PRIOR_VECTORS = 8
+# Splits are moved by up to so many standard deviations, or the vectors around the mean would lie on every one of them.
+_JITTER = 0.5
 _PROBES = 4_096
 
 
@@ -87,8 +89,9 @@ def _grow_tree(sample: np.ndarray, depth: int, spill: float, random: np.random.G
     for level, projections in enumerate((sample @ directions).T):
         fitted = _fitted_ancestor(nodes, level)
         totals = np.bincount(fitted, projections, width) + _PRIOR_VECTORS * projections.mean()
-        splits[level] = totals / (np.bincount(fitted, minlength=width) + _PRIOR_VECTORS)
-        offsets = projections - splits[level, fitted]
-        margins[level] = spill * offsets.std() + np.finfo(float).tiny
-        nodes = 2 * nodes + (offsets > 0)
+        means = totals / (np.bincount(fitted, minlength=width) + _PRIOR_VECTORS)
+        deviation = np.std(projections - means[fitted])
+        splits[level] = means + deviation * random.uniform(-_JITTER, _JITTER, width)
+        margins[level] = spill * deviation + np.finfo(float).tiny
+        nodes = 2 * nodes + (projections > splits[level, fitted])
     return Tree(directions, splits, margins)
