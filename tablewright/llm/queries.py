@@ -20,7 +20,8 @@ from tablewright.llm.piece_encoding import Vocabulary, encode_texts
 from tablewright.llm.pii import find_personal_data
 from tablewright.llm.pii_patterns import VALIDATED_KINDS
 from tablewright.llm.sharding import read_shards, reshard, row_size
-from tablewright.llm.text_dedup import Likeness, near_duplicate_groups
+from tablewright.llm.text_comparison import Likeness
+from tablewright.llm.text_dedup import near_duplicate_groups
 from tablewright.llm.url_filter import ALLOW, BLOCK, SITE, judge_urls, site_rules, unwanted_rules
 from tablewright.session import small_frame
 from tablewright.sources.files import literal

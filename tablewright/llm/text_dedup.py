@@ -9,18 +9,21 @@ returns at most one edge per member.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm import arrays, hyperminhash
+from tablewright.llm.text_comparison import (
+    Likeness,
+    plausible_for_pivot,
+    plausible_in_tiles,
+    similar_in_tile,
+    similar_to_pivot,
+)
 from tablewright.llm.tiles import TILE, deal_into_tiles
-from tablewright.operators.graph import connected_components, lowest_reachable
+from tablewright.operators.graph import connected_components
 from tablewright.operators.skew import Lookup, broadcast_or_salt
 from tablewright.session import shuffle_partitions
 from tablewright.sources.scratch import checkpoint, store, store_result
@@ -29,33 +32,9 @@ CHUNK_ROWS = 512
 
 # Where texts are gathered, a long one counts as one more row for this many shingles.
 _SHINGLES_PER_ROW = 500
-_PAIRS_AT_A_TIME = 8_192
+_NARROW_BAND = 3
 _PAIR = "pivot long, node long"
 
-Counts = int | np.ndarray
-
-
-@dataclass(frozen=True)
-class Likeness:
-    """Texts are linked if their sets of ``shingle_words``-word shingles have a Jaccard similarity of ``percent``.
-
-    A pair right at the threshold shares no band with probability ``miss_rate`` at most, and is passed over only if
-    its estimate falls ``slack`` standard errors short. Both risks vanish quickly above the threshold.
-    """
-
-    shingle_words: int = 5
-    percent: int = 80
-    miss_rate: float = 1e-5
-    slack: float = 4.5
-
-    def __post_init__(self) -> None:
-        if self.shingle_words < 1 or not 0 < self.percent <= 100:
-            raise ValueError("a shingle needs at least one word, and percent must be from 1 to 100")
-
-    def links(self, shared: Counts, left_size: Counts, right_size: Counts) -> bool | np.ndarray:
-        """Whether sets of these sizes with so many shingles in common are linked."""
-        return (shared > 0) & (100 * shared >= self.percent * (left_size + right_size - shared))
-
 
 def near_duplicate_groups(
     docs: DataFrame, likeness: Likeness = Likeness(), key: str = "doc_id", text: str = "text"
@@ -119,20 +98,19 @@ def _components(sets: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
     sketches = sets.select("node", "n_shingles", "registers")
 
     with_pivots = _behind_pivots(members.select("pivot", "node"), sketches)
-    plausible = with_pivots.mapInArrow(partial(_plausible_for_pivot, likeness), _PAIR)
-    components = connected_components(
-        _behind_pivots(plausible, texts).mapInArrow(partial(_similar_to_pivot, likeness), _PAIR)
-    )
+    plausible = with_pivots.mapInArrow(partial(plausible_for_pivot, likeness), _PAIR)
+    links = _behind_pivots(plausible, texts).mapInArrow(partial(similar_to_pivot, likeness), _PAIR)
+    components = connected_components(links)
 
-    near = _neighbourhoods(store(_unsettled(members, components)), sketches, likeness)
+    unsettled = _without_loners(store(_unsettled(members, components)), sketches, likeness)
+    near = _neighbourhoods(unsettled, sketches, likeness)
     if near.isEmpty():
         return components
     sized = broadcast_or_salt(sketches.drop("registers"), Lookup(_with_families(near, components), "node"))
     dealt = deal_into_tiles(checkpoint(sized), CHUNK_ROWS, 1 + F.col("n_shingles") / _SHINGLES_PER_ROW)
     tiles = broadcast_or_salt(texts, Lookup(dealt, "node")).groupBy(*TILE)
-    return connected_components(
-        components.union(tiles.applyInArrow(lambda tile: _similar_in_tile(likeness, tile), _PAIR))
-    )
+    further_links = tiles.applyInArrow(lambda tile: similar_in_tile(likeness, tile), _PAIR)
+    return connected_components(components.union(further_links))
 
 
 def _shared_buckets(members: DataFrame) -> DataFrame:
@@ -155,8 +133,32 @@ def _with_families(members: DataFrame, components: DataFrame) -> DataFrame:
 def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     """The members of the buckets that hold several families."""
     families = _with_families(members, components)
-    mixed = families.groupBy("bucket").agg((F.min("family") != F.max("family")).alias("mixed")).where("mixed")
-    return broadcast_or_salt(families, Lookup(mixed.select("bucket"), "bucket"))
+    return broadcast_or_salt(families, Lookup(_across_families(families, "bucket"), "bucket"))
+
+
+def _without_loners(unsettled: DataFrame, sketches: DataFrame, likeness: Likeness) -> DataFrame:
+    """Drop the nodes that have too little in common with all other families together to resemble any one of them.
+
+    A passage that many texts share fills buckets with such nodes, and this clears them out in linear time.
+    """
+    if (needed := likeness.fewest_equal_bands(_NARROW_BAND)) <= 0:
+        return unsettled
+    nodes = broadcast_or_salt(sketches, Lookup(unsettled.select("node", "family").distinct(), "node"))
+    keys = arrays.over_binaries(partial(hyperminhash.band_keys, width=_NARROW_BAND), "registers", "array<long>")
+    bands = store(nodes.select("node", "family", keys.alias("keys"))).select(
+        "node", "family", F.explode("keys").alias("band")
+    )
+    shared = (
+        broadcast_or_salt(bands, Lookup(_across_families(bands, "band"), "band", "left_semi")).groupBy("node").count()
+    )
+    hopeful = shared.where(F.col("count") >= needed).select("node")
+    return broadcast_or_salt(unsettled, Lookup(hopeful, "node", "left_semi"))
+
+
+def _across_families(members: DataFrame, column: str) -> DataFrame:
+    """The values of a column that more than one family has."""
+    spread = members.groupBy(column).agg((F.min("family") != F.max("family")).alias("mixed"))
+    return spread.where("mixed").select(column)
 
 
 def _neighbourhoods(unsettled: DataFrame, sketches: DataFrame, likeness: Likeness) -> DataFrame:
@@ -166,7 +168,7 @@ def _neighbourhoods(unsettled: DataFrame, sketches: DataFrame, likeness: Likenes
     """
     tiles = deal_into_tiles(unsettled, CHUNK_ROWS).join(sketches, "node").groupBy(*TILE)
     gathered = tiles.agg(F.collect_list(F.struct("node", "family", "chunk", "n_shingles", "registers")).alias("rows"))
-    connected = connected_components(gathered.mapInArrow(partial(_plausible_in_tiles, likeness), _PAIR))
+    connected = connected_components(gathered.mapInArrow(partial(plausible_in_tiles, likeness), _PAIR))
     return connected.union(connected.select("component", "component").distinct()).toDF("node", "bucket")
 
 
@@ -179,93 +181,3 @@ def _behind_pivots(pairs: DataFrame, details: DataFrame) -> DataFrame:
     wanted = pairs.select("pivot", block, F.explode(F.array("pivot", "node")).alias("end")).distinct()
     fetched = broadcast_or_salt(details, Lookup(wanted.withColumnRenamed("end", "node"), "node"))
     return fetched.repartition("pivot", "block").sortWithinPartitions("pivot", F.col("node") != F.col("pivot"))
-
-
-def _plausible(likeness: Likeness, rows: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Those pairs of row numbers whose sizes and sketches leave room for a link."""
-    sizes, registers = rows["n_shingles"].to_numpy(), hyperminhash.unpacked(rows["registers"])
-    fits = 100 * np.minimum(sizes[left], sizes[right]) >= likeness.percent * np.maximum(sizes[left], sizes[right])
-    left, right = left[fits], right[fits]
-    estimate, buckets = hyperminhash.estimate_jaccard(registers[left], registers[right], sizes[left], sizes[right])
-    threshold = likeness.percent / 100
-    close = estimate >= threshold - likeness.slack * np.sqrt(threshold * (1 - threshold) / buckets)
-    return np.stack([left[close], right[close]])
-
-
-def _edges(nodes: np.ndarray, roots: np.ndarray) -> dict[str, np.ndarray]:
-    """An edge from each row's node to that of its root row, unless it is its own."""
-    follows = roots != np.arange(len(roots))
-    return {"pivot": nodes[roots[follows]], "node": nodes[follows]}
-
-
-def _plausible_for_pivot(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    open_pivot: list[pa.RecordBatch] = []
-    for batch in batches:
-        rows = pa.concat_batches([*open_pivot, batch])
-        is_pivot = rows["node"].to_numpy() == rows["pivot"].to_numpy()
-        pivot_row = np.maximum.accumulate(np.where(is_pivot, np.arange(len(rows)), 0))
-        _, partners = _plausible(likeness, rows, pivot_row[~is_pivot], np.flatnonzero(~is_pivot))
-        yield rows.select(["pivot", "node"]).take(partners)
-        open_pivot = [rows.take(pivot_row[-1:])]
-
-
-def _plausible_in_tiles(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for tiles in batches:
-        rows = pa.RecordBatch.from_struct_array(tiles["rows"].flatten())
-        tile = arrays.owners_of(tiles["rows"].value_lengths().to_numpy())
-        family, roots = rows["family"].to_numpy(), np.arange(len(rows))
-        two_chunks = (tiles["low_chunk"].to_numpy() != tiles["high_chunk"].to_numpy())[tile]
-        for left, right in _pairs_across(tile, np.where(two_chunks, rows["chunk"].to_numpy(), family)):
-            apart = (family[left] != family[right]) & (roots[left] != roots[right])
-            roots = lowest_reachable(roots[_plausible(likeness, rows, left[apart], right[apart])], len(rows))[roots]
-        yield pa.record_batch(_edges(rows["node"].to_numpy(), roots))
-
-
-def _pairs_across(tile: np.ndarray, side: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs of row numbers that are in one tile but on different sides, a bounded number at a time."""
-    order = np.lexsort((side, tile))
-
-    def run_ends(*keys: np.ndarray) -> np.ndarray:
-        bounds = np.append(arrays.run_starts(*keys), len(order))
-        return np.repeat(bounds[1:], np.diff(bounds))
-
-    side_ends = run_ends(tile[order], side[order])
-    partners = run_ends(tile[order]) - side_ends
-    for part in arrays.bounded_slices(partners, _PAIRS_AT_A_TIME):
-        yield np.repeat(order[part], partners[part]), order[arrays.ranges(side_ends[part], partners[part])]
-
-
-def _similar_to_pivot(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    current, pivot_sets = None, []
-    for rows in batches:
-        linked = np.zeros(len(rows), bool)
-        for row, (pivot, node) in enumerate(zip(rows["pivot"].to_pylist(), rows["node"].to_pylist(), strict=True)):
-            if pivot != current:
-                current, pivot_sets = pivot, []
-            shingles = hyperminhash.shingle_set(rows["text"][row].as_py(), likeness.shingle_words)
-            if node != pivot:
-                linked[row] = any(
-                    likeness.links(len(shingles & other), len(shingles), len(other)) for other in pivot_sets
-                )
-            elif shingles not in pivot_sets:
-                pivot_sets.append(shingles)
-        yield rows.select(["pivot", "node"]).filter(linked)
-
-
-def _similar_in_tile(likeness: Likeness, tile: pa.Table) -> pa.Table:
-    """Intersect all full sets of a tile at once, by multiplying the matrix of who has which shingle with itself."""
-    numbers: dict[tuple, int] = {}
-    sets = (hyperminhash.shingle_set(text.as_py(), likeness.shingle_words) for text in tile["text"])
-    numbered = [np.array([numbers.setdefault(shingle, len(numbers)) for shingle in shingles], int) for shingles in sets]
-    sizes, shingles = np.array(list(map(len, numbered))), np.concatenate(numbered)
-    recurs = np.bincount(shingles)[shingles] > 1
-    rows, columns = arrays.owners_of(sizes)[recurs], np.unique(shingles[recurs], return_inverse=True)[1]
-
-    shared = np.zeros((len(tile), len(tile)), int)
-    blocks, columns = np.divmod(columns, max(arrays.SLICE_SIZE // len(tile), 1))
-    for within in (blocks == block for block in np.unique(blocks)):
-        has = np.zeros((len(tile), columns[within].max() + 1), np.float32)
-        has[rows[within], columns[within]] = 1
-        shared += (has @ has.T).astype(int)
-    linked = np.stack(np.nonzero(np.triu(likeness.links(shared, sizes[:, None], sizes), 1)))
-    return pa.table(_edges(tile["node"].to_numpy(), lowest_reachable(linked, len(tile))))

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from tablewright.llm import hyperminhash, queries_sql, text_dedup
 from tablewright.llm.queries import near_duplicate_documents
+from tablewright.llm.text_comparison import Likeness
 from tablewright.llm.text_dedup import drop_near_duplicates, near_duplicate_groups
 from tests.helpers import bag
 from tests.llm.helpers import ascii_lower, assert_matches_corpus_sql, lowest_of_components, prose
@@ -91,6 +92,25 @@ def test_chains_crowds_and_near_misses_match_brute_force(documents, request, mon
     assert bag(near_duplicate_groups(documents(*enumerate(texts)))) == bag(brute_force(texts))
 
 
+@pytest.mark.parametrize("size", [5, 20, 250, 1_000])
+def test_sets_at_the_threshold_have_enough_narrow_bands_in_common(size):
+    whole, most = (
+        hyperminhash.band_keys(sketches([prose(f"t{n}w", count) for n in range(1_000)])[0], 3).to_pylist()
+        for count in (size, size * 4 // 5)
+    )
+    assert min(len(set(a) & set(b)) for a, b in zip(whole, most, strict=True)) >= Likeness().fewest_equal_bands(3)
+
+
+def test_texts_that_only_share_a_passage_are_not_compared_with_each_other(documents, monkeypatch):
+    deal, dealt = text_dedup.deal_into_tiles, []
+    monkeypatch.setattr(
+        text_dedup, "deal_into_tiles", lambda rows, *rest: dealt.append(rows.count()) or deal(rows, *rest)
+    )
+    docs = documents(*((n, f"{prose('licence', 60)} {prose(f'own{n}x', 90)}") for n in range(2_000)))
+    assert near_duplicate_groups(docs).where("not kept").isEmpty()
+    assert sum(dealt) < 20
+
+
 def test_one_row_of_each_group_stays(documents):
     staying = [(1, prose("w", 50)), (3, None), (4, None), (None, prose("w", 50)), (5, "one"), (5, "another")]
     docs = documents(*staying, staying[0], (2, prose("w", 49)), (6, "ONE"))
