@@ -16,6 +16,8 @@ from tablewright.llm.words import words_of
 from tablewright.operators.skew import Lookup, broadcast_or_salt
 from tablewright.sources.scratch import store, store_result
 
+SIEVE_BLOCKS = 1 << 22
+
 # What a join's hash table needs for a row besides its texts and arrays.
 _ROW_BYTES = 48
 
@@ -43,7 +45,7 @@ def benchmark_overlap(
     words no windows. An item without id hits words but is not listed. Rows of ``docs`` are judged one by one even if
     they repeat or have no key; other columns are ignored.
 
-    The corpus is read once, and no text is shuffled unless the benchmark is too large to broadcast.
+    The corpus is read once. Of its shingles, hardly any but those that the benchmark has are shuffled.
     """
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     overlap = store_result(docs.sparkSession, lambda: _overlap(texts, items, rule))
@@ -113,7 +115,7 @@ def _postings(texts: DataFrame, windows: DataFrame, widths: list[int]) -> DataFr
     own_row = (F.col("place") == 0) & (F.col("variant") == 0)
     vocabulary = windows.select(F.explode("shingles").alias("shingle"), F.lit(True).alias("shared")).distinct()
     marked = broadcast_or_salt(
-        shingles.where(own_row | F.isnotnull("shingle")),
+        _sieved(shingles, vocabulary).where(own_row | (F.isnotnull("shingle") & F.col("passes"))),
         Lookup(vocabulary, "shingle", "left"),
         F.octet_length("shingle") + _ROW_BYTES,
     )
@@ -121,6 +123,23 @@ def _postings(texts: DataFrame, windows: DataFrame, widths: list[int]) -> DataFr
     return marked.where(own_row | F.col("shared")).select("doc", "key", "n_words", "shingle", position)
 
 
+def _sieved(shingles: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add ``passes``, which is true for every shingle of the vocabulary and for few others.
+
+    This is a Bloom filter of at most ``SIEVE_BLOCKS`` rows, so it can be broadcast however large the benchmark is.
+    """
+    block = F.pmod(F.shiftright("digest", 18), SIEVE_BLOCKS)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(digest, {shift}) & 63))" for shift in (0, 6, 12)))
+
+    def hashed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("digest", F.xxhash64("shingle")).withColumns({"block": block, "bits": bits})
+
+    sieve = hashed(vocabulary).groupBy("block").agg(F.bit_or("bits").alias("holes"))
+    return hashed(shingles).join(F.broadcast(sieve), "block", "left").withColumn(
+        "passes", F.expr("bits & holes = bits")
+    )
+
+
 def _prefixes(windows: DataFrame, shared: DataFrame) -> DataFrame:
     """Each window with its rarest ``shingle`` and the ``offset`` of that, unless the corpus lacks that shingle."""
     distinct = windows.drop("item_id", "width").distinct()
