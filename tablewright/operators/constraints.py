@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablewright.errors import ConstraintViolation
 from tablewright.functions.logic import any_null, any_of, first_that_applies
 from tablewright.functions.text import list_items, too_long
-from tablewright.operators.skew import HotKeys, Lookup, lookup_join
+from tablewright.operators.skew import HotKeys, Lookup, hot_keys, is_small, lookup_join
 from tablewright.schema import TableSpec
 from tablewright.session import small_frame, union_all
 
@@ -129,6 +129,13 @@ def enforce_schema(df: DataFrame, spec: TableSpec, parents: Mapping[str, DataFra
     return conformed
 
 
+def hot_foreign_keys(df: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> HotKeys:
+    """What ``screen_rows`` must salt, for when that is cheaper to find in other rows than those to be screened."""
+    return hot_keys(
+        df, *(column for column, parent in spec.foreign_keys.items() if not is_small(parents[parent.table]))
+    )
+
+
 def screen_rows(
     df: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame], hot: HotKeys | None = None
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from tablewright.operators.audit import change_table, extend_table
 from tablewright.operators.constraints import REASON, cut_padding, enforce_schema, repeated_keys
 from tablewright.operators.file_register import LOADED, FileOutcome, not_yet_applied, registration, report
 from tablewright.operators.mutations import apply_statements, insert_rows
-from tablewright.operators.writes import refusals
+from tablewright.operators.writes import refusals, refuse_orphans
 from tablewright.schema import Field, TableSpec
 from tablewright.sources.csv_staging import BAD_HEADER, FILE_NAME, FILE_NO, OMITTED, POSITION, StagedFiles
 from tablewright.sources.files import File, FileSystem
@@ -151,6 +151,7 @@ def upsert_csv(
             for column in also_unique:
                 if not repeated_keys(mutation.table, [column]).isEmpty():
                     raise ConstraintViolation(f"the upsert would repeat a value of {table}.{column}")
+            refuse_orphans(namespace, table, mutation, set(spec.columns) - {key})
             update |= change_table(namespace, table, mutation, audit)
         namespace.commit(update)
     return outcomes

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.errors import ConstraintViolation
-from tablewright.operators.constraints import REASON, screen_rows, screen_unique
+from tablewright.operators.constraints import REASON, hot_foreign_keys, screen_rows, screen_unique
 from tablewright.operators.mutations import rows_not_in
-from tablewright.operators.skew import hot_keys
 from tablewright.schema import TableSpec
 from tablewright.session import union_all
 from tablewright.sources.namespace import Namespace, Stored, Update
@@ -63,7 +62,7 @@ def screen_load(
     (key,) = spec.primary_key
     stored = namespace.read_or_empty(spec)
     unseen = unseen_rows(namespace, [spec.name], incoming.select(*spec.columns), key)
-    screened = screen_rows(unseen, spec, parents, hot_keys(incoming, *spec.foreign_keys) if spec.foreign_keys else {})
+    screened = screen_rows(unseen, spec, parents, hot_foreign_keys(incoming, spec, parents))
     for field in spec.fields:
         if field.unique:
             screened = screen_unique(screened, key, field.name, stored)

@@ -86,12 +86,8 @@ def listed_items(flat: DataFrame, of: ListColumn, skip_overlong: bool = True) ->
 
 
 def linked_names(bridge: DataFrame, dimension: DataFrame, of: ListColumn) -> DataFrame:
-    """Each link as ``key, id, name``. Links to rows that are gone are ignored.
-
-    This is a plain join of two stored tables, so Spark broadcasts a small dimension and otherwise splits the
-    partition of a much-linked name by itself.
-    """
-    return bridge.join(dimension, of.id).select(of.key, of.id, of.name)
+    """Each link as ``key, id, name``. Links to rows that are gone are ignored, and a much-linked name is salted."""
+    return lookup_join(bridge, Lookup(dimension, of.id)).select(of.key, of.id, of.name)
 
 
 def first_free_id(dimension: DataFrame, bridge: DataFrame, of: ListColumn) -> int:

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.errors import DeleteBlocked
-from tablewright.operators.mutations import Mutation, delete_keys
-from tablewright.operators.skew import Lookup, lookup_join
+from tablewright.operators.mutations import Mutation, delete_where
+from tablewright.operators.skew import Lookup, broadcast_or_salt, lookup_join
 from tablewright.schema import TableSpec
 from tablewright.session import union_all
 
@@ -54,7 +54,10 @@ def cascade_deletes(
 
 
 def _delete_more(earlier: Mutation | None, table: DataFrame, keys: DataFrame) -> Mutation:
-    if earlier is None:
-        return delete_keys(table, keys)
-    later = delete_keys(earlier.table, keys)
-    return Mutation(later.table, earlier.changes.unionByName(later.changes))
+    """Delete the children of some parents, any of which may have a large share of them."""
+    (column,), rows = keys.columns, table if earlier is None else earlier.table
+    gone = Lookup(keys.distinct().withColumn("_gone", F.lit(True)), column, "left")
+    marked = broadcast_or_salt(rows, gone).select(*rows.columns, "_gone")
+    changes = delete_where(marked.where("_gone").drop("_gone"), F.lit(True)).changes
+    remaining = marked.where("_gone is null").drop("_gone")
+    return Mutation(remaining, changes if earlier is None else earlier.changes.unionByName(changes))

@@ -60,7 +60,13 @@ def hot_keys_in_sample(sample: DataFrame, *columns: str) -> HotKeys:
 
 def hot_keys(df: DataFrame, *columns: str) -> HotKeys:
     """Find the hot values of some columns with one narrow scan."""
-    return hot_keys_in_sample(sample_of(df.select(*columns)), *columns)
+    return hot_keys_in_sample(sample_of(df.select(*columns)), *columns) if columns else {}
+
+
+def is_small(df: DataFrame) -> bool:
+    """Whether Spark knows a DataFrame to be so small that it will broadcast it, so that no key can be too hot."""
+    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return threshold > 0 and df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
 def is_hot(column: str, keys: Sequence) -> Column:
@@ -87,10 +93,8 @@ def lookup_join(fact: DataFrame, *lookups: Lookup, hot: HotKeys | None = None) -
     the lookup is an aggregate on the key. Nothing is forced to broadcast; Spark does so for lookups it knows to be
     small. Pass ``hot`` if the keys are already known, or cheaper to find in another DataFrame than ``fact``.
     """
-    if not lookups:
-        return fact
     if hot is None:
-        hot = hot_keys(fact, *dict.fromkeys(lookup.key for lookup in lookups))
+        hot = hot_keys(fact, *dict.fromkeys(lookup.key for lookup in lookups if not is_small(lookup.table)))
     if any(hot.get(lookup.key) for lookup in lookups):
         fact = fact.withColumn("_origin", F.spark_partition_id())
     for lookup in lookups:

@@ -6,7 +6,7 @@ table had before block nothing. Each write gives an ``Update`` to commit, which
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,15 +99,20 @@ def update_rows(
     }
     mutation = update_where(target, condition, cut)
     written = enforce_schema(mutation.changes.select("new.*"), spec, namespace)
-    for columns in filter(assignments.keys().__and__, spec.unique_keys):
-        if _repeats_any(mutation.table, written, columns):
+    for columns in spec.unique_keys:
+        if assignments.keys() & columns and _repeats_any(mutation.table, written, columns):
             raise ConstraintViolation(f"{table}: the update would repeat a value of {', '.join(columns)}")
+    refuse_orphans(namespace, table, mutation, assignments.keys())
+    return change_table(namespace, table, mutation, audit)
+
+
+def refuse_orphans(namespace: Namespace, table: str, mutation: Mutation, overwritten: Collection[str]) -> None:
+    """Raise ``ConstraintViolation`` if overwriting some columns takes away a value that a foreign key points to."""
     for child, column, parent in _children(namespace, table):
-        if parent.column in assignments:
+        if parent.column in overwritten:
             given_up = mutation.changes.select(f"old.{parent.column}").subtract(mutation.table.select(parent.column))
             if not blocking_rows(namespace[child], given_up.toDF(column)).isEmpty():
-                raise ConstraintViolation(f"{table}: the update would change a {parent.column} that {child} uses")
-    return change_table(namespace, table, mutation, audit)
+                raise ConstraintViolation(f"{table}: this would change a {parent.column} that {child} uses")
 
 
 def delete_rows(namespace: Namespace, conditions: Mapping[str, Column], audit: bool = False) -> Update:

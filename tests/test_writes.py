@@ -70,6 +70,12 @@ def test_an_upsert_by_name_is_judged_with_the_values_that_it_keeps(shop, tmp_pat
     assert shop()["movie_rental"].collect() == [(100, 1, 10, DAY, DUE, None, "late")]
 
 
+def test_an_upsert_by_another_key_may_not_take_a_parent_from_its_children(shop, tmp_path):
+    folder = write_files(tmp_path / "in", {"1.csv": "email,customer_id\na@example.org,7\n"})
+    with pytest.raises(ConstraintViolation, match="movie_rental uses"):
+        upsert_csv(shop(), "rental_customer", folder, "email", by_name=True)
+
+
 def test_an_imported_table_keeps_its_unique_columns_from_file_to_file(spark, namespace, tmp_path):
     import_csv(namespace, write_files(tmp_path / "first", {"staff.csv": "id,badge_id\n1,10\n2,20\n"}))
     in_order = {
