@@ -8,12 +8,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A task works on this many bytes or list items at a time, so its memory does not depend on the size of a batch.
 SLICE_SIZE = 1 << 20
 _ROW_OVERHEAD = 256
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -98,5 +99,16 @@ def _in_slices(compute: Callable, sizes_of: Callable, result_type: str) -> Calla
             for part in bounded_slices(sizes_of(values).to_numpy() + _ROW_OVERHEAD, SLICE_SIZE):
                 yield compute(values[part])
 
+    _prefer_small_batches(SparkSession.active())
     # The result is repeatable, but unless told otherwise Spark computes it once for a filter and again for the output.
     return F.arrow_udf(in_slices, result_type).asNondeterministic()
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send few texts to Python at a time.
+
+    An executor holds several copies of each batch outside its heap, which adds up to hundreds of megabytes at Spark's
+    default size.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_SIZE)
