@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm import arrays
@@ -23,6 +23,7 @@ FEATURE_BITS = 18
 
 _FEATURES = 1 << FEATURE_BITS
 _LETTER = r"\p{L}"
+_DRAWS = 1 << 52
 _TEMPERATURES = np.geomspace(0.05, 20, 121)
 
 # The features of one text and their values.
@@ -33,9 +34,9 @@ Vector = tuple[np.ndarray, np.ndarray]
 class Training:
     """How to fit the weights.
 
-    They are fitted on at most ``max_examples`` whole texts, shared equally between the languages, but on at least
-    one of each. One example in ``calibrate_every`` is set aside for the temperature. The rest is gone through until
-    ``min_updates`` are made, so that a small corpus is learned as well as a large one.
+    They are fitted on at most ``max_examples`` distinct whole texts, shared equally between the languages, but on at
+    least one of each. One example in ``calibrate_every`` is set aside for the temperature. The rest is gone through
+    until ``min_updates`` are made, so that a small corpus is learned as well as a large one.
     """
 
     max_examples: int = 4_000
@@ -75,8 +76,8 @@ class LanguageModel:
         weight_row = np.full(_FEATURES, -1, np.int32)
         weight_row[self.features] = np.arange(len(self.features))
         used = weight_row[features] >= 0
-        terms = self.weights[weight_row[features[used]]] * values[used, None]
-        return np.column_stack([np.bincount(rows[used], column, len(texts)) for column in terms.T])
+        rows, places, values = rows[used], weight_row[features[used]], values[used]
+        return np.column_stack([np.bincount(rows, column[places] * values, len(texts)) for column in self.weights.T])
 
 
 def has_letter(text: str) -> Column:
@@ -84,22 +85,23 @@ def has_letter(text: str) -> Column:
 
 
 def train_language_model(
-    docs: DataFrame, training: Training = Training(), key: str = "doc_id", text: str = "text", lang: str = "lang"
+    docs: DataFrame, training: Training = Training(), text: str = "text", lang: str = "lang"
 ) -> LanguageModel:
     """Learn from the rows that have a language and a text with a letter; without any, the model knows no language.
 
-    Document frequencies are counted over all those rows. ``key`` only decides which rows the weights are fitted on,
-    so the model does not depend on how the table is split.
+    Document frequencies are counted over all those rows. The examples for the weights are drawn by a hash of their
+    text, so copies count once and the model depends neither on ids nor on how the table is split.
     """
-    labelled = docs.select(F.xxhash64(key).alias("draw"), F.col(text).alias("text"), F.col(lang).alias("lang"))
+    draw = F.pmod(F.xxhash64(text), F.lit(_DRAWS))
+    labelled = docs.select(draw.alias("draw"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     labelled = labelled.where(F.isnotnull("lang") & has_letter("text"))
-    counts = dict(labelled.groupBy("lang").count().collect())
-    if not counts:
+    census = _census(labelled)
+    if not census:
         return LanguageModel((), np.ones(0), np.zeros(0, int), np.zeros((0, 0)), 1.0)
-    languages = tuple(sorted(counts))
-    idf = _inverse_document_frequencies(labelled, sum(counts.values()))
+    languages = tuple(sorted(each.lang for each in census))
+    idf = _inverse_document_frequencies(labelled, sum(each.rows for each in census))
 
-    sample = _sample(labelled, counts, max(1, training.max_examples // len(counts)))
+    sample = _sample(labelled, census, max(1, training.max_examples // len(census)))
     examples = sample.select("turn", "lang", _vector("text", idf).alias("vector")).toArrow()
     vectors = [(row["features"].values.to_numpy(), row["values"].values.to_numpy()) for row in examples["vector"]]
     labels = pc.index_in(examples["lang"], pa.array(languages)).to_numpy()
@@ -181,10 +183,20 @@ def _inverse_document_frequencies(labelled: DataFrame, row_count: int) -> np.nda
     return (1 + np.log((1 + row_count) / (1 + frequencies))).astype(np.float32)
 
 
-def _sample(labelled: DataFrame, counts: dict[str, int], quota: int) -> DataFrame:
-    """At most ``quota`` rows of each language, numbered by ``turn``. Little more than those is shuffled."""
-    shares = F.create_map(*(F.lit(x) for lang, count in counts.items() for x in (lang, (1.2 * quota + 20) / count)))
-    drawn = labelled.where(F.pmod("draw", F.lit(1 << 40)) <= shares[F.col("lang")] * (1 << 40))
+def _census(labelled: DataFrame) -> list[Row]:
+    """For each ``lang``: its ``rows``, about how many distinct ``texts`` they have, and their ``lowest_draw``."""
+    measures = {"rows": F.count("*"), "texts": F.approx_count_distinct("draw"), "lowest_draw": F.min("draw")}
+    return labelled.groupBy("lang").agg(*(measure.alias(name) for name, measure in measures.items())).collect()
+
+
+def _sample(labelled: DataFrame, census: list[Row], quota: int) -> DataFrame:
+    """From one to ``quota`` texts of each language, numbered by ``turn``. Little more than those is shuffled."""
+
+    def highest_draw(of: Row) -> int:
+        return max(of.lowest_draw, int(_DRAWS * min((1.2 * quota + 20) / of.texts, 1)))
+
+    limits = F.create_map(*(F.lit(part) for each in census for part in (each.lang, highest_draw(each))))
+    drawn = labelled.where(F.col("draw") <= limits[F.col("lang")])
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
     return drawn.distinct().withColumn("turn", turn).where(F.col("turn") <= quota)
 

@@ -1,10 +1,19 @@
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.llm.language_id import Training, identify_languages, keep_identified, train_language_model
+from tablewright.llm.language_id import (
+    FEATURE_BITS,
+    LanguageModel,
+    Training,
+    identify_languages,
+    keep_identified,
+    train_language_model,
+)
 from tablewright.llm.queries import document_languages
 from tests.helpers import bag
 
@@ -49,6 +58,32 @@ def test_the_model_is_sparse_and_does_not_depend_on_partitioning(labelled):
     assert 0 < len(sparser.features) < len(model.features)
 
 
+def test_copies_neither_crowd_out_other_examples_nor_leave_a_language_without_any(spark, labelled, documents):
+    copies = spark.range(30_000).selectExpr("7L AS doc_id", "'le temps est beau' AS text", "'fr' AS lang")
+    training = Training(max_examples=12, min_updates=200)
+    assert train_language_model(copies, training).languages == ("fr",)
+
+    english_copies = copies.withColumns({"text": F.lit(SENTENCES[0][0]), "lang": F.lit("en")})
+    model = train_language_model(labelled.union(copies).union(english_copies), training)
+    rows = identify_languages(documents((1, "beau temps"), (2, "would you think")), model).collect()
+    assert [row.lang_pred for row in rows] == ["fr", "en"] and all(row.score > 0.5 for row in rows)
+
+
+def test_the_memory_of_a_prediction_does_not_grow_with_the_number_of_languages():
+    texts, features = pa.array([text for text, _ in SENTENCES] * 200), np.arange(1 << FEATURE_BITS)
+
+    def peak_bytes(languages):
+        weights = np.broadcast_to(np.float32(1), (len(features), languages))
+        model = LanguageModel(tuple(map(str, range(languages))), np.ones(len(features)), features, weights, 1.0)
+        tracemalloc.start()
+        model._predict(texts)
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        return peak
+
+    assert peak_bytes(100) < 1.5 * peak_bytes(2)
+
+
 def test_odd_rows(labelled, documents):
     model = train_language_model(labelled, QUICK)
     texts = {
