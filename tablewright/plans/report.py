@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.logic import any_null, is_true
-from tablewright.operators.normalize import link_lists, linked_names, roll_up
-from tablewright.operators.skew import HotKeys, Lookup, hot_keys, lookup_join, salt_count
+from tablewright.operators.normalize import ListColumn, link_lists, linked_names, roll_up
+from tablewright.operators.skew import HotKeys, Lookup, hot_keys, is_small, lookup_join, salt_count
 from tablewright.operators.versioned import DELETED, VersionedTable
 from tablewright.operators.writes import delete_rows
 from tablewright.plans.tables import CATALOG_SCHEMA, MOVIE_LISTS, RENTAL_SCHEMA, open_output, open_tables, output_folder
@@ -32,11 +32,14 @@ SELECT title, release_date, director_name, genre_name, count(*) AS rentals, max(
 FROM rental_detail GROUP BY ALL
 """
 
+_SALTED_LINKS = """
+    (SELECT *, pmod(hash(movie_id), {ways}) AS salt FROM {bridge})
+    JOIN (SELECT *, explode(sequence(0, {ways} - 1)) AS salt FROM {dimension}) USING ({id}, salt)"""
 _KEYED_VIEW = """
 WITH named_links AS (
-    SELECT movie_id, genre_name, NULL AS director_name FROM {prefix}movie_genre JOIN {prefix}genre USING (genre_id)
+    SELECT movie_id, genre_name, NULL AS director_name FROM {genre_links}
     UNION ALL
-    SELECT movie_id, NULL, director_name FROM {prefix}movie_director JOIN {prefix}director USING (director_id)
+    SELECT movie_id, NULL, director_name FROM {director_links}
 ), name_lists AS (
     SELECT movie_id, collect_list(genre_name) AS genres, collect_list(director_name) AS directors
     FROM named_links GROUP BY movie_id
@@ -57,25 +60,34 @@ FROM rentals JOIN renters USING (customer_id, customer_salt) JOIN cards USING (m
 """
 
 
-def view_definitions(rentals: DataFrame, prefix: str = "", view: str = "rental_detail") -> dict[str, str]:
+def view_definitions(
+    rentals: DataFrame, catalog: Mapping[str, DataFrame], prefix: str = "", view: str = "rental_detail"
+) -> dict[str, str]:
     """The SQL of ``<view>_keyed``, which has ``rental_id`` in front, and of ``<view>``.
 
     They read the tables ``<prefix>movie``, ``<prefix>genre`` and so on. The movies and customers that are busiest in
-    ``rentals`` are salted; if others become busy later, the result stays right and Spark's own skew handling takes
-    over.
+    ``rentals`` are salted, and so are the most linked names of ``catalog`` unless Spark broadcasts their table. If
+    others become busy later, the result stays right and Spark's own skew handling takes over.
     """
     hot = hot_keys(rentals, "movie_id", "customer_id", "rental_id")
     # Only the input partition tells copies of one rental apart, but using it keeps filters from reaching the scan.
     spread = "spark_partition_id()" if hot["rental_id"] else "hash(rental_id)"
 
-    def ways(column: str) -> str:
-        ids = ", ".join(str(int(key)) for key in hot[column] if key is not None)
+    def ways(column: str, busy: HotKeys = hot) -> str:
+        ids = ", ".join(str(int(key)) for key in busy[column] if key is not None)
         return f"IF({column} IN ({ids}), {salt_count(rentals.sparkSession)}, 1)" if ids else "1"
 
+    def links(of: ListColumn) -> str:
+        bridge, dimension = prefix + of.bridge.name, prefix + of.dimension.name
+        if is_small(catalog[of.dimension.name]):
+            return f"{bridge} JOIN {dimension} USING ({of.id})"
+        most_linked = hot_keys(catalog[of.bridge.name], of.id)
+        return _SALTED_LINKS.format(bridge=bridge, dimension=dimension, id=of.id, ways=ways(of.id, most_linked))
+
     columns = ", ".join(REPORT_COLUMNS)
-    keyed = _KEYED_VIEW.format(
-        prefix=prefix, columns=columns, spread=spread, movie_ways=ways("movie_id"), customer_ways=ways("customer_id")
-    )
+    joins = {f"{of.column}_links": links(of) for of in MOVIE_LISTS}
+    joins |= {"movie_ways": ways("movie_id"), "customer_ways": ways("customer_id")}
+    keyed = _KEYED_VIEW.format(prefix=prefix, columns=columns, spread=spread, **joins)
     return {f"{view}_keyed": keyed, view: f"SELECT {columns} FROM {view}_keyed"}
 
 
@@ -86,9 +98,10 @@ def define_view_over(tables: Namespace, view: str = "rental_detail") -> DataFram
     """
     spark, base_views = tables.spark, {spec.name: f"{view}_{spec.name}" for spec in RENTAL_SCHEMA}
     # The files are listed once for all the statements below, and only then bound so as to be listed by each query.
+    listed = {name: tables[name] for name in base_views}
     for name, base_view in base_views.items():
-        tables[name].createOrReplaceTempView(base_view)
-    for name, sql in view_definitions(spark.table(base_views["movie_rental"]), f"{view}_", view).items():
+        listed[name].createOrReplaceTempView(base_view)
+    for name, sql in view_definitions(listed["movie_rental"], listed, f"{view}_", view).items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {sql}")
     report = spark.table(view)
     concurrently(spark, lambda name: tables.expose(name, base_views[name]), base_views)
@@ -138,7 +151,7 @@ def query_saved_view(
 
     if not (tables := open_output(spark, root)).views:
         stored = {spec.name: source[spec.name] for spec in RENTAL_SCHEMA} | {"movie_rental": rentals.where(is_early)}
-        tables.commit(Update(replace=stored, declare=RENTAL_SCHEMA, views=view_definitions(rentals)))
+        tables.commit(Update(replace=stored, declare=RENTAL_SCHEMA, views=view_definitions(rentals, source)))
         export_query(spark, root, RENTALS_PER_TITLE, path)
 
     if "caught up" not in (tables := open_output(spark, root)).marks:
@@ -224,7 +237,7 @@ def denormalize_movie_catalog(spark: SparkSession, data_dir: str, output_dir: st
 def _report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the view, without defining it."""
     tables = open_tables(spark, data_dir)
-    return query(tables, view_definitions(tables["movie_rental"])["rental_detail_keyed"]).drop("rental_id")
+    return query(tables, view_definitions(tables["movie_rental"], tables)["rental_detail_keyed"]).drop("rental_id")
 
 
 def _relinked_cards(tables: Namespace, added: Mapping[str, DataFrame], old_cards: DataFrame) -> DataFrame:

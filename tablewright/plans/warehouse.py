@@ -37,7 +37,7 @@ def build_warehouse(
     def load() -> Update:
         parts = [
             lambda: load_business(tables, customers, rentals, tables["movie"]),
-            lambda: Update(views=view_definitions(rentals)),
+            lambda: Update(views=view_definitions(rentals, tables)),
         ]
         return Update.combining(concurrently(tables.spark, call, parts))
 

@@ -1,5 +1,6 @@
 """The operators that exist for the sake of large, skewed data give plain results and do spread their work."""
 
+import re
 from collections import Counter
 from itertools import pairwise
 from random import Random
@@ -12,7 +13,8 @@ from tablewright.operators.graph import connected_components, follow_chains
 from tablewright.operators.running import EarlierSum, Nearest, with_running
 from tablewright.operators.serial import assign_serial, assign_serial_by_group
 from tablewright.operators.skew import Lookup, hot_keys, lookup_join, repeat_rows
-from tests.helpers import bag
+from tablewright.plans.report import rental_detail
+from tests.helpers import bag, plan_of, write_tables
 
 
 @pytest.fixture
@@ -46,6 +48,25 @@ def test_exact_copies_are_spread_over_a_join(spark, largest_share, key):
     assert largest_share(lookup_join(copies, Lookup(spark.range(9).groupBy("id").count(), "id", "left"))) < 0.3
 
 
+def test_the_report_view_salts_a_director_of_many_movies(spark, as_if_large, tmp_path):
+    movies = range(1, 7)
+    data_dir = write_tables(
+        tmp_path,
+        movie=[(movie, f"Part {movie}", None, None, None, None) for movie in movies],
+        genre=[(1, "Drama")],
+        director=[(77, "Unknown"), (78, "Ana")],
+        movie_genre=[(movie, 1) for movie in movies],
+        movie_director=[(6, 78), *((movie, 77) for movie in movies)],
+        rental_customer=[(1, "Bo", None, None, None, None)],
+        movie_rental=[(movie, 1, movie, None, None, None, None) for movie in movies],
+    )
+    report = rental_detail(spark, data_dir).select("title", "director_name", "genre_name")
+    expected = [(f"Part {movie}", "Ana, Unknown" if movie == 6 else "Unknown", "Drama") for movie in movies]
+    assert bag(report) == bag(expected)
+    assert re.search(r"director_id#\d+L = 77", plan_of(report))
+    assert re.search(r"hashpartitioning\(director_id#\d+L, salt#", plan_of(report))
+
+
 def test_many_copies_of_a_row_are_made_by_many_tasks(frame, monkeypatch, largest_share):
     monkeypatch.setattr(skew, "COPIES_PER_TASK", 10)
     copies = repeat_rows(frame("v string, n bigint", (None, 995), ("a", 1), ("b", 0), ("c", -1)), "n", "copy")

@@ -39,7 +39,7 @@ def shop(spark, tmp_path):
     """Opens a namespace with the seven tables anew, so that nothing but what is stored tells their rules."""
     source, root = open_tables(spark, write_tables(tmp_path / "data", **SHOP)), str(tmp_path / "shop")
     stored = {spec.name: source.stored(spec.name) for spec in RENTAL_SCHEMA}
-    views = report.view_definitions(source["movie_rental"])
+    views = report.view_definitions(source["movie_rental"], source)
     open_output(spark, root).commit(Update(replace=stored, declare=RENTAL_SCHEMA, views=views))
     return lambda: open_output(spark, root)
 
