@@ -137,12 +137,17 @@ def hot_foreign_keys(df: DataFrame, spec: TableSpec, parents: Mapping[str, DataF
 
 
 def screen_rows(
-    df: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame], hot: HotKeys | None = None
+    df: DataFrame,
+    spec: TableSpec,
+    parents: Mapping[str, DataFrame],
+    hot: HotKeys | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Cut padding and add ``reason``: the first rule other than uniqueness that the row breaks, or null.
 
     In order, the reasons are ``missing_value``, ``bad_<column>`` for a value outside the allowed set,
     ``too_long``, and ``unknown_<thing>`` for a ``<thing>_id`` that its parent table lacks.
+    ``hot`` and ``tasks`` steer the joins to the parents, as in ``lookup_join``.
     """
     rules = {"missing_value": any_null(dict.fromkeys([*spec.primary_key, *spec.required]))}
     rules |= {f"bad_{column}": broken for column, broken in _disallowed(spec).items()}
@@ -152,7 +157,7 @@ def screen_rows(
         known = parents[parent.table].select(F.col(parent.column).alias(column), F.lit(True).alias(f"_has_{column}"))
         lookups.append(Lookup(known, column, "left"))
         rules[f"unknown_{column.removesuffix('_id')}"] = F.isnotnull(column) & F.isnull(f"_has_{column}")
-    joined = lookup_join(cut_padding(df, spec), *lookups, hot=hot)
+    joined = lookup_join(cut_padding(df, spec), *lookups, hot=hot, tasks=tasks)
     return joined.select(*df.columns, first_that_applies(rules).alias(REASON))
 
 

@@ -12,7 +12,7 @@ from tablewright.errors import ConstraintViolation
 from tablewright.functions.logic import all_of, any_null, is_true
 from tablewright.operators.constraints import apply_defaults, repeated_keys
 from tablewright.operators.serial import assign_serial, next_serial
-from tablewright.operators.skew import repeat_rows
+from tablewright.operators.skew import repeat_rows, spread, tasks_for
 from tablewright.schema import TableSpec
 from tablewright.sources.scratch import checkpoint
 
@@ -171,7 +171,10 @@ def apply_statements(target: DataFrame, statements: DataFrame, key: str) -> Muta
     statements = statements.withColumn("_key", F.col("row")[key])
     keyed = statements.where("_key is not null")
     keyless = statements.where("_key is null and not is_delete")
-    keys = keyed.select(F.col("_key").alias(key)).distinct()
+    spark, change_count = target.sparkSession, statements.count()
+    # The joins with the target take over the partitioning of the keys.
+    join_tasks = tasks_for(spark, change_count + target.count())
+    keys = spread(keyed.select(F.col("_key").alias(key)), [key], join_tasks).distinct()
 
     # The stored row has no statement number, so it sorts before the key's changes.
     stored = target.join(keys, key, "left_semi").select(
@@ -179,7 +182,8 @@ def apply_statements(target: DataFrame, statements: DataFrame, key: str) -> Muta
     )
     history = Window.partitionBy("_key").orderBy("statement")
     row = _filled_row(target.columns, history) if "omitted" in statements.columns else F.col("row")
-    steps = keyed.unionByName(stored, allowMissingColumns=True).withColumn("new", F.when(~F.col("is_delete"), row))
+    steps = spread(keyed.unionByName(stored, allowMissingColumns=True), ["_key"], tasks_for(spark, change_count))
+    steps = steps.withColumn("new", F.when(~F.col("is_delete"), row))
     neighbours = [F.lag("new").over(history).alias("old"), F.lead("statement").over(history).alias("_next")]
     steps = checkpoint(steps.select(*tags, "new", *neighbours))
 

@@ -1,9 +1,10 @@
-"""Joins and row expansion that stay balanced when one key holds a large share of the rows."""
+"""Joins, grouping and row expansion whose tasks stay small, also when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ SAMPLE_FRACTION = 0.01
 MAX_BROADCAST_KEYS = 500_000
 MAX_BROADCAST_BYTES = 64 << 20
 COPIES_PER_TASK = 5_000
+ROWS_PER_TASK = 500_000
 
 HotKeys = Mapping[str, Sequence]
 
@@ -85,25 +87,69 @@ def salt_count(spark: SparkSession) -> int:
     return min(8 * shuffle_partitions(spark), 16_384)
 
 
-def lookup_join(fact: DataFrame, *lookups: Lookup, hot: HotKeys | None = None) -> DataFrame:
+def tasks_for(spark: SparkSession, rows: int) -> int | None:
+    """How many tasks should share some rows, in full waves of the cores, or None if one task could hold them all.
+
+    Spark sizes tasks by compressed bytes. Narrow rows compress so well that a task is given many millions of them,
+    which take gigabytes once they are in a hash table or a sort buffer.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores * ceil(rows / (cores * ROWS_PER_TASK)) if rows > ROWS_PER_TASK else None
+
+
+def spread(df: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame:
+    """Make the shuffle that a join, window or grouping on ``keys`` needs, into tasks that Spark will not merge."""
+    return df.repartition(tasks, *keys) if tasks else df
+
+
+def reduce_by(
+    df: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame], tasks: int | None
+) -> DataFrame:
+    """Run an aggregation that groups by at least ``keys``, and keeps those columns, on rows spread over ``tasks``.
+
+    Where most groups are tiny, combining rows before the shuffle saves nothing and holds a whole input split in
+    memory. So only the rows of hot keys are combined first.
+    """
+    if not tasks:
+        return reduce(df)
+    digest = F.xxhash64(*keys)
+    hot = hot_keys(df.select(digest.alias("digest")), "digest")["digest"]
+    if not hot:
+        return reduce(spread(df, keys, tasks))
+    ordinary = reduce(spread(df.where(~digest.isin(hot)), keys, tasks))
+    return spread(ordinary.unionByName(reduce(df.where(digest.isin(hot)))), keys, tasks)
+
+
+def distinct_rows(df: DataFrame, tasks: int | None) -> DataFrame:
+    """Each row once, for a table in which most rows have no copy."""
+    return reduce_by(df, df.columns, lambda part: part.distinct(), tasks)
+
+
+def lookup_join(fact: DataFrame, *lookups: Lookup, hot: HotKeys | None = None, tasks: int | None = None) -> DataFrame:
     """Join a fact table to each lookup in turn, salting the fact's hot keys.
 
     The rows of a hot key are spread by the input partition they come from, which also separates exact copies,
     and only the lookup rows of hot keys are replicated. Spark's own skew handling cannot stand in for this where
     the lookup is an aggregate on the key. Nothing is forced to broadcast; Spark does so for lookups it knows to be
     small. Pass ``hot`` if the keys are already known, or cheaper to find in another DataFrame than ``fact``.
+    The joins that are not broadcast are spread over ``tasks``, if that is given.
     """
     if hot is None:
         hot = hot_keys(fact, *dict.fromkeys(lookup.key for lookup in lookups if not is_small(lookup.table)))
     if any(hot.get(lookup.key) for lookup in lookups):
         fact = fact.withColumn("_origin", F.spark_partition_id())
     for lookup in lookups:
-        keys = hot.get(lookup.key)
-        fact = _salted_join(fact, lookup, keys) if keys else fact.join(lookup.table, lookup.key, lookup.how)
+        if keys := hot.get(lookup.key):
+            fact = _salted_join(fact, lookup, keys, tasks)
+        else:
+            placed = spread(fact, [lookup.key], tasks) if tasks and not is_small(lookup.table) else fact
+            fact = placed.join(lookup.table, lookup.key, lookup.how)
     return fact.drop("_origin")
 
 
-def broadcast_or_salt(fact: DataFrame, lookup: Lookup, row_bytes: Column | None = None) -> DataFrame:
+def broadcast_or_salt(
+    fact: DataFrame, lookup: Lookup, row_bytes: Column | None = None, tasks: int | None = None
+) -> DataFrame:
     """Join to a computed list of keys that is usually short: broadcast it if a count says so, and salt otherwise.
 
     Spark cannot tell the size of such a list beforehand, and would shuffle the fact table before it found out.
@@ -116,16 +162,17 @@ def broadcast_or_salt(fact: DataFrame, lookup: Lookup, row_bytes: Column | None
         small = (keys.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
     if small:
         return fact.join(F.broadcast(keys), lookup.key, lookup.how)
-    return lookup_join(fact, Lookup(keys, lookup.key, lookup.how))
+    return lookup_join(fact, Lookup(keys, lookup.key, lookup.how), tasks=tasks)
 
 
-def _salted_join(fact: DataFrame, lookup: Lookup, keys: Sequence) -> DataFrame:
+def _salted_join(fact: DataFrame, lookup: Lookup, keys: Sequence, tasks: int | None) -> DataFrame:
     ways = F.when(is_hot(lookup.key, keys), salt_count(fact.sparkSession)).otherwise(1)
     salted = fact.withColumn("_salt", F.pmod("_origin", ways))
     replicated = lookup.table.where(F.isnotnull(lookup.key)).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), ways - 1))
     )
-    return salted.join(replicated, [lookup.key, "_salt"], lookup.how).drop("_salt")
+    on = [lookup.key, "_salt"]
+    return spread(salted, on, tasks).join(replicated, on, lookup.how).drop("_salt")
 
 
 def repeat_rows(df: DataFrame, times: str, copy_no: str | None = None) -> DataFrame:

@@ -30,11 +30,11 @@ from tablewright.operators.mutations import (
     update_where,
 )
 from tablewright.operators.referential import blocking_rows, cascade_deletes
-from tablewright.operators.skew import Lookup, broadcast_or_salt, lookup_join
+from tablewright.operators.skew import Lookup, broadcast_or_salt, lookup_join, reduce_by, tasks_for
 from tablewright.schema import ForeignKey, TableSpec
 from tablewright.session import small_frame, union_all
 from tablewright.sources.namespace import Namespace, Update
-from tablewright.sources.scratch import checkpoint
+from tablewright.sources.scratch import checkpoint, store
 
 APPLIED = "applied"
 FOREIGN_KEY = "foreign_key"
@@ -54,10 +54,12 @@ def refusals(namespace: Namespace, spec: TableSpec, statements: DataFrame, key:
         filled = apply_statements(namespace.read_or_empty(spec), statements, key).changes
         rows = filled.select(F.col("statement").alias("#statement"), "new.*")
     statement = F.col("#statement").alias("statement")
-    faults = [screen_rows(rows, spec, namespace).where(F.isnotnull(REASON)).select(statement, REASON)]
+    tasks = tasks_for(namespace.spark, statements.count())
+    faults = [screen_rows(rows, spec, namespace, tasks=tasks).where(F.isnotnull(REASON)).select(statement, REASON)]
     for columns in dict.fromkeys([*spec.unique_keys, *([(key,)] if key else [])]):
         values = rows.dropna(subset=list(columns)).select(statement, F.struct(*columns).alias("value"))
-        faults.append(repeated_keys(values, values.columns).select("statement", _repeated(columns)))
+        repeats = reduce_by(values, values.columns, lambda part: repeated_keys(part, part.columns), tasks)
+        faults.append(repeats.select("statement", _repeated(columns)))
     refused = checkpoint(_first_fault(union_all(faults)))
 
     contested = [columns for columns in spec.unique_keys if columns != (key,)]
@@ -76,12 +78,15 @@ def upsert_each(namespace: Namespace, table: str, rows: DataFrame, by: Sequence[
     statements = cut_padding(rows, spec).select(
         F.struct(*by).alias("statement"), F.struct(*spec.columns).alias("row"), F.lit(False).alias("is_delete")
     )
-    refused = refusals(namespace, spec, statements, key)
-    mutation = apply_statements(namespace[table], _without(statements, refused), key)
+    refused, tasks = refusals(namespace, spec, statements, key), tasks_for(namespace.spark, rows.count())
+    mutation = apply_statements(namespace[table], store(_without(statements, refused, tasks)), key)
 
     is_insert = F.col("operation") == INSERT
     counts = [F.count_if(is_insert).alias("inserted"), F.count_if(~is_insert).alias("updated")]
-    applied = mutation.changes.groupBy("statement").agg(F.lit(APPLIED).alias("outcome"), *counts)
+    outcome = F.lit(APPLIED).alias("outcome")
+    applied = reduce_by(
+        mutation.changes, ["statement"], lambda part: part.groupBy("statement").agg(outcome, *counts), tasks
+    )
     outcomes = applied.union(refused.selectExpr("statement", "rule", "0", "0"))
     update = change_table(namespace, table, Mutation(mutation.table, mutation.changes.drop("statement")))
     return update, outcomes.select("statement.*", "outcome", "inserted", "updated")
@@ -208,8 +213,8 @@ def _with_lost_contests(
     return refused
 
 
-def _without(statements: DataFrame, refused: DataFrame) -> DataFrame:
-    return broadcast_or_salt(statements, Lookup(refused.select("statement"), "statement", "left_anti"))
+def _without(statements: DataFrame, refused: DataFrame, tasks: int | None = None) -> DataFrame:
+    return broadcast_or_salt(statements, Lookup(refused.select("statement"), "statement", "left_anti"), tasks=tasks)
 
 
 def _repeats_any(table: DataFrame, written: DataFrame, columns: Sequence[str]) -> bool:

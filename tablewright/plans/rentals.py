@@ -12,6 +12,7 @@ from tablewright.operators.csv_load import insert_csv
 from tablewright.operators.file_register import LOADED, FileOutcome
 from tablewright.operators.loading import admit, quarantine_of, refuse_if_any, retry_quarantine, screen_load
 from tablewright.operators.mutations import insert_ignore
+from tablewright.operators.skew import distinct_rows, tasks_for
 from tablewright.operators.writes import APPLIED, RULES, delete_each, upsert_each
 from tablewright.plans.catalog import screen_movies, typed_movies
 from tablewright.plans.tables import MOVIE_RENTAL, RENTAL_CUSTOMER, RENTAL_SCHEMA, open_output, open_tables
@@ -105,7 +106,8 @@ def write_under_rules(
     inserts = small_frame(
         spark, [(_verdict(file), file.row_count) for file in files], "outcome string, inserted bigint"
     )
-    update, upserts = upsert_each(tables, "movie_rental", store(arriving.distinct()), by=["customer_id", "rental_date"])
+    once_each = store(distinct_rows(arriving, tasks_for(spark, arriving.count())))
+    update, upserts = upsert_each(tables, "movie_rental", once_each, by=["customer_id", "rental_date"])
     tables.commit(update)
     update, deletes = delete_each(tables, "movie", F.expr(delete_if))
     tables.commit(update)
