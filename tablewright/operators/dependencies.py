@@ -5,23 +5,31 @@ Throughout, null equals null and text compares exactly, so exact copies of a row
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import reduce
 from itertools import islice
+from operator import and_, or_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.constraints import repeated_keys
-from tablewright.operators.skew import Lookup, broadcast_or_salt
+from tablewright.operators.skew import Lookup, broadcast_or_salt, hot_keys, is_hot, lookup_join, spread, tasks_for
 from tablewright.session import ship_with_tasks
-from tablewright.sources.scratch import checkpoint
+from tablewright.sources.scratch import checkpoint, store
 
 ship_with_tasks(__name__)
 
 _BATCHES_COMPARED = 20
 _SETS_PER_PASS = 64
+# Each core is a bit of a bigint. Sieving by one costs about as much as grouping by two sets, so it must serve more.
+_MAX_CORES = 63
+_MIN_SETS_PER_CORE = 3
+# A core takes in columns until their values could be combined in this many ways per row.
+_COMBINATIONS_PER_ROW = 4
 
 
 def dependency_violations(df: DataFrame, determinant: Sequence[str], dependents: Sequence[str]) -> DataFrame:
@@ -76,15 +84,25 @@ class DependencySearch:
     groups the whole table by only the smallest column sets that are still standing, which either proves them or
     turns up more agree sets, until all are proved. Column sets are bit masks over the table's columns, and travel
     through Spark as binary numerals, so there may be any number of columns.
+
+    A large table has hundreds of such sets, which are keys by accident, but they share a few *cores*: their columns
+    with the most values. A row that refutes nothing among those with its core values refutes nothing for any set
+    around that core. So the table is then grouped once by the cores, and only the other rows are grouped by the sets.
     """
 
     def __init__(self, df: DataFrame):
         self._columns = df.columns
-        self._rows = df.toDF(*(f"c{place}" for place in range(len(df.columns))))
+        self._places = range(len(df.columns))
         self._all = (1 << len(df.columns)) - 1
+        rows = df.toDF(*(f"c{p}" for p in self._places))
+        self._rows = rows.selectExpr("*", *(f"xxhash64(c{p}) AS h{p}" for p in self._places), "0L AS settled")
+        # Leaving rows out of a pass pays only if the pass is more than one task could hold.
+        self._large = tasks_for(df.sparkSession, df.count() * _SETS_PER_PASS) is not None
+        self._sieved = False
+        self._cores: dict[int, int] = {}
         self._grouped = {self._all}
         self._agree_sets: set[int] = set()
-        self._learn(self._rows.mapInArrow(_neighbour_agree_sets, "agree_set string"))
+        self._learn(rows.mapInArrow(_neighbour_agree_sets, "agree_set string"))
 
     def dependencies(self) -> list[tuple[list[str], str]]:
         """Every minimal ``(determinant, dependent)``. A constant column has an empty determinant."""
@@ -111,36 +129,94 @@ class DependencySearch:
         return [self._names(key) for key in standing()]
 
     def _prove(self, standing: Callable[[], Iterable[int]]) -> None:
-        while unproved := sorted(set(standing()) - self._grouped, key=int.bit_count)[:_SETS_PER_PASS]:
-            self._learn_from_groups(unproved)
-            self._grouped.update(unproved)
+        def unproved() -> list[int]:
+            return sorted(set(standing()) - self._grouped, key=int.bit_count)
+
+        while column_sets := unproved():
+            if self._large and len(column_sets) > _SETS_PER_PASS and not self._sieved:
+                self._sieve(unproved)
+            else:
+                self._learn_from_groups(column_sets[:_SETS_PER_PASS])
+
+    def _sieve(self, unproved: Callable[[], list[int]]) -> None:
+        """Choose cores, each with the columns that its sets may determine. Estimates only steer this choice."""
+        self._sieved = True
+        estimates = (f"hll_sketch_estimate(hll_sketch_agg(h{p}))" for p in self._places)
+        row_count, *values = self._rows.selectExpr("count(*)", *estimates).first()
+        # One set per finest column shows where near copies differ, which then does not keep them unsettled.
+        self._learn_from_groups(list({_core(each, values, 2): each for each in unproved()}.values())[:_SETS_PER_PASS])
+
+        served = defaultdict(list)
+        for each in unproved():
+            served[_core(each, values, _COMBINATIONS_PER_ROW * row_count)].append(self._closure(each))
+        busiest = sorted(served.items(), key=lambda item: -len(item[1]))[:_MAX_CORES]
+        self._cores = {core: reduce(or_, closures) for core, closures in busiest if len(closures) >= _MIN_SETS_PER_CORE}
+        if self._cores:
+            self._rows = store(self._with_settled(tasks_for(self._rows.sparkSession, row_count * len(self._cores))))
+
+    def _with_settled(self, tasks: int | None) -> DataFrame:
+        """Give each row a bit in ``settled`` per core whose group agrees on all that the core's sets may determine.
+
+        A group that is too large for one task stays unsettled, and is left to the grouping by the sets.
+        """
+        whole = F.xxhash64(*(f"h{p}" for p in self._places))
+        per_core = self._per_set(self._cores, sieved=False).select(whole.alias("whole"), "set_no", "digest", "state")
+        ordinary = per_core.where(~is_hot("digest", hot_keys(per_core, "digest")["digest"]))
+        group = Window.partitionBy("digest")
+        agrees = F.min("state").over(group) == F.max("state").over(group)
+        agreed = spread(ordinary, ["digest"], tasks).withColumn("agrees", agrees).where("agrees")
+        per_row = spread(agreed.select("whole", "set_no"), ["whole"], tasks).groupBy("whole")
+        marks = Lookup(store(per_row.agg(F.expr("bit_or(shiftleft(1L, set_no)) AS settled"))), "whole", "left")
+        rows = self._rows.drop("settled").withColumn("whole", whole)
+        return lookup_join(rows, marks, tasks=tasks).drop("whole").fillna({"settled": 0})
+
+    def _closure(self, column_set: int) -> int:
+        """The columns that a set determines unless further agree sets turn up."""
+        return reduce(and_, (agreed for agreed in self._agree_sets if not column_set & ~agreed), self._all)
+
+    def _per_set(self, watched: Mapping[int, int], sieved: bool = True) -> DataFrame:
+        """Each row once per column set, except, if ``sieved``, for the sets that a core has settled it for.
+
+        Adds ``set_no``, the flags ``used``, the ``digest`` of the set, and the ``state`` of the columns watched for it.
+        """
+
+        def flags(column_set: int) -> str:
+            return f"array({', '.join(str(bool(column_set >> p & 1)) for p in self._places)})"
+
+        def entry(no: int, column_set: int, columns: int) -> str:
+            fits = (not (core & ~column_set or columns & ~compared) for core, compared in self._cores.items())
+            cores = sum(1 << bit for bit, fit in enumerate(fits) if fit and sieved)
+            return f"struct({no} AS set_no, {cores}L AS cores, {flags(column_set)} AS used, {flags(columns)} AS seen)"
+
+        def hashes(chosen: str) -> str:
+            return ", ".join(f"IF({chosen}[{p}], h{p}, NULL)" for p in self._places)
+
+        entries = ", ".join(entry(no, *each) for no, each in enumerate(watched.items()))
+        return (
+            self._rows.selectExpr("*", f"inline(array({entries}))")
+            .where("(settled & cores) = 0")
+            .selectExpr("*", f"xxhash64(set_no, {hashes('used')}) AS digest", f"xxhash64({hashes('seen')}) AS state")
+        )
 
     def _learn_from_groups(self, column_sets: list[int]) -> None:
-        """Group by each column set, and learn for each group the columns on which all its rows agree.
+        """Group by each column set, and learn from each group that refutes something the columns on which it agrees.
 
         Most sets are nearly keys, so only two hashes per row and set are shuffled at first; the values follow where
-        different rows share a hash. Agreement is decided by 64-bit hashes, which keeps the aggregation state fixed in
-        size. A refutation would be missed only if every pair of rows that shows it had colliding hashes.
+        rows share a hash but differ in a column that the set may still determine. Agreement is decided by 64-bit
+        hashes, which keeps the aggregation state fixed in size. A refutation would be missed only if every pair of rows
+        that shows it were hit by a hash collision.
         """
-        places = range(len(self._columns))
-
-        def digest(column_set: int) -> str:
-            return f"xxhash64('{column_set}'{''.join(f', h{p}' for p in places if column_set >> p & 1)})"
-
-        hashed = self._rows.selectExpr("*", *(f"xxhash64(c{p}) AS h{p}" for p in places))
-        per_set = f"posexplode(array({', '.join(map(digest, column_sets))})) AS (set_no, digest)"
-        expanded = hashed.selectExpr("*", f"{digest(self._all)} AS whole").selectExpr("*", per_set)
-        counted = expanded.groupBy("digest").agg(F.expr("min(whole) != max(whole) AS shared"))
+        self._grouped.update(column_sets)
+        expanded = self._per_set({each: self._closure(each) if self._large else self._all for each in column_sets})
+        counted = expanded.groupBy("digest").agg(F.expr("min(state) != max(state) AS shared"))
         shared = checkpoint(counted.where("shared").select("digest"))
         if shared.isEmpty():
             return
-        uses = {p: "".join(str(column_set >> p & 1) for column_set in column_sets) for p in places}
-        values = [
-            F.expr(f"IF(substr('{used}', set_no + 1, 1) = '1', c{p}, NULL)") for p, used in uses.items() if "1" in used
-        ]
-        groups = broadcast_or_salt(expanded, Lookup(shared, "digest", "left_semi")).groupBy("set_no", *values)
-        agreeing = (F.expr(f"IF(min(h{p}) = max(h{p}), '1', '0')") for p in reversed(places))
-        self._learn(groups.agg(F.concat(*agreeing).alias("agree_set")))
+        needed = reduce(or_, column_sets)
+        values = {f"v{p}": F.expr(f"IF(used[{p}], c{p}, NULL)") for p in self._places if needed >> p & 1}
+        suspects = broadcast_or_salt(expanded.withColumns(values), Lookup(shared, "digest", "left_semi"))
+        agreeing = (F.expr(f"IF(min(h{p}) = max(h{p}), '1', '0')") for p in reversed(self._places))
+        self._learn(suspects.groupBy("set_no", *values).agg(F.concat(*agreeing).alias("agree_set")))
 
     def _learn(self, found: DataFrame) -> None:
         self._agree_sets |= (
@@ -155,6 +231,15 @@ def _bits(mask: int) -> list[int]:
     return [1 << place for place in range(mask.bit_length()) if mask >> place & 1]
 
 
+def _core(column_set: int, values: Sequence[int], wanted: int) -> int:
+    """The fewest columns of a set whose numbers of ``values`` multiply to ``wanted``, or else all of them."""
+    core, combinations = 0, 1
+    for place in sorted(range(len(values)), key=lambda place: -values[place]):
+        if column_set >> place & 1 and combinations < wanted:
+            core, combinations = core | 1 << place, combinations * values[place]
+    return core
+
+
 def _minimal_hitting_sets(sets: Iterable[int]) -> list[int]:
     """The minimal masks that share a bit with each of the given masks."""
     hitting = [0]

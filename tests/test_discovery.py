@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from tablewright.operators import profile
+from tablewright.operators import dependencies, profile, skew
 from tablewright.operators.decompose import decompose, recompose, unmatched_rows
 from tablewright.operators.dependencies import DependencySearch, check_split
 from tablewright.operators.design import Thresholds, propose_design
@@ -168,3 +168,45 @@ def test_a_wide_table_can_be_searched(spark):
     search = DependencySearch(spark.range(0, 8, 1, 8).selectExpr(*constants, "id", "id % 4 AS quarter"))
     assert search.keys() == [["id"]]
     assert search.dependencies() == [*(([], f"constant{n}") for n in range(68)), (["id"], "quarter")]
+
+
+@pytest.mark.parametrize("rows_per_task", [100, 500])
+def test_rows_that_a_core_settles_are_not_grouped_again(frame, monkeypatch, rows_per_task):
+    monkeypatch.setattr(dependencies, "_SETS_PER_PASS", 4)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", rows_per_task)
+    lone = [(n, n, 0, 0, 0, 0, 0) for n in range(100)]
+    # Neighbours show that a key needs more than "a, b". The first and last row, far apart, refute "a, b, c".
+    neighbours = [(0, 0, 2, 2, 2, 2, 2), (0, 1, 0, 0, 0, 0, 0)]
+    rows = [(None, None, 1, 1, 1, 1, 1), *neighbours, *lone, *lone[50:], (None, None, 1, 3, 3, 3, 3)]
+    search, passes = DependencySearch(frame("a int, b int, c int, d int, e int, f int, g int", *rows)), []
+    per_set = search._per_set
+
+    def recorded(*args, **options):
+        passes.append(per_set(*args, **options))
+        return passes[-1]
+
+    monkeypatch.setattr(search, "_per_set", recorded)
+    assert sorted(search.keys()) == [["a", "b", last] for last in "defg"]
+    assert {row.c0 for row in passes[-1].collect()} == {None, 0}
+
+
+def test_a_sieved_search_is_exact_among_near_copies(frame, monkeypatch):
+    monkeypatch.setattr(dependencies, "_SETS_PER_PASS", 4)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(dependencies, "_MIN_SETS_PER_CORE", 1)
+    monkeypatch.setattr(dependencies, "_COMBINATIONS_PER_ROW", 0.5)
+    random = Random(5)
+    base = [tuple(random.choice([None, *range(size)]) for size in (12, 9, 4, 3, 2)) for _ in range(40)]
+    rows = [dict(zip("abcdef", (*row, copy), strict=True)) for copy in range(2) for row in base]
+    subsets = [each for size in range(7) for each in combinations("abcdef", size)]
+
+    def values(columns):
+        return len({tuple(row[column] for column in columns) for row in rows})
+
+    search = DependencySearch(frame("a int, b int, c int, d int, e int, f int", *(tuple(row.values()) for row in rows)))
+    assert sorted(search.dependencies()) == sorted(
+        (determinant, name)
+        for name in "abcdef"
+        for determinant in minimal([s for s in subsets if name not in s and values(s) == values([*s, name])])
+    )
+    assert search._cores
