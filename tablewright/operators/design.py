@@ -14,6 +14,7 @@ from tablewright.functions.text import list_items
 from tablewright.operators.constraints import repeated_keys
 from tablewright.operators.dependencies import DependencySearch
 from tablewright.operators.profile import cardinalities, multivalued_cells
+from tablewright.operators.skew import tasks_for
 
 # Columns whose estimated number of values comes this close to the number of rows are tested as keys.
 _NEARLY_UNIQUE = 0.95
@@ -146,14 +147,28 @@ def _exact_dependencies(df: DataFrame, columns: list[str], row_count: int) -> li
             dependents[tuple(determinant)].append(dependent)
     if not dependents:
         return []
-    hashed = df.select(*(F.xxhash64(column).alias(f"h{place}") for place, column in enumerate(columns)))
-    digests = (f"xxhash64({', '.join(f'h{columns.index(column)}' for column in each)})" for each in dependents)
-    by_determinant = hashed.selectExpr(f"posexplode(array({', '.join(digests)}))").groupBy("pos")
-    sizes = dict(by_determinant.agg(F.hll_sketch_estimate(F.hll_sketch_agg("col"))).collect())
+    sizes = dict(_value_counts(df.select(*columns), list(dependents), row_count).collect())
     sized = [_Dependency(list(each), dependents[each], min(sizes[no], row_count)) for no, each in enumerate(dependents)]
     return sorted(sized, key=lambda each: (len(each.determinant), -each.values))
 
 
+def _value_counts(df: DataFrame, column_sets: list[tuple[str, ...]], row_count: int) -> DataFrame:
+    """Each column set's place in the list, and an estimate of its number of values.
+
+    Spark keeps only a few groups of sketches in memory, and sorts the rows of the others. So the table is repeated for
+    each set only while that fits into one task; beyond that, each task fills all sketches side by side.
+    """
+    columns = df.columns
+    hashed = df.select(*(F.xxhash64(column).alias(f"h{place}") for place, column in enumerate(columns)))
+    digests = (f"xxhash64({', '.join(f'h{columns.index(column)}' for column in each)})" for each in column_sets)
+    if tasks_for(df.sparkSession, row_count * len(column_sets)) is None:
+        by_set = hashed.selectExpr(f"posexplode(array({', '.join(digests)}))").groupBy("pos")
+        return by_set.agg(F.hll_sketch_estimate(F.hll_sketch_agg("col")))
+    sketches = ", ".join(f"hll_sketch_agg({digest})" for digest in digests)
+    per_task = hashed.groupBy(F.spark_partition_id()).agg(F.expr(f"array({sketches}) AS sketches"))
+    return per_task.select(F.posexplode("sketches")).groupBy("pos").agg(F.hll_sketch_estimate(F.hll_union_agg("col")))
+
+
 def _split_off(tables: list[ProposedTable], determinant: list[str], dependents: list[str], values: int) -> None:
     """Move the dependents into a lookup, out of a table in which their determinant is not a key."""
     for table in tables:

@@ -8,9 +8,9 @@ import pytest
 from tablewright.operators import dependencies, profile, skew
 from tablewright.operators.decompose import decompose, recompose, unmatched_rows
 from tablewright.operators.dependencies import DependencySearch, check_split
-from tablewright.operators.design import Thresholds, propose_design
+from tablewright.operators.design import Thresholds, _value_counts, propose_design
 from tablewright.plans import discovery
-from tests.helpers import bag, run_sql
+from tests.helpers import bag, plan_of, run_sql
 
 
 def minimal(column_sets):
@@ -210,3 +210,13 @@ def test_a_sieved_search_is_exact_among_near_copies(frame, monkeypatch):
         for determinant in minimal([s for s in subsets if name not in s and values(s) == values([*s, name])])
     )
     assert search._cores
+
+
+def test_many_determinants_are_sized_without_a_row_for_each(spark):
+    periods = dict(zip("abcdefgh", range(2, 10), strict=True))
+    rows = spark.range(0, 6000, 1, 3).selectExpr(*(f"id % 60 % {n} AS {name}" for name, n in periods.items()))
+    column_sets = [each for size in (2, 3, 4) for each in combinations(periods, size)]
+    counts = _value_counts(rows, column_sets, 6000)
+    assert "partial_hll_sketch_agg" in plan_of(counts).rpartition("Generate")[2]
+    exact = [len({tuple(n % periods[name] for name in each) for n in range(60)}) for each in column_sets]
+    assert sorted(counts.collect()) == list(enumerate(exact))
