@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tablewright.errors import ConstraintViolation
 from tablewright.operators.constraints import REASON, hot_foreign_keys, screen_rows, screen_unique
 from tablewright.operators.mutations import rows_not_in
+from tablewright.operators.skew import distinct_rows, tasks_for
 from tablewright.schema import TableSpec
 from tablewright.session import union_all
 from tablewright.sources.namespace import Namespace, Stored, Update
@@ -46,7 +47,7 @@ def unseen_rows(namespace: Namespace, tables: Sequence[str], rows: DataFrame, ke
     """The rows whose key is in none of the named tables, once each. Rows with the same key must be copies."""
     seen = [namespace[name].select(key) for name in tables if name in namespace]
     if not seen:
-        return rows.distinct()
+        return distinct_rows(rows, tasks_for(namespace.spark, rows.count()))
     # Removing copies by key lets that and the join share one shuffle.
     unseen = rows.dropDuplicates([key]).join(in_range_of(union_all(seen), rows, key), key, "left_anti")
     return unseen.select(*rows.columns)
@@ -62,7 +63,8 @@ def screen_load(
     (key,) = spec.primary_key
     stored = namespace.read_or_empty(spec)
     unseen = unseen_rows(namespace, [spec.name], incoming.select(*spec.columns), key)
-    screened = screen_rows(unseen, spec, parents, hot_foreign_keys(incoming, spec, parents))
+    tasks = tasks_for(namespace.spark, incoming.count()) if spec.foreign_keys else None
+    screened = screen_rows(unseen, spec, parents, hot_foreign_keys(incoming, spec, parents), tasks)
     for field in spec.fields:
         if field.unique:
             screened = screen_unique(screened, key, field.name, stored)

@@ -67,3 +67,9 @@ def test_a_hot_group_is_combined_before_it_is_shuffled(spark, monkeypatch):
 
     assert bag(skew.reduce_by(rows, ["k"], count, 8)) == bag([(None, 7000), *((n, 1) for n in range(0, 8000, 8))])
     assert max(map(fullest_task, given)) <= 1000
+
+
+def test_a_load_is_screened_in_small_tasks(spark, data_dir, tmp_path):
+    outcomes = rentals.load_customers_and_rentals(spark, data_dir, str(tmp_path))
+    assert bag(outcomes.select("outcome")) == {("loaded",): 3400, ("unknown_movie",): 600}
+    assert fullest_rental_file(tmp_path) < 2 * ROWS_PER_TASK
