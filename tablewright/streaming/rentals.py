@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tablewright.operators.constraints import REASON, hot_foreign_keys, screen_rows
 from tablewright.operators.file_register import LOADED
 from tablewright.operators.loading import quarantine_of, unseen_rows
+from tablewright.operators.skew import tasks_for
 from tablewright.plans.report import describe_rentals, movie_cards
 from tablewright.plans.tables import MOVIE_RENTAL, open_output, open_tables, source_path
 from tablewright.schema import Field, TableSpec
@@ -35,7 +36,8 @@ def start_rental_validation(
 
     def update_for(batch: DataFrame, _: int) -> Update:
         unseen = unseen_rows(tables, [loaded, rejected], batch, "rental_id")
-        screened = screen_rows(unseen, MOVIE_RENTAL, parents, hot_foreign_keys(batch, MOVIE_RENTAL, parents))
+        hot, tasks = hot_foreign_keys(batch, MOVIE_RENTAL, parents), tasks_for(spark, batch.count())
+        screened = screen_rows(unseen, MOVIE_RENTAL, parents, hot, tasks)
         good, bad = tables.write_split(loaded, screened, REASON)
         outcomes = (good.read(spark).withColumn(REASON, F.lit(LOADED)), bad.read(spark))
         arrived = union_all(outcomes).select("rental_date", F.col(REASON).alias("outcome"), F.lit(1).alias("rentals"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tablewright.operators import skew
 from tablewright.plans import rentals
 from tablewright.plans.tables import MOVIE_RENTAL, open_output
+from tablewright.streaming.rentals import stream_rental_validation
 from tests.helpers import bag, write_files, write_tables
 
 ROWS_PER_TASK = 200
@@ -73,3 +74,9 @@ def test_a_load_is_screened_in_small_tasks(spark, data_dir, tmp_path):
     outcomes = rentals.load_customers_and_rentals(spark, data_dir, str(tmp_path))
     assert bag(outcomes.select("outcome")) == {("loaded",): 3400, ("unknown_movie",): 600}
     assert fullest_rental_file(tmp_path) < 2 * ROWS_PER_TASK
+
+
+def test_a_large_micro_batch_is_screened_in_small_tasks(spark, data_dir, tmp_path):
+    counts = stream_rental_validation(spark, data_dir, str(tmp_path))
+    assert bag(counts.select("outcome", "rentals")) == {("loaded", 800): 3, ("unknown_movie", 200): 3}
+    assert fullest_rental_file(tmp_path) < 2 * ROWS_PER_TASK
