@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablewright.errors import ConstraintViolation
 from tablewright.operators.constraints import REASON, hot_foreign_keys, screen_rows, screen_unique
 from tablewright.operators.mutations import rows_not_in
-from tablewright.operators.skew import distinct_rows, tasks_for
+from tablewright.operators.skew import distinct_rows, reduce_by, tasks_for
 from tablewright.schema import TableSpec
 from tablewright.session import union_all
 from tablewright.sources.namespace import Namespace, Stored, Update
@@ -48,9 +48,11 @@ def unseen_rows(namespace: Namespace, tables: Sequence[str], rows: DataFrame, ke
     seen = [namespace[name].select(key) for name in tables if name in namespace]
     if not seen:
         return distinct_rows(rows, tasks_for(namespace.spark, rows.count()))
+    stored = in_range_of(union_all(seen), rows, key)
+    tasks = tasks_for(namespace.spark, rows.count() + stored.count())
     # Removing copies by key lets that and the join share one shuffle.
-    unseen = rows.dropDuplicates([key]).join(in_range_of(union_all(seen), rows, key), key, "left_anti")
-    return unseen.select(*rows.columns)
+    once_each = reduce_by(rows, [key], lambda part: part.dropDuplicates([key]), tasks)
+    return once_each.join(stored, key, "left_anti").select(*rows.columns)
 
 
 def screen_load(

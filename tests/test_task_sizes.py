@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.operators import skew
+from tablewright.operators.loading import unseen_rows
 from tablewright.plans import rentals
 from tablewright.plans.tables import MOVIE_RENTAL, open_output
+from tablewright.sources.namespace import Update
 from tablewright.streaming.rentals import stream_rental_validation
 from tests.helpers import bag, write_files, write_tables
 
@@ -80,3 +82,10 @@ def test_a_large_micro_batch_is_screened_in_small_tasks(spark, data_dir, tmp_pat
     counts = stream_rental_validation(spark, data_dir, str(tmp_path))
     assert bag(counts.select("outcome", "rentals")) == {("loaded", 800): 3, ("unknown_movie", 200): 3}
     assert fullest_rental_file(tmp_path) < 2 * ROWS_PER_TASK
+
+
+def test_a_few_retried_rows_meet_many_stored_keys_in_small_tasks(spark, namespace):
+    namespace.commit(Update(replace={"stored": spark.range(0, 6000, 2)}))
+    unseen = unseen_rows(namespace, ["stored"], spark.range(0, 6000, 31), "id")
+    assert bag(unseen) == bag([(n,) for n in range(31, 6000, 62)])
+    assert fullest_task(unseen) < unseen.count() / 4
