@@ -141,9 +141,12 @@ def lookup_join(fact: DataFrame, *lookups: Lookup, hot: HotKeys | None = None, t
     for lookup in lookups:
         if keys := hot.get(lookup.key):
             fact = _salted_join(fact, lookup, keys, tasks)
+        elif tasks and not is_small(lookup.table):
+            # A lookup that is partitioned already would otherwise impose its own number of tasks.
+            on = [lookup.key]
+            fact = spread(fact, on, tasks).join(spread(lookup.table, on, tasks), on, lookup.how)
         else:
-            placed = spread(fact, [lookup.key], tasks) if tasks and not is_small(lookup.table) else fact
-            fact = placed.join(lookup.table, lookup.key, lookup.how)
+            fact = fact.join(lookup.table, lookup.key, lookup.how)
     return fact.drop("_origin")
 
 

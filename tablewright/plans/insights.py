@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.text import joined_in_order
 from tablewright.operators.normalize import ListColumn, linked_names
-from tablewright.operators.skew import Lookup, hot_keys, lookup_join
+from tablewright.operators.skew import Lookup, distinct_rows, hot_keys, lookup_join, spread, tasks_for
 from tablewright.plans.tables import DIRECTORS, GENRES, open_tables
 
 
@@ -41,9 +41,12 @@ def monthly_rentals_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
         F.trunc("rental_date", "month").alias("month_start"),
         _has_status("late"),
         _has_status("lost"),
-    ).distinct()
+    )
+    genres, tasks = Lookup(_names(tables, GENRES), "movie_id"), tasks_for(spark, dated.count())
+    by_genre = lookup_join(distinct_rows(rentals, tasks), genres, hot=hot_keys(dated, "movie_id"), tasks=tasks)
+    # Counting distinct customers groups by these three columns first.
     return (
-        lookup_join(rentals, Lookup(_names(tables, GENRES), "movie_id"), hot=hot_keys(dated, "movie_id"))
+        spread(by_genre, ["month_start", "genre_name", "customer_id"], tasks)
         .groupBy("month_start", "genre_name")
         .agg(
             F.count("*").alias("rentals"),

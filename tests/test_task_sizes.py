@@ -1,5 +1,6 @@
 """More rows make more tasks, not larger ones. All rows here are made up for the tests."""
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -9,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tablewright.operators import skew
 from tablewright.operators.loading import unseen_rows
-from tablewright.plans import rentals
+from tablewright.plans import insights, rentals
 from tablewright.plans.tables import MOVIE_RENTAL, open_output
 from tablewright.sources.namespace import Update
 from tablewright.streaming.rentals import stream_rental_validation
-from tests.helpers import bag, write_files, write_tables
+from tests.helpers import bag, plan_of, write_files, write_tables
 
 ROWS_PER_TASK = 200
 RENTALS = [
@@ -89,3 +90,11 @@ def test_a_few_retried_rows_meet_many_stored_keys_in_small_tasks(spark, namespac
     unseen = unseen_rows(namespace, ["stored"], spark.range(0, 6000, 31), "id")
     assert bag(unseen) == bag([(n,) for n in range(31, 6000, 62)])
     assert fullest_task(unseen) < unseen.count() / 4
+
+
+def test_monthly_counts_shuffle_the_rentals_into_small_tasks(spark, data_dir):
+    counts = insights.monthly_rentals_by_genre(spark, data_dir)
+    shuffles = re.findall(r"Exchange hashpartitioning\((\w+)#.*, (\d+)\), REPARTITION_BY_NUM", plan_of(counts))
+    assert bag(counts) == bag([(date(2025, month, 1), "Drama", 800, 600, 200, 800) for month in (1, 2, 3)])
+    assert [key for key, _ in shuffles] == ["month_start", "movie_id", "rental_id", "movie_id"]
+    assert all(int(tasks) * ROWS_PER_TASK >= len(RENTALS) for _, tasks in shuffles)
